@@ -17,6 +17,9 @@ from rampside.sources import schemas
 # Settings travel inside query plans as constants, so their number must stay small.
 MAX_AIRPORTS = 1000
 
+# How far outside an airport's window speed reports and airline messages still count.
+REPORT_MARGIN = timedelta(hours=1)
+MESSAGE_LOOKBACK = timedelta(days=1)
 NO_MARGIN = timedelta(0)
 
 

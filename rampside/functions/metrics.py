@@ -59,10 +59,10 @@ fraction_less_than_actual = Metric(lambda y, p: F.when(p < y, 1.0).otherwise(0.0
 
 METRICS = {
     "mean_absolute_error": mean_absolute_error,
+    "rmse": rmse,
     "mean_absolute_percentage_error": mean_absolute_percentage_error,
     "median_absolute_percentage_error": median_absolute_percentage_error,
     "percent_within_n": percent_within(),
-    "rmse": rmse,
     "tilted_loss": tilted_loss(),
     "fraction_less_than_actual": fraction_less_than_actual,
 }

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from rampside.functions.values import as_column
 
 MICROSECOND = timedelta(microseconds=1)
+# Times are known to the microsecond. An interpolated quantile is rounded likewise before it is
+# compared or rounded further, or an error in its last bit would decide ties.
+SECOND_DECIMALS = 6
+
 _EPOCH = datetime(1970, 1, 1)
 
 

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from rampside.sources.workspace import materialize
 
 
-def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Label every linked `node` with the smallest node of its component, `root`.
 
-    `links` has the columns `a` and `b`. Each value of `keys` is a graph of its own.
+    `edges` come from `undirected`. Each value of `keys` is a graph of its own.
     """
-    edges = materialize(undirected(links, keys))
     while not _only_stars(edges, keys):
         edges = materialize(_small_star(_large_star(edges, keys), keys))
     roots = edges.selectExpr(*keys, "low AS node", "low AS root").distinct()
@@ -27,7 +26,7 @@ def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def undirected(links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each link between two different nodes once, as `high` and `low`."""
+    """Each link between two different nodes `a` and `b` once, as `high` and `low`."""
     ordered = links.where("a != b").selectExpr(*keys, "greatest(a, b) high", "least(a, b) low")
     return ordered.distinct()
 

@@ -1,4 +1,4 @@
-"""Exact quantiles of groups that are too large for one task."""
+"""Quantiles of groups that are too large for one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -57,6 +57,17 @@ def exact_quantiles(
     )
 
 
+def approximate_quantiles(
+    value: str, quantiles: Mapping[str, float], accuracy: int = 1000
+) -> list[Column]:
+    """Aggregates for each `{name: quantile}`, off by at most 1/`accuracy` of the rows in rank.
+
+    They share one mergeable sketch, so they cost one pass and never contradict each other.
+    """
+    sketch = f"percentile_approx({value}, array({', '.join(map(str, quantiles.values()))}), {accuracy})"
+    return [F.expr(f"{sketch}[{number}] AS {name}") for number, name in enumerate(quantiles)]
+
+
 def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and bucket: its size, the rows before it, and the group's count and mean."""
     so_far = Window.partitionBy(*keys).orderBy("_bucket")

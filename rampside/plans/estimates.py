@@ -1,22 +1,18 @@
 """Choosing among the taxi estimates that airlines send for a flight."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rampside import columns as c
-from rampside.airports import Airports
+from rampside.airports import MESSAGE_LOOKBACK, Airports
 from rampside.functions.times import interval, seconds_between
 from rampside.functions.values import empty_to_null
 from rampside.operators.dedupe import first_per_key
 from rampside.operators.joins import asof_join, salted_join
 from rampside.plans.flights import arriving_at
 
-# Messages are looked at from this long before an airport's window.
-MESSAGE_LOOKBACK = timedelta(days=1)
-
 
 def estimated_taxi_seconds() -> Column:
     """A message's estimate of the time from landing to parking."""

@@ -17,7 +17,7 @@ from rampside.plans.speeds import THRESHOLD_KNOTS, speed_fraction
 from rampside.session import concurrently
 from rampside.sources import files, schemas
 from rampside.sources.partitioned import AirportTable
-from rampside.sources.tables import SourceTables
+from rampside.sources.tables import SourceTables, Tables
 from rampside.sources.workspace import output_folder
 
 EXTRACT_NAMES = tuple(schemas.EXTRACTS)
@@ -105,7 +105,7 @@ class Extracts(Protocol):
 class LiveExtracts:
     """Extracts computed from the source tables when they are asked for."""
 
-    tables: SourceTables
+    tables: Tables
     threshold_knots: float = THRESHOLD_KNOTS
 
     @property
@@ -167,7 +167,7 @@ class SavedExtracts:
 
 
 def save_extracts(
-    tables: SourceTables,
+    tables: Tables,
     output_dir: str | None,
     names: Iterable[str] = EXTRACT_NAMES,
     file_format: str = "parquet",

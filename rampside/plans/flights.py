@@ -8,6 +8,8 @@ from rampside.airports import Airports
 from rampside.functions.times import seconds_between
 from rampside.functions.values import any_of, empty_to_null
 from rampside.operators.dedupe import first_per_key
+from rampside.sources.tables import Tables
+from rampside.sources.workspace import materialize
 
 # Who is believed first about a flight's stand, spot and runway.
 SOURCE_PRIORITY = {
@@ -83,7 +85,7 @@ def arriving_at(flights: DataFrame, airports: Airports) -> DataFrame:
     return arriving.withColumn(c.AIRPORT, F.col(c.DESTINATION))
 
 
-def recorded_arrivals(flights: DataFrame, airports: Airports) -> DataFrame:
+def recorded_arrivals(tables: Tables) -> DataFrame:
     """Every arrival in the history as first recorded, with no other source mixed in.
 
     Adds the seconds of both legs (`ama`, `ramp`) and of the whole way (`total`), and
@@ -94,12 +96,18 @@ def recorded_arrivals(flights: DataFrame, airports: Airports) -> DataFrame:
         "ama": seconds_between(c.LANDING, c.RAMP_ENTRY),
         "ramp": seconds_between(c.RAMP_ENTRY, c.PARKING),
         "total": seconds_between(c.LANDING, c.PARKING),
-        "is_training": F.coalesce(airports.in_window(c.LANDING), F.lit(False)),
+        "is_training": F.coalesce(tables.airports.in_window(c.LANDING), F.lit(False)),
     }
-    arrivals = arriving_at(first_rows(flights), airports)
+    arrivals = arriving_at(first_rows(tables["flights"]), tables.airports)
     return arrivals.select(*c.AIRPORT_FLIGHT, *CATEGORIES, *c.ARRIVAL_TIMES).withColumns(derived)
 
 
+def ramp_arrivals(tables: Tables, *columns: str) -> DataFrame:
+    """`recorded_arrivals` with a positive ramp time, stored once for jobs that fit and then score."""
+    arrivals = recorded_arrivals(tables).where("ramp > 0")
+    return materialize(arrivals.select(*c.AIRPORT_FLIGHT, "is_training", "ramp", *columns))
+
+
 def by_leg(arrivals: DataFrame, *keep: str) -> DataFrame:
     """A row per `recorded_arrivals` row and `leg` that took a positive number of `seconds`."""
     return arrivals.unpivot(list(keep), ["ama", "ramp"], "leg", "seconds").where("seconds > 0")

@@ -1,13 +1,12 @@
 """What surface speed reports say about each arrival."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rampside import columns as c
-from rampside.airports import Airports
+from rampside.airports import REPORT_MARGIN, Airports
 from rampside.functions.times import MICROSECOND, interval
 from rampside.operators.intervals import count_open_intervals
 from rampside.operators.joins import salted_join
@@ -16,8 +15,6 @@ from rampside.sources.tables import SourceTables
 
 # An aircraft that reports less than this is taken to be held up.
 THRESHOLD_KNOTS = 4.0
-# Reports are looked at from this long before an airport's window until this long after it.
-REPORT_MARGIN = timedelta(hours=1)
 
 MAX_PAIRED_LANDINGS = 16
 
@@ -124,7 +121,7 @@ def unimpeded_threshold_sweep(
     are read once, and only the per-flight counts are repeated for each rule.
     """
     tables = SourceTables(spark, source_dir)
-    arrivals = recorded_arrivals(tables["flights"], tables.airports).where("ama > 0 AND ama < 3600")
+    arrivals = recorded_arrivals(tables).where("ama > 0 AND ama < 3600")
     fast_counts = [
         F.expr(f"struct({knots} AS threshold_knots, count_if(knots >= {knots}) AS fast)")
         for knots in thresholds_knots

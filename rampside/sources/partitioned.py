@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from rampside.columns import AIRPORT
 from rampside.sources import files
 from rampside.sources.csv import csv_reader, csv_writer
+from rampside.sources.schemas import empty_table
 from rampside.sources.workspace import output_folder
 
 FILE_FORMATS = ("parquet", "csv")
@@ -49,9 +50,16 @@ class AirportTable:
     def read(self, missing_ok: bool = False) -> DataFrame:
         """All stored rows. With `missing_ok`, a table that was never written is empty."""
         if missing_ok and not files.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return empty_table(self.spark, self.schema)
         return self._reader().load(self.path).select(self.schema.names)
 
+    def read_airport(self, code: str) -> DataFrame:
+        """One airport's rows. Only a missing folder gives an empty table; a broken file fails."""
+        folder = self._folders().get(code)
+        if folder is None:
+            return empty_table(self.spark, self.schema)
+        return self._reader().option("basePath", self.path).load(folder).select(self.schema.names)
+
     def stored_airports(self) -> list[str]:
         """The airports that have a folder."""
         return list(self._folders())

@@ -3,6 +3,7 @@
 Inference would read the runways '05' and '5' as the same number.
 """
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -29,6 +30,11 @@ def schema(*groups: tuple[DataType, *tuple[str, ...]]) -> StructType:
     return StructType([StructField(name, kind) for kind, *names in groups for name in names])
 
 
+def empty_table(spark: SparkSession, declared: StructType) -> DataFrame:
+    """A table without rows, which the optimizer removes from any plan."""
+    return spark.createDataFrame([], declared).limit(0)
+
+
 def _resources(side: str) -> list[str]:
     return [
         *(f"{side}_stand_{source}" for source in ("actual", "user", "airline")),

@@ -1,6 +1,7 @@
 """The source tables, read from a folder of Parquet files."""
 
 from functools import cached_property
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,15 @@ from rampside.airports import Airports
 from rampside.sources import files, schemas
 
 
+class Tables(Protocol):
+    """The source tables by name, wherever they are kept, and the airports to run for."""
+
+    spark: SparkSession
+    airports: Airports
+
+    def __getitem__(self, name: str) -> DataFrame: ...
+
+
 class SourceTables:
     """A folder with one `<table>.parquet` file or directory per source table."""
 

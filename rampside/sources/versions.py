@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rampside.sources import files
+from rampside.sources.schemas import empty_table
 
 
 class UnknownVersionError(LookupError):
@@ -57,6 +58,8 @@ class VersionedTable:
             raise UnknownVersionError(
                 f"{self.path} has no version {unknown[0]}; it has {sorted(folders)}"
             )
+        if not versions:
+            return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*(folders[v] for v in versions))
 
     def _folders(self) -> dict[int, str]:
