@@ -1,9 +1,10 @@
 """Gradient-boosted trees for a quantile or the mean, fitted for all airports at once.
 
 MLlib's boosting has no quantile loss and fits one model at a time, so this is Friedman's
-algorithm ("Greedy Function Approximation", 2001) written as a loop of aggregations. Each pass
-is one `groupBy` that sums rows and gradients per airport, tree node, feature and bin. Only those
-sums are collected: their number depends on the model's shape, not on the number of flights.
+algorithm ("Greedy Function Approximation", 2001) as a loop of Spark aggregations. Each pass sums
+rows and gradients per airport, tree node, feature and bin, over rows that may lie in any
+partition. Only those sums are collected: their number depends on the shape of the model, not on
+the number of flights.
 
 A tree takes one pass per level and one more for its leaves. By default several trees are under
 way in each pass, so that a fit costs about one pass per tree. A tree's splits are then chosen
@@ -13,49 +14,34 @@ training loss still never rises.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from typing import ClassVar, Literal, TypedDict
+from itertools import accumulate
+from typing import ClassVar, Literal
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rampside.columns import AIRPORT
-from rampside.functions.values import lookup, magnitude_bucket
+from rampside.functions.values import lookup
 from rampside.ml.artifacts import load_artifact, save_artifact
 from rampside.ml.baseline import airport_statistic
+from rampside.ml.encoding import Encoder
+from rampside.ml.tree_arrays import TreeArrays, inner_edges, log_bins
 from rampside.session import concurrently
+from rampside.sources import files
 from rampside.sources.workspace import materialize
 
-_FEATURE_RESOLUTION = 32
 _RESIDUAL_RESOLUTION = 64
 # Residuals are written anew after this many trees, so that a pass never replays more of them.
-_TREES_PER_CHECKPOINT = 16
-# The made-up slot under which a node's totals, or a leaf's residuals, are summed.
+_TREES_PER_CHECKPOINT = 32
+# The slot under which a node's totals, or a leaf's residuals, are summed.
 _WHOLE_NODE = -1
-_NODE = [AIRPORT, "tree", "node"]
-
-
-class Split(TypedDict):
-    """Rows whose feature in `slot` reaches `bin` go right; all others, zeros included, go left."""
-
-    slot: int
-    bin: int
-
-
-class Tree(TypedDict):
-    """A full binary tree: node `i` of a level has the children `2i` and `2i + 1` in the next."""
-
-    levels: list[list[Split | None]]
-    leaves: list[float]
-
-
-_TREES_TYPE = "array<struct<levels:array<array<struct<slot:int,bin:int>>>,leaves:array<double>>>"
-_NODE_REACHED = """aggregate(tree.levels, 0, (node, level) ->
-    2 * node + if(try_element_at(_bins, level[node].slot) >= level[node].bin, 1, 0))"""
-_TREE_VALUE = f"tree.leaves[{_NODE_REACHED}]"
-_SUM_OF_TREES = f"aggregate(_trees, 0D, (total, tree) -> total + {_TREE_VALUE})"
+_NODE = ["airport", "tree", "node"]
+_CELL = [*_NODE, "slot", "bin"]
 
 
 @dataclass(frozen=True)
@@ -63,7 +49,7 @@ class Boosting:
     """Boosting for `quantile` by the pinball loss or, if that is None, by squared error.
 
     Each split considers `feature_share` of the features. `l1` shrinks a squared-error leaf's
-    summed residual towards zero. Feature values must not be negative.
+    summed residual towards zero. Negative feature values are treated as zero.
     """
 
     quantile: float | None = None
@@ -90,81 +76,89 @@ class Boosting:
         rate = min(self.rate * self.trees / max(trees, 1), max(self.rate, 0.3))
         return replace(self, trees=trees, rate=rate, feature_share=1.0)
 
-    def fit(self, rows: DataFrame, target: str) -> BoostedTrees:
-        """Fit each airport of `rows` on its `features` map."""
-        alike = rows.groupBy(AIRPORT, F.map_entries(_binned("features")).alias("cells"), target)
-        distinct = alike.count().selectExpr(
-            AIRPORT, "map_from_entries(cells) AS _bins", f"{target} AS target", "count AS weight"
-        )
-        state, start = concurrently(
+    def fit(self, rows: DataFrame, target: str, encoder: Encoder) -> BoostedTrees:
+        """Fit each airport of `rows`. Rows with equal inputs and target are handled as one."""
+        distinct = rows.groupBy(AIRPORT, *encoder.features.inputs, target).count()
+        encoded = encoder.transform(distinct).select(AIRPORT, "features", target, "count")
+        stored, start = concurrently(
             rows.sparkSession,
-            lambda: materialize(distinct),
+            lambda: materialize(encoded),
             lambda: airport_statistic(rows, target, self.quantile),
         )
-        state = state.withColumn("residual", F.col("target") - lookup(start, AIRPORT, "double"))
+        trees = TreeArrays.blank(len(start), self.trees, self.depth)
+        model = BoostedTrees(encoder, dict(sorted(start.items())), trees)
+        state = stored.select(
+            model.airport_number().alias("airport"),
+            (F.col(target) - model.start_value()).alias("residual"),
+            *("features", "count"),
+        )
 
-        model: dict[str, list[Tree]] = {airport: [] for airport in start}
-        stored = finished = begun = 0
+        subtracted, finished, levels = 0, 0, []
         while start and finished < self.trees:
-            if begun < self.trees and (self.overlap_trees or begun == finished):
-                begun += 1
-                for trees in model.values():
-                    trees.append(Tree(levels=[], leaves=[]))
-            current = _subtract(state, _slice(model, stored, finished))
-            if finished - stored >= _TREES_PER_CHECKPOINT:
-                state = current = materialize(current)
-                stored = finished
-            sums = self._sum_cells(current, _slice(model, finished, begun), finished)
-            finished += self._grow(model, range(finished, begun), sums)
-        return BoostedTrees(start, model)
-
-    def _sum_cells(self, state: DataFrame, growing: dict[str, list[Tree]], first: int) -> pd.DataFrame:
-        """One pass: `rows` and `gradient` per node of each growing tree, `slot` and `bin`."""
-        if self.quantile is None:
-            # Whole milliseconds add up exactly, so the fit does not depend on row order.
-            gradient, leaf_bin = "rint(residual * 1000)", F.lit(0)
-        else:
-            # Up to a constant, which no split depends on, this is the pinball gradient.
-            gradient = "if(residual > 0, 1D, 0D)"
-            leaf_bin = magnitude_bucket("residual", _RESIDUAL_RESOLUTION)
-        nodes = f"""inline(transform(_trees, (tree, i) -> struct(
-            i + {first} AS tree, size(tree.levels) AS level, {_NODE_REACHED} AS node)))"""
-        cells = f"""explode(if(level = {self.depth}, map({_WHOLE_NODE}, leaf_bin), with_total))"""
-        derived = {
-            "_trees": lookup(growing, AIRPORT, _TREES_TYPE),
-            "leaf_bin": leaf_bin,
-            "with_total": F.expr(f"map_concat(map({_WHOLE_NODE}, 0), _bins)"),
-        }
+            if finished + len(levels) < self.trees and (self.overlap_trees or not levels):
+                levels.append(0)
+            if finished - subtracted == _TREES_PER_CHECKPOINT:
+                explained = _sum_of_trees(trees.select(subtracted, finished), F.col("airport"))
+                state = materialize(state.withColumn("residual", F.col("residual") - explained))
+                subtracted = finished
+            sums = self._sum_cells(state, trees.select(subtracted, finished + len(levels)), levels)
+            self._grow(trees, sums.assign(tree=sums.tree + subtracted))
+            finished += levels[0] == self.depth
+            levels = [level + 1 for level in levels if level < self.depth]
+        return model
+
+    def _sum_cells(self, state: DataFrame, trees: TreeArrays, levels: list[int]) -> pd.DataFrame:
+        """One pass: `rows` and `gradient` per cell of the last trees, which have these `levels`.
+
+        The trees before them are complete, but not yet part of the stored residuals.
+        """
+        depth, by_quantile = self.depth, self.quantile is not None
+        complete = trees.select(0, -len(levels))
+
+        def batch_sums(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            airport, count = batch["airport"].to_numpy(), batch["count"].to_numpy()
+            rows, every_row = trees.bin_rows(batch["features"]), np.arange(len(batch))
+            residual = batch["residual"].to_numpy() - sum(complete.outputs(airport, rows))
+            # Both gradients are whole numbers, so their sums do not depend on row order. The
+            # first is the pinball gradient up to a constant; the second is in milliseconds.
+            gradient = count * (1.0 * (residual > 0) if by_quantile else np.rint(residual * 1000))
+            for tree, level in enumerate(levels, start=complete.slots.shape[1]):
+                node = trees.route(airport, rows, tree, level)
+                if level < depth:
+                    cells = [(every_row, _WHOLE_NODE, 0), (rows.row, rows.slot, rows.bin)]
+                else:
+                    bins = log_bins(residual, _RESIDUAL_RESOLUTION) if by_quantile else 0
+                    cells = [(every_row, _WHOLE_NODE, bins)]
+                for row, slot, bins in cells:
+                    keys = np.broadcast_arrays(airport[row], tree, node[row], slot, bins)
+                    columns = [*(key.astype(np.int32) for key in keys), count[row], gradient[row]]
+                    table = pa.table(columns, [*_CELL, "rows", "gradient"]).group_by(_CELL, False)
+                    summed = table.aggregate([("rows", "sum"), ("gradient", "sum")])
+                    yield from summed.rename_columns([*_CELL, "rows", "gradient"]).to_batches()
+
+        schema = ", ".join([*(f"{key} int" for key in _CELL), "rows long", "gradient double"])
         return (
-            state.withColumns(derived)
-            .selectExpr(AIRPORT, "weight", f"{gradient} gradient", "leaf_bin", "with_total", nodes)
-            .selectExpr(*_NODE, "level", "weight", "gradient", f"{cells} AS (slot, bin)")
-            .groupBy(*_NODE, "level", "slot", "bin")
-            .agg(F.expr("sum(weight) AS rows"), F.expr("sum(weight * gradient) AS gradient"))
+            state.mapInArrow(lambda batches: (s for b in batches for s in batch_sums(b)), schema)
+            .groupBy(_CELL)
+            .agg(F.expr("sum(rows) AS rows"), F.expr("sum(gradient) AS gradient"))
             .toArrow()
-            .to_pandas(strings_to_categorical=True)
+            .to_pandas()
         )
 
-    def _grow(self, model: dict[str, list[Tree]], growing: range, sums: pd.DataFrame) -> bool:
-        """Give each growing tree its next level or its leaves; true if one is now complete."""
-        at_leaves = sums.level == self.depth
-        splits = self._best_splits(sums[~at_leaves])
-        steps = self._leaf_steps(sums[at_leaves])
-        for airport, trees in model.items():
-            for number in growing:
-                tree = trees[number]
-                nodes = [(airport, number, node) for node in range(2 ** len(tree["levels"]))]
-                if len(tree["levels"]) < self.depth:
-                    tree["levels"].append([splits.get(node) for node in nodes])
-                else:
-                    tree["leaves"] = [self.rate * steps.get(node, 0.0) for node in nodes]
-        return bool(at_leaves.any())
+    def _grow(self, trees: TreeArrays, sums: pd.DataFrame) -> None:
+        """Fill in the splits of the summed inner nodes and the values of the summed leaves."""
+        inner_nodes = 2**self.depth - 1
+        splits = self._best_splits(sums[sums.node < inner_nodes])
+        trees.slots[splits.airport, splits.tree, splits.node] = splits.slot
+        trees.bins[splits.airport, splits.tree, splits.node] = splits.bin
+        leaves = self._leaf_steps(sums[sums.node >= inner_nodes])
+        trees.leaves[leaves.airport, leaves.tree, leaves.node - inner_nodes] = self.rate * leaves.step
 
-    def _best_splits(self, sums: pd.DataFrame) -> dict[tuple, Split]:
+    def _best_splits(self, sums: pd.DataFrame) -> pd.DataFrame:
         """For each node, the split that most reduces the variance of its gradients."""
         totals = sums.loc[sums.slot == _WHOLE_NODE, [*_NODE, "rows", "gradient"]]
         cells = sums[sums.bin > 0].sort_values("bin", ascending=False)
-        right = cells.groupby([*_NODE, "slot"], observed=True)[["rows", "gradient"]].cumsum()
+        right = cells.groupby([*_NODE, "slot"])[["rows", "gradient"]].cumsum()
         splits = cells.assign(**right).merge(totals, on=_NODE, suffixes=("_right", ""))
         splits["rows_left"] = splits.rows - splits.rows_right
         smaller_side = np.minimum(splits.rows_left, splits.rows_right)
@@ -174,86 +168,93 @@ class Boosting:
         left_mean = (splits.gradient - splits.gradient_right) / splits.rows_left
         gap = splits.gradient_right / splits.rows_right - left_mean
         splits = splits.assign(gain=gap**2 * splits.rows_left / splits.rows * splits.rows_right)
-        ranked = splits[splits.gain > 0].sort_values(
-            ["gain", "slot", "bin"], ascending=[False, True, True]
-        )
-        best = ranked.drop_duplicates(_NODE)[[*_NODE, "slot", "bin"]]
-        return {row[:3]: Split(slot=row[3], bin=row[4]) for row in best.itertuples(False, None)}
+        useful = splits[splits.gain > 0]
+        ranked = useful.sort_values(["gain", "slot", "bin"], ascending=[False, True, True])
+        return ranked.drop_duplicates(_NODE)
 
     def _draw_features(self, splits: pd.DataFrame) -> pd.DataFrame:
         """Keep each node's splits on a random `feature_share` of its usable features."""
         if self.feature_share == 1 or splits.empty:
             return splits
-        identity = splits[["tree", "level", "node", "slot"]].assign(seed=self.seed)
+        identity = splits[["tree", "node", "slot"]].assign(seed=self.seed)
         lots = splits.assign(lot=pd.util.hash_pandas_object(identity, index=False))
-        lots["place"] = lots.groupby(_NODE, observed=True).lot.rank(method="dense")
-        usable = lots.groupby(_NODE, observed=True).place.transform("max")
+        lots["place"] = lots.groupby(_NODE).lot.rank(method="dense")
+        usable = lots.groupby(_NODE).place.transform("max")
         drawn = np.sqrt(usable) if self.feature_share == "sqrt" else usable * self.feature_share
         return splits[lots.place <= np.ceil(drawn)]
 
-    def _leaf_steps(self, sums: pd.DataFrame) -> dict[tuple, float]:
-        """For each leaf, the constant that best explains its residuals."""
+    def _leaf_steps(self, sums: pd.DataFrame) -> pd.DataFrame:
+        """For each leaf, the constant `step` that best explains its residuals."""
         if self.quantile is None:
             total = sums.gradient / 1000
-            steps = np.sign(total) * np.maximum(total.abs() - self.l1, 0) / sums.rows
-        else:
-            sums = sums.sort_values("bin")
-            rows = sums.groupby(_NODE, observed=True).rows
-            sums = sums[rows.cumsum() >= self.quantile * rows.transform("sum")]
-            sums = sums.drop_duplicates(_NODE)
-            # The edge nearer to zero of the quantile's bin: a step that cannot overshoot.
-            steps = np.sign(sums.bin) * np.expm1(sums.bin.abs() / _RESIDUAL_RESOLUTION)
-        return dict(zip(sums[_NODE].itertuples(False, None), steps))
+            return sums.assign(step=np.sign(total) * np.maximum(total.abs() - self.l1, 0) / sums.rows)
+        ordered = sums.sort_values("bin")
+        rows = ordered.groupby(_NODE).rows
+        found = ordered[rows.cumsum() >= self.quantile * rows.transform("sum")].drop_duplicates(_NODE)
+        # Of the bin that holds the quantile, the inner edge is a step that cannot overshoot.
+        return found.assign(step=inner_edges(found.bin, _RESIDUAL_RESOLUTION))
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Per airport, a starting value and the trees that are added to it."""
+    """Per airport, in the order of `start`, a starting value and the trees that add to it."""
 
     kind: ClassVar[str] = "boosted_trees"
 
+    encoder: Encoder
     start: dict[str, float]
-    trees: dict[str, list[Tree]]
+    trees: TreeArrays
+
+    def airport_number(self) -> Column:
+        """The position of the row's airport in the tree arrays."""
+        numbers = {airport: number for number, airport in enumerate(self.start)}
+        return F.coalesce(lookup(numbers, AIRPORT, "int"), F.lit(0))
+
+    def start_value(self) -> Column:
+        """The prediction before any tree; null, as are all later ones, for an unfitted airport."""
+        return lookup(self.start, AIRPORT, "double")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `raw_prediction`."""
-        return self._add(rows, "raw_prediction", f"_start + {_SUM_OF_TREES}")
+        added = _sum_of_trees(self.trees, self.airport_number()) if self.start else 0
+        return self.encoder.transform(rows).withColumn("raw_prediction", self.start_value() + added)
 
     def transform_staged(self, rows: DataFrame) -> DataFrame:
-        """Add `staged_predictions`: the prediction before any tree and after each one."""
-        stages = f"""aggregate(_trees, array(_start), (stages, tree) ->
-            array_append(stages, element_at(stages, -1) + {_TREE_VALUE}))"""
-        return self._add(rows, "staged_predictions", stages)
-
-    def _add(self, rows: DataFrame, name: str, expression: str) -> DataFrame:
-        model = {
-            "_bins": _binned("features"),
-            "_start": lookup(self.start, AIRPORT, "double"),
-            "_trees": lookup(self.trees, AIRPORT, _TREES_TYPE),
-        }
-        return rows.withColumns(model).withColumn(name, F.expr(expression)).drop(*model)
+        """Repeat each row for `tree_count` from 0 up, with the `raw_prediction` at that point."""
+        trees = self.trees
+
+        @F.arrow_udf("array<double>")
+        def running_sums(airport: pa.Array, features: pa.Array) -> pa.Array:
+            outputs = trees.outputs(airport.to_numpy(), trees.bin_rows(features))
+            sums = np.column_stack(list(accumulate(outputs, initial=np.zeros(len(airport)))))
+            return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1]), sums.ravel())
+
+        fitted = self.encoder.transform(rows.where(F.col(AIRPORT).isin(list(self.start))))
+        stages = F.posexplode(running_sums(self.airport_number(), "features"))
+        staged = fitted.select(*rows.columns, stages.alias("tree_count", "raw_prediction"))
+        return staged.withColumn("raw_prediction", self.start_value() + F.col("raw_prediction"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the trees in a new folder."""
-        save_artifact(spark, path, {"start": self.start, "trees": self.trees})
+        """Store the encoder and the trees in a new folder."""
+        self.encoder.save(spark, files.join(path, "encoder"))
+        arrays = {name: array.tolist() for name, array in self.trees._asdict().items()}
+        save_artifact(spark, path, {"start": self.start, "shape": self.trees.slots.shape, **arrays})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
         """Restore stored trees."""
         settings, _ = load_artifact(spark, path)
-        return cls(**settings)
-
-
-def _binned(features: str) -> Column:
-    return F.transform_values(
-        features, lambda _, value: magnitude_bucket(value, _FEATURE_RESOLUTION).cast("int")
-    )
-
+        airports, count, inner_nodes = settings["shape"]
+        trees = TreeArrays.blank(airports, count, inner_nodes.bit_length())
+        for name, array in trees._asdict().items():
+            array[:] = np.reshape(settings[name], array.shape)
+        return cls(Encoder.load(spark, files.join(path, "encoder")), settings["start"], trees)
 
-def _slice(model: dict[str, list[Tree]], first: int, last: int) -> dict[str, list[Tree]]:
-    return {airport: trees[first:last] for airport, trees in model.items()}
 
+def _sum_of_trees(trees: TreeArrays, airport_number: Column) -> Column:
+    @F.arrow_udf("double")
+    def total(airport: pa.Array, features: pa.Array) -> pa.Array:
+        outputs = trees.outputs(airport.to_numpy(), trees.bin_rows(features))
+        return pa.array(sum(outputs, np.zeros(len(airport))))
 
-def _subtract(state: DataFrame, trees: dict[str, list[Tree]]) -> DataFrame:
-    with_trees = state.withColumn("_trees", lookup(trees, AIRPORT, _TREES_TYPE))
-    return with_trees.selectExpr(AIRPORT, "_bins", "weight", f"residual - {_SUM_OF_TREES} residual")
+    return total(airport_number, "features")

@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType, FractionalType
 from rampside.columns import AIRPORT, FLAGGED, RUNWAY
 from rampside.functions.values import is_close, lookup
 from rampside.ml.guard import CORE_FEATURES
+from rampside.session import shuffle_partitions
 
 UNKNOWN_CATEGORY = "unknown_category"
 
@@ -181,7 +182,9 @@ def check_scores(checks: DataFrame) -> DataFrame:
 
 
 def _distinct_cases(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return rows.groupBy(AIRPORT, *features).agg(F.expr("count(*) AS weight"))
+    """The distinct feature rows, spread out: scoring them is more work than their size suggests."""
+    cases = rows.groupBy(AIRPORT, *features).agg(F.expr("count(*) AS weight"))
+    return cases.repartition(shuffle_partitions(rows.sparkSession), AIRPORT, *features)
 
 
 def _tally(outcomes: DataFrame) -> DataFrame:

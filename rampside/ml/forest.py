@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rampside.columns import AIRPORT
 from rampside.ml.artifacts import load_artifact, save_artifact
-from rampside.ml.encoding import to_vector
+from rampside.ml.encoding import Encoder, to_vector
 from rampside.session import concurrently
 from rampside.sources import files
 from rampside.sources.workspace import materialize
@@ -32,14 +32,13 @@ class Forest:
         """The same model in another size."""
         return replace(self, trees=trees)
 
-    def fit(self, rows: DataFrame, target: str) -> FittedForests:
+    def fit(self, rows: DataFrame, target: str, encoder: Encoder) -> FittedForests:
         """Fit each airport of `rows` as a distributed job of its own, several at a time."""
-        stored = materialize(rows.select("features", "vector_size", target, AIRPORT), AIRPORT)
-        vectors = stored.withColumn("_vector", to_vector("features", F.col("vector_size")))
+        vectors = materialize(encoder.vectors(rows).select("vector", target, AIRPORT), AIRPORT)
 
         def fit_airport(airport: str) -> RandomForestRegressionModel:
             regressor = RandomForestRegressor(
-                featuresCol="_vector",
+                featuresCol="vector",
                 labelCol=target,
                 numTrees=self.trees,
                 maxDepth=self.depth,
@@ -50,9 +49,9 @@ class Forest:
             )
             return regressor.fit(vectors.where(F.col(AIRPORT) == airport))
 
-        airports = sorted(row[0] for row in stored.select(AIRPORT).distinct().collect())
+        airports = sorted(encoder.sizes)
         fitted = concurrently(rows.sparkSession, *(partial(fit_airport, a) for a in airports))
-        return FittedForests(dict(zip(airports, fitted)))
+        return FittedForests(encoder, dict(zip(airports, fitted)))
 
 
 @dataclass(frozen=True)
@@ -61,12 +60,13 @@ class FittedForests:
 
     kind: ClassVar[str] = "forests"
 
+    encoder: Encoder
     forests: dict[str, RandomForestRegressionModel]
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `raw_prediction` in one scan; the optimizer runs only the row's own forest."""
-        size = max((forest.numFeatures for forest in self.forests.values()), default=0)
-        scored = rows.withColumn("_vector", to_vector("features", size))
+        size = max(self.encoder.sizes.values(), default=0)
+        scored = self.encoder.transform(rows).withColumn("vector", to_vector("features", size))
         answers = []
         for number, (airport, forest) in enumerate(self.forests.items()):
             scored = forest.transform(scored, {forest.predictionCol: f"_forest_{number}"})
@@ -75,9 +75,10 @@ class FittedForests:
         return scored.select(*rows.columns, prediction.alias("raw_prediction"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the forests in a new folder, in MLlib's format."""
+        """Store the encoder and, in MLlib's format, the forests in a new folder."""
         forests = enumerate(self.forests.values())
-        concurrently(spark, *(partial(f.save, files.join(path, str(n))) for n, f in forests))
+        saves = (partial(forest.save, files.join(path, str(number))) for number, forest in forests)
+        concurrently(spark, partial(self.encoder.save, spark, files.join(path, "encoder")), *saves)
         save_artifact(spark, path, {"airports": list(self.forests)})
 
     @classmethod
@@ -86,4 +87,5 @@ class FittedForests:
         airports = load_artifact(spark, path)[0]["airports"]
         folders = (files.join(path, str(number)) for number in range(len(airports)))
         loads = (partial(RandomForestRegressionModel.load, folder) for folder in folders)
-        return cls(dict(zip(airports, concurrently(spark, *loads))))
+        encoder = Encoder.load(spark, files.join(path, "encoder"))
+        return cls(encoder, dict(zip(airports, concurrently(spark, *loads))))

@@ -26,8 +26,8 @@ class Lookup:
         """Itself, since it has no trees."""
         return self
 
-    def fit(self, rows: DataFrame, target: str) -> FittedLookup:
-        """Fit each airport of `rows`."""
+    def fit(self, rows: DataFrame, target: str, encoder: None = None) -> FittedLookup:
+        """Fit each airport of `rows`, straight from their runway and stand."""
         keyed = rows.withColumn("_terminal", terminal_of(STAND))
         return FittedLookup(materialize(Baseline(_KEYS, self.quantile).values(keyed, target)))
 

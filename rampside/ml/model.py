@@ -1,4 +1,4 @@
-"""A complete taxi-time model: guard, encoder, regressor, rounding and fallback."""
+"""A complete taxi-time model: guard, regressor, rounding and fallback."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from rampside.functions.values import lookup
 from rampside.ml.artifacts import load_artifact, save_artifact
 from rampside.ml.baseline import Baseline, FittedBaseline, airport_statistic
 from rampside.ml.boosting import BoostedTrees, Boosting
-from rampside.ml.encoding import Encoder, FeatureSet
+from rampside.ml.encoding import FeatureSet
 from rampside.ml.forest import FittedForests, Forest
 from rampside.ml.guard import CORE_FEATURES, Guard, flagged
 from rampside.ml.lookup import FittedLookup, Lookup
@@ -58,10 +58,10 @@ class ModelSpec:
 
 @dataclass(frozen=True)
 class TaxiModel:
-    """A fitted model for each airport in `fallbacks`. It scores batches and streams alike."""
+    """A model of the columns `inputs` for each airport in `fallbacks`, for batches and streams."""
 
+    inputs: list[str]
     guard: Guard
-    encoder: Encoder | None
     regressor: FittedRegressor
     fallbacks: dict[str, float]
 
@@ -70,11 +70,6 @@ class TaxiModel:
         """The airports that could be fitted."""
         return sorted(self.fallbacks)
 
-    @property
-    def inputs(self) -> list[str]:
-        """The columns that the model reads, besides the airport."""
-        return self.encoder.features.inputs if self.encoder else list(CORE_FEATURES.values())
-
     def own_rows(self, rows: DataFrame) -> DataFrame:
         """The rows at airports that the model covers."""
         return rows.where(F.col(c.AIRPORT).isin(self.airports))
@@ -85,8 +80,7 @@ class TaxiModel:
         A flagged row, or one that the regressor gives no or a negative time, gets the
         airport's fallback.
         """
-        scored = self.guard.transform(rows).withColumn(c.FLAGGED, flagged())
-        scored = self.regressor.transform(self.encoder.transform(scored) if self.encoder else scored)
+        scored = self.guard.transform(self.regressor.transform(rows)).withColumn(c.FLAGGED, flagged())
         trusted = F.expr(f"if(NOT {c.FLAGGED} AND raw_prediction >= 0, raw_prediction, NULL)")
         seconds = F.coalesce(trusted, lookup(self.fallbacks, c.AIRPORT, "double"))
         predicted = F.rint(F.round(seconds, SECOND_DECIMALS))
@@ -94,14 +88,12 @@ class TaxiModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a new folder."""
-        stages = {"guard": self.guard, "encoder": self.encoder, "regressor": self.regressor}
-        saves = (partial(s.save, spark, files.join(path, name)) for name, s in stages.items() if s)
-        concurrently(spark, *saves)
-        settings = {
-            "fallbacks": self.fallbacks,
-            "regressor": self.regressor.kind,
-            "encoded": self.encoder is not None,
-        }
+        concurrently(
+            spark,
+            lambda: self.guard.save(spark, files.join(path, "guard")),
+            lambda: self.regressor.save(spark, files.join(path, "regressor")),
+        )
+        settings = {"inputs": self.inputs, "kind": self.regressor.kind, "fallbacks": self.fallbacks}
         save_artifact(spark, path, settings)
 
     @classmethod
@@ -109,9 +101,9 @@ class TaxiModel:
         """Restore a stored model."""
         settings, _ = load_artifact(spark, path)
         return cls(
+            settings["inputs"],
             Guard.load(spark, files.join(path, "guard")),
-            Encoder.load(spark, files.join(path, "encoder")) if settings["encoded"] else None,
-            _STORED_KINDS[settings["regressor"]].load(spark, files.join(path, "regressor")),
+            _STORED_KINDS[settings["kind"]].load(spark, files.join(path, "regressor")),
             settings["fallbacks"],
         )
 
@@ -138,18 +130,19 @@ def fit_variants(
     excluded = F.array_contains(airports.setting("excluded_runways"), F.col(c.RUNWAY))
     usable = eligible.where(~excluded).where(f"{c.RUNWAY} != '' AND {c.STAND} != ''")
 
-    def fit_regressors() -> tuple[Encoder | None, list[FittedRegressor]]:
+    def fit_regressors() -> list[FittedRegressor]:
         encoder = spec.features.fit(usable, spec.target, classes) if spec.features else None
-        rows = encoder.transform(usable) if encoder else usable
-        return encoder, concurrently(spark, *(partial(r.fit, rows, spec.target) for r in regressors))
+        fits = (partial(regressor.fit, usable, spec.target, encoder) for regressor in regressors)
+        return concurrently(spark, *fits)
 
-    (encoder, fitted), guard, fallbacks = concurrently(
+    fitted, guard, fallbacks = concurrently(
         spark,
         fit_regressors,
         lambda: Guard.fit(training, airports, spec.must_be_known),
         lambda: airport_statistic(eligible, spec.target, spec.fallback_quantile),
     )
-    return [TaxiModel(guard, encoder, regressor, fallbacks) for regressor in fitted]
+    inputs = spec.features.inputs if spec.features else list(CORE_FEATURES.values())
+    return [TaxiModel(inputs, guard, regressor, fallbacks) for regressor in fitted]
 
 
 def fit_with_baseline(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rampside.functions.values import all_of
 from rampside.operators.dedupe import first_per_key
+from rampside.session import shuffle_partitions
 
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1000
@@ -35,7 +36,7 @@ def salted_join(
     hot = hot_keys(many, keys[-1], hot_rows)
     if not hot:
         return many.join(few, list(keys))
-    partitions = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(many.sparkSession)
     salts = F.when(F.col(keys[-1]).isin(hot), 4 * partitions).otherwise(1)
     # The partition id also separates exact copies. Unlike rand(), it is the same on a retry.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *many.columns), salts)

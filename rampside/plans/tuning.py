@@ -31,20 +31,20 @@ def quantile_boosting_rounds(
     """The pinball loss of ramp time after each boosted tree, inside and outside the window."""
     features = presets.UNIMPEDED_FEATURES
     arrivals = ramp_arrivals(SourceTables(spark, source_dir), *features.inputs)
-    encoded = features.fit(arrivals.where("is_training"), "ramp").transform(arrivals)
-    trees = Boosting(quantile, rounds, depth, rate).fit(encoded.where("is_training"), "ramp")
+    fit_rows = arrivals.where("is_training")
+    encoder = features.fit(fit_rows, "ramp")
+    trees = Boosting(quantile, rounds, depth, rate).fit(fit_rows, "ramp", encoder)
 
     loss, training = metrics.tilted_loss(quantile), F.col("is_training")
     from_start = Window.partitionBy(c.AIRPORT).orderBy("round_number")
     return (
-        trees.transform_staged(encoded.where(F.col(c.AIRPORT).isin(list(trees.start))))
-        .selectExpr("*", "posexplode(staged_predictions) AS (round_number, prediction)")
-        .groupBy(c.AIRPORT, "round_number")
+        trees.transform_staged(arrivals)
+        .groupBy(c.AIRPORT, F.col("tree_count").alias("round_number"))
         .agg(
             F.expr("count_if(is_training) AS training_rows"),
             F.expr("count_if(NOT is_training) AS test_rows"),
-            loss.only(training)("ramp", "prediction").alias("train_loss"),
-            loss.only(~training)("ramp", "prediction").alias("test_loss"),
+            loss.only(training)("ramp", "raw_prediction").alias("train_loss"),
+            loss.only(~training)("ramp", "raw_prediction").alias("test_loss"),
         )
         .select(
             *(c.AIRPORT, "round_number", "training_rows", "test_rows"),

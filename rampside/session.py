@@ -21,6 +21,11 @@ def build_session(app_name: str = "rampside", **settings: str) -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=recommended | settings).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that do not depend on each other at the same time and return their results.
 
