@@ -51,15 +51,12 @@ def count_categories(rows: DataFrame, features: Mapping[str, Column | str]) -> D
 
 
 def to_vector(features: str, size: Column | int) -> Column:
-    """A map from ascending slots to values as a sparse MLlib vector.
+    """An encoder's `features` column as a sparse MLlib vector.
 
     Reading JSON is the one way to build a sparse vector that does not leave the JVM.
     """
-    sparse = F.named_struct(
-        *(F.lit("type"), F.lit(0), F.lit("size"), F.lit(size)),
-        *(F.lit("indices"), F.map_keys(features), F.lit("values"), F.map_values(features)),
-    )
-    text = F.to_json(F.named_struct(F.lit("vector"), sparse))
+    sparse = F.col(features).withField("type", F.lit(0)).withField("size", F.lit(size))
+    text = F.to_json(F.struct(sparse.alias("vector")))
     return F.from_json(text, StructType([StructField("vector", VectorUDT())]))["vector"]
 
 
@@ -129,7 +126,7 @@ class Encoder:
     tables: dict[str, DataFrame]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add `features`, a map from slot to non-zero value, and the airport's `vector_size`.
+        """Add `features`, the `indices` and `values` of the non-zero slots, and `vector_size`.
 
         Each block also leaves `<block>_category` and `<block>_slot`, and each mean its column.
         """
@@ -145,24 +142,30 @@ class Encoder:
             rows = with_group_mean(rows, self.tables[name], keys, name)
 
         cells = [
-            *(f"({slot}, nanvl(double({name}), 0))" for slot, name in enumerate(features.numeric)),
-            *(f"({block}_slot + 0, 1D)" for block in features.indicators),
+            *enumerate(f"coalesce(nanvl(double({name}), 0), 0)" for name in features.numeric),
+            *((f"{b}_slot", f"if({b}_slot IS NULL, 0D, 1D)") for b in features.indicators),
         ]
-        filled = f"filter(array({', '.join(cells)}), c -> c.col1 IS NOT NULL AND c.col2 != 0)"
+        # Unlike `filter`, `array_remove` is compiled with the rest of the stage.
+        indices = ", ".join(f"if({value} = 0, -1, {slot})" for slot, value in cells)
+        values = ", ".join(value for _, value in cells)
+        sparse = F.expr(
+            f"struct(array_remove(array({indices}), -1) AS indices,"
+            f" array_remove(array({values}), 0D) AS `values`)"
+        )
         size = F.coalesce(lookup(self.sizes, AIRPORT, "int"), F.lit(len(features.numeric)))
-        return rows.withColumns({"features": F.map_from_entries(F.expr(filled)), "vector_size": size})
+        return rows.withColumns({"features": sparse, "vector_size": size})
 
     def vectors(self, rows: DataFrame) -> DataFrame:
         """`transform`, with the features also as one sparse MLlib `vector` per row."""
         return self.transform(rows).withColumn("vector", to_vector("features", F.col("vector_size")))
 
-    def slot_names(self) -> Column:
-        """For a transformed row, a map from the slots it can fill to readable feature names."""
+    def slot_name(self, slot: str) -> Column:
+        """The readable name, such as 'runway=05', of a slot that a transformed row fills."""
         names = [
-            *(f"({slot}, '{name}')" for slot, name in enumerate(self.features.numeric)),
-            *(f"({b}_slot + 0, '{b}=' || {b}_category)" for b in self.features.indicators),
+            *(f"WHEN {number} THEN '{name}'" for number, name in enumerate(self.features.numeric)),
+            *(f"WHEN {b}_slot THEN '{b}=' || {b}_category" for b in self.features.indicators),
         ]
-        return F.expr(f"map_from_entries(filter(array({', '.join(names)}), n -> n.col1 IS NOT NULL))")
+        return F.expr(f"CASE {slot} {' '.join(names)} END")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the encoder in a new folder."""

@@ -25,14 +25,13 @@ def inner_edges(bins: np.ndarray, resolution: int) -> np.ndarray:
 
 
 class BinnedRows:
-    """A batch's feature maps as cells of `row`, `slot` and `bin`, and as a `dense` matrix."""
-
-    def __init__(self, features: pa.MapArray, width: int):
-        offsets = features.offsets.to_numpy()
-        used = slice(offsets[0], offsets[-1])
-        self.row = np.repeat(np.arange(len(features)), np.diff(offsets))
-        self.slot = features.keys.to_numpy()[used]
-        self.bin = log_bins(features.items.to_numpy()[used], FEATURE_RESOLUTION)
+    """A batch's sparse features as cells of `row`, `slot` and `bin`, and as a `dense` matrix."""
+
+    def __init__(self, features: pa.StructArray, width: int):
+        indices, values = features.flatten()
+        self.row = np.repeat(np.arange(len(features)), indices.value_lengths().to_numpy())
+        self.slot = indices.flatten().to_numpy()
+        self.bin = log_bins(values.flatten().to_numpy(), FEATURE_RESOLUTION)
         self.dense = np.zeros((len(features), self.slot.max(initial=width) + 1), np.int16)
         self.dense[self.row, self.slot] = self.bin
 
@@ -59,7 +58,7 @@ class TreeArrays(NamedTuple):
         """A copy of a range of every airport's trees."""
         return TreeArrays(*(array[:, first:stop].copy() for array in self))
 
-    def bin_rows(self, features: pa.MapArray) -> BinnedRows:
+    def bin_rows(self, features: pa.StructArray) -> BinnedRows:
         """Prepare a batch for `route` and `outputs`."""
         return BinnedRows(features, self.slots.max(initial=0))
 

@@ -46,6 +46,6 @@ def count_open_intervals(
         .groupBy(*keys, instant)
         .agg(F.expr("max(_probed) AS _probed"), *(F.expr(f"sum({k}) AS {k}") for k in kinds))
     )
-    bucket = time_bucket(instant, bucket_width)
-    counts = running_totals(timeline, keys, [instant], bucket, {kind: kind for kind in kinds})
-    return probes.join(counts.where("_probed").drop("_probed"), [*keys, instant], "left")
+    bucket, totals = time_bucket(instant, bucket_width), {kind: kind for kind in kinds}
+    counts = running_totals(timeline, keys, [instant], bucket, totals, wanted="_probed")
+    return probes.join(counts.drop("_probed"), [*keys, instant], "left")

@@ -33,11 +33,8 @@ def exact_quantiles(
     values = (
         rows.withColumn("_value", as_column(value).cast("double"))
         .where(f"{present} AND NOT isnan(_value)")
-        .groupBy(*keys, "_value")
-        .agg(F.expr(f"sum({weight or 1}) AS _copies"))
-        # A bucket that cannot be null gains no filter from the join below, so both uses of
-        # this frame stay identical and share one scan and shuffle.
-        .withColumn("_bucket", F.coalesce(magnitude_bucket("_value", _BUCKET_RESOLUTION), F.lit(0)))
+        .withColumn("_copies", F.expr(weight or "1"))
+        .withColumn("_bucket", magnitude_bucket("_value", _BUCKET_RESOLUTION))
     )
     holds_rank = any_of(
         F.expr(f"_before <= ceil({position}) AND floor({position}) < _before + _size")
@@ -47,7 +44,9 @@ def exact_quantiles(
 
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("_value")
     ranked = (
-        values.join(wanted, [*keys, "_bucket"])
+        values.groupBy(*keys, "_bucket", "_value")
+        .agg(F.expr("sum(_copies) AS _copies"))
+        .join(wanted, [*keys, "_bucket"])
         .repartition(*keys)
         .withColumn("_through", F.col("_before") + F.sum("_copies").over(in_bucket))
     )

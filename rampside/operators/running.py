@@ -18,28 +18,34 @@ def running_totals(
     order: Sequence[str],
     bucket: Column,
     totals: Mapping[str, str],
+    wanted: str = "true",
 ) -> DataFrame:
     """For each `{name: column}` of `totals`, add the column's sum up to and including the row.
 
     `keys` and `order` are non-null and together identify a row. `bucket` never falls as `order`
-    grows.
+    grows. Only the rows that meet the predicate `wanted` are returned, and only buckets that
+    hold one are sorted.
     """
-    bucketed = rows.withColumn("_bucket", bucket)
+    # A key that cannot be null gains no filter from the join below, so both readings of `rows`
+    # stay identical and Spark computes them only once.
+    bucketed = rows.withColumn("_bucket", F.coalesce(bucket, F.lit(0)))
     so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     across = so_far.partitionBy(*keys).orderBy("_bucket")
     within = so_far.partitionBy(*keys, "_bucket").orderBy(*order)
 
     carries = {column: f"_carry_{column}" for column in totals.values()}
+    bucket_sums = [F.expr(f"sum({column}) AS {carry}") for column, carry in carries.items()]
     carried = (
         bucketed.groupBy(*keys, "_bucket")
-        .agg(*(F.expr(f"sum({column}) AS {carry}") for column, carry in carries.items()))
+        .agg(F.expr(f"bool_or({wanted}) AS _wanted"), *bucket_sums)
         .withColumns({name: F.sum(name).over(across) - F.col(name) for name in carries.values()})
+        .where("_wanted")
     )
     sums = {
         name: F.sum(column).over(within) + F.col(carries[column]) for name, column in totals.items()
     }
-    joined = bucketed.join(carried, [*keys, "_bucket"])
-    return joined.withColumns(sums).drop("_bucket", *carries.values())
+    summed = bucketed.join(carried, [*keys, "_bucket"]).withColumns(sums)
+    return summed.where(wanted).drop("_bucket", "_wanted", *carries.values())
 
 
 def count_before(

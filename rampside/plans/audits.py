@@ -41,11 +41,8 @@ def split_counts(
     extracts = open_extracts(spark, source_dir)
     airports = extracts.airports
     member_of = {name: table.funnel.condition for name, table in MODELLING_TABLES.items()}
-    members = (
-        prepared.reconciled_with_speeds(extracts)
-        .withColumn(c.SPLIT, preparation.split_group(airports))
-        .selectExpr(c.AIRPORT, c.SPLIT, f"{_each_that_holds(member_of)} AS table_name")
-    )
+    flights = prepared.flights_with_speeds(extracts, preparation)
+    members = flights.selectExpr(c.AIRPORT, c.SPLIT, f"{_each_that_holds(member_of)} AS table_name")
     every_table = airports.frame(spark).withColumn("table_name", F.explode(F.lit(list(member_of))))
     method = F.when(F.isnull(airports.setting("test_set_start_time")), "random").otherwise("time")
     return (
@@ -61,7 +58,7 @@ def split_counts(
 
 def filter_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many flights each filter of each preparation keeps, relative to the step before."""
-    flights = prepared.reconciled_with_speeds(open_extracts(spark, source_dir))
+    flights = prepared.flights_with_speeds(open_extracts(spark, source_dir), Preparation())
     funnels = {name: table.funnel for name, table in MODELLING_TABLES.items()}
     return retention(flights, [c.AIRPORT], funnels)
 

@@ -11,6 +11,7 @@ from rampside.ml import presets
 from rampside.ml.baseline import Baseline
 from rampside.ml.encoding import (
     AIRCRAFT_CLASSES,
+    Encoder,
     count_categories,
     with_aircraft_class,
     with_group_mean,
@@ -21,7 +22,7 @@ from rampside.ml.samples import SAMPLE_SEED, SAMPLE_SIZE, export_sample
 from rampside.operators.running import count_before
 from rampside.plans.extracts import LiveExtracts
 from rampside.plans.flights import CATEGORIES, first_rows, ramp_arrivals, recorded_arrivals
-from rampside.plans.modelling_tables import IMPEDED
+from rampside.plans.modelling_tables import IN_TRAFFIC
 from rampside.sources.tables import SourceTables
 from rampside.sources.workspace import materialize, output_folder
 
@@ -77,25 +78,22 @@ def encode_mean_taxi_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return encoded.select(c.FLIGHT, c.AIRPORT, *_MEAN_TIMES)
 
 
-def impeded_feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The in-traffic movement-area features: per flight a sparse `vector` and its `slot_names`."""
-    tables, spec = SourceTables(spark, source_dir), presets.IMPEDED_AMA
+def impeded_feature_matrix(tables: SourceTables) -> tuple[DataFrame, Encoder]:
+    """The in-traffic table with a `vector` of movement-area features, and the encoder behind it."""
+    spec = presets.IMPEDED_AMA
     features = replace(spec.features, max_categories=None)
-    table = IMPEDED.build(LiveExtracts(tables))
+    table = IN_TRAFFIC.build(LiveExtracts(tables))
     table = materialize(table.select(*c.AIRPORT_FLIGHT, c.SPLIT, spec.target, *features.inputs))
     encoder = features.fit(training_rows(table), spec.target, tables["aircraft_classes"])
-    matrix = encoder.vectors(table).withColumn("slot_names", encoder.slot_names())
-    return matrix.select(*c.AIRPORT_FLIGHT, "vector", "slot_names")
+    return encoder.vectors(table), encoder
 
 
 def assemble_impeded_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The non-zero cells of `impeded_feature_matrix`, by feature name."""
-    return (
-        impeded_feature_matrix(spark, source_dir)
-        .withColumn("cells", F.unwrap_udt("vector"))
-        .selectExpr("*", "inline(arrays_zip(cells.indices, cells.values)) AS (slot, feature_value)")
-        .selectExpr(*c.AIRPORT_FLIGHT, "slot_names[slot] AS feature_name", "feature_value")
-    )
+    matrix, encoder = impeded_feature_matrix(SourceTables(spark, source_dir))
+    cells = "inline(arrays_zip(features.indices, features.values)) AS (slot, feature_value)"
+    name = encoder.slot_name("slot").alias("feature_name")
+    return matrix.selectExpr("*", cells).select(*c.AIRPORT_FLIGHT, name, "feature_value")
 
 
 def guard_core_features(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from rampside.ml import presets
 from rampside.ml.model import fit_with_baseline, score
 from rampside.ml.reports import performance_report, undelayed_report
 from rampside.plans.extracts import Extracts
-from rampside.plans.modelling_tables import MODELLING_TABLES
+from rampside.plans.modelling_tables import FEATURE_TABLES
 from rampside.plans.prepare import open_extracts
 from rampside.plans.training import open_store, run_parameters
 from rampside.session import concurrently
@@ -30,7 +30,7 @@ LOOKUP_MODELS = {
 def score_leg(extracts: Extracts, leg: str) -> DataFrame:
     """Fit one leg's lookup model and its baseline, and score the whole modelling table."""
     spec = LOOKUP_MODELS[leg]
-    table = materialize(MODELLING_TABLES[spec.table].build(extracts))
+    table = materialize(FEATURE_TABLES[spec.table].build(extracts))
     model, baseline = fit_with_baseline(spec, table, extracts.airports)
     return score(spec, model, baseline, table).selectExpr(
         *(f"'{leg}' AS leg", *c.AIRPORT_FLIGHT, c.SPLIT, "actual", "undelayed"),

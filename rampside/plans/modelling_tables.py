@@ -1,7 +1,7 @@
 """The tables that models are fitted on: their columns, their filters and their split."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,15 @@ from rampside.sources.workspace import materialize
 
 MAX_TAXI_SECONDS = 3600
 
+_PLACE = (*c.AIRPORT_FLIGHT, c.RUNWAY, c.STAND)
+_DURATIONS = (c.RAMP_TIME, c.AMA_TIME, c.TOTAL_TIME)
+_AIRLINE_ESTIMATE = (
+    f"{c.AIRLINE_LANDING}_at_landing",
+    f"{c.AIRLINE_PARKING}_at_landing",
+    "airline_taxi_seconds",
+)
+_SCHEDULED_ESTIMATE = ("airline_on_time", "airline_in_time", "scheduled_taxi_seconds")
+
 
 @dataclass(frozen=True)
 class Preparation:
@@ -60,50 +69,46 @@ class PreparedTable:
         return self.keep(self.candidates(extracts, options))
 
 
-def common_rows(extracts: Extracts, options: Preparation) -> DataFrame:
-    """Reconciled flights with their undelayed times and their split."""
-    matched = with_undelayed_times(reconcile(extracts), extracts["undelayed_times"])
-    return matched.withColumn(c.SPLIT, options.split_group(extracts.airports))
+def labelled_flights(extracts: Extracts, options: Preparation) -> DataFrame:
+    """Reconciled flights with their split."""
+    return reconcile(extracts).withColumn(c.SPLIT, options.split_group(extracts.airports))
 
 
-def rows_with_speeds(extracts: Extracts, options: Preparation) -> DataFrame:
-    """`common_rows` with the share of fast reports, and whether that makes them unimpeded."""
-    rows = common_rows(extracts, options).join(extracts["speed_fraction"], c.AIRPORT_FLIGHT, "left")
-    return rows.withColumn(c.UNIMPEDED, F.col(c.SPEED_FRACTION) >= options.unimpeded_fraction)
+def flights_with_speeds(extracts: Extracts, options: Preparation) -> DataFrame:
+    """`labelled_flights` with the share of fast reports, which is null for untracked flights."""
+    flights = labelled_flights(extracts, options)
+    flights = flights.join(extracts["speed_fraction"], c.AIRPORT_FLIGHT, "left")
+    return flights.withColumn(c.UNIMPEDED, F.col(c.SPEED_FRACTION) >= options.unimpeded_fraction)
 
 
-def reconciled_with_speeds(extracts: Extracts) -> DataFrame:
-    """Reconciled flights with the share of fast reports, which is null for the untracked."""
-    rows = reconcile(extracts).join(extracts["speed_fraction"], c.AIRPORT_FLIGHT, "left")
-    return rows.withColumn("parking_from_airline", F.isnull(f"{c.PARKING}_orig"))
+def arrivals_in_traffic(extracts: Extracts, options: Preparation) -> DataFrame:
+    """Labelled arrivals with the traffic and gate state that all flights made around them."""
+    facts = (c.RUNWAY, "carrier", "aircraft_type", *_DURATIONS, c.SPLIT)
+    movements = materialize(labelled_flights(extracts, options).select(*MOVEMENT_COLUMNS, *facts))
+    arrivals = with_gate_occupancy(movements.where("isarrival"), movements)
+    return with_surface_counts(arrivals, movements)
 
 
-AIRLINE_COLUMNS = (
-    f"{c.AIRLINE_LANDING}_at_landing",
-    f"{c.AIRLINE_PARKING}_at_landing",
-    "airline_taxi_seconds",
-)
-SCHEDULE_COLUMNS = ("airline_on_time", "airline_in_time", "scheduled_taxi_seconds")
-_FLIGHT_FACTS = (c.RUNWAY, "carrier", "aircraft_type", c.RAMP_TIME, c.AMA_TIME, c.TOTAL_TIME)
+def _common_rows(extracts: Extracts, options: Preparation) -> DataFrame:
+    return with_undelayed_times(labelled_flights(extracts, options), extracts["undelayed_times"])
+
+
+def _unimpeded_ama_rows(extracts: Extracts, options: Preparation) -> DataFrame:
+    return with_undelayed_times(flights_with_speeds(extracts, options), extracts["undelayed_times"])
 
 
-def arrivals_in_traffic(extracts: Extracts) -> DataFrame:
-    """Reconciled arrivals with the traffic and gate state that all flights made around them."""
-    movements = materialize(reconcile(extracts).select(*MOVEMENT_COLUMNS, *_FLIGHT_FACTS))
-    arrivals = movements.where("isarrival")
-    gates = with_gate_occupancy(arrivals, movements).select(*c.AIRPORT_FLIGHT, c.GATE_OCCUPIED)
-    return with_surface_counts(arrivals, movements).join(gates, c.AIRPORT_FLIGHT)
+def _total_taxi_rows(extracts: Extracts, options: Preparation) -> DataFrame:
+    from_airline = F.isnull(f"{c.PARKING}_orig")
+    return flights_with_speeds(extracts, options).withColumn("parking_from_airline", from_airline)
 
 
-def impeded_rows(extracts: Extracts, options: Preparation) -> DataFrame:
-    """`arrivals_in_traffic` with both airline estimates and the split."""
-    at_landing = extracts["airline_estimate"].select(*c.AIRPORT_FLIGHT, *AIRLINE_COLUMNS)
-    scheduled = extracts["scheduled_estimate"].select(*c.AIRPORT_FLIGHT, *SCHEDULE_COLUMNS)
+def _impeded_rows(extracts: Extracts, options: Preparation) -> DataFrame:
+    at_landing = extracts["airline_estimate"].select(*c.AIRPORT_FLIGHT, *_AIRLINE_ESTIMATE)
+    scheduled = extracts["scheduled_estimate"].select(*c.AIRPORT_FLIGHT, *_SCHEDULED_ESTIMATE)
     return (
-        arrivals_in_traffic(extracts)
+        arrivals_in_traffic(extracts, options)
         .join(at_landing, c.AIRPORT_FLIGHT, "left")
         .join(scheduled, c.AIRPORT_FLIGHT, "left")
-        .withColumn(c.SPLIT, options.split_group(extracts.airports))
     )
 
 
@@ -135,12 +140,9 @@ LOCATED_ARRIVALS = ARRIVALS.then(
 TIMED_IN_AMA = LOCATED_ARRIVALS.then(ama_time=plausible(c.AMA_TIME))
 TRACKED_IN_AMA = TIMED_IN_AMA.then(speed=present(c.SPEED_FRACTION))
 
-_PLACE = (*c.AIRPORT_FLIGHT, c.RUNWAY, c.STAND)
-_DURATIONS = (c.RAMP_TIME, c.AMA_TIME, c.TOTAL_TIME)
-
 RECONCILED = PreparedTable(
     name="reconciled",
-    candidates=lambda extracts, _: reconcile(extracts),
+    candidates=labelled_flights,
     columns=(
         *(*c.AIRPORT_FLIGHT, "row_id", "detection_id", "carrier", "aircraft_type"),
         *("isarrival", "isdeparture", c.RUNWAY, c.STAND, c.DEPARTURE_RUNWAY, c.DEPARTURE_STAND),
@@ -156,7 +158,7 @@ RECONCILED = PreparedTable(
 
 COMMON = PreparedTable(
     name="common",
-    candidates=common_rows,
+    candidates=_common_rows,
     columns=(
         *(*c.AIRPORT_FLIGHT, "carrier", "isarrival", "isdeparture", c.RUNWAY, c.STAND),
         *(*c.ARRIVAL_TIMES, *_DURATIONS, "undelayed_gufi", *c.UNDELAYED_TIMES, c.SPLIT),
@@ -166,7 +168,7 @@ COMMON = PreparedTable(
 
 UNIMPEDED_RAMP = PreparedTable(
     name="unimpeded_ramp",
-    candidates=common_rows,
+    candidates=_common_rows,
     funnel=LOCATED_ARRIVALS.then(ramp_time=f"{c.RAMP_TIME} > 0"),
     columns=(*_PLACE, "carrier", c.LANDING, c.RAMP_TIME, c.UNDELAYED_RAMP, c.SPLIT),
     figures=COMMON.figures,
@@ -174,7 +176,7 @@ UNIMPEDED_RAMP = PreparedTable(
 
 UNIMPEDED_AMA = PreparedTable(
     name="unimpeded_ama",
-    candidates=rows_with_speeds,
+    candidates=_unimpeded_ama_rows,
     funnel=TRACKED_IN_AMA,
     columns=(
         *(*_PLACE, "carrier", c.LANDING, c.AMA_TIME, c.UNDELAYED_AMA),
@@ -187,21 +189,30 @@ UNIMPEDED_AMA = PreparedTable(
     },
 )
 
-IMPEDED = PreparedTable(
-    name="impeded",
-    candidates=impeded_rows,
+IN_TRAFFIC = PreparedTable(
+    name="in_traffic",
+    candidates=arrivals_in_traffic,
     funnel=impeded_funnel(["carrier", "aircraft_type"]),
     columns=(
         *(*_PLACE, "carrier", "aircraft_type", c.LANDING, *_DURATIONS),
-        *(*c.TRAFFIC_COUNTS, c.GATE_OCCUPIED, *AIRLINE_COLUMNS, *SCHEDULE_COLUMNS, c.SPLIT),
+        *(*c.TRAFFIC_COUNTS, c.GATE_OCCUPIED, c.SPLIT),
     ),
 )
 
+IMPEDED = replace(
+    IN_TRAFFIC,
+    name="impeded",
+    candidates=_impeded_rows,
+    columns=(*IN_TRAFFIC.columns[:-1], *_AIRLINE_ESTIMATE, *_SCHEDULED_ESTIMATE, c.SPLIT),
+)
+
 TOTAL_TAXI = PreparedTable(
     name="total_taxi",
-    candidates=lambda extracts, _: reconciled_with_speeds(extracts),
+    candidates=_total_taxi_rows,
     funnel=LOCATED_ARRIVALS.then(total_time=plausible(c.TOTAL_TIME)),
     columns=(*_PLACE, *_DURATIONS, "parking_from_airline", c.SPEED_FRACTION),
 )
 
 MODELLING_TABLES = {table.name: table for table in (UNIMPEDED_RAMP, UNIMPEDED_AMA, IMPEDED)}
+# No model reads the airline estimates, so jobs that only fit or score leave them out.
+FEATURE_TABLES = MODELLING_TABLES | {IMPEDED.name: IN_TRAFFIC}

@@ -7,7 +7,7 @@ from rampside import columns as c
 from rampside.operators.components import connected_components, neighbours, undirected
 from rampside.operators.quantiles import approximate_quantiles, exact_quantiles
 from rampside.plans.flights import by_leg, recorded_arrivals
-from rampside.plans.modelling_tables import IMPEDED, arrivals_in_traffic
+from rampside.plans.modelling_tables import IN_TRAFFIC
 from rampside.plans.prepare import open_extracts
 from rampside.plans.speeds import reports_after_landing
 from rampside.sources.tables import SourceTables
@@ -21,11 +21,9 @@ def taxi_time_by_congestion(spark: SparkSession, source_dir: str, *, band_width:
     """Mean and median of both legs by the traffic at landing and by whether the stand was taken."""
     band = f"{c.SURFACE_TOTAL} DIV {band_width} * {band_width} AS traffic_band"
     keys = [c.AIRPORT, "traffic_band", c.GATE_OCCUPIED]
-    arrivals = materialize(
-        arrivals_in_traffic(open_extracts(spark, source_dir))
-        .where(IMPEDED.funnel.condition)
-        .selectExpr(c.AIRPORT, band, c.GATE_OCCUPIED, f"{c.AMA_TIME} ama", f"{c.RAMP_TIME} ramp")
-    )
+    times = (f"{c.AMA_TIME} AS ama", f"{c.RAMP_TIME} AS ramp")
+    arrivals = IN_TRAFFIC.build(open_extracts(spark, source_dir))
+    arrivals = materialize(arrivals.selectExpr(c.AIRPORT, band, c.GATE_OCCUPIED, *times))
     legs = exact_quantiles(by_leg(arrivals, *keys), [*keys, "leg"], "seconds", {"median": 0.5})
     figures = [
         F.expr(f"max({statistic}) FILTER (WHERE leg = '{leg}') AS {statistic}_{leg}")

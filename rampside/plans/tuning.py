@@ -12,7 +12,7 @@ from rampside.ml.boosting import Boosting
 from rampside.ml.model import ModelSpec, TaxiModel, fit_variants, score, training_rows
 from rampside.plans.extracts import LiveExtracts
 from rampside.plans.flights import ramp_arrivals
-from rampside.plans.modelling_tables import MODELLING_TABLES
+from rampside.plans.modelling_tables import FEATURE_TABLES
 from rampside.plans.training import QUICK_TREES, full_report, open_store, run_parameters
 from rampside.session import concurrently
 from rampside.sources.tables import SourceTables
@@ -69,7 +69,7 @@ def compare_regressors(
     tables, store = SourceTables(spark, source_dir), open_store(spark, source_dir, store_dir)
     airports = tables.airports
     specs = [presets.customize(preset, name, trees) for name in presets.TREE_REGRESSORS]
-    table = materialize(MODELLING_TABLES[preset.table].build(LiveExtracts(tables)))
+    table = materialize(FEATURE_TABLES[preset.table].build(LiveExtracts(tables)))
     regressors = [spec.regressor for spec in specs]
     models, baseline = concurrently(
         spark,

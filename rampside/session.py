@@ -1,6 +1,6 @@
 """Starting a Spark session, and running independent steps side by side in it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -10,15 +10,20 @@ from pyspark.sql import SparkSession
 MAX_CONCURRENT_STEPS = 8
 
 
-def build_session(app_name: str = "rampside", **settings: str) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; the jobs give the same results in any other."""
     recommended = {
+        "spark.app.name": "rampside",
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         # Split a skewed join partition even if the next step must then shuffle again.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # A training job has more distinct stages than the default cache of compiled code holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Recording the Python line of every column expression doubles the time to build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return SparkSession.builder.appName(app_name).config(map=recommended | settings).getOrCreate()
+    return SparkSession.builder.config(map={**recommended, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
