@@ -21,6 +21,7 @@ SQUARED_BOOSTING = Boosting(trees=500, depth=5, feature_share=0.3, l1=10.0)
 RANDOM_FOREST = Forest(trees=1000, depth=20, min_leaf_rows=7, feature_share="sqrt")
 
 TREE_REGRESSORS = ("quantile_boosting", "squared_boosting", "random_forest")
+REGRESSORS = (*TREE_REGRESSORS, "lookup")
 
 UNIMPEDED_FEATURES = FeatureSet(indicators=("terminal", "runway", "carrier"))
 _IMPEDED_INDICATORS = ("runway", "stand", "terminal", "carrier", "class")
@@ -94,7 +95,7 @@ def customize(spec: ModelSpec, regressor: str | None = None, trees: int | None =
         "lookup": Lookup(spec.fallback_quantile),
     }
     if regressor is not None and regressor not in choices:
-        raise ValueError(f"unknown regressor {regressor!r}; choose from {sorted(choices)}")
+        raise ValueError(f"unknown regressor {regressor!r}; choose from {REGRESSORS}")
     chosen = choices[regressor] if regressor else spec.regressor
     return replace(
         spec,

@@ -180,20 +180,21 @@ def save_extracts(
     return saved
 
 
-def describe_extracts(spark: SparkSession, extracts: Extracts) -> DataFrame:
+def describe_extracts(
+    spark: SparkSession, extracts: Extracts, names: Sequence[str] = EXTRACT_NAMES
+) -> DataFrame:
     """Per airport and extract: how many rows and distinct flights it holds."""
-    labelled = (
-        extracts[name].selectExpr(*c.AIRPORT_FLIGHT, f"'{name}' AS extract_name")
-        for name in EXTRACT_NAMES
-    )
-    expected = extracts.airports.frame(spark).withColumn(
-        "extract_name", F.explode(F.lit(list(EXTRACT_NAMES)))
-    )
+    labelled = (extracts[n].selectExpr(*c.AIRPORT_FLIGHT, f"'{n}' AS extract_name") for n in names)
+    every_name = F.explode(F.lit(list(names)))
+    expected = extracts.airports.frame(spark).withColumn("extract_name", every_name)
     return (
         reduce(DataFrame.unionByName, labelled)
         .unionByName(expected, allowMissingColumns=True)
         .groupBy(c.AIRPORT, "extract_name")
-        .agg(F.count(c.FLIGHT).alias("saved_rows"), F.countDistinct(c.FLIGHT).alias("saved_flights"))
+        .agg(
+            F.expr(f"count({c.FLIGHT}) AS saved_rows"),
+            F.expr(f"count(DISTINCT {c.FLIGHT}) AS saved_flights"),
+        )
     )
 
 

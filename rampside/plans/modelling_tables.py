@@ -214,5 +214,6 @@ TOTAL_TAXI = PreparedTable(
 )
 
 MODELLING_TABLES = {table.name: table for table in (UNIMPEDED_RAMP, UNIMPEDED_AMA, IMPEDED)}
+PREPARED_TABLES = MODELLING_TABLES | {t.name: t for t in (RECONCILED, COMMON, TOTAL_TAXI)}
 # No model reads the airline estimates, so jobs that only fit or score leave them out.
 FEATURE_TABLES = MODELLING_TABLES | {IMPEDED.name: IN_TRAFFIC}

@@ -22,6 +22,6 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
-    """A reader that fails on a wrong header or a value that does not fit its declared type."""
+    """A reader that fails on a wrong header, and on reading a value that does not fit its type."""
     strict = {"enforceSchema": False, "mode": "FAILFAST"}
     return spark.read.format("csv").schema(schema).options(**_DIALECT, **strict, multiLine=True)

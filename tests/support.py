@@ -2,7 +2,9 @@
 
 import math
 import os
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import accumulate
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rampside import columns as c
 from rampside.sources import schemas
 
 START = datetime(2024, 8, 1)
@@ -28,6 +31,40 @@ def at(seconds: float | None = 0, days: float = 1) -> datetime | None:
     return None if seconds is None else START + timedelta(days=days, seconds=seconds)
 
 
+def airport(code: str = "XAAA", **changes) -> dict:
+    """An airports row for the test window."""
+    usual = {"start_time": START, "end_time": END, "surface_surveillance_available": True}
+    return {c.AIRPORT: code, **usual, **changes}
+
+
+def arrival(gufi, *, row_id=1, landing=0, ama=120, ramp=180, runway="05", stand="A1") -> dict:
+    """A flights row that arrives at XAAA, with its times in seconds."""
+    times = map(at, accumulate([landing, ama, ramp]))
+    identity = {"row_id": row_id, c.FLIGHT: gufi, "carrier": "AA", "aircraft_type": "T1"}
+    place = {c.DESTINATION: "XAAA", c.RUNWAY: runway, c.STAND: stand}
+    return identity | place | dict(zip(c.ARRIVAL_TIMES, times))
+
+
+def departure(gufi, *, row_id=1, pushback=0, ramp=180, ama=120, stand="B1") -> dict:
+    """A flights row that leaves XAAA, with its times in seconds."""
+    times = map(at, accumulate([pushback, ramp, ama]))
+    place = {c.ORIGIN: "XAAA", c.DEPARTURE_STAND: stand}
+    return {"row_id": row_id, c.FLIGHT: gufi} | place | dict(zip(c.DEPARTURE_TIMES, times))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change SQL settings for the length of a block."""
+    earlier = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def frame(spark: SparkSession, schema: StructType | str, rows: list) -> DataFrame:
     """A DataFrame from tuples, or from dictionaries whose missing columns are null."""
     if isinstance(schema, str):
