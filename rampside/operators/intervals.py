@@ -1,4 +1,7 @@
-"""Counting the intervals that hold an instant, without pairing instants with intervals."""
+"""Matching instants with intervals by running totals along the timeline, and not pair by pair.
+
+The cost is that of a sort, however long or crowded the intervals are.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,9 +10,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rampside.functions.times import time_bucket
+from rampside.operators.joins import salted_join
 from rampside.operators.running import running_totals
 
 BUCKET_WIDTH = timedelta(minutes=10)
+MAX_PAIRED_INTERVALS = 16
+
+
+def totals_until(
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    instant: str,
+    values: Sequence[str],
+    bucket_width: timedelta = BUCKET_WIDTH,
+) -> DataFrame:
+    """Add to each probe the sums of `values` over its key's events up to its `instant`.
+
+    Events at that very instant count. A probe with a null key or instant gets nulls.
+    """
+    point = [*keys, instant]
+    happened = events.selectExpr(*point, "false AS _probed", *values)
+    asked = probes.selectExpr(*point, "true AS _probed", *(f"0 AS {name}" for name in values))
+    sums = [F.expr(f"sum({name}) AS {name}") for name in values]
+    timeline = (
+        happened.unionByName(asked)
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in point))
+        .groupBy(point)
+        .agg(F.expr("max(_probed) AS _probed"), *sums)
+    )
+    bucket = time_bucket(instant, bucket_width)
+    in_place = {name: name for name in values}
+    totals = running_totals(timeline, keys, [instant], bucket, in_place, wanted="_probed")
+    return probes.join(totals.drop("_probed"), point, "left")
 
 
 def count_open_intervals(
@@ -24,28 +57,50 @@ def count_open_intervals(
 
     `intervals` has the keys and the columns `kind`, `start` and `end`. An interval includes its
     start and excludes its end; without both, or without a positive length, it holds nothing.
-    A probe with a null key or instant gets nulls.
-
-    Every start adds one and every end takes one away, so the count is a running total along
-    the timeline: its cost is that of a sort, however long or crowded the intervals are.
     """
-    steps = (
-        intervals.where("start < `end`")
-        .selectExpr(*keys, "kind", "stack(2, start, 1, `end`, -1) AS (_instant, step)")
-        .selectExpr(
-            *keys,
-            f"_instant AS {instant}",
-            "false AS _probed",
-            *(f"if(kind = '{kind}', step, 0) AS {kind}" for kind in kinds),
-        )
+    edges = intervals.where("start < `end`").selectExpr(
+        *keys, "kind", f"stack(2, start, 1, `end`, -1) AS ({instant}, step)"
     )
-    asked = probes.selectExpr(*keys, instant, "true AS _probed", *(f"0 AS {k}" for k in kinds))
-    timeline = (
-        steps.unionByName(asked)
-        .where(" AND ".join(f"{column} IS NOT NULL" for column in [*keys, instant]))
-        .groupBy(*keys, instant)
-        .agg(F.expr("max(_probed) AS _probed"), *(F.expr(f"sum({k}) AS {k}") for k in kinds))
-    )
-    bucket, totals = time_bucket(instant, bucket_width), {kind: kind for kind in kinds}
-    counts = running_totals(timeline, keys, [instant], bucket, totals, wanted="_probed")
-    return probes.join(counts.drop("_probed"), [*keys, instant], "left")
+    steps = edges.withColumns({kind: F.expr(f"if(kind = '{kind}', step, 0)") for kind in kinds})
+    return totals_until(probes, steps, keys, instant, kinds, bucket_width)
+
+
+def sum_within_intervals(
+    intervals: DataFrame,
+    events: DataFrame,
+    key: str,
+    instant: str,
+    values: Sequence[str],
+    max_paired: int = MAX_PAIRED_INTERVALS,
+) -> DataFrame:
+    """Sum `values` over every pair of an interval and an event of its key strictly inside it.
+
+    The sums are grouped by all columns of `intervals` but `start` and `end`. A group without
+    pairs is absent or all zeros.
+
+    Most keys have one or two intervals, and for them a join is cheapest. For a key with more
+    than `max_paired` it would be quadratic, so there each interval takes the difference of the
+    running totals at its two ends.
+    """
+    group = intervals.drop("start", "end").columns
+    intervals = intervals.where("start < `end`")
+
+    def by_pairs(few: DataFrame) -> DataFrame:
+        distinct = few.groupBy(few.columns).agg(F.expr("count(*) AS _weight"))
+        pairs = salted_join(events, distinct, [key])
+        return pairs.where(f"start < {instant} AND {instant} < `end`").drop("start", "end")
+
+    def by_totals(many: DataFrame, their_events: DataFrame) -> DataFrame:
+        edges = f"stack(2, start, -1, `end` - INTERVAL 1 MICROSECOND, 1) AS ({instant}, sign)"
+        ends = many.selectExpr(*group, edges).groupBy(*group, instant)
+        weighted = ends.agg(F.expr("sum(sign) AS _weight"))
+        return totals_until(weighted, their_events, [key], instant, values)
+
+    crowded = intervals.groupBy(key).count().where(f"count > {max_paired}").select(key)
+    if crowded.isEmpty():
+        terms = by_pairs(intervals)
+    else:
+        usual = by_pairs(intervals.join(crowded, key, "left_anti"))
+        swept = by_totals(salted_join(intervals, crowded, [key]), salted_join(events, crowded, [key]))
+        terms = usual.select(swept.columns).union(swept)
+    return terms.groupBy(group).agg(*(F.expr(f"sum(_weight * {v}) AS {v}") for v in values))

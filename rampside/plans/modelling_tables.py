@@ -81,12 +81,13 @@ def flights_with_speeds(extracts: Extracts, options: Preparation) -> DataFrame:
     return flights.withColumn(c.UNIMPEDED, F.col(c.SPEED_FRACTION) >= options.unimpeded_fraction)
 
 
-def arrivals_in_traffic(extracts: Extracts, options: Preparation) -> DataFrame:
-    """Labelled arrivals with the traffic and gate state that all flights made around them."""
+def flights_in_traffic(extracts: Extracts, options: Preparation) -> DataFrame:
+    """`labelled_flights`, each arrival with the traffic and gate state at its landing."""
     facts = (c.RUNWAY, "carrier", "aircraft_type", *_DURATIONS, c.SPLIT)
     movements = materialize(labelled_flights(extracts, options).select(*MOVEMENT_COLUMNS, *facts))
     arrivals = with_gate_occupancy(movements.where("isarrival"), movements)
-    return with_surface_counts(arrivals, movements)
+    arrivals = with_surface_counts(arrivals, movements)
+    return arrivals.unionByName(movements.where("NOT isarrival"), allowMissingColumns=True)
 
 
 def _common_rows(extracts: Extracts, options: Preparation) -> DataFrame:
@@ -106,7 +107,7 @@ def _impeded_rows(extracts: Extracts, options: Preparation) -> DataFrame:
     at_landing = extracts["airline_estimate"].select(*c.AIRPORT_FLIGHT, *_AIRLINE_ESTIMATE)
     scheduled = extracts["scheduled_estimate"].select(*c.AIRPORT_FLIGHT, *_SCHEDULED_ESTIMATE)
     return (
-        arrivals_in_traffic(extracts, options)
+        flights_in_traffic(extracts, options)
         .join(at_landing, c.AIRPORT_FLIGHT, "left")
         .join(scheduled, c.AIRPORT_FLIGHT, "left")
     )
@@ -191,7 +192,7 @@ UNIMPEDED_AMA = PreparedTable(
 
 IN_TRAFFIC = PreparedTable(
     name="in_traffic",
-    candidates=arrivals_in_traffic,
+    candidates=flights_in_traffic,
     funnel=impeded_funnel(["carrier", "aircraft_type"]),
     columns=(
         *(*_PLACE, "carrier", "aircraft_type", c.LANDING, *_DURATIONS),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rampside import columns as c
 from rampside.airports import REPORT_MARGIN, Airports
-from rampside.functions.times import MICROSECOND, interval
-from rampside.operators.intervals import count_open_intervals
+from rampside.functions.times import interval
+from rampside.operators.intervals import sum_within_intervals
 from rampside.operators.joins import salted_join
 from rampside.plans.flights import arriving_at, recorded_arrivals
 from rampside.sources.tables import SourceTables
@@ -16,8 +16,6 @@ from rampside.sources.tables import SourceTables
 # An aircraft that reports less than this is taken to be held up.
 THRESHOLD_KNOTS = 4.0
 
-MAX_PAIRED_LANDINGS = 16
-
 
 def measured(speed: str) -> str:
     """A predicate for the reports that carry a speed."""
@@ -36,53 +34,30 @@ def speed_fraction(
     The share is null if no such report has a speed. A flight that was loaded several times
     counts each report once for every one of its rows that had landed by then.
     """
-    landings = (
+    margin = interval(REPORT_MARGIN)
+    on_ground = (
         arriving_at(flights.where(airports.in_span(c.PARKING)), airports)
-        .where(airports.in_window(c.PARKING))
-        .select(*c.AIRPORT_FLIGHT, c.LANDING)
+        .where(airports.in_window(c.PARKING) & F.isnotnull(c.LANDING))
+        .select(
+            *c.AIRPORT_FLIGHT,
+            F.greatest(c.LANDING, airports.setting("start_time") - margin).alias("start"),
+            (airports.setting("end_time") + margin).alias("end"),
+        )
     )
-    reports = positions.where(airports.in_span("report_time", REPORT_MARGIN, REPORT_MARGIN))
-    fast = f"if({measured(speed)}, {speed} >= {float(threshold_knots)}D, NULL) AS fast"
-    weighted = _weigh_by_landings(reports.selectExpr(c.FLIGHT, "report_time", fast), landings)
-
-    time, margin = F.col("report_time"), interval(REPORT_MARGIN)
-    share = "try_divide(sum(if(fast, landed, 0)), sum(if(fast IS NULL, 0, landed)))"
-    return (
-        weighted.where(time > airports.setting("start_time") - margin)
-        .where(time < airports.setting("end_time") + margin)
-        .groupBy(c.AIRPORT_FLIGHT)
-        .agg(F.expr(f"{share} AS {c.SPEED_FRACTION}"))
+    near_windows = airports.in_span("report_time", REPORT_MARGIN, REPORT_MARGIN)
+    reports = positions.where(near_windows).selectExpr(
+        c.FLIGHT,
+        "report_time",
+        "1 AS reports",
+        f"int({measured(speed)}) AS measured",
+        f"int({measured(speed)} AND {speed} >= {float(threshold_knots)}D) AS fast",
     )
-
-
-def _weigh_by_landings(reports: DataFrame, landings: DataFrame) -> DataFrame:
-    """Give each report its airport and `landed`, the number of the flight's earlier landings.
-
-    A flight normally has one or two distinct landing times, and reports are joined to each. If
-    it has many, that would pair every report with every one, so they are counted by a sweep.
-    """
-    versions = landings.groupBy(landings.columns).agg(F.expr("count(*) AS landed"))
-    crowded = versions.groupBy(c.AIRPORT_FLIGHT).count().where(f"count > {MAX_PAIRED_LANDINGS}")
-    crowded = crowded.drop("count")
-
-    def paired(few: DataFrame) -> DataFrame:
-        after = salted_join(reports, few, [c.FLIGHT]).where(f"report_time > {c.LANDING}")
-        return after.drop(c.LANDING)
-
-    if crowded.isEmpty():
-        return paired(versions)
-
-    on_ground = landings.join(crowded, c.AIRPORT_FLIGHT, "left_semi").withColumns(
-        {
-            "kind": F.lit("landed"),
-            "start": F.col(c.LANDING) + interval(MICROSECOND),
-            "end": F.expr("TIMESTAMP_NTZ '9999-12-31'"),
-        }
+    counts = ["reports", "measured", "fast"]
+    return (
+        sum_within_intervals(on_ground, reports, c.FLIGHT, "report_time", counts)
+        .where("reports > 0")
+        .selectExpr(*c.AIRPORT_FLIGHT, f"try_divide(fast, measured) AS {c.SPEED_FRACTION}")
     )
-    probes = salted_join(reports, crowded, [c.FLIGHT])
-    swept = count_open_intervals(probes, on_ground, c.AIRPORT_FLIGHT, "report_time", ["landed"])
-    usual = paired(versions.join(crowded, c.AIRPORT_FLIGHT, "left_anti"))
-    return usual.unionByName(swept.where("landed > 0"))
 
 
 def reports_after_landing(arrivals: DataFrame, positions: DataFrame) -> DataFrame:

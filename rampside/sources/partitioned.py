@@ -31,20 +31,17 @@ class AirportTable:
 
     def replace(self, rows: DataFrame, airports: Iterable[str]) -> None:
         """Make `rows` the content of the given airports and leave all others alone."""
-        folders = self._folders()
-        earlier = {
-            folders[code]: files.list_folder(self.spark, folders[code])
-            for code in airports
-            if code in folders
-        }
+        stored = self._folders()
+        folders = [stored[code] for code in airports if code in stored]
+        old_files = {folder: files.any_entry(self.spark, folder) for folder in folders}
         rows = rows.select(self.schema.names)
         files.make_folder(self.spark, self.path)
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(AIRPORT).save(self.path)
 
         # A dynamic overwrite does not visit an airport that no longer has any rows.
-        for folder, content in earlier.items():
-            if files.list_folder(self.spark, folder) == content:
+        for folder, old_file in old_files.items():
+            if old_file and files.exists(self.spark, old_file):
                 self._writer(rows.drop(AIRPORT).limit(0)).save(folder)
 
     def read(self, missing_ok: bool = False) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rampside.operators.components import connected_components, undirected
 from rampside.operators.funnel import Funnel, retention
-from rampside.operators.intervals import count_open_intervals
+from rampside.operators.intervals import count_open_intervals, sum_within_intervals
 from rampside.operators.joins import asof_join, hot_keys, left_join_null_safe, salted_join
 from rampside.operators.quantiles import exact_quantiles
 from rampside.operators.running import count_before
@@ -79,6 +79,30 @@ def test_open_intervals_equal_a_comparison_of_all_pairs(spark, draw, width):
     assert by_key(counted, "id", "x", "y") == expected
 
 
+@pytest.mark.parametrize("max_paired", [0, 20, 1000], ids=["totals", "both", "pairs"])
+def test_sums_within_intervals_equal_a_sum_over_all_pairs(spark, draw, max_paired):
+    def instant():
+        return draw.choice([at(draw.randrange(30) / 1e6)] * 9 + [None, at(0, days=900)])
+
+    keys = ["hot"] * 100 + ["cold"] * 4 + ["unseen"]
+    intervals = [(draw.choice("ab"), key, instant(), instant()) for key in keys] * 2
+    events = [(draw.choice(["hot", "cold", "stray"]), instant(), draw.randrange(1, 9)) for _ in range(300)]
+    expected = Counter()
+    for side, key, start, end in intervals:
+        inside = (v for k, t, v in events if k == key and start and end and t and start < t < end)
+        expected[side, key] += sum(inside)
+
+    sums = sum_within_intervals(
+        frame(spark, "side string, k string, start timestamp_ntz, `end` timestamp_ntz", intervals),
+        frame(spark, "k string, t timestamp_ntz, v int", events),
+        key="k",
+        instant="t",
+        values=["v"],
+        max_paired=max_paired,
+    )
+    assert Counter(by_key(sums, ("side", "k"), "v")) == expected
+
+
 def test_text_is_numbered_in_code_point_order_across_many_ranges(spark, draw):
     texts = {"".join(draw.choices("aB 0é😀￮", k=draw.randrange(1, 5))) for _ in range(600)}
     rows = [(key, text) for key in ("hot", "cold") for text in texts if key == "hot" or len(text) < 2]
