@@ -6,6 +6,8 @@ AIRPORT_FLIGHT = [AIRPORT, FLIGHT]
 
 ORIGIN = "departure_aerodrome_icao_name"
 DESTINATION = "arrival_aerodrome_icao_name"
+SHORT_ORIGIN = "departure_aerodrome_iata_name"
+SHORT_DESTINATION = "arrival_aerodrome_iata_name"
 RUNWAY = "arrival_runway_actual"
 STAND = "arrival_stand_actual"
 DEPARTURE_RUNWAY = "departure_runway_actual"

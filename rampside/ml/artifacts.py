@@ -1,6 +1,7 @@
 """Storing a fitted stage as readable JSON settings and Parquet tables; nothing is pickled."""
 
 import json
+import uuid
 from functools import partial
 from typing import Any
 
@@ -16,11 +17,17 @@ _MANIFEST = "manifest.json"
 def save_artifact(
     spark: SparkSession, path: str, settings: dict[str, Any], **tables: DataFrame
 ) -> None:
-    """Write the tables and then the manifest, whose presence marks the artifact as complete."""
-    writes = (partial(rows.write.parquet, files.join(path, name)) for name, rows in tables.items())
-    concurrently(spark, *writes)
-    schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-    manifest = json.dumps({"settings": settings, "tables": schemas})
+    """Write the tables and then the manifest, whose presence marks the artifact as complete.
+
+    A save that was cut short can be repeated; a complete artifact is never overwritten.
+    """
+    stored = {
+        name: {"folder": f"{name}-{uuid.uuid4().hex}", "schema": rows.schema.jsonValue()}
+        for name, rows in tables.items()
+    }
+    paths = {name: files.join(path, table["folder"]) for name, table in stored.items()}
+    concurrently(spark, *(partial(tables[name].write.parquet, paths[name]) for name in tables))
+    manifest = json.dumps({"settings": settings, "tables": stored})
     files.write_text(spark, files.join(path, _MANIFEST), manifest)
 
 
@@ -32,8 +39,8 @@ def artifact_exists(spark: SparkSession, path: str) -> bool:
 def load_artifact(spark: SparkSession, path: str) -> tuple[dict[str, Any], dict[str, DataFrame]]:
     """The settings and tables that `save_artifact` stored."""
     manifest = json.loads(files.read_text(spark, files.join(path, _MANIFEST)))
-    tables = {
-        name: spark.read.schema(StructType.fromJson(schema)).parquet(files.join(path, name))
-        for name, schema in manifest["tables"].items()
-    }
+    tables = {}
+    for name, table in manifest["tables"].items():
+        reader = spark.read.schema(StructType.fromJson(table["schema"]))
+        tables[name] = reader.parquet(files.join(path, table["folder"]))
     return manifest["settings"], tables

@@ -90,7 +90,8 @@ class Boosting:
         state = stored.select(
             model.airport_number().alias("airport"),
             (F.col(target) - model.start_value()).alias("residual"),
-            *("features", "count"),
+            "features",
+            "count",
         )
 
         subtracted, finished, levels = 0, 0, []
@@ -152,7 +153,8 @@ class Boosting:
         trees.slots[splits.airport, splits.tree, splits.node] = splits.slot
         trees.bins[splits.airport, splits.tree, splits.node] = splits.bin
         leaves = self._leaf_steps(sums[sums.node >= inner_nodes])
-        trees.leaves[leaves.airport, leaves.tree, leaves.node - inner_nodes] = self.rate * leaves.step
+        leaf = leaves.node - inner_nodes
+        trees.leaves[leaves.airport, leaves.tree, leaf] = self.rate * leaves.step
 
     def _best_splits(self, sums: pd.DataFrame) -> pd.DataFrame:
         """For each node, the split that most reduces the variance of its gradients."""
@@ -187,10 +189,12 @@ class Boosting:
         """For each leaf, the constant `step` that best explains its residuals."""
         if self.quantile is None:
             total = sums.gradient / 1000
-            return sums.assign(step=np.sign(total) * np.maximum(total.abs() - self.l1, 0) / sums.rows)
+            shrunk = np.sign(total) * np.maximum(total.abs() - self.l1, 0)
+            return sums.assign(step=shrunk / sums.rows)
         ordered = sums.sort_values("bin")
         rows = ordered.groupby(_NODE).rows
-        found = ordered[rows.cumsum() >= self.quantile * rows.transform("sum")].drop_duplicates(_NODE)
+        reached = rows.cumsum() >= self.quantile * rows.transform("sum")
+        found = ordered[reached].drop_duplicates(_NODE)
         # Of the bin that holds the quantile, the inner edge is a step that cannot overshoot.
         return found.assign(step=inner_edges(found.bin, _RESIDUAL_RESOLUTION))
 
@@ -227,7 +231,8 @@ class BoostedTrees:
         def running_sums(airport: pa.Array, features: pa.Array) -> pa.Array:
             outputs = trees.outputs(airport.to_numpy(), trees.bin_rows(features))
             sums = np.column_stack(list(accumulate(outputs, initial=np.zeros(len(airport)))))
-            return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1]), sums.ravel())
+            offsets = np.arange(0, sums.size + 1, sums.shape[1])
+            return pa.ListArray.from_arrays(offsets, sums.ravel())
 
         fitted = self.encoder.transform(rows.where(F.col(AIRPORT).isin(list(self.start))))
         stages = F.posexplode(running_sums(self.airport_number(), "features"))

@@ -17,6 +17,7 @@ from rampside.ml.guard import CORE_FEATURES
 from rampside.session import shuffle_partitions
 
 UNKNOWN_CATEGORY = "unknown_category"
+_CORE = tuple(CORE_FEATURES.values())
 
 # Adds the column `predicted` to rows of an airport and features.
 Predictor = Callable[[DataFrame], DataFrame]
@@ -75,7 +76,7 @@ def unknown_category_trials(features: Iterable[str]) -> list[Trial]:
         Trial(
             "unknown_categories",
             Change(feature, UNKNOWN_CATEGORY),
-            None if feature in CORE_FEATURES.values() else Change(feature, None),
+            None if feature in _CORE else Change(feature, None),
         )
         for feature in features
     ]
@@ -112,9 +113,11 @@ def run_trials(
         for name, kind in cases.dtypes
         if name in features
     }
-    copies = cases.select(
-        "*", F.struct(*features).alias("original"), F.posexplode(own_changes).alias("number", "change")
-    ).withColumns(altered)
+    copies = (
+        cases.withColumn("original", F.struct(*features))
+        .select("*", F.posexplode(own_changes).alias("number", "change"))
+        .withColumns(altered)
+    )
 
     width = max(map(len, changes.values()), default=1)
     answers = ", ".join(f"max(if(number = {n}, predicted, NULL))" for n in range(width))
@@ -158,10 +161,10 @@ def run_all_checks(
 ) -> DataFrame:
     """The eight checks for each airport of `rows`; one with nothing to try has zero trials."""
     data_types = {name: kind for name, kind in rows.dtypes if name in features}
-    optional = {name: kind for name, kind in data_types.items() if name not in CORE_FEATURES.values()}
+    optional = {name: kind for name, kind in data_types.items() if name not in _CORE}
     categories = [name for name, kind in data_types.items() if kind == "string"]
     shared = missing_value_trials(optional) + unknown_category_trials(categories)
-    trials = {code: shared + exclusion_trials(runways) for code, runways in excluded_runways.items()}
+    trials = {code: shared + exclusion_trials(own) for code, own in excluded_runways.items()}
 
     names = "explode(array('missing_features', 'unknown_categories', 'excluded_categories'))"
     untried = rows.select(AIRPORT).distinct().selectExpr(AIRPORT, names, "0L", "0L")
@@ -184,7 +187,7 @@ def check_scores(checks: DataFrame) -> DataFrame:
 def _distinct_cases(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The distinct feature rows, spread out: scoring them is more work than their size suggests."""
     cases = rows.groupBy(AIRPORT, *features).agg(F.expr("count(*) AS weight"))
-    return cases.repartition(shuffle_partitions(rows.sparkSession), AIRPORT, *features)
+    return cases.repartition(shuffle_partitions(rows.sparkSession))
 
 
 def _tally(outcomes: DataFrame) -> DataFrame:

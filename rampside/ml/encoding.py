@@ -41,7 +41,7 @@ def with_aircraft_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 def count_categories(rows: DataFrame, features: Mapping[str, Column | str]) -> DataFrame:
     """Per airport, `feature` and non-null `category`: the number of `training_rows`."""
-    named = F.create_map(*(part for name, value in features.items() for part in (F.lit(name), value)))
+    named = F.create_map([part for name in features for part in (F.lit(name), features[name])])
     return (
         rows.select(AIRPORT, F.explode(named).alias("feature", "category"))
         .where("category IS NOT NULL")
@@ -157,7 +157,8 @@ class Encoder:
 
     def vectors(self, rows: DataFrame) -> DataFrame:
         """`transform`, with the features also as one sparse MLlib `vector` per row."""
-        return self.transform(rows).withColumn("vector", to_vector("features", F.col("vector_size")))
+        vector = to_vector("features", F.col("vector_size"))
+        return self.transform(rows).withColumn("vector", vector)
 
     def slot_name(self, slot: str) -> Column:
         """The readable name, such as 'runway=05', of a slot that a transformed row fills."""
@@ -179,7 +180,9 @@ class Encoder:
         return cls(FeatureSet(**settings["features"]), settings["sizes"], tables)
 
 
-def with_group_mean(rows: DataFrame, means: DataFrame, keys: tuple[str, ...], name: str) -> DataFrame:
+def with_group_mean(
+    rows: DataFrame, means: DataFrame, keys: tuple[str, ...], name: str
+) -> DataFrame:
     """Add, as `name`, the `value` that `means` has for the row's airport and keys, or else 0."""
     joined = rows.join(means.withColumnRenamed("value", name), [AIRPORT, *keys], "left")
     return joined.fillna({name: 0.0})

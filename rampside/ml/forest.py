@@ -20,11 +20,16 @@ from rampside.sources.workspace import materialize
 
 @dataclass(frozen=True)
 class Forest:
-    """Every tree sees every row; trees differ by the features drawn at each split."""
+    """Every tree sees every row; trees differ by the features drawn at each split.
+
+    A forest is broadcast for scoring, so its size must not follow the data: a leaf also holds at
+    least 1/`max_leaves` of its airport's rows.
+    """
 
     trees: int = 100
     depth: int = 20
     min_leaf_rows: int = 7
+    max_leaves: int = 4096
     feature_share: float | str = "sqrt"
     seed: int = 0
 
@@ -43,6 +48,7 @@ class Forest:
                 numTrees=self.trees,
                 maxDepth=self.depth,
                 minInstancesPerNode=self.min_leaf_rows,
+                minWeightFractionPerNode=1 / self.max_leaves,
                 featureSubsetStrategy=str(self.feature_share),
                 bootstrap=False,
                 seed=self.seed,

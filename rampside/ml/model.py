@@ -80,7 +80,8 @@ class TaxiModel:
         A flagged row, or one that the regressor gives no or a negative time, gets the
         airport's fallback.
         """
-        scored = self.guard.transform(self.regressor.transform(rows)).withColumn(c.FLAGGED, flagged())
+        scored = self.regressor.transform(rows)
+        scored = self.guard.transform(scored).withColumn(c.FLAGGED, flagged())
         trusted = F.expr(f"if(NOT {c.FLAGGED} AND raw_prediction >= 0, raw_prediction, NULL)")
         seconds = F.coalesce(trusted, lookup(self.fallbacks, c.AIRPORT, "double"))
         predicted = F.rint(F.round(seconds, SECOND_DECIMALS))
@@ -157,7 +158,9 @@ def fit_with_baseline(
     return model, baseline
 
 
-def score(spec: ModelSpec, model: TaxiModel, baseline: FittedBaseline, table: DataFrame) -> DataFrame:
+def score(
+    spec: ModelSpec, model: TaxiModel, baseline: FittedBaseline, table: DataFrame
+) -> DataFrame:
     """The modelled airports' rows with `actual`, `undelayed` and both predictions."""
     modelled = model.own_rows(table)
     truths = {

@@ -29,10 +29,10 @@ def evaluate(
     terms = rows.withColumns({f"_{name}": metric.term(y, p) for name, metric in metrics.items()})
     medians = [name for name, metric in metrics.items() if metric.combine == "median"]
     means = [
-        F.named_struct(
-            *(F.lit("metric"), F.lit(name)),
-            *(F.lit("metric_value"), metric.aggregate(f"_{name}")),
-            *(F.lit("evaluated_rows"), F.count(f"_{name}")),
+        F.struct(
+            F.lit(name).alias("metric"),
+            metric.aggregate(f"_{name}").alias("metric_value"),
+            F.count(f"_{name}").alias("evaluated_rows"),
         )
         for name, metric in metrics.items()
         if name not in medians

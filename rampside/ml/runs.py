@@ -126,8 +126,8 @@ class RunStore:
         """The airports to serve from each stored run: the pinned `run_id`, else by `rule`."""
         if rule not in SELECTION_RULES:
             raise ValueError(f"unknown selection rule {rule!r}; choose from {SELECTION_RULES}")
-        stored = self.runs().where(F.col("model_name") == model_name)
-        stored = stored.where("registered_time IS NOT NULL").where(F.col(AIRPORT).isin(list(airports)))
+        wanted = (F.col("model_name") == model_name) & F.col(AIRPORT).isin(list(airports))
+        stored = self.runs().where(wanted).where("registered_time IS NOT NULL")
         if run_id is not None:
             chosen = stored.where(F.col("run_id") == run_id)
         elif rule == "best":

@@ -67,7 +67,8 @@ class TreeArrays(NamedTuple):
         slots, bins = self.slots[:, tree], self.bins[:, tree]
         every_row, node = np.arange(len(airport)), np.zeros(len(airport), np.int64)
         for _ in range(levels):
-            node = 2 * node + 1 + (rows.dense[every_row, slots[airport, node]] >= bins[airport, node])
+            reached = rows.dense[every_row, slots[airport, node]] >= bins[airport, node]
+            node = 2 * node + 1 + reached
         return node
 
     def outputs(self, airport: np.ndarray, rows: BinnedRows):

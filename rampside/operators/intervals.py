@@ -101,6 +101,6 @@ def sum_within_intervals(
         terms = by_pairs(intervals)
     else:
         usual = by_pairs(intervals.join(crowded, key, "left_anti"))
-        swept = by_totals(salted_join(intervals, crowded, [key]), salted_join(events, crowded, [key]))
+        swept = by_totals(*(salted_join(rows, crowded, [key]) for rows in (intervals, events)))
         terms = usual.select(swept.columns).union(swept)
     return terms.groupBy(group).agg(*(F.expr(f"sum(_weight * {v}) AS {v}") for v in values))

@@ -63,7 +63,8 @@ def approximate_quantiles(
 
     They share one mergeable sketch, so they cost one pass and never contradict each other.
     """
-    sketch = f"percentile_approx({value}, array({', '.join(map(str, quantiles.values()))}), {accuracy})"
+    listed = ", ".join(map(str, quantiles.values()))
+    sketch = f"percentile_approx({value}, array({listed}), {accuracy})"
     return [F.expr(f"{sketch}[{number}] AS {name}") for number, name in enumerate(quantiles)]
 
 

@@ -13,7 +13,11 @@ from rampside.ml.checks import OutputRules
 from rampside.ml.reports import evaluate
 from rampside.operators.joins import salted_join
 from rampside.operators.quantiles import approximate_quantiles
-from rampside.plans.estimates import estimated_taxi_seconds, first_usable_message, last_message_before
+from rampside.plans.estimates import (
+    estimated_taxi_seconds,
+    first_usable_message,
+    last_message_before,
+)
 from rampside.plans.flights import first_rows, recorded_arrivals
 from rampside.sources.tables import SourceTables
 from rampside.sources.workspace import materialize
@@ -44,14 +48,9 @@ def evaluate_airline_estimates(
     )
     keys, every_row = [c.AIRPORT, "predictor"], {"every_row": Metric(lambda truth, _: truth)}
     estimates = materialize(at_landing.union(scheduled))
-    return (
-        evaluate(estimates, keys, "total", "estimate", chosen | every_row)
-        .groupBy(keys)
-        .agg(
-            F.expr("max(evaluated_rows) AS arrivals"),
-            *(F.expr(f"max(if(metric = '{name}', metric_value, NULL)) AS {name}") for name in chosen),
-        )
-    )
+    figures = evaluate(estimates, keys, "total", "estimate", chosen | every_row)
+    pivoted = [f"max(metric_value) FILTER (WHERE metric = '{name}') AS {name}" for name in chosen]
+    return figures.groupBy(keys).agg(*map(F.expr, ["max(evaluated_rows) AS arrivals", *pivoted]))
 
 
 def within_n_curve(
@@ -83,8 +82,9 @@ def airline_error_by_lead_time(
     leads = F.explode(F.lit(list(lead_minutes)))
     moment = F.col(c.LANDING) - interval(timedelta(minutes=1)) * F.col("lead_minutes")
     probes = _timed_arrivals(tables).withColumn("lead_minutes", leads).withColumn("moment", moment)
+    probe_keys = [c.FLIGHT, "lead_minutes"]
     errors = (
-        last_message_before(probes, tables["airline_messages"], "moment", [c.FLIGHT, "lead_minutes"])
+        last_message_before(probes, tables["airline_messages"], "moment", probe_keys)
         .withColumn("taxi_error", estimated_taxi_seconds() - F.col("total"))
         .where("taxi_error IS NOT NULL")
         .groupBy(keys)
@@ -109,7 +109,8 @@ def approx_error_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     errors = (
         salted_join(estimates, arrivals, [c.FLIGHT])
         .where(f"record_timestamp < {c.LANDING}")
-        .selectExpr(c.AIRPORT, "carrier", "message_id", "100 * abs(total - estimate) / total AS ape")
+        .withColumn("ape", F.expr("100 * abs(total - estimate) / total"))
+        .select(c.AIRPORT, "carrier", "message_id", "ape")
         .distinct()
     )
     return errors.groupBy(c.AIRPORT, "carrier").agg(

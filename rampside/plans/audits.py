@@ -64,7 +64,7 @@ def filter_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def coverage_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per airport: how well the other sources cover the flights, and the flags that were cleared."""
+    """Per airport: how well the other sources cover the flights, and the flags cleared."""
     table = prepared.UNIMPEDED_AMA
     figures = [F.expr(f"{table.figures[name]} AS {name}") for name in COVERAGE_FIGURES]
     flights = table.candidates(open_extracts(spark, source_dir), Preparation())
@@ -77,7 +77,8 @@ def rejected_arrivals(
     """Quarantine the arrivals that some preparation would drop, with a row for every reason."""
     extracts = open_extracts(spark, source_dir)
     reasons = f"{_each_that_holds(REJECTION_RULES)} AS reason"
-    rejected = reconcile(extracts).where("isarrival").selectExpr(*c.AIRPORT_FLIGHT, reasons, "row_id")
+    arrivals = reconcile(extracts).where("isarrival")
+    rejected = arrivals.selectExpr(*c.AIRPORT_FLIGHT, reasons, "row_id")
     return save_per_airport(rejected, extracts.airports.codes, output_dir, "quarantine")
 
 

@@ -52,10 +52,11 @@ def with_surface_counts(arrivals: DataFrame, movements: DataFrame) -> DataFrame:
     counted = count_open_intervals(
         arrivals, taxi_phases(movements), [c.AIRPORT], c.LANDING, list(PHASES)
     )
-    others = {
-        kind: F.expr(f"{kind} - if({flag} AND {start} <= {c.LANDING} AND {c.LANDING} < {end}, 1, 0)")
+    itself = {
+        kind: f"if({flag} AND {start} <= {c.LANDING} AND {c.LANDING} < {end}, 1, 0)"
         for kind, (flag, start, end) in PHASES.items()
     }
+    others = {kind: F.expr(f"{kind} - {itself[kind]}") for kind in PHASES}
     return counted.withColumns(others).withColumn(c.SURFACE_TOTAL, F.expr(" + ".join(PHASES)))
 
 

@@ -53,7 +53,7 @@ def runway_actuals(detections: DataFrame, airports: Airports) -> DataFrame:
     A landing counts only if surveillance saw it on the runway exactly when the airport has
     surface surveillance. Takeoffs are not tested for that.
     """
-    origin, destination = "departure_aerodrome_iata_name", "arrival_aerodrome_iata_name"
+    origin, destination = c.SHORT_ORIGIN, c.SHORT_DESTINATION
     named: dict[str, list[str]] = {}
     for airport in airports:
         named.setdefault(airport.short_code, []).append(airport.airport_icao)

@@ -51,15 +51,22 @@ def encode_unimpeded_features(spark: SparkSession, source_dir: str) -> DataFrame
     features = replace(presets.UNIMPEDED_FEATURES, max_categories=None)
     encoded = features.fit(arrivals.where("is_training"), "ramp").transform(arrivals)
     return encoded.selectExpr(
-        *(c.FLIGHT, c.AIRPORT, "terminal_category AS terminal", "carrier_category"),
-        *("terminal_slot", "runway_slot", "carrier_slot", "vector_size"),
+        c.FLIGHT,
+        c.AIRPORT,
+        "terminal_category AS terminal",
+        "carrier_category",
+        "terminal_slot",
+        "runway_slot",
+        "carrier_slot",
+        "vector_size",
     )
 
 
 def encode_aircraft_class(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each flight's aircraft class, by name and as indicators."""
     tables = SourceTables(spark, source_dir)
-    flights = first_rows(tables["flights"]).withColumn("aircraft_type", empty_to_null("aircraft_type"))
+    flights = first_rows(tables["flights"])
+    flights = flights.withColumn("aircraft_type", empty_to_null("aircraft_type"))
     indicators = [f"int(aircraft_category = '{n}') AS class_{n.lower()}" for n in AIRCRAFT_CLASSES]
     classified = with_aircraft_class(flights, tables["aircraft_classes"])
     return classified.selectExpr(c.FLIGHT, "aircraft_type", "aircraft_category", *indicators)
@@ -102,7 +109,10 @@ def guard_core_features(spark: SparkSession, source_dir: str) -> DataFrame:
     arrivals = ramp_arrivals(tables, c.RUNWAY, c.STAND)
     guard = Guard.fit(arrivals.where("is_training"), tables.airports)
     return guard.transform(arrivals).select(
-        *(c.FLIGHT, c.AIRPORT, "runway_status", "stand_status"),
+        c.FLIGHT,
+        c.AIRPORT,
+        "runway_status",
+        "stand_status",
         flagged(unknown_stands_ok=True).alias("flagged_unimpeded"),
         flagged().alias("flagged_impeded"),
     )
@@ -119,7 +129,9 @@ def export_model_sample(
     """Store example features and ramp times for each airport, and return them as read back."""
     tables = SourceTables(spark, source_dir)
     arrivals, folder = recorded_arrivals(tables).where("ramp > 0"), output_folder(spark, output_dir)
-    return export_sample(arrivals, _BASIC_FEATURES, "ramp", folder, tables.airports.codes, size, seed)
+    return export_sample(
+        arrivals, _BASIC_FEATURES, "ramp", folder, tables.airports.codes, size, seed
+    )
 
 
 def validation_category_drift(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -134,7 +146,10 @@ def validation_category_drift(spark: SparkSession, source_dir: str) -> DataFrame
         .where("is_training OR is_validation")
         .unpivot([c.AIRPORT, "is_training", "is_validation"], CATEGORIES, "feature", "category")
         .groupBy(*feature, "category")
-        .agg(F.expr("count_if(is_training) AS trained"), F.expr("count_if(is_validation) AS validated"))
+        .agg(
+            F.expr("count_if(is_training) AS trained"),
+            F.expr("count_if(is_validation) AS validated"),
+        )
     )
     totals = counts.groupBy(feature).agg(
         F.expr("sum(trained) AS training_rows"), F.expr("sum(validated) AS validation_rows")

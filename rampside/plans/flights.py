@@ -103,7 +103,7 @@ def recorded_arrivals(tables: Tables) -> DataFrame:
 
 
 def ramp_arrivals(tables: Tables, *columns: str) -> DataFrame:
-    """`recorded_arrivals` with a positive ramp time, stored once for jobs that fit and then score."""
+    """`recorded_arrivals` with a positive ramp time, stored for jobs that fit and then score."""
     arrivals = recorded_arrivals(tables).where("ramp > 0")
     return materialize(arrivals.select(*c.AIRPORT_FLIGHT, "is_training", "ramp", *columns))
 

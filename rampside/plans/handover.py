@@ -15,8 +15,16 @@ from rampside.sources.workspace import output_folder
 
 # The flight columns that a careless CSV round trip damages: free text, runways and times.
 FRAGILE_COLUMNS = (
-    *("row_id", c.FLIGHT, "carrier", c.STAND, "arrival_stand_user", "departure_stand_user"),
-    *(c.RUNWAY, c.DEPARTURE_RUNWAY, *c.ARRIVAL_TIMES, c.PLANNED_PUSHBACK),
+    "row_id",
+    c.FLIGHT,
+    "carrier",
+    c.STAND,
+    "arrival_stand_user",
+    "departure_stand_user",
+    c.RUNWAY,
+    c.DEPARTURE_RUNWAY,
+    *c.ARRIVAL_TIMES,
+    c.PLANNED_PUSHBACK,
 )
 
 

@@ -33,7 +33,11 @@ def score_leg(extracts: Extracts, leg: str) -> DataFrame:
     table = materialize(FEATURE_TABLES[spec.table].build(extracts))
     model, baseline = fit_with_baseline(spec, table, extracts.airports)
     return score(spec, model, baseline, table).selectExpr(
-        *(f"'{leg}' AS leg", *c.AIRPORT_FLIGHT, c.SPLIT, "actual", "undelayed"),
+        f"'{leg}' AS leg",
+        *c.AIRPORT_FLIGHT,
+        c.SPLIT,
+        "actual",
+        "undelayed",
         c.UNIMPEDED if spec.unimpeded_only else f"boolean(NULL) AS {c.UNIMPEDED}",
         "predicted",
         f"round(predicted_baseline, {SECOND_DECIMALS}) AS predicted_baseline",
@@ -47,7 +51,9 @@ def score_guarded_lookup(
     """Score both free-flow legs by runway and terminal, and store the result per airport."""
     extracts = open_extracts(spark, source_dir)
     ramp, ama = concurrently(spark, *(partial(score_leg, extracts, leg) for leg in LOOKUP_MODELS))
-    return save_per_airport(ramp.union(ama), extracts.airports.codes, output_dir, "scored_by_lookup")
+    return save_per_airport(
+        ramp.union(ama), extracts.airports.codes, output_dir, "scored_by_lookup"
+    )
 
 
 def _log_report(

@@ -145,10 +145,24 @@ RECONCILED = PreparedTable(
     name="reconciled",
     candidates=labelled_flights,
     columns=(
-        *(*c.AIRPORT_FLIGHT, "row_id", "detection_id", "carrier", "aircraft_type"),
-        *("isarrival", "isdeparture", c.RUNWAY, c.STAND, c.DEPARTURE_RUNWAY, c.DEPARTURE_STAND),
-        *(*c.ARRIVAL_TIMES, c.TAKEOFF, c.RAMP_EXIT, c.PUSHBACK),
-        *(f"{c.PARKING}_orig", f"{c.PUSHBACK}_orig", *_DURATIONS),
+        *c.AIRPORT_FLIGHT,
+        "row_id",
+        "detection_id",
+        "carrier",
+        "aircraft_type",
+        "isarrival",
+        "isdeparture",
+        c.RUNWAY,
+        c.STAND,
+        c.DEPARTURE_RUNWAY,
+        c.DEPARTURE_STAND,
+        *c.ARRIVAL_TIMES,
+        c.TAKEOFF,
+        c.RAMP_EXIT,
+        c.PUSHBACK,
+        f"{c.PARKING}_orig",
+        f"{c.PUSHBACK}_orig",
+        *_DURATIONS,
     ),
     figures={
         "percent_detected": percent(present("detection_id")),
@@ -161,8 +175,17 @@ COMMON = PreparedTable(
     name="common",
     candidates=_common_rows,
     columns=(
-        *(*c.AIRPORT_FLIGHT, "carrier", "isarrival", "isdeparture", c.RUNWAY, c.STAND),
-        *(*c.ARRIVAL_TIMES, *_DURATIONS, "undelayed_gufi", *c.UNDELAYED_TIMES, c.SPLIT),
+        *c.AIRPORT_FLIGHT,
+        "carrier",
+        "isarrival",
+        "isdeparture",
+        c.RUNWAY,
+        c.STAND,
+        *c.ARRIVAL_TIMES,
+        *_DURATIONS,
+        "undelayed_gufi",
+        *c.UNDELAYED_TIMES,
+        c.SPLIT,
     ),
     figures={**RECONCILED.figures, "percent_undelayed": percent(present("undelayed_gufi"))},
 )
@@ -180,8 +203,14 @@ UNIMPEDED_AMA = PreparedTable(
     candidates=_unimpeded_ama_rows,
     funnel=TRACKED_IN_AMA,
     columns=(
-        *(*_PLACE, "carrier", c.LANDING, c.AMA_TIME, c.UNDELAYED_AMA),
-        *(c.SPEED_FRACTION, c.UNIMPEDED, c.SPLIT),
+        *_PLACE,
+        "carrier",
+        c.LANDING,
+        c.AMA_TIME,
+        c.UNDELAYED_AMA,
+        c.SPEED_FRACTION,
+        c.UNIMPEDED,
+        c.SPLIT,
     ),
     figures={
         **COMMON.figures,
@@ -195,8 +224,14 @@ IN_TRAFFIC = PreparedTable(
     candidates=flights_in_traffic,
     funnel=impeded_funnel(["carrier", "aircraft_type"]),
     columns=(
-        *(*_PLACE, "carrier", "aircraft_type", c.LANDING, *_DURATIONS),
-        *(*c.TRAFFIC_COUNTS, c.GATE_OCCUPIED, c.SPLIT),
+        *_PLACE,
+        "carrier",
+        "aircraft_type",
+        c.LANDING,
+        *_DURATIONS,
+        *c.TRAFFIC_COUNTS,
+        c.GATE_OCCUPIED,
+        c.SPLIT,
     ),
 )
 

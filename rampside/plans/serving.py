@@ -93,7 +93,9 @@ def load_deployment(
     if chosen := store.choose(spec.name, tables.airports.codes, run_id, rule):
         return Deployment(spec, store, [StoredModel.load(store, *run) for run in chosen.items()])
     small = presets.customize(spec, trees=QUICK_TREES)
-    run = train(tables.spark, tables.folder, small, store_dir=store.folder, airports=tables.airports)
+    run = train(
+        tables.spark, tables.folder, small, store_dir=store.folder, airports=tables.airports
+    )
     return Deployment(spec, store, [StoredModel.load(store, run.run_id, run.model.airports)])
 
 
@@ -107,7 +109,8 @@ def load_deployments(
 
 def predict_both_legs(rows: DataFrame, ama: Deployment, ramp: Deployment) -> DataFrame:
     """Add `predicted_ama`, `predicted_ramp` and whether either model flagged the row."""
-    first = ama.transform(rows).withColumnsRenamed({"predicted": "predicted_ama", c.FLAGGED: "_flag"})
+    renamed = {"predicted": "predicted_ama", c.FLAGGED: "_flag"}
+    first = ama.transform(rows).withColumnsRenamed(renamed)
     both = ramp.transform(first).withColumnRenamed("predicted", "predicted_ramp")
     return both.withColumn(c.FLAGGED, F.expr(f"_flag OR {c.FLAGGED}")).drop("_flag")
 
@@ -122,18 +125,26 @@ def predict_parking_time(
     spark: SparkSession, source_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
     """When each test arrival should reach its stand, beside the baselines and the airline."""
-    tables = SourceTables(spark, source_dir)
+    tables, specs = SourceTables(spark, source_dir), (presets.IMPEDED_AMA, presets.IMPEDED_RAMP)
+    testing = prepared.IMPEDED.build(LiveExtracts(tables)).where(f"{c.SPLIT} = 'test'")
     (ama, ramp), table = concurrently(
         spark,
-        lambda: load_deployments(tables, presets.IMPEDED_AMA, presets.IMPEDED_RAMP, store_dir=store_dir),
-        lambda: materialize(prepared.IMPEDED.build(LiveExtracts(tables)).where(f"{c.SPLIT} = 'test'")),
+        lambda: load_deployments(tables, *specs, store_dir=store_dir),
+        lambda: materialize(testing),
     )
     rows = with_parking_time(table, ama, ramp).withColumn("baseline_total", F.lit(0.0))
     for deployment in (ama, ramp):
         rows = deployment.each(partial(_add_baseline, rows))
     return rows.select(
-        *(*c.AIRPORT_FLIGHT, c.LANDING, "predicted_ama", "predicted_ramp", "predicted_parking_time"),
-        *("baseline_total", c.TOTAL_TIME, "airline_taxi_seconds", c.FLAGGED),
+        *c.AIRPORT_FLIGHT,
+        c.LANDING,
+        "predicted_ama",
+        "predicted_ramp",
+        "predicted_parking_time",
+        "baseline_total",
+        c.TOTAL_TIME,
+        "airline_taxi_seconds",
+        c.FLAGGED,
     )
 
 

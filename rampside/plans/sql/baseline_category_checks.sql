@@ -12,7 +12,8 @@ WITH fitted AS (
            carrier, 'unknown_category', carrier
     FROM ramp_arrivals
 ), answered AS (
-    SELECT t.airport_icao, check_name, coalesce(a.own, fallback) AS x, coalesce(b.own, fallback) AS y
+    SELECT t.airport_icao, check_name,
+           coalesce(a.own, fallback) AS x, coalesce(b.own, fallback) AS y
     FROM trials t
     JOIN (SELECT airport_icao, median(own) AS fallback FROM fitted GROUP BY ALL)
         USING (airport_icao)

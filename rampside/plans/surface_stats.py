@@ -17,7 +17,9 @@ from rampside.sources.workspace import materialize
 _SKETCH_BITS = 14
 
 
-def taxi_time_by_congestion(spark: SparkSession, source_dir: str, *, band_width: int = 5) -> DataFrame:
+def taxi_time_by_congestion(
+    spark: SparkSession, source_dir: str, *, band_width: int = 5
+) -> DataFrame:
     """Mean and median of both legs by the traffic at landing and by whether the stand was taken."""
     band = f"{c.SURFACE_TOTAL} DIV {band_width} * {band_width} AS traffic_band"
     keys = [c.AIRPORT, "traffic_band", c.GATE_OCCUPIED]

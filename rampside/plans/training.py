@@ -133,7 +133,9 @@ def full_report(spec: ModelSpec, scored: DataFrame) -> DataFrame:
     return report
 
 
-def check_model(model: TaxiModel, table: DataFrame, rules: OutputRules = OutputRules()) -> DataFrame:
+def check_model(
+    model: TaxiModel, table: DataFrame, rules: OutputRules = OutputRules()
+) -> DataFrame:
     """The eight model checks over every row of a modelling table that the model covers."""
     rows, excluded = model.own_rows(table), model.guard.excluded_runways
     return run_all_checks(model.transform, rows, model.inputs, excluded, rules)
@@ -142,8 +144,15 @@ def check_model(model: TaxiModel, table: DataFrame, rules: OutputRules = OutputR
 def predictions(spec: ModelSpec, scored: DataFrame) -> DataFrame:
     """The columns of a scored table that the training and validation jobs return."""
     return scored.select(
-        *(*c.AIRPORT_FLIGHT, c.SPLIT, c.RUNWAY, c.STAND, "carrier"),
-        *("actual", "predicted", "predicted_baseline", c.FLAGGED),
+        *c.AIRPORT_FLIGHT,
+        c.SPLIT,
+        c.RUNWAY,
+        c.STAND,
+        "carrier",
+        "actual",
+        "predicted",
+        "predicted_baseline",
+        c.FLAGGED,
         *([c.UNIMPEDED] if spec.unimpeded_only else []),
     )
 

@@ -47,9 +47,13 @@ def quantile_boosting_rounds(
             loss.only(~training)("ramp", "raw_prediction").alias("test_loss"),
         )
         .select(
-            *(c.AIRPORT, "round_number", "training_rows", "test_rows"),
+            c.AIRPORT,
+            "round_number",
+            "training_rows",
+            "test_rows",
             F.first("train_loss").over(from_start).alias("start_loss"),
-            *("train_loss", "test_loss"),
+            "train_loss",
+            "test_loss",
         )
     )
 

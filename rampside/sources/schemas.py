@@ -66,9 +66,9 @@ FLIGHTS = schema(
 
 RUNWAY_DETECTIONS = schema(
     (INTEGER, "detection_id"),
-    (TEXT, c.FLIGHT, "arrival_aerodrome_iata_name", c.RUNWAY),
+    (TEXT, c.FLIGHT, c.SHORT_DESTINATION, c.RUNWAY),
     (TIME, c.LANDING),
-    (TEXT, "departure_aerodrome_iata_name", c.DEPARTURE_RUNWAY),
+    (TEXT, c.SHORT_ORIGIN, c.DEPARTURE_RUNWAY),
     (TIME, c.TAKEOFF),
     (FLAG, "points_on_runway"),
 )

@@ -68,7 +68,8 @@ def estimate_at_landing_job(
         mentioned = history.batch(batch_id).select(c.FLIGHT).distinct()
         known = history.read()
         versions = known.where("row_id IS NOT NULL").select(landings.columns)
-        arrivals = arriving_at(first_rows(versions.join(mentioned, c.FLIGHT, "left_semi")), airports)
+        firsts = first_rows(versions.join(mentioned, c.FLIGHT, "left_semi"))
+        arrivals = arriving_at(firsts, airports)
         sent = known.where("record_timestamp IS NOT NULL").select(estimates.columns)
         age = seconds_between("record_timestamp", c.LANDING)
         matched = last_message_before(arrivals, sent).withColumn("estimate_age_seconds", age)

@@ -47,8 +47,8 @@ def speed_fraction_job(
 
     def apply_batch(reports: DataFrame, batch_id: int) -> None:
         fast = (F.col("knots") >= threshold_knots).cast("long")
-        counted = reports_after_landing(arrivals, reports)
-        table.apply(_add_up(counted.withColumns({"reports": F.lit(1), "fast_reports": fast})), batch_id)
+        counts = {"reports": F.lit(1), "fast_reports": fast}
+        table.apply(_add_up(reports_after_landing(arrivals, reports).withColumns(counts)), batch_id)
 
     return StreamJob(positions, apply_batch, table, folder)
 

@@ -22,7 +22,11 @@ from rampside.streaming.feeds import StreamJob, stream_table, upsert_job
 def scored_flights(flights: DataFrame, model: Deployment) -> DataFrame:
     """A prediction for every row bound for a modelled airport, whatever the row lacks."""
     features = resolve_resources(flights).select(
-        *("row_id", c.FLIGHT, F.col(c.DESTINATION).alias(c.AIRPORT), c.STAND, c.RUNWAY),
+        "row_id",
+        c.FLIGHT,
+        F.col(c.DESTINATION).alias(c.AIRPORT),
+        c.STAND,
+        c.RUNWAY,
         empty_to_null("carrier").alias("carrier"),
     )
     return model.transform(features).select(*features.columns, c.FLAGGED, "predicted")

@@ -24,7 +24,9 @@ NAN = float("nan")
 # Deliberately corrupted text, made up for the tests.
 AWKWARD_TEXT = ['a,"b"\\', "two\nlines", "cr\r\nlf", "\r", " ", "NA", "null", "#1", "É1", "😀", "￮"]
 
-_ANCHORS = [START, END, CUTOFF, SKIPPED_HOUR, SKIPPED_HOUR, START + timedelta(days=5), VALIDATION[0]]
+_ANCHORS = [
+    START, END, CUTOFF, SKIPPED_HOUR, SKIPPED_HOUR, START + timedelta(days=5), VALIDATION[0]
+]
 _AERODROMES = ["XAAA"] * 6 + ["XBBB"] * 3 + ["YAAA", "XCCC", "XOUT", "xaaa", "XAAA ", "", None]
 _RUNWAYS = ["05", "05", "05", "5", "23", "23", "18L", "18L", "18l", "", None]
 _STANDS = ["A1", "A2", "B1", "BC7", "12", "a1"] * 6 + ["", None, None, *AWKWARD_TEXT]
@@ -119,8 +121,8 @@ def _detections(draw: random.Random, flights: list[dict]) -> list[dict]:
         {
             "detection_id": number,
             c.FLIGHT: draw.choice([flight[c.FLIGHT]] * 9 + ["DANGLING"]),
-            "arrival_aerodrome_iata_name": flight[c.DESTINATION] and flight[c.DESTINATION][1:],
-            "departure_aerodrome_iata_name": flight[c.ORIGIN] and flight[c.ORIGIN][1:],
+            c.SHORT_DESTINATION: flight[c.DESTINATION] and flight[c.DESTINATION][1:],
+            c.SHORT_ORIGIN: flight[c.ORIGIN] and flight[c.ORIGIN][1:],
             c.RUNWAY: draw.choice([*_RUNWAYS, None]),
             c.DEPARTURE_RUNWAY: draw.choice(["23", "", None]),
             c.LANDING: _near(draw, flight[c.LANDING], 0, -5, 0.5, None),

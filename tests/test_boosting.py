@@ -64,7 +64,9 @@ def brute_force(booster: Boosting, table: pd.DataFrame) -> pd.Series:
         if depth == 0 or not usable or np.ptp(gradient[inside]) == 0:
             return [inside]
         best = max(usable, key=explained)
-        return [leaf for side in (best, ~best) for leaf in leaves(inside & side, gradient, depth - 1)]
+        return [
+            leaf for side in (best, ~best) for leaf in leaves(inside & side, gradient, depth - 1)
+        ]
 
     quantile = booster.quantile
     fitted = np.full(len(y), np.quantile(y, quantile) if quantile else y.mean())

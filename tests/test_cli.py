@@ -12,7 +12,8 @@ def test_the_daily_workflow(spark, dirty_dir, tmp_path, capsys):
         return capsys.readouterr().out
 
     scope = "--airports XAAA XBBB --format csv"
-    assert "flight_summary" in run(f"extract {scope} --output {{}} --names flight_summary runway_actuals")
+    names = "--names flight_summary runway_actuals"
+    assert "flight_summary" in run(f"extract {scope} {names} --output {{}}")
     assert "XBBB" in run(f"prepare unimpeded_ramp {scope} --extracts {{0}} --output {{0}}")
     training = "train unimpeded_ramp --prepared {0} --store {0}/store"
     assert "tilted_loss_test" in run(f"{training} {scope} --trees 1")

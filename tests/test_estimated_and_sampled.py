@@ -18,8 +18,10 @@ PERCENTAGE_ERRORS = """
 -- uses: recorded_arrivals
 SELECT airport_icao, carrier, list(ape ORDER BY ape) AS ordered
 FROM (
-    SELECT DISTINCT airport_icao, carrier, message_id, 100 * abs(total
-        - date_diff('us', arrival_runway_airline_time, arrival_stand_airline_time) / 1e6) / total ape
+    SELECT DISTINCT
+        airport_icao, carrier, message_id,
+        date_diff('us', arrival_runway_airline_time, arrival_stand_airline_time) / 1e6 AS estimate,
+        100 * abs(total - estimate) / total AS ape
     FROM recorded_arrivals JOIN airline_messages USING (gufi)
     WHERE carrier IS NOT NULL AND total > 0 AND record_timestamp < landing)
 WHERE ape IS NOT NULL GROUP BY ALL"""

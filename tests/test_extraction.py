@@ -29,21 +29,28 @@ def messages_of(spark, *rows):
     return frame(
         spark,
         schemas.AIRLINE_MESSAGES,
-        [(n, "F", "MODIFY", at(sent), at(sent), at(0), at(taxi)) for n, (sent, taxi) in enumerate(rows)],
+        [
+            (n, "F", "MODIFY", at(sent), at(sent), at(0), at(taxi))
+            for n, (sent, taxi) in enumerate(rows)
+        ],
     )
 
 
 def test_an_empty_value_from_a_better_source_hides_a_worse_source(spark):
-    sources = {c.STAND: "", "arrival_stand_user": "B2", c.RUNWAY: None, "arrival_runway_airline": "5"}
+    sources = {
+        c.STAND: "", "arrival_stand_user": "B2", c.RUNWAY: None, "arrival_runway_airline": "5"
+    }
     summary = extracts.flight_summary(flights_of(spark, arrival("F") | sources), AIRPORTS)
     assert by_key(summary, c.FLIGHT, c.STAND, c.RUNWAY, "isdeparture") == {"F": (None, "5", False)}
 
 
 def test_surveillance_is_asked_of_landings_but_not_of_takeoffs(spark):
-    landing = {"arrival_aerodrome_iata_name": "AAA", c.LANDING: at(0)}
-    takeoff = {"departure_aerodrome_iata_name": "AAA", c.TAKEOFF: at(0)}
+    landing = {c.SHORT_DESTINATION: "AAA", c.LANDING: at(0)}
+    takeoff = {c.SHORT_ORIGIN: "AAA", c.TAKEOFF: at(0)}
     cases = [(landing, True), (landing, False), (landing, None), (takeoff, False), (takeoff, None)]
-    rows = [side | {"detection_id": n, "points_on_runway": seen} for n, (side, seen) in enumerate(cases)]
+    rows = [
+        side | {"detection_id": n, "points_on_runway": seen} for n, (side, seen) in enumerate(cases)
+    ]
     actuals = extracts.runway_actuals(frame(spark, schemas.RUNWAY_DETECTIONS, rows), AIRPORTS)
     assert sorted(row.detection_id for row in actuals.collect()) == [0, 3, 4]
 
@@ -83,14 +90,20 @@ def test_the_schedule_is_the_first_message_with_a_parking_time_even_after_landin
 
 def test_an_unknown_extract_is_rejected_before_anything_is_written(spark, dirty_dir, tmp_path):
     with pytest.raises(ValueError, match="unknown extracts.*weather"):
-        extracts.save_extracts(SourceTables(spark, dirty_dir), tmp_path, ["flight_summary", "weather"])
+        extracts.save_extracts(
+            SourceTables(spark, dirty_dir), tmp_path, ["flight_summary", "weather"]
+        )
     assert not list(tmp_path.iterdir())
 
 
 def test_estimate_extracts_are_saved_in_flight_order(spark, dirty_dir, tmp_path):
     extracts.extract_scheduled_estimate(spark, dirty_dir, output_dir=tmp_path)
-    saved = sorted((tmp_path / "scheduled_estimate.parquet" / "airport_icao=XAAA").glob("*.parquet"))
-    order = [row[0] for file in saved for row in duckdb.sql(f"SELECT gufi FROM '{file}'").fetchall()]
+    saved = sorted(
+        (tmp_path / "scheduled_estimate.parquet" / "airport_icao=XAAA").glob("*.parquet")
+    )
+    order = [
+        row[0] for file in saved for row in duckdb.sql(f"SELECT gufi FROM '{file}'").fetchall()
+    ]
     assert len(order) > 100 and order == sorted(order)
 
 
@@ -123,7 +136,9 @@ def test_late_detections_merge_alike_in_any_order(spark, tmp_path):
         fields = {c.RUNWAY: runway, c.LANDING: at(landing), "points_on_runway": seen}
         return {"detection_id": number, c.FLIGHT: gufi, **fields}
 
-    flights = [arrival("A", row_id=2, landing=50), arrival("A"), arrival("B"), arrival("C", runway="")]
+    flights = [
+        arrival("A", row_id=2, landing=50), arrival("A"), arrival("B"), arrival("C", runway="")
+    ]
     batches = [
         [detection(5, "A", "23", -9.5), detection(6, "B", "18L", None)],
         [detection(4, "A", "5", 120.5), detection(1, "C", "23", 0, seen=False)],
@@ -146,7 +161,9 @@ def test_database_chunks_hold_each_relevant_row_exactly_once(spark, dirty_dir, d
     times, (start, end) = CHUNKING["flights"].times, SourceTables(spark, dirty_dir).airports.span()
 
     def row_ids(condition):
-        return duckdb.sql(f"SELECT row_id FROM '{dirty_dir}/flights.parquet' WHERE {condition}").fetchall()
+        return duckdb.sql(
+            f"SELECT row_id FROM '{dirty_dir}/flights.parquet' WHERE {condition}"
+        ).fetchall()
 
     predicates = chunk_predicates(times, start, end, timedelta(days=days))
     relevant = row_ids(" OR ".join(f"{time} BETWEEN '{start}' AND '{end}'" for time in times))
@@ -164,6 +181,6 @@ def test_extracts_from_a_database_equal_those_from_files(spark, dirty_dir, tmp_p
         locations[name] = JdbcTable(url, name, {"pushDownPredicate": "false"})
     database = DatabaseTables(spark, files.airports, locations)
 
-    assert database["flights"].rdd.getNumPartitions() == 11
+    assert database.query("flights").rdd.getNumPartitions() == 11
     for name in ("flight_summary", "airline_estimate"):
         assert_same_rows(extracts.LiveExtracts(database)[name], extracts.LiveExtracts(files)[name])

@@ -21,7 +21,8 @@ def computed(spark, schema, rows, expression):
 def test_seconds_are_signed_fractional_and_floored_on_request(spark):
     rows = [(at(0), at(90.9)), (at(0), at(-0.5)), (at(0), None), (at(0), at(0.000001))]
     schema = "a timestamp_ntz, b timestamp_ntz"
-    assert computed(spark, schema, rows, times.seconds_between("a", "b")) == [90.9, -0.5, None, 1e-6]
+    seconds = times.seconds_between("a", "b")
+    assert computed(spark, schema, rows, seconds) == [90.9, -0.5, None, 1e-6]
     assert computed(spark, schema, rows, times.whole_seconds_between("a", "b")) == [90, -1, None, 0]
 
 
@@ -35,7 +36,9 @@ def test_time_arithmetic_ignores_the_hour_that_the_session_zone_skips(spark):
 def test_terminal_is_the_leading_letters_or_else_the_first_character(spark):
     cases = {"AB12": "AB", "b7": "b", "12": "1", " A": " ", "É1": "É", "😀x": "😀", "\nA": "\n"}
     cases |= {"": None, None: None}
-    found = computed(spark, "stand string", [(stand,) for stand in cases], values.terminal_of("stand"))
+    found = computed(
+        spark, "stand string", [(stand,) for stand in cases], values.terminal_of("stand")
+    )
     assert found == list(cases.values())
 
 
@@ -48,19 +51,26 @@ def test_only_empty_text_and_nan_count_as_missing(spark):
 def test_closeness_is_relative_to_the_larger_magnitude(spark):
     rows = [(100.0, 99.0), (99.0, 100.0), (100.0, 98.9), (0.0, 0.0), (-100.0, -99.5), (1.0, None)]
     close = values.is_close(F.col("a"), F.col("b"))
-    assert computed(spark, "a double, b double", rows, close) == [True, True, False, True, True, None]
+    found = computed(spark, "a double, b double", rows, close)
+    assert found == [True, True, False, True, True, None]
 
 
 def test_magnitude_buckets_keep_the_order_of_any_numbers(spark):
-    numbers = [-float("inf"), -1e300, -2.0, -1e-9, 0.0, 1e-9, 1.0, 1.01, 3600.0, 1e300, float("inf")]
-    buckets = computed(spark, "x double", [(x,) for x in numbers], values.magnitude_bucket("x", 1024))
+    numbers = [
+        -float("inf"), -1e300, -2.0, -1e-9, 0.0, 1e-9, 1.0, 1.01, 3600.0, 1e300, float("inf")
+    ]
+    buckets = computed(
+        spark, "x double", [(x,) for x in numbers], values.magnitude_bucket("x", 1024)
+    )
     assert buckets == sorted(buckets)
     assert len(set(buckets)) == len(numbers) - 2
 
 
 def test_all_seven_metrics(spark):
     rows = [("g", 100.0, 110.0), ("g", 200.0, 180.0), ("g", 300.0, 300.0), ("g", 400.0, 460.0)]
-    report = evaluate(frame(spark, "k string, y double, p double", rows), ["k"], "y", "p", metrics.METRICS)
+    report = evaluate(
+        frame(spark, "k string, y double, p double", rows), ["k"], "y", "p", metrics.METRICS
+    )
     assert by_key(report, "metric", "metric_value") == pytest.approx(
         {
             "mean_absolute_error": 22.5,

@@ -106,7 +106,9 @@ def test_a_trained_model_is_guarded_and_beats_its_baseline(source, trained, name
     assert loss_against_baseline(spec, scored) <= JOBS[name][2]
 
 
-@pytest.mark.parametrize("name, low, high", [("unimpeded_ramp", 0.7, 0.9), ("impeded_ramp", 0.4, 0.6)])
+@pytest.mark.parametrize(
+    "name, low, high", [("unimpeded_ramp", 0.7, 0.9), ("impeded_ramp", 0.4, 0.6)]
+)
 def test_a_quantile_model_stays_below_the_right_share_of_test_flights(trained, name, low, high):
     held_out = trained[name].query(f"split_group == 'test' and not {c.FLAGGED}")
     assert low <= (held_out.predicted < held_out.actual).mean() <= high
@@ -124,7 +126,8 @@ def test_a_training_run_stores_its_artifacts_parameters_and_figures(store, train
     ]
 
     folder = Path(store.artifact(run_id))
-    assert {p.name for p in folder.iterdir()} == {spec.table, "model", "baseline", "scored", "sample"}
+    stored = {path.name for path in folder.iterdir()}
+    assert stored == {spec.table, "model", "baseline", "scored", "sample"}
     busiest = scored.groupby(c.AIRPORT).size().idxmax()
     inputs, targets = (
         pd.concat(map(pd.read_csv, folder.glob(f"sample/{part}/airport_icao={busiest}/*.csv")))
@@ -133,7 +136,8 @@ def test_a_training_run_stores_its_artifacts_parameters_and_figures(store, train
     assert len(inputs) == 10 and set(inputs.gufi) == set(targets.gufi)
 
     logged = store.metrics().where(f"run_id = '{run_id}' AND airport_icao = '{busiest}'").collect()
-    patterns = ["{}_train", "{}_test", "baseline_{}_test"] + ["undelayed_{}_test"] * bool(spec.undelayed)
+    patterns = ["{}_train", "{}_test", "baseline_{}_test"]
+    patterns += ["undelayed_{}_test"] if spec.undelayed else []
     checks = {row.metric_name for row in logged if row.metric_name.startswith("check_")}
     assert len(checks) == 8
     assert {row.metric_name for row in logged} - checks == {
@@ -154,6 +158,15 @@ def test_a_stored_model_holds_on_the_validation_window(source, store, trained, r
     assert {r.tags["source_run_id"] for r in runs if r.tags["job"] == "validate"} == {fitted}
 
 
+def test_the_report_on_a_stored_model_follows_from_its_predictions(trained, run):
+    report = run(validation.report_stored_model).set_index(["metric_name", c.AIRPORT]).sort_index()
+    held_out = trained["unimpeded_ramp"].query(f"split_group == 'test' and not {c.FLAGGED}")
+    for prefix, column in [("", "predicted"), ("baseline_", "predicted_baseline")]:
+        errors = held_out.actual - held_out[column]
+        losses = np.maximum(0.2 * errors, -0.8 * errors).groupby(c.AIRPORT).agg(["mean", "size"])
+        assert np.allclose(report.loc[f"{prefix}tilted_loss_test"], losses)
+
+
 def test_a_pinned_run_that_is_not_stored_fails(run):
     with pytest.raises(UnknownRunError, match="no unimpeded_ramp model of run 'gone'"):
         run(validation.validate_unimpeded_ramp, run_id="gone")
@@ -164,36 +177,48 @@ def test_a_pinned_run_that_is_not_stored_fails(run):
     [
         (validation.check_unimpeded_model, "unimpeded_ramp", 2, 3),
         (validation.check_impeded_model, "impeded_ama", 10, 4),
+        (validation.check_unimpeded_ama_model, "unimpeded_ama", 2, 3),
+        (validation.check_impeded_ramp_model, "impeded_ramp", 7, 4),
     ],
 )
 def test_stored_models_pass_their_checks(source, trained, run, job, name, missing, unknown):
     rows = trained[name].groupby(c.AIRPORT).size()
-    excluded = run_sql(source, "SELECT airport_icao, ifnull(list_unique(excluded_runways), 0) FROM airports")
+    excluded = run_sql(
+        source, "SELECT airport_icao, ifnull(list_unique(excluded_runways), 0) FROM airports"
+    )
     excluded = dict(zip(*excluded.to_pydict().values()))
     results = run(job)
     assert len(results) == 8 * len(rows)
     for code, check, trials, passed in results.itertuples(index=False):
         per_row = {"missing_features": missing, "unknown_categories": unknown}
-        assert trials == rows[code] * (per_row | {"excluded_categories": excluded[code]}).get(check, 1)
+        per_row["excluded_categories"] = excluded[code]
+        assert trials == rows[code] * per_row.get(check, 1)
         # A missing carrier is a category of its own, which an unknown carrier need not match.
         assert trials - passed <= (rows[code] if check == "unknown_categories" else 0)
 
 
 def test_parking_time_adds_up_what_the_training_jobs_predicted(trained, run):
     rows = run(serving.predict_parking_time).set_index(c.AIRPORT_FLIGHT).sort_index()
-    ama, ramp = (trained[f"impeded_{leg}"].query("split_group == 'test'") for leg in ("ama", "ramp"))
+    ama, ramp = (
+        trained[f"impeded_{leg}"].query("split_group == 'test'") for leg in ("ama", "ramp")
+    )
     assert rows.predicted_ama.equals(ama.predicted) and rows.predicted_ramp.equals(ramp.predicted)
     assert rows[c.FLAGGED].equals(ama[c.FLAGGED])
     assert np.allclose(rows.baseline_total, ama.predicted_baseline + ramp.predicted_baseline)
 
     total = (rows.predicted_parking_time - rows[c.LANDING]).dt.total_seconds()
     assert total.equals(ama.predicted + ramp.predicted)
-    model, baseline = ((rows[c.TOTAL_TIME] - p)[~rows[c.FLAGGED]] for p in (total, rows.baseline_total))
+    model, baseline = (
+        (rows[c.TOTAL_TIME] - p)[~rows[c.FLAGGED]] for p in (total, rows.baseline_total)
+    )
     assert model.abs().mean() <= 0.9 * baseline.abs().mean()
 
 
 def with_cells(rows):
-    cells = {"terminal": terminals(rows[c.STAND]), "carrier_category": rows.carrier.fillna("missing_value")}
+    cells = {
+        "terminal": terminals(rows[c.STAND]),
+        "carrier_category": rows.carrier.fillna("missing_value"),
+    }
     return rows.assign(**cells).reset_index()
 
 
@@ -215,7 +240,8 @@ def test_the_time_matrix_is_complete_and_agrees_with_the_training_jobs(trained,
 
 
 def test_the_stream_is_scored_exactly_as_the_batch(source, trained, run):
-    streamed, batch = with_cells(run(scoring.stream_score_model)), with_cells(trained["unimpeded_ramp"])
+    streamed = with_cells(run(scoring.stream_score_model))
+    batch = with_cells(trained["unimpeded_ramp"])
     bound = f"SELECT row_id FROM flights JOIN airports ON airport_icao = {c.DESTINATION}"
     assert sorted(streamed.row_id) == sorted(run_sql(source, bound)["row_id"].to_pylist())
     assert streamed[c.FLAGGED][streamed[c.STAND].isna()].all() and (streamed.predicted >= 0).all()
@@ -232,7 +258,8 @@ def test_live_predictions_beat_the_baselines_on_test_flights(source, trained, ru
     for leg in ("ama", "ramp"):
         held_out = trained[f"impeded_{leg}"].query("split_group == 'test'")
         rows = held_out.join(live[f"predicted_{leg}"][~live[c.FLAGGED]], how="inner")
-        errors = rows[[f"predicted_{leg}", "predicted_baseline"]].sub(rows.actual, axis=0).abs().mean()
+        predictions = rows[[f"predicted_{leg}", "predicted_baseline"]]
+        errors = predictions.sub(rows.actual, axis=0).abs().mean()
         assert len(rows) >= 1000 and errors.iloc[0] <= 0.9 * errors.iloc[1]
 
 
@@ -240,7 +267,9 @@ def test_regressors_are_compared_on_the_same_flights_and_logged(store, trained,
     rows = run(tuning.compare_regressors).set_index([c.AIRPORT, "regressor"]).unstack()
     held_out = trained["impeded_ramp"].query(f"split_group == 'test' and not {c.FLAGGED}")
     assert rows.test_rows.eq(held_out.groupby(c.AIRPORT).size(), axis=0).all(axis=None)
-    for regressor, column in [("baseline", "predicted_baseline"), ("quantile_boosting", "predicted")]:
+    for regressor, column in [
+        ("baseline", "predicted_baseline"), ("quantile_boosting", "predicted")
+    ]:
         errors = (held_out.actual - held_out[column]).abs()
         assert np.allclose(rows.mae[regressor], errors.groupby(c.AIRPORT).mean())
 
@@ -259,7 +288,8 @@ def test_the_loss_curve_starts_at_the_plain_quantile_and_falls(spark, source):
     for code, curve in curves.groupby(c.AIRPORT):
         own = arrivals[arrivals[c.AIRPORT] == code]
         errors = own.ramp - own.ramp[own.is_training].quantile(0.2)
-        start = np.maximum(0.2 * errors, -0.8 * errors).groupby(own.is_training).agg(["mean", "size"])
+        losses = np.maximum(0.2 * errors, -0.8 * errors)
+        start = losses.groupby(own.is_training).agg(["mean", "size"])
         first = curve.iloc[0]
         assert list(curve.round_number) == list(range(31))
         assert [first.test_rows, first.training_rows] == list(start["size"])

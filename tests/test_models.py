@@ -16,7 +16,9 @@ from rampside.ml.forest import Forest
 from rampside.ml.model import TaxiModel, fit_with_baseline
 from tests.support import END, START, assert_same_rows, by_key, frame
 
-AIRPORTS = Airports([Airport("XAAA", START, END, excluded_runways=("36",)), Airport("XBBB", START, END)])
+AIRPORTS = Airports(
+    [Airport("XAAA", START, END, excluded_runways=("36",)), Airport("XBBB", START, END)]
+)
 ROWS = f"{c.AIRPORT} string, {c.RUNWAY} string, {c.STAND} string, {c.RAMP_TIME} double"
 LABELLED = f"{ROWS}, {c.SPLIT} string"
 LOOKUP = presets.customize(presets.IMPEDED_RAMP, "lookup")
@@ -45,14 +47,17 @@ def test_a_baseline_defaults_to_the_median_of_its_groups(spark, quantile, fitted
 
 
 def test_vectors_have_a_fixed_order_and_zeros_for_the_unseen_rare_and_missing(spark):
-    features = FeatureSet(("runway", "terminal"), {"mean": (c.RUNWAY,)}, ("traffic",), max_categories=2)
+    features = FeatureSet(
+        ("runway", "terminal"), {"mean": (c.RUNWAY,)}, ("traffic",), max_categories=2
+    )
     training = [("23", "B1", 10.0), ("23", "A1", 30.0), ("5", "A2", 7.0), ("5", "A1", 7.0)]
     training = [("XAAA", *row, 1.0) for row in [*training, ("05", "A1", 99.0)]]
     encoder = features.fit(frame(spark, f"{ROWS}, traffic double", training), c.RAMP_TIME)
 
     asked = [("23", "B9", 3.0), ("05", "A1", float("nan")), ("new", None, None)]
     rows = frame(spark, f"{c.RUNWAY} string, {c.STAND} string, traffic double", asked)
-    assert by_key(encoder.vectors(rows.withColumn(c.AIRPORT, F.lit("XAAA"))), c.RUNWAY, "vector") == {
+    vectors = encoder.vectors(rows.withColumn(c.AIRPORT, F.lit("XAAA")))
+    assert by_key(vectors, c.RUNWAY, "vector") == {
         "23": SparseVector(6, {0: 3.0, 1: 20.0, 2: 1.0, 5: 1.0}),
         "05": SparseVector(6, {1: 99.0, 4: 1.0}),
         "new": SparseVector(6, {}),

@@ -32,7 +32,9 @@ def test_exact_quantiles_equal_those_of_the_sorted_group(spark, draw, weighted):
         "one_bucket": lambda: 300 + draw.random() / 100,
         "wide": lambda: draw.choice([-1, 1]) * draw.lognormvariate(0, 6),
     }
-    rows = [(key, value(), draw.randrange(1, 5)) for key, value in sources.items() for _ in range(401)]
+    rows = [
+        (key, value(), draw.randrange(1, 5)) for key, value in sources.items() for _ in range(401)
+    ]
     rows += [("single", 7.5, 1), ("pair", 1.0, 1), ("pair", 1e6, 1)]
     ignored = [(None, 1.0, 1), ("ties", None, 1), ("ties", float("nan"), 1), ("no_values", None, 1)]
     table = frame(spark, "k string, v double, w long", rows + ignored).repartition(5)
@@ -73,7 +75,10 @@ def test_open_intervals_equal_a_comparison_of_all_pairs(spark, draw, width):
     counted = count_open_intervals(
         frame(spark, "id int, k string, t timestamp_ntz", probes),
         frame(spark, "k string, kind string, start timestamp_ntz, `end` timestamp_ntz", intervals),
-        *(["k"], "t", ["x", "y"], width),
+        ["k"],
+        "t",
+        ["x", "y"],
+        width,
     )
     expected = {number: (count("x", *probe), count("y", *probe)) for number, *probe in probes}
     assert by_key(counted, "id", "x", "y") == expected
@@ -86,7 +91,9 @@ def test_sums_within_intervals_equal_a_sum_over_all_pairs(spark, draw, max_paire
 
     keys = ["hot"] * 100 + ["cold"] * 4 + ["unseen"]
     intervals = [(draw.choice("ab"), key, instant(), instant()) for key in keys] * 2
-    events = [(draw.choice(["hot", "cold", "stray"]), instant(), draw.randrange(1, 9)) for _ in range(300)]
+    events = [
+        (draw.choice(["hot", "cold", "stray"]), instant(), draw.randrange(1, 9)) for _ in range(300)
+    ]
     expected = Counter()
     for side, key, start, end in intervals:
         inside = (v for k, t, v in events if k == key and start and end and t and start < t < end)
@@ -105,7 +112,9 @@ def test_sums_within_intervals_equal_a_sum_over_all_pairs(spark, draw, max_paire
 
 def test_text_is_numbered_in_code_point_order_across_many_ranges(spark, draw):
     texts = {"".join(draw.choices("aB 0é😀￮", k=draw.randrange(1, 5))) for _ in range(600)}
-    rows = [(key, text) for key in ("hot", "cold") for text in texts if key == "hot" or len(text) < 2]
+    rows = [
+        (key, text) for key in ("hot", "cold") for text in texts if key == "hot" or len(text) < 2
+    ]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = count_before(frame(spark, "k string, text string", rows), ["k"], ["text"], "n")
     expected = {row: sum(other < row for other in rows if other[0] == row[0]) for row in rows}
@@ -169,7 +178,9 @@ def test_a_draw_depends_on_the_seed_and_not_on_partitioning(spark):
     rows = spark.range(403).selectExpr("if(id < 3, 'small', 'large') AS k", "string(id) AS name")
 
     def drawn(table, seed):
-        return by_key(draw_per_group(table, ["k"], "name", 10, seed), ("k", "sample_number"), "name")
+        return by_key(
+            draw_per_group(table, ["k"], "name", 10, seed), ("k", "sample_number"), "name"
+        )
 
     first = drawn(rows, 1)
     assert Counter(key for key, _ in first) == {"small": 3, "large": 10}

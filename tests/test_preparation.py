@@ -21,7 +21,9 @@ def sources(folder, flights, settings=None, **tables):
 def test_reconciling(spark, tmp_path, caplog):
     def detection(number, gufi, runway, landing):
         seen = {"arrival_aerodrome_iata_name": "AAA", "points_on_runway": True}
-        return {"detection_id": number, c.FLIGHT: gufi, c.RUNWAY: runway, c.LANDING: at(landing), **seen}
+        return {
+            "detection_id": number, c.FLIGHT: gufi, c.RUNWAY: runway, c.LANDING: at(landing), **seen
+        }
 
     flights = [
         arrival("repeated"),
@@ -36,9 +38,12 @@ def test_reconciling(spark, tmp_path, caplog):
         detection(3, "round_trip", "23", 0),
     ]
     with caplog.at_level(logging.INFO, "rampside"):
-        rows = prepare.reconcile_flights(spark, sources(tmp_path, flights, runway_detections=detections))
+        rows = prepare.reconcile_flights(
+            spark, sources(tmp_path, flights, runway_detections=detections)
+        )
 
-    assert by_key(rows, c.FLIGHT, c.RUNWAY, c.AMA_TIME, c.RAMP_TIME, c.TOTAL_TIME, "isdeparture") == {
+    durations = (c.AMA_TIME, c.RAMP_TIME, c.TOTAL_TIME)
+    assert by_key(rows, c.FLIGHT, c.RUNWAY, *durations, "isdeparture") == {
         "repeated": ("05", 120, 180, 300, False),
         "detected": ("23", 90, 180, 270.9, False),
         "filled": ("05", 120, None, 400, False),
@@ -98,7 +103,9 @@ def test_the_random_split_follows_its_share_and_seed(spark, tmp_path):
 
 
 def test_impeded_rows_need_only_the_features_asked_for(spark, tmp_path, caplog):
-    flights = [arrival("whole"), arrival("untyped") | {"aircraft_type": ""}, arrival("still", ramp=0)]
+    flights = [
+        arrival("whole"), arrival("untyped") | {"aircraft_type": ""}, arrival("still", ramp=0)
+    ]
     folder = sources(tmp_path, [*flights, departure("leaving")])
     with caplog.at_level(logging.INFO, "rampside"):
         rows = prepare.prepare_impeded(spark, folder, features=["carrier", c.SURFACE_TOTAL])
@@ -108,7 +115,8 @@ def test_impeded_rows_need_only_the_features_asked_for(spark, tmp_path, caplog):
 
 def test_preparing_from_saved_csv_extracts_gives_the_same_table(spark, dirty_dir, tmp_path):
     needed = ["flight_summary", "runway_actuals", "speed_fraction"]
-    tables, saved = SourceTables(spark, dirty_dir), {"extracts_dir": tmp_path, "extracts_format": "csv"}
+    tables = SourceTables(spark, dirty_dir)
+    saved = {"extracts_dir": tmp_path, "extracts_format": "csv"}
     live = prepare.prepare_unimpeded_ama(spark, dirty_dir)
 
     save_extracts(tables, tmp_path, needed, "csv")

@@ -3,7 +3,7 @@
 import pytest
 
 from rampside.ml.runs import RunStore, UnknownRunError
-from tests.support import by_key, frame
+from tests.support import frame
 
 BOTH = ["XAAA", "XBBB"]
 
@@ -44,7 +44,7 @@ def test_a_run_that_breaks_off_is_recorded_and_never_chosen(store):
             run.stored_model = True
             raise ZeroDivisionError
 
-    ((status, params, tags),) = by_key(store.runs(), "run_id", "run_status", "params", "tags").values()
+    ((status, params, tags),) = store.runs().select("run_status", "params", "tags").collect()
     assert (status, dict(params), tags) == ("FAILED", {"trees": "5"}, {"job": "train"})
     with pytest.raises(UnknownRunError):
         store.choose("impeded_ama", BOTH, run_id=run.run_id)

@@ -88,7 +88,9 @@ def test_each_prediction_is_appended_once_across_restarts(spark, dirty_dir, deli
     train_unimpeded_ramp(spark, dirty_dir, regressor="lookup", store_dir=store)
     at_once = scoring.stream_score_model(spark, dirty_dir, store_dir=store)
     for half in (0, 1):
-        resumed = scoring.stream_score_model(spark, deliver(half), store_dir=store, work_dir=tmp_path)
+        resumed = scoring.stream_score_model(
+            spark, deliver(half), store_dir=store, work_dir=tmp_path
+        )
     assert_same_rows(resumed, at_once)
 
 
