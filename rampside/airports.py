@@ -78,9 +78,11 @@ class Airports:
             raise ValueError(f"unknown airports {sorted(unknown)}; choose from {self.codes}")
         return Airports(airport for airport in self if airport.airport_icao in wanted)
 
-    def with_settings(self, **settings) -> Airports:
-        """The same airports with some settings, such as the window, replaced for all."""
-        return Airports(replace(airport, **settings) for airport in self)
+    def with_window(self, start: datetime | None, end: datetime | None) -> Airports:
+        """The same airports with either end of their windows replaced, if it is given."""
+        return Airports(
+            replace(a, start_time=start or a.start_time, end_time=end or a.end_time) for a in self
+        )
 
     def for_validation(self) -> Airports:
         """The airports that have a validation window, moved to it with every flight in test."""

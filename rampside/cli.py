@@ -32,7 +32,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rampside").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    summary = args.run(spark, args, _airports(spark, args))
+    airports = SourceTables(spark, args.source, args.airports).airports
+    summary = args.run(spark, args, airports.with_window(args.start, args.end))
     summary.orderBy(summary.columns).show(20 * MAX_AIRPORTS, truncate=False)
 
 
@@ -79,13 +80,6 @@ def _check(spark: SparkSession, args: argparse.Namespace, airports: Airports) ->
     return check_stored_model(spark, args.source, presets.MODELS[args.model], **options)
 
 
-def _airports(spark: SparkSession, args: argparse.Namespace) -> Airports:
-    airports = SourceTables(spark, args.source).airports
-    times = {"start_time": args.start, "end_time": args.end, "test_set_start_time": args.test_from}
-    given = {name: time for name, time in times.items() if time}
-    return airports.only(args.airports or airports.codes).with_settings(**given)
-
-
 def _inputs(args: argparse.Namespace, airports: Airports) -> InputOptions:
     return {"airports": airports, "extracts_dir": args.extracts, "extracts_format": args.format}
 
@@ -95,7 +89,7 @@ def _selection(args: argparse.Namespace) -> Selection:
 
 
 def _preparation(args: argparse.Namespace) -> Preparation:
-    return Preparation(args.test_share, args.seed, args.unimpeded_fraction)
+    return Preparation(args.test_share, args.seed, args.test_from, args.unimpeded_fraction)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -105,9 +99,9 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--airports", nargs="+", metavar="ICAO", help="default: all")
     scope.add_argument("--start", type=time, help="replaces the start of every window (UTC)")
     scope.add_argument("--end", type=time, help="replaces the end of every window (UTC)")
-    scope.add_argument("--test-from", type=time, help="split by landing time at this instant")
     scope.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the extracts")
     saved.add_argument("--extracts", help="start from the extracts saved in this folder")
+    split.add_argument("--test-from", type=time, help="split by landing time at this instant")
     split.add_argument("--test-share", type=float, default=Preparation.test_share)
     split.add_argument("--seed", type=int, default=Preparation.seed)
     split.add_argument("--unimpeded-fraction", type=float, default=Preparation.unimpeded_fraction)

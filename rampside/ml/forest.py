@@ -41,10 +41,11 @@ class Forest:
         """Fit each airport of `rows` as a distributed job of its own, several at a time."""
         vectors = materialize(encoder.vectors(rows).select("vector", target, AIRPORT), AIRPORT)
 
-        def fit_airport(airport: str) -> RandomForestRegressionModel:
+        def fit_airport(number: int, airport: str) -> RandomForestRegressionModel:
             regressor = RandomForestRegressor(
                 featuresCol="vector",
                 labelCol=target,
+                predictionCol=f"_forest_{number}",
                 numTrees=self.trees,
                 maxDepth=self.depth,
                 minInstancesPerNode=self.min_leaf_rows,
@@ -56,8 +57,8 @@ class Forest:
             return regressor.fit(vectors.where(F.col(AIRPORT) == airport))
 
         airports = sorted(encoder.sizes)
-        fitted = concurrently(rows.sparkSession, *(partial(fit_airport, a) for a in airports))
-        return FittedForests(encoder, dict(zip(airports, fitted)))
+        fits = (partial(fit_airport, *numbered) for numbered in enumerate(airports))
+        return FittedForests(encoder, dict(zip(airports, concurrently(rows.sparkSession, *fits))))
 
 
 @dataclass(frozen=True)
@@ -74,9 +75,9 @@ class FittedForests:
         size = max(self.encoder.sizes.values(), default=0)
         scored = self.encoder.transform(rows).withColumn("vector", to_vector("features", size))
         answers = []
-        for number, (airport, forest) in enumerate(self.forests.items()):
-            scored = forest.transform(scored, {forest.predictionCol: f"_forest_{number}"})
-            answers.append(F.when(F.col(AIRPORT) == airport, F.col(f"_forest_{number}")))
+        for airport, forest in self.forests.items():
+            scored = forest.transform(scored)
+            answers.append(F.when(F.col(AIRPORT) == airport, F.col(forest.getPredictionCol())))
         prediction = F.coalesce(*answers, F.expr("double(NULL)"))
         return scored.select(*rows.columns, prediction.alias("raw_prediction"))
 

@@ -2,8 +2,8 @@
 
 This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
 Beyond" (2014). It needs a number of passes near the logarithm of the longest chain, and never
-holds more links than it was given. Each step is a `min` aggregate and a join, so no task has to
-hold the neighbours of a busy node.
+holds more links than it was given. Each step is a `min` aggregate and a salted join, so no task
+sees all the neighbours of a busy node.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rampside.operators.joins import hot_keys, salted_join
 from rampside.sources.workspace import materialize
 
 
@@ -20,7 +21,8 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     `edges` come from `undirected`. Each value of `keys` is a graph of its own.
     """
     while not _only_stars(edges, keys):
-        edges = materialize(_small_star(_large_star(edges, keys), keys))
+        hubs = hot_keys(neighbours(edges, keys), "node")
+        edges = materialize(_small_star(_large_star(edges, keys, hubs), keys, hubs))
     roots = edges.selectExpr(*keys, "low AS node", "low AS root").distinct()
     return edges.selectExpr(*keys, "high AS node", "low AS root").unionByName(roots)
 
@@ -40,16 +42,16 @@ def _smallest_below(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return edges.groupBy(*keys, "high").agg(F.expr("min(low) AS smallest"))
 
 
-def _large_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _large_star(edges: DataFrame, keys: Sequence[str], hubs: list) -> DataFrame:
     """Hand each node's larger neighbours to the smallest of itself and its neighbours."""
     smallest = _smallest_below(edges, keys).withColumnRenamed("high", "low")
-    moved = edges.join(smallest, [*keys, "low"], "left")
+    moved = salted_join(edges, smallest, [*keys, "low"], "left", hubs)
     return moved.selectExpr(*keys, "high", "coalesce(smallest, low) AS low").distinct()
 
 
-def _small_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _small_star(edges: DataFrame, keys: Sequence[str], hubs: list) -> DataFrame:
     """Hand each node's smaller neighbours, and the node, to the smallest of them."""
-    moved = edges.join(_smallest_below(edges, keys), [*keys, "high"])
+    moved = salted_join(edges, _smallest_below(edges, keys), [*keys, "high"], hot=hubs)
     return moved.selectExpr(*keys, "if(low = smallest, high, low) high", "smallest low").distinct()
 
 

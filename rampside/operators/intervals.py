@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rampside.functions.times import time_bucket
-from rampside.operators.joins import salted_join
+from rampside.operators.joins import hot_keys, salted_join
 from rampside.operators.running import running_totals
+from rampside.session import concurrently
 
 BUCKET_WIDTH = timedelta(minutes=10)
 MAX_PAIRED_INTERVALS = 16
@@ -84,23 +85,26 @@ def sum_within_intervals(
     """
     group = intervals.drop("start", "end").columns
     intervals = intervals.where("start < `end`")
+    crowded = intervals.groupBy(key).count().where(f"count > {max_paired}").select(key)
+    probes = (crowded.isEmpty, lambda: hot_keys(events, key))
+    none_crowded, hot = concurrently(events.sparkSession, *probes)
 
     def by_pairs(few: DataFrame) -> DataFrame:
         distinct = few.groupBy(few.columns).agg(F.expr("count(*) AS _weight"))
-        pairs = salted_join(events, distinct, [key])
+        pairs = salted_join(events, distinct, [key], hot=hot)
         return pairs.where(f"start < {instant} AND {instant} < `end`").drop("start", "end")
 
-    def by_totals(many: DataFrame, their_events: DataFrame) -> DataFrame:
+    def by_totals(many: DataFrame) -> DataFrame:
         edges = f"stack(2, start, -1, `end` - INTERVAL 1 MICROSECOND, 1) AS ({instant}, sign)"
         ends = many.selectExpr(*group, edges).groupBy(*group, instant)
         weighted = ends.agg(F.expr("sum(sign) AS _weight"))
+        their_events = salted_join(events, crowded, [key], hot=hot)
         return totals_until(weighted, their_events, [key], instant, values)
 
-    crowded = intervals.groupBy(key).count().where(f"count > {max_paired}").select(key)
-    if crowded.isEmpty():
+    if none_crowded:
         terms = by_pairs(intervals)
     else:
         usual = by_pairs(intervals.join(crowded, key, "left_anti"))
-        swept = by_totals(*(salted_join(rows, crowded, [key]) for rows in (intervals, events)))
+        swept = by_totals(salted_join(intervals, crowded, [key]))
         terms = usual.select(swept.columns).union(swept)
     return terms.groupBy(group).agg(*(F.expr(f"sum(_weight * {v}) AS {v}") for v in values))

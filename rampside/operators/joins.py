@@ -1,6 +1,7 @@
-"""Joins of flights with their long feeds of reports and messages."""
+"""Salted, as-of and null-safe joins."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,23 +26,27 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left", "left_semi"] = "inner",
+    hot: list | None = None,
 ) -> DataFrame:
-    """Inner-join a table with any number of rows per key to one with a few rows per key.
+    """Join a table with any number of rows per key to one with a few rows per key.
 
-    Where the last key column has a hot value, such as a stuck radar track, its rows in `many`
+    Where the last key column has a `hot` value, such as a stuck radar track, its rows in `many`
     are dealt over all shuffle partitions and its rows in `few` are copied to each. Other keys
-    are joined as usual.
+    are joined as usual. Unless they are given, `many` is probed for the hot values.
     """
-    hot = hot_keys(many, keys[-1], hot_rows)
+    hot = hot_keys(many, keys[-1]) if hot is None else hot
     if not hot:
-        return many.join(few, list(keys))
+        return many.join(few, list(keys), how)
     partitions = shuffle_partitions(many.sparkSession)
     salts = F.when(F.col(keys[-1]).isin(hot), 4 * partitions).otherwise(1)
     # The partition id also separates exact copies. Unlike rand(), it is the same on a retry.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *many.columns), salts)
     copies = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return many.withColumn("_salt", salt).join(copies, [*keys, "_salt"]).drop("_salt")
+    return many.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def asof_join(

@@ -44,7 +44,7 @@ def split_counts(
     flights = prepared.flights_with_speeds(extracts, preparation)
     members = flights.selectExpr(c.AIRPORT, c.SPLIT, f"{_each_that_holds(member_of)} AS table_name")
     every_table = airports.frame(spark).withColumn("table_name", F.explode(F.lit(list(member_of))))
-    method = F.when(F.isnull(airports.setting("test_set_start_time")), "random").otherwise("time")
+    method = F.when(F.isnull(preparation.test_start(airports)), "random").otherwise("time")
     return (
         members.unionByName(every_table, allowMissingColumns=True)
         .groupBy(c.AIRPORT, "table_name")

@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial, reduce
-from typing import Protocol
+from typing import Protocol, TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from rampside.plans.speeds import THRESHOLD_KNOTS, speed_fraction
 from rampside.session import concurrently
 from rampside.sources import files, schemas
 from rampside.sources.partitioned import AirportTable
-from rampside.sources.tables import SourceTables, Tables
+from rampside.sources.tables import AirportChoice, SourceTables, Tables
 from rampside.sources.workspace import output_folder
 
 EXTRACT_NAMES = tuple(schemas.EXTRACTS)
@@ -173,7 +174,7 @@ def save_extracts(
     file_format: str = "parquet",
     threshold_knots: float = THRESHOLD_KNOTS,
 ) -> SavedExtracts:
-    """The query-and-save job: write the named extracts for the airports and windows of `tables`."""
+    """Write the named extracts for the airports of `tables`, be they files or databases."""
     folder = output_folder(tables.spark, output_dir)
     saved = SavedExtracts(tables.spark, folder, tables.airports, file_format)
     saved.save(LiveExtracts(tables, threshold_knots), names)
@@ -198,58 +199,84 @@ def describe_extracts(
     )
 
 
-def _extract(
-    spark: SparkSession, source_dir: str, output_dir: str | None, name: str, **options
-) -> DataFrame:
-    return save_extracts(SourceTables(spark, source_dir), output_dir, [name], **options)[name]
+class ExtractOptions(TypedDict, total=False):
+    """What to extract for and where to put it; see `query_and_save`."""
+
+    output_dir: str | None
+    airports: AirportChoice
+    start_time: datetime | None
+    end_time: datetime | None
+
+
+def query_and_save(
+    spark: SparkSession,
+    source_dir: str,
+    names: Iterable[str] = EXTRACT_NAMES,
+    *,
+    output_dir: str | None = None,
+    airports: AirportChoice = None,
+    start_time: datetime | None = None,
+    end_time: datetime | None = None,
+    file_format: str = "parquet",
+    threshold_knots: float = THRESHOLD_KNOTS,
+) -> SavedExtracts:
+    """Save the named extracts for the chosen airports, over their own windows or the one given.
+
+    An unknown airport or extract is rejected before anything is written.
+    """
+    scope = SourceTables(spark, source_dir, airports).airports.with_window(start_time, end_time)
+    tables = SourceTables(spark, source_dir, scope)
+    return save_extracts(tables, output_dir, names, file_format, threshold_knots)
+
+
+def _extract(spark: SparkSession, source_dir: str, name: str, **options) -> DataFrame:
+    return query_and_save(spark, source_dir, [name], **options)[name]
 
 
 def extract_flight_summary(
-    spark: SparkSession, source_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, **options: Unpack[ExtractOptions]
 ) -> DataFrame:
     """Save and return each airport's arrivals and departures."""
-    return _extract(spark, source_dir, output_dir, "flight_summary")
+    return _extract(spark, source_dir, "flight_summary", **options)
 
 
 def extract_runway_actuals(
-    spark: SparkSession, source_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, **options: Unpack[ExtractOptions]
 ) -> DataFrame:
     """Save and return each airport's detected landings and takeoffs."""
-    return _extract(spark, source_dir, output_dir, "runway_actuals")
+    return _extract(spark, source_dir, "runway_actuals", **options)
 
 
 def extract_speed_fraction(
     spark: SparkSession,
     source_dir: str,
     *,
-    output_dir: str | None = None,
     threshold_knots: float = THRESHOLD_KNOTS,
+    **options: Unpack[ExtractOptions],
 ) -> DataFrame:
     """Save and return each arrival's share of reports at `threshold_knots` or more."""
-    return _extract(
-        spark, source_dir, output_dir, "speed_fraction", threshold_knots=threshold_knots
-    )
+    return _extract(spark, source_dir, "speed_fraction", threshold_knots=threshold_knots, **options)
 
 
 def extract_undelayed_times(
-    spark: SparkSession, source_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, **options: Unpack[ExtractOptions]
 ) -> DataFrame:
     """Save and return the earlier surface system's free-flow taxi times."""
-    return _extract(spark, source_dir, output_dir, "undelayed_times")
+    return _extract(spark, source_dir, "undelayed_times", **options)
 
 
 def extract_airline_estimate(
-    spark: SparkSession, source_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, **options: Unpack[ExtractOptions]
 ) -> DataFrame:
     """Save and return the airline's last estimate before each landing."""
-    return _extract(spark, source_dir, output_dir, "airline_estimate")
+    return _extract(spark, source_dir, "airline_estimate", **options)
 
 
 def extract_scheduled_estimate(
-    spark: SparkSession, source_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, **options: Unpack[ExtractOptions]
 ) -> DataFrame:
     """Save and return each arrival's scheduled taxi time."""
-    return _extract(spark, source_dir, output_dir, "scheduled_estimate")
+    return _extract(spark, source_dir, "scheduled_estimate", **options)
 
 
 def extract_surface_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -259,14 +286,13 @@ def extract_surface_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def extract_all_and_save(
-    spark: SparkSession, source_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, **options: Unpack[ExtractOptions]
 ) -> DataFrame:
     """Save all six extracts as CSV, rerun the first airport, and describe what the files hold.
 
     The counts show that a rerun neither doubles its own airport nor touches another.
     """
-    tables = SourceTables(spark, source_dir)
-    saved = save_extracts(tables, output_dir, file_format="csv")
-    first = tables.airports.only(tables.airports.codes[:1])
-    save_extracts(SourceTables(spark, source_dir, first), saved.folder, file_format="csv")
+    saved = query_and_save(spark, source_dir, file_format="csv", **options)
+    first = saved.airports.only(saved.airports.codes[:1])
+    query_and_save(spark, source_dir, file_format="csv", output_dir=saved.folder, airports=first)
     return describe_extracts(spark, saved)

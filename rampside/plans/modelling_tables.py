@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rampside import columns as c
 from rampside.airports import Airports
+from rampside.functions.times import timestamp
 from rampside.operators.funnel import Funnel
 from rampside.operators.sampling import uniform_hash
 from rampside.plans.congestion import MOVEMENT_COLUMNS, with_gate_occupancy, with_surface_counts
@@ -29,19 +31,25 @@ _SCHEDULED_ESTIMATE = ("airline_on_time", "airline_in_time", "scheduled_taxi_sec
 
 @dataclass(frozen=True)
 class Preparation:
-    """The choices made in preparing a table. The time split's cutoff is an airport setting."""
+    """The choices made in preparing a table."""
 
     test_share: float = 0.2
     seed: int = 1234
+    # Replaces every airport's own `test_set_start_time`.
+    cutoff: datetime | None = None
     # The share of fast reports from which an arrival counts as unimpeded.
     unimpeded_fraction: float = 1.0
 
+    def test_start(self, airports: Airports) -> Column:
+        """The landing time from which a row's airport tests, or null if it splits at random."""
+        return timestamp(self.cutoff) if self.cutoff else airports.setting("test_set_start_time")
+
     def split_group(self, airports: Airports) -> Column:
         """'test' or 'train': by landing time where the airport has a cutoff, else at random.
 
         The random draw hashes the flight, so a flight has the same label in every table and run.
         """
-        cutoff = airports.setting("test_set_start_time")
+        cutoff = self.test_start(airports)
         drawn = uniform_hash(c.FLIGHT, self.seed) < self.test_share
         is_test = F.when(F.isnull(cutoff), drawn).otherwise(F.col(c.LANDING) >= cutoff)
         return F.when(is_test, "test").otherwise("train")

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rampside import columns as c
-from rampside.airports import Airports
 from rampside.plans import modelling_tables as prepared
 from rampside.plans.extracts import Extracts, LiveExtracts, SavedExtracts
 from rampside.plans.modelling_tables import Preparation, PreparedTable
 from rampside.sources.partitioned import save_per_airport
-from rampside.sources.tables import SourceTables
+from rampside.sources.tables import AirportChoice, SourceTables
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +22,7 @@ log = logging.getLogger(__name__)
 class InputOptions(TypedDict, total=False):
     """Where a job's input comes from; see `open_extracts`."""
 
-    airports: Airports | None
+    airports: AirportChoice
     extracts_dir: str | None
     extracts_format: str
 
@@ -39,7 +38,7 @@ def open_extracts(
     spark: SparkSession,
     source_dir: str,
     *,
-    airports: Airports | None = None,
+    airports: AirportChoice = None,
     extracts_dir: str | None = None,
     extracts_format: str = "parquet",
 ) -> Extracts:

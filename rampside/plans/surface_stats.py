@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rampside import columns as c
 from rampside.operators.components import connected_components, neighbours, undirected
+from rampside.operators.joins import salted_join
 from rampside.operators.quantiles import approximate_quantiles, exact_quantiles
 from rampside.plans.flights import by_leg, recorded_arrivals
 from rampside.plans.modelling_tables import IN_TRAFFIC
@@ -63,18 +64,19 @@ def conflict_groups(summaries: DataFrame) -> DataFrame:
     airport = [c.AIRPORT]
     claimed = summaries.selectExpr(c.AIRPORT, f"{c.FLIGHT} a", "associated_gate_conflict_gufi b")
     flights = summaries.selectExpr(c.AIRPORT, f"{c.FLIGHT} AS b").distinct()
-    links = claimed.where("b != ''").join(flights, [c.AIRPORT, "b"], "left_semi")
+    links = salted_join(claimed.where("b != ''"), flights, [c.AIRPORT, "b"], "left_semi")
     edges = materialize(undirected(links, airport))
 
     members = connected_components(edges, airport)
     sizes = members.groupBy(c.AIRPORT, "root").agg(F.expr("count(*) AS group_size"))
     degrees = neighbours(edges, airport).groupBy(c.AIRPORT, "node").count()
-    return (
-        members.join(degrees, [c.AIRPORT, "node"])
-        .join(sizes, [c.AIRPORT, "root"])
-        .selectExpr(
-            c.AIRPORT, f"node {c.FLIGHT}", "root group_gufi", "group_size", "count direct_conflicts"
-        )
+    sized = salted_join(members, sizes, [c.AIRPORT, "root"])
+    return sized.join(degrees, [c.AIRPORT, "node"]).selectExpr(
+        c.AIRPORT,
+        f"node AS {c.FLIGHT}",
+        "root AS group_gufi",
+        "group_size",
+        "count AS direct_conflicts",
     )
 
 

@@ -1,5 +1,6 @@
 """The source tables, read from a folder of Parquet files."""
 
+from collections.abc import Collection
 from functools import cached_property
 from typing import Protocol
 
@@ -8,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rampside.airports import Airports
 from rampside.sources import files, schemas
 
+# All rows of the airports table, those with the given codes, or settings that replace the table.
+AirportChoice = Airports | Collection[str] | None
+
 
 class Tables(Protocol):
     """The source tables by name, wherever they are kept, and the airports to run for."""
@@ -21,16 +25,18 @@ class Tables(Protocol):
 class SourceTables:
     """A folder with one `<table>.parquet` file or directory per source table."""
 
-    def __init__(self, spark: SparkSession, folder: str, airports: Airports | None = None):
-        """`airports` replaces the folder's airports table, to run for other settings."""
+    def __init__(self, spark: SparkSession, folder: str, airports: AirportChoice = None):
         self.spark = spark
         self.folder = str(folder)
-        self._airports = airports
+        self._choice = airports
 
     @cached_property
     def airports(self) -> Airports:
-        """The airports to run for."""
-        return self._airports or Airports.from_table(self["airports"])
+        """The airports to run for. A code that the airports table lacks is an error."""
+        if isinstance(self._choice, Airports):
+            return self._choice
+        listed = Airports.from_table(self["airports"])
+        return listed if self._choice is None else listed.only(self._choice)
 
     def path(self, name: str) -> str:
         """Where a table is stored."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rampside import columns as c
 from rampside.airports import Airports
 from rampside.functions.times import seconds_between
+from rampside.operators.joins import salted_join
 from rampside.plans.estimates import estimated_taxi_seconds, last_message_before
 from rampside.plans.flights import arriving_at, first_rows
 from rampside.sources import files
@@ -68,7 +69,7 @@ def estimate_at_landing_job(
         mentioned = history.batch(batch_id).select(c.FLIGHT).distinct()
         known = history.read()
         versions = known.where("row_id IS NOT NULL").select(landings.columns)
-        firsts = first_rows(versions.join(mentioned, c.FLIGHT, "left_semi"))
+        firsts = first_rows(salted_join(versions, mentioned, [c.FLIGHT], "left_semi"))
         arrivals = arriving_at(firsts, airports)
         sent = known.where("record_timestamp IS NOT NULL").select(estimates.columns)
         age = seconds_between("record_timestamp", c.LANDING)

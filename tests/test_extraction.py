@@ -15,6 +15,7 @@ from rampside.sources import schemas
 from rampside.sources.database import CHUNKING, DatabaseTables, JdbcTable, chunk_predicates
 from rampside.sources.tables import SourceTables
 from rampside.sources.versions import VersionedTable
+from tests.dirty_tables import SKIPPED_HOUR
 from tests.support import END, START, arrival, assert_same_rows, at, by_key, frame
 
 AIRPORTS = Airports([Airport("XAAA", START, END)])
@@ -88,14 +89,28 @@ def test_the_schedule_is_the_first_message_with_a_parking_time_even_after_landin
     assert by_key(found, c.FLIGHT, "message_id", "scheduled_taxi_seconds") == {"F": (1, 420)}
 
 
-def test_an_unknown_extract_is_rejected_before_anything_is_written(spark, dirty_dir, tmp_path):
-    with pytest.raises(ValueError, match="unknown extracts.*weather"):
-        extracts.save_extracts(
-            SourceTables(spark, dirty_dir), tmp_path, ["flight_summary", "weather"]
-        )
+@pytest.mark.parametrize(
+    "wrong", [{"names": ["flight_summary", "weather"]}, {"airports": ["XAAA", "weather"]}]
+)
+def test_an_unknown_name_is_rejected_before_anything_is_written(spark, dirty_dir, tmp_path, wrong):
+    with pytest.raises(ValueError, match="unknown.*weather"):
+        extracts.query_and_save(spark, dirty_dir, output_dir=tmp_path, **wrong)
     assert not list(tmp_path.iterdir())
 
 
+def test_one_airport_can_be_extracted_anew_for_another_window(spark, dirty_dir, tmp_path):
+    def sizes():
+        return by_key(saved["runway_actuals"].groupBy(c.AIRPORT).count(), c.AIRPORT, "count")
+
+    saved = extracts.query_and_save(spark, dirty_dir, ["runway_actuals"], output_dir=tmp_path)
+    before = sizes()
+    rerun = extracts.extract_runway_actuals(
+        spark, dirty_dir, output_dir=tmp_path, airports=["XBBB"], end_time=SKIPPED_HOUR
+    )
+    assert 0 < rerun.count() < before["XBBB"]
+    assert sizes() == before | {"XBBB": rerun.count()}
+
+
 def test_estimate_extracts_are_saved_in_flight_order(spark, dirty_dir, tmp_path):
     extracts.extract_scheduled_estimate(spark, dirty_dir, output_dir=tmp_path)
     saved = sorted(

@@ -124,11 +124,11 @@ def test_text_is_numbered_in_code_point_order_across_many_ranges(spark, draw):
 def test_a_salted_join_equals_a_plain_one_and_spreads_even_exact_copies(spark):
     many = spark.range(0, 90_000, numPartitions=16).selectExpr("if(id % 3 > 0, -1, id % 500) AS k")
     few = spark.range(-1, 400).selectExpr("id AS k", "explode(array('a', 'b')) AS side")
-    assert hot_keys(many, "k", min_rows=10_000) == [-1]
+    assert hot_keys(many, "k") == [-1]
 
     shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with settings(spark, shuffled):
-        joined = salted_join(many, few, ["k"], hot_rows=10_000)
+        joined = salted_join(many, few, ["k"])
         assert_same_rows(joined, many.join(few, "k"))
         sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.3 * sum(sizes)

@@ -89,6 +89,9 @@ def test_the_time_split_starts_at_the_cutoff_and_trains_on_unknown_landings(spar
     rows = prepare.prepare_common(spark, sources(tmp_path, flights, {"test_set_start_time": at(0)}))
     assert by_key(rows, c.FLIGHT, c.SPLIT) == {"before": "train", "at": "test", "unknown": "train"}
 
+    rows = prepare.prepare_common(spark, tmp_path, preparation=Preparation(cutoff=at(-1)))
+    assert by_key(rows, c.FLIGHT, c.SPLIT) == {"before": "test", "at": "test", "unknown": "train"}
+
 
 def test_the_random_split_follows_its_share_and_seed(spark, tmp_path):
     folder = sources(tmp_path, [arrival(f"F{number}") for number in range(2000)])
