@@ -3,6 +3,8 @@
 AIRPORT = "airport_icao"
 FLIGHT = "gufi"
 AIRPORT_FLIGHT = [AIRPORT, FLIGHT]
+# The same pair for joins and windows. Spark sorts fastest when the first column is the varied one.
+VISIT_KEY = [FLIGHT, AIRPORT]
 
 ORIGIN = "departure_aerodrome_icao_name"
 DESTINATION = "arrival_aerodrome_icao_name"

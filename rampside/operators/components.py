@@ -39,19 +39,19 @@ def neighbours(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _smallest_below(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return edges.groupBy(*keys, "high").agg(F.expr("min(low) AS smallest"))
+    return edges.groupBy("high", *keys).agg(F.expr("min(low) AS smallest"))
 
 
 def _large_star(edges: DataFrame, keys: Sequence[str], hubs: list) -> DataFrame:
     """Hand each node's larger neighbours to the smallest of itself and its neighbours."""
     smallest = _smallest_below(edges, keys).withColumnRenamed("high", "low")
-    moved = salted_join(edges, smallest, [*keys, "low"], "left", hubs)
+    moved = salted_join(edges, smallest, ["low", *keys], "left", hubs)
     return moved.selectExpr(*keys, "high", "coalesce(smallest, low) AS low").distinct()
 
 
 def _small_star(edges: DataFrame, keys: Sequence[str], hubs: list) -> DataFrame:
     """Hand each node's smaller neighbours, and the node, to the smallest of them."""
-    moved = salted_join(edges, _smallest_below(edges, keys), [*keys, "high"], hot=hubs)
+    moved = salted_join(edges, _smallest_below(edges, keys), ["high", *keys], hot=hubs)
     return moved.selectExpr(*keys, "if(low = smallest, high, low) high", "smallest low").distinct()
 
 

@@ -30,7 +30,7 @@ def totals_until(
 
     Events at that very instant count. A probe with a null key or instant gets nulls.
     """
-    point = [*keys, instant]
+    point = [instant, *keys]
     happened = events.selectExpr(*point, "false AS _probed", *values)
     asked = probes.selectExpr(*point, "true AS _probed", *(f"0 AS {name}" for name in values))
     sums = [F.expr(f"sum({name}) AS {name}") for name in values]

@@ -34,15 +34,15 @@ def salted_join(
 ) -> DataFrame:
     """Join a table with any number of rows per key to one with a few rows per key.
 
-    Where the last key column has a `hot` value, such as a stuck radar track, its rows in `many`
+    Where the first key column has a `hot` value, such as a stuck radar track, its rows in `many`
     are dealt over all shuffle partitions and its rows in `few` are copied to each. Other keys
     are joined as usual. Unless they are given, `many` is probed for the hot values.
     """
-    hot = hot_keys(many, keys[-1]) if hot is None else hot
+    hot = hot_keys(many, keys[0]) if hot is None else hot
     if not hot:
         return many.join(few, list(keys), how)
     partitions = shuffle_partitions(many.sparkSession)
-    salts = F.when(F.col(keys[-1]).isin(hot), 4 * partitions).otherwise(1)
+    salts = F.when(F.col(keys[0]).isin(hot), 4 * partitions).otherwise(1)
     # The partition id also separates exact copies. Unlike rand(), it is the same on a retry.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *many.columns), salts)
     copies = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -31,12 +31,12 @@ def running_totals(
     bucketed = rows.withColumn("_bucket", F.coalesce(bucket, F.lit(0)))
     so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     across = so_far.partitionBy(*keys).orderBy("_bucket")
-    within = so_far.partitionBy(*keys, "_bucket").orderBy(*order)
+    within = so_far.partitionBy("_bucket", *keys).orderBy(*order)
 
     carries = {column: f"_carry_{column}" for column in totals.values()}
     bucket_sums = [F.expr(f"sum({column}) AS {carry}") for column, carry in carries.items()]
     carried = (
-        bucketed.groupBy(*keys, "_bucket")
+        bucketed.groupBy("_bucket", *keys)
         .agg(F.expr(f"bool_or({wanted}) AS _wanted"), *bucket_sums)
         .withColumns({name: F.sum(name).over(across) - F.col(name) for name in carries.values()})
         .where("_wanted")
@@ -44,7 +44,7 @@ def running_totals(
     sums = {
         name: F.sum(column).over(within) + F.col(carries[column]) for name, column in totals.items()
     }
-    summed = bucketed.join(carried, [*keys, "_bucket"]).withColumns(sums)
+    summed = bucketed.join(carried, ["_bucket", *keys]).withColumns(sums)
     return summed.where(wanted).drop("_bucket", "_wanted", *carries.values())
 
 

@@ -53,13 +53,13 @@ def airline_estimate(flights: DataFrame, messages: DataFrame, airports: Airports
     pairing every row with every message.
     """
     landings = _landings_in_window(flights, airports).select(*c.AIRPORT_FLIGHT, "row_id", c.LANDING)
-    latest = landings.groupBy(c.AIRPORT_FLIGHT).agg(F.expr(f"max({c.LANDING}) AS last_landing"))
+    latest = landings.groupBy(c.VISIT_KEY).agg(F.expr(f"max({c.LANDING}) AS last_landing"))
     chosen = last_message_before(
-        latest, _in_span(messages, airports), "last_landing", c.AIRPORT_FLIGHT, _in_scope(airports)
+        latest, _in_span(messages, airports), "last_landing", c.VISIT_KEY, _in_scope(airports)
     )
-    preceded = salted_join(landings, chosen, c.AIRPORT_FLIGHT)
+    preceded = salted_join(landings, chosen, c.VISIT_KEY)
     preceded = preceded.where(f"record_timestamp < {c.LANDING}")
-    return first_per_key(preceded, c.AIRPORT_FLIGHT, "row_id").select(
+    return first_per_key(preceded, c.VISIT_KEY, "row_id").select(
         *c.AIRPORT_FLIGHT,
         "message_id",
         c.LANDING,
@@ -72,11 +72,11 @@ def airline_estimate(flights: DataFrame, messages: DataFrame, airports: Airports
 
 def scheduled_estimate(flights: DataFrame, messages: DataFrame, airports: Airports) -> DataFrame:
     """Per arrival landing in the window: its first usable estimate of a landing in the window."""
-    arrivals = _landings_in_window(flights, airports).select(c.AIRPORT_FLIGHT).distinct()
+    arrivals = _landings_in_window(flights, airports).select(c.VISIT_KEY).distinct()
     candidates = _in_span(messages, airports).where(airports.in_span(c.AIRLINE_LANDING))
     matched = salted_join(candidates.drop("record_timestamp"), arrivals, [c.FLIGHT])
     matched = matched.where(_in_scope(airports) & airports.in_window(c.AIRLINE_LANDING))
-    return first_usable_message(matched, c.AIRPORT_FLIGHT).select(
+    return first_usable_message(matched, c.VISIT_KEY).select(
         *c.AIRPORT_FLIGHT,
         "message_id",
         empty_to_null("message_type").alias("message_type"),

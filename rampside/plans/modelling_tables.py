@@ -85,7 +85,7 @@ def labelled_flights(extracts: Extracts, options: Preparation) -> DataFrame:
 def flights_with_speeds(extracts: Extracts, options: Preparation) -> DataFrame:
     """`labelled_flights` with the share of fast reports, which is null for untracked flights."""
     flights = labelled_flights(extracts, options)
-    flights = flights.join(extracts["speed_fraction"], c.AIRPORT_FLIGHT, "left")
+    flights = flights.join(extracts["speed_fraction"], c.VISIT_KEY, "left")
     return flights.withColumn(c.UNIMPEDED, F.col(c.SPEED_FRACTION) >= options.unimpeded_fraction)
 
 
@@ -116,8 +116,8 @@ def _impeded_rows(extracts: Extracts, options: Preparation) -> DataFrame:
     scheduled = extracts["scheduled_estimate"].select(*c.AIRPORT_FLIGHT, *_SCHEDULED_ESTIMATE)
     return (
         flights_in_traffic(extracts, options)
-        .join(at_landing, c.AIRPORT_FLIGHT, "left")
-        .join(scheduled, c.AIRPORT_FLIGHT, "left")
+        .join(at_landing, c.VISIT_KEY, "left")
+        .join(scheduled, c.VISIT_KEY, "left")
     )
 
 

@@ -15,11 +15,11 @@ REMEMBERED_COLUMNS = ("isarrival", "isdeparture", c.RUNWAY, c.LANDING, c.PARKING
 
 # The earlier surface system has its own flight identifiers, so it is matched on these.
 UNDELAYED_LINK = (
-    c.AIRPORT,
+    c.PLANNED_PUSHBACK,
     "acid",
+    c.AIRPORT,
     "isarrival_orig",
     "isdeparture_orig",
-    c.PLANNED_PUSHBACK,
     c.DESTINATION,
     c.ORIGIN,
 )
@@ -28,7 +28,7 @@ UNDELAYED_LINK = (
 def reconcile(extracts: Extracts) -> DataFrame:
     """Drop repeats, apply runway detections, fill stand times and repair direction flags."""
     return (
-        first_per_key(extracts["flight_summary"], c.AIRPORT_FLIGHT, "row_id")
+        first_per_key(extracts["flight_summary"], c.VISIT_KEY, "row_id")
         .withColumns({f"{name}_orig": F.col(name) for name in REMEMBERED_COLUMNS})
         .transform(apply_detections, extracts["runway_actuals"])
         .transform(fill_stand_times)
@@ -50,7 +50,7 @@ def apply_detections(flights: DataFrame, actuals: DataFrame) -> DataFrame:
     }
     # With a column per direction the join is on airport and flight alone, by which dropping
     # repeats has already partitioned the wide flight rows.
-    firsts = actuals.groupBy(c.AIRPORT_FLIGHT).agg(
+    firsts = actuals.groupBy(c.VISIT_KEY).agg(
         *(
             F.expr(f"min({detection}) FILTER (WHERE {matches}) AS {direction}")
             for direction, matches in directions.items()
@@ -58,7 +58,7 @@ def apply_detections(flights: DataFrame, actuals: DataFrame) -> DataFrame:
     )
     own = "CASE WHEN NOT isdeparture THEN landing WHEN isarrival THEN round_trip ELSE takeoff END"
     return (
-        flights.join(firsts, c.AIRPORT_FLIGHT, "left")
+        flights.join(firsts, c.VISIT_KEY, "left")
         .withColumn("detected", F.expr(own))
         .withColumns({name: F.coalesce(f"detected.{name}", name) for name in DETECTED_COLUMNS})
         .withColumn("detection_id", F.col("detected.detection_id"))

@@ -39,7 +39,7 @@ def speed_fraction(
         arriving_at(flights.where(airports.in_span(c.PARKING)), airports)
         .where(airports.in_window(c.PARKING) & F.isnotnull(c.LANDING))
         .select(
-            *c.AIRPORT_FLIGHT,
+            *c.VISIT_KEY,
             F.greatest(c.LANDING, airports.setting("start_time") - margin).alias("start"),
             (airports.setting("end_time") + margin).alias("end"),
         )

@@ -64,14 +64,14 @@ def conflict_groups(summaries: DataFrame) -> DataFrame:
     airport = [c.AIRPORT]
     claimed = summaries.selectExpr(c.AIRPORT, f"{c.FLIGHT} a", "associated_gate_conflict_gufi b")
     flights = summaries.selectExpr(c.AIRPORT, f"{c.FLIGHT} AS b").distinct()
-    links = salted_join(claimed.where("b != ''"), flights, [c.AIRPORT, "b"], "left_semi")
+    links = salted_join(claimed.where("b != ''"), flights, ["b", c.AIRPORT], "left_semi")
     edges = materialize(undirected(links, airport))
 
     members = connected_components(edges, airport)
-    sizes = members.groupBy(c.AIRPORT, "root").agg(F.expr("count(*) AS group_size"))
-    degrees = neighbours(edges, airport).groupBy(c.AIRPORT, "node").count()
-    sized = salted_join(members, sizes, [c.AIRPORT, "root"])
-    return sized.join(degrees, [c.AIRPORT, "node"]).selectExpr(
+    sizes = members.groupBy("root", c.AIRPORT).agg(F.expr("count(*) AS group_size"))
+    degrees = neighbours(edges, airport).groupBy("node", c.AIRPORT).count()
+    sized = salted_join(members, sizes, ["root", c.AIRPORT])
+    return sized.join(degrees, ["node", c.AIRPORT]).selectExpr(
         c.AIRPORT,
         f"node AS {c.FLIGHT}",
         "root AS group_gufi",
