@@ -3,8 +3,7 @@
 MLlib's boosting has no quantile loss and fits one model at a time, so this is Friedman's
 algorithm ("Greedy Function Approximation", 2001) as a loop of Spark aggregations. Each pass sums
 rows and gradients per airport, tree node, feature and bin, over rows that may lie in any
-partition. Only those sums are collected: their number depends on the shape of the model, not on
-the number of flights.
+partition, and picks each node's best split from those sums. One row per node is collected.
 
 A tree takes one pass per level and one more for its leaves. By default several trees are under
 way in each pass, so that a fit costs about one pass per tree. A tree's splits are then chosen
@@ -16,23 +15,27 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import accumulate
-from typing import ClassVar, Literal
+from typing import Literal
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rampside.columns import AIRPORT
-from rampside.functions.values import lookup
-from rampside.ml.artifacts import load_artifact, save_artifact
 from rampside.ml.baseline import airport_statistic
+from rampside.ml.boosted_trees import BoostedTrees, sum_of_trees
 from rampside.ml.encoding import Encoder
-from rampside.ml.tree_arrays import TreeArrays, inner_edges, log_bins
+from rampside.ml.tree_arrays import (
+    CELL,
+    CELL_SUMS,
+    NODE,
+    BinnedRows,
+    TreeArrays,
+    log_bins,
+    sum_cells,
+)
 from rampside.session import concurrently
-from rampside.sources import files
 from rampside.sources.workspace import materialize
 
 _RESIDUAL_RESOLUTION = 64
@@ -40,16 +43,14 @@ _RESIDUAL_RESOLUTION = 64
 _TREES_PER_CHECKPOINT = 32
 # The slot under which a node's totals, or a leaf's residuals, are summed.
 _WHOLE_NODE = -1
-_NODE = ["airport", "tree", "node"]
-_CELL = [*_NODE, "slot", "bin"]
 
 
 @dataclass(frozen=True)
 class Boosting:
     """Boosting for `quantile` by the pinball loss or, if that is None, by squared error.
 
-    Each split considers `feature_share` of the features. `l1` shrinks a squared-error leaf's
-    summed residual towards zero. Negative feature values are treated as zero.
+    Each split considers about `feature_share` of the features. `l1` shrinks a squared-error
+    leaf's summed residual towards zero. Negative feature values are treated as zero.
     """
 
     quantile: float | None = None
@@ -87,179 +88,100 @@ class Boosting:
         )
         trees = TreeArrays.blank(len(start), self.trees, self.depth)
         model = BoostedTrees(encoder, dict(sorted(start.items())), trees)
-        state = stored.select(
-            model.airport_number().alias("airport"),
-            (F.col(target) - model.start_value()).alias("residual"),
-            "features",
-            "count",
-        )
+        if start:
+            airport = model.airport_number().alias("airport")
+            residual = (F.col(target) - model.start_value()).alias("residual")
+            self._grow(model, stored.select(airport, "features", residual, "count"))
+        return model
 
+    def _grow(self, model: BoostedTrees, state: DataFrame) -> None:
+        """Fill in the model's blank trees, a level of each growing tree per pass."""
+        trees, inner_nodes = model.trees, 2**self.depth - 1
         subtracted, finished, levels = 0, 0, []
-        while start and finished < self.trees:
+        while finished < self.trees:
             if finished + len(levels) < self.trees and (self.overlap_trees or not levels):
                 levels.append(0)
             if finished - subtracted == _TREES_PER_CHECKPOINT:
-                explained = _sum_of_trees(trees.select(subtracted, finished), F.col("airport"))
+                explained = sum_of_trees(trees.select(subtracted, finished), F.col("airport"))
                 state = materialize(state.withColumn("residual", F.col("residual") - explained))
                 subtracted = finished
-            sums = self._sum_cells(state, trees.select(subtracted, finished + len(levels)), levels)
-            self._grow(trees, sums.assign(tree=sums.tree + subtracted))
+
+            cells = self._sum_cells(model, state, range(subtracted, finished), levels)
+            for airport, tree, node, split, step in self._decide(cells).collect():
+                if node >= inner_nodes:
+                    trees.leaves[airport, tree, node - inner_nodes] = self.rate * step
+                elif split:
+                    trees.slots[airport, tree, node] = split.slot
+                    trees.bins[airport, tree, node] = split.bin
             finished += levels[0] == self.depth
             levels = [level + 1 for level in levels if level < self.depth]
-        return model
 
-    def _sum_cells(self, state: DataFrame, trees: TreeArrays, levels: list[int]) -> pd.DataFrame:
-        """One pass: `rows` and `gradient` per cell of the last trees, which have these `levels`.
+    def _sum_cells(
+        self, model: BoostedTrees, state: DataFrame, recent: range, levels: list[int]
+    ) -> DataFrame:
+        """The `rows` and `gradient` in each cell of the growing trees, which have these `levels`.
 
-        The trees before them are complete, but not yet part of the stored residuals.
+        They follow the `recent` trees, which are complete but not yet in the stored residuals.
         """
-        depth, by_quantile = self.depth, self.quantile is not None
-        complete = trees.select(0, -len(levels))
+        depth, seed, by_quantile = self.depth, self.seed, self.quantile is not None
+        complete = model.trees.select(recent.start, recent.stop)
+        growing = model.trees.select(recent.stop, recent.stop + len(levels))
+        sizes = np.array([model.encoder.sizes[airport] for airport in model.start])
+        share = sizes**-0.5 if self.feature_share == "sqrt" else self.feature_share
+        shares = np.broadcast_to(share, sizes.shape)
 
         def batch_sums(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             airport, count = batch["airport"].to_numpy(), batch["count"].to_numpy()
-            rows, every_row = trees.bin_rows(batch["features"]), np.arange(len(batch))
+            rows = BinnedRows(batch["features"], sizes.max())
             residual = batch["residual"].to_numpy() - sum(complete.outputs(airport, rows))
             # Both gradients are whole numbers, so their sums do not depend on row order. The
             # first is the pinball gradient up to a constant; the second is in milliseconds.
             gradient = count * (1.0 * (residual > 0) if by_quantile else np.rint(residual * 1000))
-            for tree, level in enumerate(levels, start=complete.slots.shape[1]):
-                node = trees.route(airport, rows, tree, level)
+            for index, level in enumerate(levels):
+                tree, node = recent.stop + index, growing.route(airport, rows, index, level)
+                by_residual = by_quantile and level == depth
+                bins = log_bins(residual, _RESIDUAL_RESOLUTION) if by_residual else 0
+                yield from sum_cells((airport, tree, node, _WHOLE_NODE, bins), count, gradient)
                 if level < depth:
-                    cells = [(every_row, _WHOLE_NODE, 0), (rows.row, rows.slot, rows.bin)]
-                else:
-                    bins = log_bins(residual, _RESIDUAL_RESOLUTION) if by_quantile else 0
-                    cells = [(every_row, _WHOLE_NODE, bins)]
-                for row, slot, bins in cells:
-                    keys = np.broadcast_arrays(airport[row], tree, node[row], slot, bins)
-                    columns = [*(key.astype(np.int32) for key in keys), count[row], gradient[row]]
-                    table = pa.table(columns, [*_CELL, "rows", "gradient"]).group_by(_CELL, False)
-                    summed = table.aggregate([("rows", "sum"), ("gradient", "sum")])
-                    yield from summed.rename_columns([*_CELL, "rows", "gradient"]).to_batches()
-
-        schema = ", ".join([*(f"{key} int" for key in _CELL), "rows long", "gradient double"])
-        return (
-            state.mapInArrow(lambda batches: (s for b in batches for s in batch_sums(b)), schema)
-            .groupBy(_CELL)
-            .agg(F.expr("sum(rows) AS rows"), F.expr("sum(gradient) AS gradient"))
-            .toArrow()
-            .to_pandas()
-        )
-
-    def _grow(self, trees: TreeArrays, sums: pd.DataFrame) -> None:
-        """Fill in the splits of the summed inner nodes and the values of the summed leaves."""
-        inner_nodes = 2**self.depth - 1
-        splits = self._best_splits(sums[sums.node < inner_nodes])
-        trees.slots[splits.airport, splits.tree, splits.node] = splits.slot
-        trees.bins[splits.airport, splits.tree, splits.node] = splits.bin
-        leaves = self._leaf_steps(sums[sums.node >= inner_nodes])
-        leaf = leaves.node - inner_nodes
-        trees.leaves[leaves.airport, leaves.tree, leaf] = self.rate * leaves.step
-
-    def _best_splits(self, sums: pd.DataFrame) -> pd.DataFrame:
-        """For each node, the split that most reduces the variance of its gradients."""
-        totals = sums.loc[sums.slot == _WHOLE_NODE, [*_NODE, "rows", "gradient"]]
-        cells = sums[sums.bin > 0].sort_values("bin", ascending=False)
-        right = cells.groupby([*_NODE, "slot"])[["rows", "gradient"]].cumsum()
-        splits = cells.assign(**right).merge(totals, on=_NODE, suffixes=("_right", ""))
-        splits["rows_left"] = splits.rows - splits.rows_right
-        smaller_side = np.minimum(splits.rows_left, splits.rows_right)
-        allowed = (splits.rows >= self.min_split_rows) & (smaller_side >= self.min_leaf_rows)
-        splits = self._draw_features(splits[allowed])
-
-        left_mean = (splits.gradient - splits.gradient_right) / splits.rows_left
-        gap = splits.gradient_right / splits.rows_right - left_mean
-        splits = splits.assign(gain=gap**2 * splits.rows_left / splits.rows * splits.rows_right)
-        useful = splits[splits.gain > 0]
-        ranked = useful.sort_values(["gain", "slot", "bin"], ascending=[False, True, True])
-        return ranked.drop_duplicates(_NODE)
-
-    def _draw_features(self, splits: pd.DataFrame) -> pd.DataFrame:
-        """Keep each node's splits on a random `feature_share` of its usable features."""
-        if self.feature_share == 1 or splits.empty:
-            return splits
-        identity = splits[["tree", "node", "slot"]].assign(seed=self.seed)
-        lots = splits.assign(lot=pd.util.hash_pandas_object(identity, index=False))
-        lots["place"] = lots.groupby(_NODE).lot.rank(method="dense")
-        usable = lots.groupby(_NODE).place.transform("max")
-        drawn = np.sqrt(usable) if self.feature_share == "sqrt" else usable * self.feature_share
-        return splits[lots.place <= np.ceil(drawn)]
-
-    def _leaf_steps(self, sums: pd.DataFrame) -> pd.DataFrame:
-        """For each leaf, the constant `step` that best explains its residuals."""
+                    lots = np.random.default_rng([seed, tree]).random((rows.width, 2**depth))
+                    drawn = lots[rows.slot, node[rows.row]] < shares[airport[rows.row]]
+                    row = rows.row[drawn]
+                    cells = (airport[row], tree, node[row], rows.slot[drawn], rows.bin[drawn])
+                    yield from sum_cells(cells, count[row], gradient[row])
+
+        def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from batch_sums(batch)
+
+        sums = (F.expr(f"sum({name}) AS {name}") for name in ("rows", "gradient"))
+        return state.mapInArrow(partition_sums, CELL_SUMS).groupBy(CELL).agg(*sums)
+
+    def _decide(self, cells: DataFrame) -> DataFrame:
+        """Per node, the `split` that most reduces its gradients' variance, and its leaf `step`."""
+        in_node, whole = f"PARTITION BY {', '.join(NODE)}", f"slot = {_WHOLE_NODE}"
+        sides = [
+            expression
+            for name in ("rows", "gradient")
+            for expression in (
+                f"sum({name}) OVER ({in_node}, slot ORDER BY bin DESC) AS right_{name}",
+                f"sum(if({whole}, {name}, 0)) OVER ({in_node}) AS all_{name}",
+            )
+        ]
+        left_rows, left_gradient = "(all_rows - right_rows)", "(all_gradient - right_gradient)"
+        allowed = f"""NOT {whole} AND bin > 0 AND all_rows >= {self.min_split_rows}
+            AND least({left_rows}, right_rows) >= {max(self.min_leaf_rows, 1)}"""
+        gap = f"right_gradient / right_rows - {left_gradient} / {left_rows}"
+        gain = f"if({allowed}, pow({gap}, 2) * {left_rows} / all_rows * right_rows, 0) AS gain"
+        best = "min(struct(-gain, slot, bin)) FILTER (WHERE gain > 0) AS split"
+        scored = cells.repartition(*NODE).selectExpr("*", *sides).selectExpr("*", gain)
+        return scored.groupBy(NODE).agg(F.expr(best), F.expr(f"{self._leaf_step()} AS step"))
+
+    def _leaf_step(self) -> str:
+        """An aggregate over a leaf's cells for the constant that best explains its residuals."""
         if self.quantile is None:
-            total = sums.gradient / 1000
-            shrunk = np.sign(total) * np.maximum(total.abs() - self.l1, 0)
-            return sums.assign(step=shrunk / sums.rows)
-        ordered = sums.sort_values("bin")
-        rows = ordered.groupby(_NODE).rows
-        reached = rows.cumsum() >= self.quantile * rows.transform("sum")
-        found = ordered[reached].drop_duplicates(_NODE)
-        # Of the bin that holds the quantile, the inner edge is a step that cannot overshoot.
-        return found.assign(step=inner_edges(found.bin, _RESIDUAL_RESOLUTION))
-
-
-@dataclass(frozen=True)
-class BoostedTrees:
-    """Per airport, in the order of `start`, a starting value and the trees that add to it."""
-
-    kind: ClassVar[str] = "boosted_trees"
-
-    encoder: Encoder
-    start: dict[str, float]
-    trees: TreeArrays
-
-    def airport_number(self) -> Column:
-        """The position of the row's airport in the tree arrays."""
-        numbers = {airport: number for number, airport in enumerate(self.start)}
-        return F.coalesce(lookup(numbers, AIRPORT, "int"), F.lit(0))
-
-    def start_value(self) -> Column:
-        """The prediction before any tree; null, as are all later ones, for an unfitted airport."""
-        return lookup(self.start, AIRPORT, "double")
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add `raw_prediction`."""
-        added = _sum_of_trees(self.trees, self.airport_number()) if self.start else 0
-        return self.encoder.transform(rows).withColumn("raw_prediction", self.start_value() + added)
-
-    def transform_staged(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for `tree_count` from 0 up, with the `raw_prediction` at that point."""
-        trees = self.trees
-
-        @F.arrow_udf("array<double>")
-        def running_sums(airport: pa.Array, features: pa.Array) -> pa.Array:
-            outputs = trees.outputs(airport.to_numpy(), trees.bin_rows(features))
-            sums = np.column_stack(list(accumulate(outputs, initial=np.zeros(len(airport)))))
-            offsets = np.arange(0, sums.size + 1, sums.shape[1])
-            return pa.ListArray.from_arrays(offsets, sums.ravel())
-
-        fitted = self.encoder.transform(rows.where(F.col(AIRPORT).isin(list(self.start))))
-        stages = F.posexplode(running_sums(self.airport_number(), "features"))
-        staged = fitted.select(*rows.columns, stages.alias("tree_count", "raw_prediction"))
-        return staged.withColumn("raw_prediction", self.start_value() + F.col("raw_prediction"))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the encoder and the trees in a new folder."""
-        self.encoder.save(spark, files.join(path, "encoder"))
-        arrays = {name: array.tolist() for name, array in self.trees._asdict().items()}
-        save_artifact(spark, path, {"start": self.start, "shape": self.trees.slots.shape, **arrays})
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
-        """Restore stored trees."""
-        settings, _ = load_artifact(spark, path)
-        airports, count, inner_nodes = settings["shape"]
-        trees = TreeArrays.blank(airports, count, inner_nodes.bit_length())
-        for name, array in trees._asdict().items():
-            array[:] = np.reshape(settings[name], array.shape)
-        return cls(Encoder.load(spark, files.join(path, "encoder")), settings["start"], trees)
-
-
-def _sum_of_trees(trees: TreeArrays, airport_number: Column) -> Column:
-    @F.arrow_udf("double")
-    def total(airport: pa.Array, features: pa.Array) -> pa.Array:
-        outputs = trees.outputs(airport.to_numpy(), trees.bin_rows(features))
-        return pa.array(sum(outputs, np.zeros(len(airport))))
-
-    return total(airport_number, "features")
+            total = "sum(gradient) / 1000"
+            return f"signum({total}) * greatest(abs({total}) - {self.l1}D, 0) / sum(rows)"
+        rows_so_far = "all_rows - right_rows + rows"
+        found = f"min(bin) FILTER (WHERE {rows_so_far} >= {self.quantile}D * all_rows)"
+        # Of the bin that holds the quantile, the edge nearer to zero cannot overshoot.
+        return f"signum({found}) * expm1(abs({found}) / {_RESIDUAL_RESOLUTION})"

@@ -1,6 +1,7 @@
 """Boosted trees as arrays, and the NumPy steps that tasks apply to one Arrow batch of rows."""
 
 import sys
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,26 +14,35 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FEATURE_RESOLUTION = 32
 NO_SPLIT = np.iinfo(np.int16).max
 
+NODE = ["airport", "tree", "node"]
+CELL = [*NODE, "slot", "bin"]
+CELL_SUMS = "airport int, tree int, node int, slot int, bin int, rows long, gradient double"
+
 
 def log_bins(values: np.ndarray, resolution: int) -> np.ndarray:
     """Order-keeping bins, each about 1/`resolution` of its values wide and symmetric around 0."""
     return (np.sign(values) * np.floor(np.log1p(np.abs(values)) * resolution)).astype(np.int32)
 
 
-def inner_edges(bins: np.ndarray, resolution: int) -> np.ndarray:
-    """The value nearest to zero of each of those bins."""
-    return np.sign(bins) * np.expm1(np.abs(bins) / resolution)
+def sum_cells(cells: tuple, rows: np.ndarray, gradient: np.ndarray) -> list[pa.RecordBatch]:
+    """Add up `rows` and `gradient` by `cells`, which has an array or a constant per `CELL` key."""
+    keys = [key.astype(np.int32) for key in np.broadcast_arrays(*cells)]
+    names = [*CELL, "rows", "gradient"]
+    grouped = pa.table([*keys, rows, gradient], names).group_by(CELL, use_threads=False)
+    summed = grouped.aggregate([("rows", "sum"), ("gradient", "sum")])
+    return summed.rename_columns(names).to_batches()
 
 
 class BinnedRows:
     """A batch's sparse features as cells of `row`, `slot` and `bin`, and as a `dense` matrix."""
 
-    def __init__(self, features: pa.StructArray, width: int):
+    def __init__(self, features: pa.StructArray, highest_slot: int):
         indices, values = features.flatten()
         self.row = np.repeat(np.arange(len(features)), indices.value_lengths().to_numpy())
         self.slot = indices.flatten().to_numpy()
         self.bin = log_bins(values.flatten().to_numpy(), FEATURE_RESOLUTION)
-        self.dense = np.zeros((len(features), self.slot.max(initial=width) + 1), np.int16)
+        self.width = self.slot.max(initial=highest_slot) + 1
+        self.dense = np.zeros((len(features), self.width), np.int16)
         self.dense[self.row, self.slot] = self.bin
 
 
@@ -71,7 +81,7 @@ class TreeArrays(NamedTuple):
             node = 2 * node + 1 + reached
         return node
 
-    def outputs(self, airport: np.ndarray, rows: BinnedRows):
+    def outputs(self, airport: np.ndarray, rows: BinnedRows) -> Iterator[np.ndarray]:
         """Yield, tree by tree, what it adds to each row's prediction."""
         _, trees, inner_nodes = self.slots.shape
         for tree in range(trees):

@@ -16,6 +16,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.app.name": "rampside",
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Split a skewed join partition even if the next step must then shuffle again.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # A training job has more distinct stages than the default cache of compiled code holds.

@@ -54,6 +54,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this application has just made removed when it ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file; an existing one is an error."""
     system, location = _locate(spark, path)

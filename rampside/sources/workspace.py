@@ -1,7 +1,6 @@
 """Where jobs write when the caller names no folder: below `spark.checkpoint.dir`.
 
 That folder is shared by the whole cluster, so what is written there outlives any executor.
-Nothing is removed from it; give `rampside/scratch` a short retention period.
 """
 
 import re
@@ -35,9 +34,12 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
 
     This cuts the lineage as a checkpoint does. Being Parquet, the table also lets each reader
     prune columns, and tells the planner its true size, so that it is broadcast only while it
-    fits under the broadcast threshold.
+    fits under the broadcast threshold. If the session is set to clean up its checkpoints, the
+    table is removed when the application ends.
     """
     spark = rows.sparkSession
     path = files.join(shared_folder(spark), "scratch", uuid.uuid4().hex)
     rows.write.parquet(path, partitionBy=list(partition_by))
+    if spark.conf.get("spark.cleaner.referenceTracking.cleanCheckpoints", "false") == "true":
+        files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)

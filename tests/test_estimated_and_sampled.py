@@ -5,31 +5,9 @@ import math
 import pytest
 
 from rampside.plans import airline_accuracy, features, surface_stats
-from rampside.sql_specs import sql_spec, with_dependencies
+from rampside.sql_specs import sql_spec
 from tests.support import assert_same_rows, by_key, data_dir, run_sql
 
-TAXI_TIMES = """
--- uses: recorded_arrivals
-SELECT airport_icao, runway AS arrival_runway_actual, leg, list(taken ORDER BY taken) AS ordered
-FROM (UNPIVOT recorded_arrivals ON ama, ramp INTO NAME leg VALUE taken)
-WHERE runway IS NOT NULL AND taken > 0 GROUP BY ALL"""
-
-PERCENTAGE_ERRORS = """
--- uses: recorded_arrivals
-SELECT airport_icao, carrier, list(ape ORDER BY ape) AS ordered
-FROM (
-    SELECT DISTINCT
-        airport_icao, carrier, message_id,
-        date_diff('us', arrival_runway_airline_time, arrival_stand_airline_time) / 1e6 AS estimate,
-        100 * abs(total - estimate) / total AS ape
-    FROM recorded_arrivals JOIN airline_messages USING (gufi)
-    WHERE carrier IS NOT NULL AND total > 0 AND record_timestamp < landing)
-WHERE ape IS NOT NULL GROUP BY ALL"""
-
-SPEEDS = """
--- uses: speeds_after_landing
-SELECT airport_icao, report_time::DATE AS report_date, {} FROM speeds_after_landing GROUP BY ALL"""
-
 
 @pytest.fixture(params=["realistic", "dirty"])
 def source(request, dirty_dir):
@@ -38,7 +16,7 @@ def source(request, dirty_dir):
 
 def groups(source, statement):
     """The key columns of a statement, and its last column by those keys."""
-    table = run_sql(source, with_dependencies(statement))
+    table = run_sql(source, sql_spec(statement))
     rows = (tuple(row.values()) for row in table.to_pylist())
     return tuple(table.column_names[:-1]), {row[:-1]: row[-1] for row in rows}
 
@@ -48,19 +26,19 @@ def groups(source, statement):
     [
         (
             surface_stats.approx_taxi_quantiles,
-            TAXI_TIMES,
+            "sorted_leg_times",
             "arrivals",
             {"p20": 0.2, "p50": 0.5, "p95": 0.95},
         ),
         (
             airline_accuracy.approx_error_percentiles,
-            PERCENTAGE_ERRORS,
+            "sorted_percentage_errors",
             "estimates",
             {"median_ape": 0.5, "p90_ape": 0.9},
         ),
         (
             surface_stats.approx_speed_profile,
-            SPEEDS.format("list(knots ORDER BY knots)"),
+            "sorted_daily_speeds",
             "reports",
             {"p10": 0.1, "p50": 0.5, "p90": 0.9},
         ),
@@ -83,7 +61,7 @@ def test_estimated_quantiles_are_within_one_percent_of_rank(
 
 
 def test_tracked_flights_are_estimated_within_five_percent(spark, source):
-    keys, expected = groups(source, SPEEDS.format("count(DISTINCT gufi)"))
+    keys, expected = groups(source, "daily_tracked_flights")
     found = by_key(surface_stats.approx_speed_profile(spark, source), keys, "tracked_flights")
     assert found == pytest.approx(expected, rel=0.05, abs=2)
 
