@@ -43,14 +43,15 @@ _RESIDUAL_RESOLUTION = 64
 _TREES_PER_CHECKPOINT = 32
 # The slot under which a node's totals, or a leaf's residuals, are summed.
 _WHOLE_NODE = -1
+_IN_NODE = f"PARTITION BY {', '.join(NODE)}"
 
 
 @dataclass(frozen=True)
 class Boosting:
     """Boosting for `quantile` by the pinball loss or, if that is None, by squared error.
 
-    Each split considers about `feature_share` of the features. `l1` shrinks a squared-error
-    leaf's summed residual towards zero. Negative feature values are treated as zero.
+    Each split considers `feature_share` of the features. `l1` shrinks a squared-error leaf's
+    summed residual towards zero. Negative feature values are treated as zero.
     """
 
     quantile: float | None = None
@@ -91,12 +92,12 @@ class Boosting:
         if start:
             airport = model.airport_number().alias("airport")
             residual = (F.col(target) - model.start_value()).alias("residual")
-            self._grow(model, stored.select(airport, "features", residual, "count"))
+            self._grow(trees, stored.select(airport, "features", residual, "count"))
         return model
 
-    def _grow(self, model: BoostedTrees, state: DataFrame) -> None:
-        """Fill in the model's blank trees, a level of each growing tree per pass."""
-        trees, inner_nodes = model.trees, 2**self.depth - 1
+    def _grow(self, trees: TreeArrays, state: DataFrame) -> None:
+        """Fill in the blank trees, a level of each growing tree per pass."""
+        inner_nodes = 2**self.depth - 1
         subtracted, finished, levels = 0, 0, []
         while finished < self.trees:
             if finished + len(levels) < self.trees and (self.overlap_trees or not levels):
@@ -106,7 +107,7 @@ class Boosting:
                 state = materialize(state.withColumn("residual", F.col("residual") - explained))
                 subtracted = finished
 
-            cells = self._sum_cells(model, state, range(subtracted, finished), levels)
+            cells = self._sum_cells(trees, state, range(subtracted, finished), levels)
             for airport, tree, node, split, step in self._decide(cells).collect():
                 if node >= inner_nodes:
                     trees.leaves[airport, tree, node - inner_nodes] = self.rate * step
@@ -117,22 +118,20 @@ class Boosting:
             levels = [level + 1 for level in levels if level < self.depth]
 
     def _sum_cells(
-        self, model: BoostedTrees, state: DataFrame, recent: range, levels: list[int]
+        self, trees: TreeArrays, state: DataFrame, recent: range, levels: list[int]
     ) -> DataFrame:
         """The `rows` and `gradient` in each cell of the growing trees, which have these `levels`.
 
         They follow the `recent` trees, which are complete but not yet in the stored residuals.
         """
-        depth, seed, by_quantile = self.depth, self.seed, self.quantile is not None
-        complete = model.trees.select(recent.start, recent.stop)
-        growing = model.trees.select(recent.stop, recent.stop + len(levels))
-        sizes = np.array([model.encoder.sizes[airport] for airport in model.start])
-        share = sizes**-0.5 if self.feature_share == "sqrt" else self.feature_share
-        shares = np.broadcast_to(share, sizes.shape)
+        depth, by_quantile = self.depth, self.quantile is not None
+        complete = trees.select(recent.start, recent.stop)
+        growing = trees.select(recent.stop, recent.stop + len(levels))
+        highest_slot = trees.slots.max()
 
         def batch_sums(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             airport, count = batch["airport"].to_numpy(), batch["count"].to_numpy()
-            rows = BinnedRows(batch["features"], sizes.max())
+            rows = BinnedRows(batch["features"], highest_slot)
             residual = batch["residual"].to_numpy() - sum(complete.outputs(airport, rows))
             # Both gradients are whole numbers, so their sums do not depend on row order. The
             # first is the pinball gradient up to a constant; the second is in milliseconds.
@@ -143,11 +142,8 @@ class Boosting:
                 bins = log_bins(residual, _RESIDUAL_RESOLUTION) if by_residual else 0
                 yield from sum_cells((airport, tree, node, _WHOLE_NODE, bins), count, gradient)
                 if level < depth:
-                    lots = np.random.default_rng([seed, tree]).random((rows.width, 2**depth))
-                    drawn = lots[rows.slot, node[rows.row]] < shares[airport[rows.row]]
-                    row = rows.row[drawn]
-                    cells = (airport[row], tree, node[row], rows.slot[drawn], rows.bin[drawn])
-                    yield from sum_cells(cells, count[row], gradient[row])
+                    cells = (airport[rows.row], tree, node[rows.row], rows.slot, rows.bin)
+                    yield from sum_cells(cells, count[rows.row], gradient[rows.row])
 
         def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -158,13 +154,13 @@ class Boosting:
 
     def _decide(self, cells: DataFrame) -> DataFrame:
         """Per node, the `split` that most reduces its gradients' variance, and its leaf `step`."""
-        in_node, whole = f"PARTITION BY {', '.join(NODE)}", f"slot = {_WHOLE_NODE}"
+        whole = f"slot = {_WHOLE_NODE}"
         sides = [
             expression
             for name in ("rows", "gradient")
             for expression in (
-                f"sum({name}) OVER ({in_node}, slot ORDER BY bin DESC) AS right_{name}",
-                f"sum(if({whole}, {name}, 0)) OVER ({in_node}) AS all_{name}",
+                f"sum({name}) OVER ({_IN_NODE}, slot ORDER BY bin DESC) AS right_{name}",
+                f"sum(if({whole}, {name}, 0)) OVER ({_IN_NODE}) AS all_{name}",
             )
         ]
         left_rows, left_gradient = "(all_rows - right_rows)", "(all_gradient - right_gradient)"
@@ -174,7 +170,20 @@ class Boosting:
         gain = f"if({allowed}, pow({gap}, 2) * {left_rows} / all_rows * right_rows, 0) AS gain"
         best = "min(struct(-gain, slot, bin)) FILTER (WHERE gain > 0) AS split"
         scored = cells.repartition(*NODE).selectExpr("*", *sides).selectExpr("*", gain)
-        return scored.groupBy(NODE).agg(F.expr(best), F.expr(f"{self._leaf_step()} AS step"))
+        step = F.expr(f"{self._leaf_step()} AS step")
+        return self._draw_features(scored).groupBy(NODE).agg(F.expr(best), step)
+
+    def _draw_features(self, scored: DataFrame) -> DataFrame:
+        """Keep the gains of a random `feature_share` of the features that could split each node."""
+        if self.feature_share == 1:
+            return scored
+        by_lot = f"ORDER BY gain > 0 DESC, xxhash64({self.seed}, tree, node, slot)"
+        place = f"if(gain > 0, dense_rank() OVER ({_IN_NODE} {by_lot}), NULL) AS place"
+        usable = f"max(place) OVER ({_IN_NODE})"
+        share = self.feature_share
+        count = f"ceil(sqrt({usable}))" if share == "sqrt" else f"ceil({usable} * {share})"
+        drawn = F.expr(f"if(place <= {count}, gain, 0)")
+        return scored.selectExpr("*", place).withColumn("gain", drawn)
 
     def _leaf_step(self) -> str:
         """An aggregate over a leaf's cells for the constant that best explains its residuals."""

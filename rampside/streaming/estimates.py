@@ -14,7 +14,11 @@ from rampside.sources.keyed import DELETED, MergedTable, UpsertTable
 from rampside.sources.schemas import INTEGER, NUMBER, TEXT, TIME, schema
 from rampside.sources.tables import SourceTables
 from rampside.sources.workspace import output_folder
-from rampside.streaming.feeds import StreamJob, stream_table, upsert_job
+from rampside.streaming.feeds import StreamJob, merge_job, stream_table
+
+# Both start with the time and the identifier by which one message is preferred to another.
+_LATEST = ("latest_record_timestamp", "latest_message_id", "latest_on_time", "latest_in_time")
+_FIRST = ("first_source_timestamp", "first_message_id", "scheduled_taxi_seconds")
 
 _AT_LANDING = schema(
     (TEXT, c.FLIGHT, c.AIRPORT),
@@ -26,24 +30,17 @@ _AT_LANDING = schema(
 
 def latest_estimate_job(messages: DataFrame, folder: str) -> StreamJob:
     """Keep each flight's latest recorded message and its first sent usable one."""
-    latest = f"struct(record_timestamp, message_id, {c.AIRLINE_LANDING}, {c.AIRLINE_PARKING})"
-    usable = f"source_timestamp IS NOT NULL AND {c.AIRLINE_PARKING} IS NOT NULL"
-    first = f"if({usable}, struct(source_timestamp, message_id, seconds), NULL)"
-    updates = (
-        messages.withColumn("seconds", estimated_taxi_seconds())
-        .groupBy(c.FLIGHT)
-        .agg(F.expr(f"max({latest}) AS latest"), F.expr(f"min({first}) AS first"))
-        .selectExpr(
-            c.FLIGHT,
-            "latest.message_id AS latest_message_id",
-            "latest.record_timestamp AS latest_record_timestamp",
-            f"latest.{c.AIRLINE_LANDING} AS latest_on_time",
-            f"latest.{c.AIRLINE_PARKING} AS latest_in_time",
-            "first.message_id AS first_message_id",
-            "first.seconds AS scheduled_taxi_seconds",
-        )
-    )
-    return upsert_job(updates, [c.FLIGHT], folder)
+    usable = F.expr(f"source_timestamp IS NOT NULL AND {c.AIRLINE_PARKING} IS NOT NULL")
+    latest = map(F.col, ["record_timestamp", "message_id", c.AIRLINE_LANDING, c.AIRLINE_PARKING])
+    first = [F.col("source_timestamp"), F.col("message_id"), estimated_taxi_seconds()]
+    candidates = messages.select(c.FLIGHT, *latest, *(F.when(usable, value) for value in first))
+    return merge_job(candidates.toDF(c.FLIGHT, *_LATEST, *_FIRST), _latest_and_first, folder)
+
+
+def _latest_and_first(candidates: DataFrame) -> DataFrame:
+    latest = F.max(F.struct(*_LATEST)).alias("latest")
+    first = F.min(F.when(F.isnotnull("first_message_id"), F.struct(*_FIRST))).alias("first")
+    return candidates.groupBy(c.FLIGHT).agg(latest, first).select(c.FLIGHT, "latest.*", "first.*")
 
 
 def estimate_at_landing_job(
@@ -85,7 +82,16 @@ def stream_latest_estimate(
 ) -> DataFrame:
     """Bring the table of first and latest estimates in `work_dir` up to date and return it."""
     tables, folder = SourceTables(spark, source_dir), output_folder(spark, work_dir)
-    return latest_estimate_job(stream_table(tables, "airline_messages", folder), folder).catch_up()
+    table = latest_estimate_job(stream_table(tables, "airline_messages", folder), folder).catch_up()
+    return table.select(
+        c.FLIGHT,
+        "latest_message_id",
+        "latest_record_timestamp",
+        "latest_on_time",
+        "latest_in_time",
+        "first_message_id",
+        "scheduled_taxi_seconds",
+    )
 
 
 def stream_estimate_at_landing(

@@ -11,7 +11,7 @@ from rampside.sources.keyed import MergedTable
 from rampside.sources.schemas import FLAG, INTEGER, NUMBER, TEXT, schema
 from rampside.sources.tables import SourceTables
 from rampside.sources.workspace import materialize, output_folder
-from rampside.streaming.feeds import StreamJob, stream_table, upsert_job
+from rampside.streaming.feeds import StreamJob, merge_job, stream_table
 
 _RESOLVED = (c.DESTINATION, c.STAND, c.RUNWAY, c.AMA_TIME, c.RAMP_TIME)
 _SPEED_COUNTS = schema(
@@ -24,15 +24,14 @@ _SPEED_COUNTS = schema(
 
 def first_rows_job(flights: DataFrame, folder: str) -> StreamJob:
     """Keep each flight's first loaded row, whenever it comes, and count its versions."""
+    resolved = resolve_resources(flights).withColumns(leg_durations() | {"versions": F.lit(1)})
+    return merge_job(resolved.select(c.FLIGHT, "row_id", "versions", *_RESOLVED), _first, folder)
+
+
+def _first(rows: DataFrame) -> DataFrame:
     first = F.expr(f"min(struct(row_id, {', '.join(_RESOLVED)})) AS first")
-    updates = (
-        resolve_resources(flights)
-        .withColumns(leg_durations())
-        .groupBy(c.FLIGHT)
-        .agg(first, F.expr("count(*) AS versions"))
-        .select(c.FLIGHT, "first.row_id", "versions", *(f"first.{name}" for name in _RESOLVED))
-    )
-    return upsert_job(updates, [c.FLIGHT], folder)
+    merged = rows.groupBy(c.FLIGHT).agg(first, F.expr("sum(versions) AS versions"))
+    return merged.select(c.FLIGHT, "first.row_id", "versions", *(f"first.{n}" for n in _RESOLVED))
 
 
 def speed_fraction_job(
@@ -50,7 +49,8 @@ def speed_fraction_job(
         counts = {"reports": F.lit(1), "fast_reports": fast}
         table.apply(_add_up(reports_after_landing(arrivals, reports).withColumns(counts)), batch_id)
 
-    return StreamJob(positions, apply_batch, table, folder)
+    speeds = positions.select(c.FLIGHT, "report_time", c.SURFACE_SPEED)
+    return StreamJob(speeds, apply_batch, table, folder)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

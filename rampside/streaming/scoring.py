@@ -46,6 +46,12 @@ def timed_arrivals(flights: DataFrame, airports: Airports) -> DataFrame:
     return usable.withColumn(c.RUNWAY, empty_to_null(c.RUNWAY))
 
 
+def fit_runway_means(flights: DataFrame, airports: Airports) -> FittedBaseline:
+    """The mean ramp time per runway of the `timed_arrivals` that landed in the window."""
+    training = timed_arrivals(flights.where(airports.in_span(c.LANDING)), airports)
+    return Baseline((c.RUNWAY,)).fit(training.where(airports.in_window(c.LANDING)), c.RAMP_TIME)
+
+
 def daily_error_job(
     flights: DataFrame, airports: Airports, baseline: FittedBaseline, folder: str
 ) -> StreamJob:
@@ -90,7 +96,6 @@ def stream_daily_baseline_error(
     tables, folder = SourceTables(spark, source_dir), output_folder(spark, work_dir)
     airports, path = tables.airports, files.join(folder, "baseline")
     if not artifact_exists(spark, path):
-        training = timed_arrivals(tables["flights"], airports).where(airports.in_window(c.LANDING))
-        Baseline((c.RUNWAY,)).fit(training, c.RAMP_TIME).save(spark, path)
+        fit_runway_means(tables["flights"], airports).save(spark, path)
     flights = stream_table(tables, "flights", folder)
     return daily_error_job(flights, airports, FittedBaseline.load(spark, path), folder).catch_up()

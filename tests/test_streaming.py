@@ -31,6 +31,12 @@ JOBS = {
     "estimates_at_touchdown": lambda feed, tables, folder: estimates.estimate_at_landing_job(
         feed("flights"), feed("airline_messages"), tables.airports, folder
     ),
+    "daily_baseline_error": lambda feed, tables, folder: scoring.daily_error_job(
+        feed("flights"),
+        tables.airports,
+        scoring.fit_runway_means(tables["flights"], tables.airports),
+        folder,
+    ),
     "recorded_surface_counts": lambda feed, tables, folder: traffic.surface_counts_job(
         feed("flights"), tables.airports, folder
     ),
@@ -74,7 +80,8 @@ def test_a_job_survives_stops_and_a_crash_before_each_batch_is_confirmed(
         with pytest.raises(StreamingQueryException, match="made-up crash"):
             replace(job, apply_batch=apply_then_crash).catch_up()
         assert not job.catch_up().isEmpty()
-    assert_same_rows(job.catch_up(), run_sql(dirty_dir, sql_spec(statement)))
+    expected = run_sql(dirty_dir, sql_spec(statement))
+    assert_same_rows(job.catch_up().select(expected.column_names), expected)
 
 
 def test_a_single_file_is_worked_off_in_several_batches_and_only_once(spark, dirty_dir, tmp_path):
