@@ -45,7 +45,7 @@ def _extract(spark: SparkSession, args: argparse.Namespace, airports: Airports)
         locations = {name: JdbcTable(**location) for name, location in listed.items()}
         tables = DatabaseTables(spark, airports, locations)
     saved = save_extracts(tables, args.output, args.names, args.format, args.threshold_knots)
-    return describe_extracts(spark, saved, args.names)
+    return describe_extracts(saved, args.names)
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace, airports: Airports) -> DataFrame:
@@ -63,6 +63,7 @@ def _train(spark: SparkSession, args: argparse.Namespace, airports: Airports) ->
         store_dir=args.store,
         prepared_dir=args.prepared,
         preparation=_preparation(args),
+        tags=dict(args.tag),
         **_inputs(args, airports),
     )
     figures = run.store.metrics().where(f"run_id = '{run.run_id}'")
@@ -85,7 +86,8 @@ def _inputs(args: argparse.Namespace, airports: Airports) -> InputOptions:
 
 
 def _selection(args: argparse.Namespace) -> Selection:
-    return {"store_dir": args.store, "run_id": args.run_id, "rule": args.rule}
+    chosen = {"store_dir": args.store, "run_id": args.run_id, "rule": args.rule}
+    return Selection(**chosen, train_if_missing=False)
 
 
 def _preparation(args: argparse.Namespace) -> Preparation:
@@ -133,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     fit.add_argument("--prepared", help="resume from the table that `prepare` saved in this folder")
     fit.add_argument("--regressor", choices=presets.REGRESSORS, help="default: the model's own")
     fit.add_argument("--trees", type=int, help="default: the full size")
+    fit.add_argument("--tag", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
     command("validate", _validate, "score the validation window", model, saved, stored)
     command("check", _check, "run the eight model checks", model, saved, stored)

@@ -1,7 +1,7 @@
 """The six per-airport extracts from which every modelling table is prepared."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial, reduce
 from typing import Protocol, TypedDict, Unpack
@@ -19,6 +19,7 @@ from rampside.session import concurrently
 from rampside.sources import files, schemas
 from rampside.sources.partitioned import AirportTable
 from rampside.sources.tables import AirportChoice, SourceTables, Tables
+from rampside.sources.versions import VersionedTable
 from rampside.sources.workspace import output_folder
 
 EXTRACT_NAMES = tuple(schemas.EXTRACTS)
@@ -97,22 +98,20 @@ def _tidy(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 class Extracts(Protocol):
     """The extracts of some airports by name, wherever they come from."""
 
+    spark: SparkSession
     airports: Airports
 
     def __getitem__(self, name: str) -> DataFrame: ...
 
 
-@dataclass(frozen=True)
 class LiveExtracts:
     """Extracts computed from the source tables when they are asked for."""
 
-    tables: Tables
-    threshold_knots: float = THRESHOLD_KNOTS
-
-    @property
-    def airports(self) -> Airports:
-        """The airports whose extracts these are."""
-        return self.tables.airports
+    def __init__(self, tables: Tables, threshold_knots: float = THRESHOLD_KNOTS):
+        self.spark = tables.spark
+        self.airports = tables.airports
+        self.tables = tables
+        self.threshold_knots = threshold_knots
 
     def __getitem__(self, name: str) -> DataFrame:
         tables, airports = self.tables, self.airports
@@ -143,7 +142,8 @@ class SavedExtracts:
     file_format: str = "parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self._table(name).read(missing_ok=name in OPTIONAL_EXTRACTS)
+        table, optional = self._table(name), name in OPTIONAL_EXTRACTS
+        rows = table.read_if_present(self.airports.codes) if optional else table.read()
         if self.file_format == "csv":
             # A flight's identifier is never null, so a null read from CSV was an empty string.
             rows = rows.fillna({c.FLIGHT: ""})
@@ -167,6 +167,26 @@ class SavedExtracts:
         return AirportTable(self.spark, path, schemas.EXTRACTS[name], self.file_format)
 
 
+@dataclass(frozen=True)
+class VersionedExtracts:
+    """Extracts of which every save is kept. Each is read at its `pinned` version, or the latest."""
+
+    spark: SparkSession
+    folder: str
+    airports: Airports
+    pinned: Mapping[str, int] = field(default_factory=dict)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._table(name).load(self.pinned.get(name)).where(self.airports.includes())
+
+    def save(self, source: Extracts, name: str) -> int:
+        """Store an extract of `source` as a new version and return that version."""
+        return self._table(name).save(source[name])
+
+    def _table(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, files.join(self.folder, name), schemas.EXTRACTS[name])
+
+
 def save_extracts(
     tables: Tables,
     output_dir: str | None,
@@ -181,13 +201,11 @@ def save_extracts(
     return saved
 
 
-def describe_extracts(
-    spark: SparkSession, extracts: Extracts, names: Sequence[str] = EXTRACT_NAMES
-) -> DataFrame:
+def describe_extracts(extracts: Extracts, names: Sequence[str] = EXTRACT_NAMES) -> DataFrame:
     """Per airport and extract: how many rows and distinct flights it holds."""
     labelled = (extracts[n].selectExpr(*c.AIRPORT_FLIGHT, f"'{n}' AS extract_name") for n in names)
     every_name = F.explode(F.lit(list(names)))
-    expected = extracts.airports.frame(spark).withColumn("extract_name", every_name)
+    expected = extracts.airports.frame(extracts.spark).withColumn("extract_name", every_name)
     return (
         reduce(DataFrame.unionByName, labelled)
         .unionByName(expected, allowMissingColumns=True)
@@ -295,4 +313,4 @@ def extract_all_and_save(
     saved = query_and_save(spark, source_dir, file_format="csv", **options)
     first = saved.airports.only(saved.airports.codes[:1])
     query_and_save(spark, source_dir, file_format="csv", output_dir=saved.folder, airports=first)
-    return describe_extracts(spark, saved)
+    return describe_extracts(saved)

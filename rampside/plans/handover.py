@@ -1,7 +1,5 @@
 """Handing source tables over as CSV files, for teams and tools that cannot read Parquet."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,10 +45,9 @@ def read_optional_extract(
     table = AirportTable(spark, path, schemas.UNDELAYED_TIMES, "csv")
     table.replace(tables["undelayed_times"].where(airports.includes()), airports.codes)
 
-    nothing = schemas.empty_table(spark, table.schema)
     ramp = nan_to_null(c.UNDELAYED_RAMP)
     loaded = (
-        reduce(DataFrame.union, map(table.read_airport, airports.codes), nothing)
+        table.read_if_present(airports.codes)
         .groupBy(c.AIRPORT)
         .agg(
             F.expr("count(*) AS loaded_rows"),

@@ -15,6 +15,7 @@ from rampside.operators.sampling import uniform_hash
 from rampside.plans.congestion import MOVEMENT_COLUMNS, with_gate_occupancy, with_surface_counts
 from rampside.plans.extracts import Extracts
 from rampside.plans.reconcile import reconcile, with_undelayed_times
+from rampside.session import concurrently
 from rampside.sources.workspace import materialize
 
 MAX_TAXI_SECONDS = 3600
@@ -112,13 +113,13 @@ def _total_taxi_rows(extracts: Extracts, options: Preparation) -> DataFrame:
 
 
 def _impeded_rows(extracts: Extracts, options: Preparation) -> DataFrame:
-    at_landing = extracts["airline_estimate"].select(*c.AIRPORT_FLIGHT, *_AIRLINE_ESTIMATE)
-    scheduled = extracts["scheduled_estimate"].select(*c.AIRPORT_FLIGHT, *_SCHEDULED_ESTIMATE)
-    return (
-        flights_in_traffic(extracts, options)
-        .join(at_landing, c.VISIT_KEY, "left")
-        .join(scheduled, c.VISIT_KEY, "left")
+    flights, at_landing, scheduled = concurrently(
+        extracts.spark,
+        lambda: flights_in_traffic(extracts, options),
+        lambda: extracts["airline_estimate"].select(*c.VISIT_KEY, *_AIRLINE_ESTIMATE),
+        lambda: extracts["scheduled_estimate"].select(*c.VISIT_KEY, *_SCHEDULED_ESTIMATE),
     )
+    return flights.join(at_landing, c.VISIT_KEY, "left").join(scheduled, c.VISIT_KEY, "left")
 
 
 def present(*names: str) -> str:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import product
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from rampside.functions.values import missing_as_category, terminal_of
 from rampside.ml import presets
 from rampside.ml.baseline import FittedBaseline
 from rampside.ml.model import ModelSpec, TaxiModel, score, training_rows
-from rampside.ml.runs import RunStore
+from rampside.ml.runs import RunStore, UnknownRunError
 from rampside.plans import modelling_tables as prepared
 from rampside.plans.extracts import LiveExtracts
 from rampside.plans.training import QUICK_TREES, open_store, train
@@ -25,6 +27,8 @@ from rampside.sources.partitioned import save_per_airport
 from rampside.sources.tables import SourceTables
 from rampside.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 class Selection(TypedDict, total=False):
     """Which stored run to use; see `load_deployment`."""
@@ -32,6 +36,7 @@ class Selection(TypedDict, total=False):
     store_dir: str | None
     run_id: str | None
     rule: str
+    train_if_missing: bool
 
 
 @dataclass(frozen=True)
@@ -59,11 +64,6 @@ class Deployment:
     store: RunStore
     parts: list[StoredModel]
 
-    @property
-    def airports(self) -> list[str]:
-        """The airports that have a model."""
-        return sorted(airport for part in self.parts for airport in part.model.airports)
-
     def each(self, work: Callable[[StoredModel], DataFrame]) -> DataFrame:
         """The rows that `work` gives for all chosen runs; usually there is just one."""
         return reduce(DataFrame.unionByName, map(work, self.parts))
@@ -84,76 +84,93 @@ def load_deployment(
     store_dir: str | None = None,
     run_id: str | None = None,
     rule: str = "most_recent",
+    train_if_missing: bool = True,
 ) -> Deployment:
     """Load the pinned `run_id`, else each airport's 'most_recent' or 'best' run.
 
     If nothing is pinned and the store has no such model, a small one is trained first.
     """
-    store = open_store(tables.spark, tables.folder, store_dir)
-    if chosen := store.choose(spec.name, tables.airports.codes, run_id, rule):
-        return Deployment(spec, store, [StoredModel.load(store, *run) for run in chosen.items()])
-    small = presets.customize(spec, trees=QUICK_TREES)
-    run = train(
-        tables.spark, tables.folder, small, store_dir=store.folder, airports=tables.airports
-    )
-    return Deployment(spec, store, [StoredModel.load(store, run.run_id, run.model.airports)])
+    spark, airports = tables.spark, tables.airports
+    store = open_store(spark, tables.folder, store_dir)
+    chosen = store.choose(spec.name, airports.codes, run_id, rule)
+    if not chosen:
+        if not train_if_missing:
+            raise UnknownRunError(f"{store.folder} holds no {spec.name} model to choose")
+        log.warning("no %s model is stored; training one of %d trees", spec.name, QUICK_TREES)
+        small = presets.customize(spec, trees=QUICK_TREES)
+        run = train(spark, tables.folder, small, store_dir=store.folder, airports=airports)
+        chosen = {run.run_id: run.model.airports}
+    loads = (partial(StoredModel.load, store, *served) for served in chosen.items())
+    return Deployment(spec, store, concurrently(spark, *loads))
 
 
-def load_deployments(
-    tables: SourceTables, *specs: ModelSpec, store_dir: str | None = None
-) -> list[Deployment]:
-    """The most recent deployment of each of several models."""
-    loads = (partial(load_deployment, tables, spec, store_dir=store_dir) for spec in specs)
-    return concurrently(tables.spark, *loads)
+@dataclass(frozen=True)
+class BothLegs:
+    """The movement-area and the ramp model that together cover the way from runway to stand."""
+
+    ama: Deployment
+    ramp: Deployment
 
+    @classmethod
+    def load(cls, tables: SourceTables, impeded: bool, store_dir: str | None = None) -> BothLegs:
+        """The most recent in-traffic or free-flow models."""
+        kind = "impeded" if impeded else "unimpeded"
+        specs = (presets.MODELS[f"{kind}_{leg}"] for leg in ("ama", "ramp"))
+        loads = (partial(load_deployment, tables, spec, store_dir=store_dir) for spec in specs)
+        return cls(*concurrently(tables.spark, *loads))
 
-def predict_both_legs(rows: DataFrame, ama: Deployment, ramp: Deployment) -> DataFrame:
-    """Add `predicted_ama`, `predicted_ramp` and whether either model flagged the row."""
-    renamed = {"predicted": "predicted_ama", c.FLAGGED: "_flag"}
-    first = ama.transform(rows).withColumnsRenamed(renamed)
-    both = ramp.transform(first).withColumnRenamed("predicted", "predicted_ramp")
-    return both.withColumn(c.FLAGGED, F.expr(f"_flag OR {c.FLAGGED}")).drop("_flag")
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """The rows of airports that have both models, with `predicted_` and `baseline_<leg>`.
+
+        `missing_core_features` says that either model flagged the row.
+        """
+        pairs = list(product(self.ama.parts, self.ramp.parts))
+        used = [(a, r) for a, r in pairs if set(a.model.airports) & set(r.model.airports)]
+        scored = (_score_leg(_score_leg(rows, a, "ama"), r, "ramp") for a, r in used or pairs[:1])
+        both = reduce(DataFrame.unionByName, scored)
+        return both.withColumn(c.FLAGGED, F.expr("flagged_ama OR flagged_ramp"))
+
+
+def _score_leg(rows: DataFrame, part: StoredModel, leg: str) -> DataFrame:
+    scored = part.baseline.transform(part.model.transform(part.model.own_rows(rows)))
+    return scored.drop("used_default").withColumnsRenamed(
+        {
+            "predicted": f"predicted_{leg}",
+            "predicted_baseline": f"baseline_{leg}",
+            c.FLAGGED: f"flagged_{leg}",
+        }
+    )
 
 
-def with_parking_time(rows: DataFrame, ama: Deployment, ramp: Deployment) -> DataFrame:
-    """`predict_both_legs`, and the `predicted_parking_time` that follows from the landing."""
+def with_parking_time(rows: DataFrame, models: BothLegs) -> DataFrame:
+    """Predict both legs, and the `predicted_parking_time` that follows from the landing."""
     parking = add_seconds(c.LANDING, F.expr("predicted_ama + predicted_ramp"))
-    return predict_both_legs(rows, ama, ramp).withColumn("predicted_parking_time", parking)
+    return models.transform(rows).withColumn("predicted_parking_time", parking)
 
 
 def predict_parking_time(
     spark: SparkSession, source_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
     """When each test arrival should reach its stand, beside the baselines and the airline."""
-    tables, specs = SourceTables(spark, source_dir), (presets.IMPEDED_AMA, presets.IMPEDED_RAMP)
-    testing = prepared.IMPEDED.build(LiveExtracts(tables)).where(f"{c.SPLIT} = 'test'")
-    (ama, ramp), table = concurrently(
+    tables, is_test = SourceTables(spark, source_dir), f"{c.SPLIT} = 'test'"
+    models, table = concurrently(
         spark,
-        lambda: load_deployments(tables, *specs, store_dir=store_dir),
-        lambda: materialize(testing),
+        lambda: BothLegs.load(tables, impeded=True, store_dir=store_dir),
+        lambda: materialize(prepared.IMPEDED.build(LiveExtracts(tables)).where(is_test)),
     )
-    rows = with_parking_time(table, ama, ramp).withColumn("baseline_total", F.lit(0.0))
-    for deployment in (ama, ramp):
-        rows = deployment.each(partial(_add_baseline, rows))
-    return rows.select(
+    return with_parking_time(table, models).selectExpr(
         *c.AIRPORT_FLIGHT,
         c.LANDING,
         "predicted_ama",
         "predicted_ramp",
         "predicted_parking_time",
-        "baseline_total",
+        "baseline_ama + baseline_ramp AS baseline_total",
         c.TOTAL_TIME,
         "airline_taxi_seconds",
         c.FLAGGED,
     )
 
 
-def _add_baseline(rows: DataFrame, part: StoredModel) -> DataFrame:
-    scored = part.baseline.transform(part.model.own_rows(rows))
-    total = F.expr("baseline_total + predicted_baseline")
-    return scored.withColumn("baseline_total", total).select(rows.columns)
-
-
 def unimpeded_time_matrix(
     spark: SparkSession,
     source_dir: str,
@@ -165,13 +182,13 @@ def unimpeded_time_matrix(
 
     The table is the product of an airport's three lists, so its size does not follow the flights.
     """
-    tables, specs = SourceTables(spark, source_dir), (presets.UNIMPEDED_AMA, presets.UNIMPEDED_RAMP)
+    tables = SourceTables(spark, source_dir)
     axes = {"terminal": terminal_of(c.STAND), "carrier_category": missing_as_category("carrier")}
     cell = [c.AIRPORT, c.RUNWAY, *axes]
     training = training_rows(prepared.UNIMPEDED_RAMP.build(LiveExtracts(tables)))
-    (ama, ramp), flown = concurrently(
+    models, flown = concurrently(
         spark,
-        lambda: load_deployments(tables, *specs, store_dir=store_dir),
+        lambda: BothLegs.load(tables, impeded=False, store_dir=store_dir),
         lambda: materialize(training.withColumns(axes).groupBy(cell).count()),
     )
     runways, terminals, carriers = (flown.select(c.AIRPORT, axis).distinct() for axis in cell[1:])
@@ -185,7 +202,7 @@ def unimpeded_time_matrix(
         # A terminal's name is also the name of a stand of that terminal.
         .withColumns({c.STAND: F.col("terminal"), "carrier": F.col("carrier_category")})
     )
-    matrix = predict_both_legs(grid, ama, ramp).selectExpr(
+    matrix = models.transform(grid).selectExpr(
         *cell,
         "coalesce(count, 0) AS training_rows",
         "predicted_ama AS unimpeded_ama_seconds",

@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from typing import Any, Unpack
 
@@ -36,6 +37,7 @@ class TrainOptions(InputOptions, total=False):
     store_dir: str | None
     prepared_dir: str | None
     preparation: Preparation
+    tags: Mapping[str, str] | None
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,7 @@ def train(
     store_dir: str | None = None,
     prepared_dir: str | None = None,
     preparation: Preparation = Preparation(),
+    tags: Mapping[str, str] | None = None,
     **inputs: Unpack[InputOptions],
 ) -> TrainingResult:
     """Run a model's full job for every airport, as a new run.
@@ -79,7 +82,9 @@ def train(
     airports, store = extracts.airports, open_store(spark, source_dir, store_dir)
     classes = SourceTables(spark, source_dir)["aircraft_classes"] if spec.needs_classes else None
 
-    with store.start(spec.name, run_parameters(spec, airports, preparation), job="train") as run:
+    params = run_parameters(spec, airports, preparation)
+    with store.start(spec.name, params, job="train") as run:
+        run.tags |= tags or {}
         folder = store.artifact(run.run_id)
         if prepared_dir is None:
             table = prepare_table(MODELLING_TABLES[spec.table], extracts, folder, preparation)

@@ -31,8 +31,7 @@ class AirportTable:
 
     def replace(self, rows: DataFrame, airports: Iterable[str]) -> None:
         """Make `rows` the content of the given airports and leave all others alone."""
-        stored = self._folders()
-        folders = [stored[code] for code in airports if code in stored]
+        folders = self._folders_of(airports)
         old_files = {folder: files.any_entry(self.spark, folder) for folder in folders}
         rows = rows.select(self.schema.names)
         files.make_folder(self.spark, self.path)
@@ -44,23 +43,25 @@ class AirportTable:
             if old_file and files.exists(self.spark, old_file):
                 self._writer(rows.drop(AIRPORT).limit(0)).save(folder)
 
-    def read(self, missing_ok: bool = False) -> DataFrame:
-        """All stored rows. With `missing_ok`, a table that was never written is empty."""
-        if missing_ok and not files.exists(self.spark, self.path):
-            return empty_table(self.spark, self.schema)
+    def read(self) -> DataFrame:
+        """All stored rows. A table that was never written is an error."""
         return self._reader().load(self.path).select(self.schema.names)
 
-    def read_airport(self, code: str) -> DataFrame:
-        """One airport's rows. Only a missing folder gives an empty table; a broken file fails."""
-        folder = self._folders().get(code)
-        if folder is None:
+    def read_if_present(self, airports: Iterable[str]) -> DataFrame:
+        """These airports' rows. A missing folder counts as empty, but a broken file still fails."""
+        folders = self._folders_of(airports)
+        if not folders:
             return empty_table(self.spark, self.schema)
-        return self._reader().option("basePath", self.path).load(folder).select(self.schema.names)
+        return self._reader().option("basePath", self.path).load(folders).select(self.schema.names)
 
     def stored_airports(self) -> list[str]:
         """The airports that have a folder."""
         return list(self._folders())
 
+    def _folders_of(self, airports: Iterable[str]) -> list[str]:
+        stored = self._folders()
+        return [stored[code] for code in airports if code in stored]
+
     def _folders(self) -> dict[str, str]:
         prefix = f"{AIRPORT}="
         return {
@@ -86,5 +87,4 @@ def save_per_airport(
     spark, codes = rows.sparkSession, list(airports)
     table = AirportTable(spark, files.join(output_folder(spark, output_dir), name), rows.schema)
     table.replace(rows, codes)
-    stored = table.read()
-    return stored.where(stored[AIRPORT].isin(codes))
+    return table.read_if_present(codes)

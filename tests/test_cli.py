@@ -3,7 +3,7 @@
 import pytest
 
 from rampside.cli import main
-from rampside.ml.runs import RunStore
+from rampside.ml.runs import RunStore, UnknownRunError
 
 
 def test_the_daily_workflow(spark, dirty_dir, tmp_path, capsys):
@@ -17,15 +17,23 @@ def test_the_daily_workflow(spark, dirty_dir, tmp_path, capsys):
     assert "XBBB" in run(f"prepare unimpeded_ramp {scope} --extracts {{0}} --output {{0}}")
     training = "train unimpeded_ramp --prepared {0} --store {0}/store"
     assert "tilted_loss_test" in run(f"{training} {scope} --trees 1")
-    assert "XAAA" not in run(f"{training} --airports XBBB --regressor lookup")
+    assert "XAAA" not in run(f"{training} --airports XBBB --regressor lookup --tag team night")
     assert "baseline_tilted_loss_test" in run("validate unimpeded_ramp --store {}/store")
     assert "feature_order" in run("check unimpeded_ramp --store {}/store --rule best")
 
-    records = RunStore(spark, f"{tmp_path}/store").runs().where("tags.job = 'validate'").collect()
+    runs = RunStore(spark, f"{tmp_path}/store").runs()
+    assert runs.where("tags.team = 'night'").count() == 1
+    records = runs.where("tags.job = 'validate'").collect()
     sources = {record.airport_icao: dict(record.params)["source_run_id"] for record in records}
     assert sources.keys() == {"XAAA", "XBBB"} and sources["XAAA"] != sources["XBBB"]
 
 
+def test_validating_from_an_empty_store_fails_and_trains_nothing(spark, dirty_dir, tmp_path):
+    with pytest.raises(UnknownRunError, match="holds no unimpeded_ramp model"):
+        main(["validate", "unimpeded_ramp", "--source", dirty_dir, "--store", str(tmp_path)])
+    assert not list(tmp_path.iterdir())
+
+
 def test_an_unknown_airport_is_rejected_before_anything_is_written(spark, dirty_dir, tmp_path):
     with pytest.raises(ValueError, match="unknown airports"):
         main(["extract", "--source", dirty_dir, "--output", str(tmp_path), "--airports", "XZZZ"])

@@ -1,6 +1,7 @@
 """The extract jobs: boundary cases, reruns, restarts and reading from a database."""
 
 import uuid
+from dataclasses import replace
 from datetime import timedelta
 
 import duckdb
@@ -111,6 +112,17 @@ def test_one_airport_can_be_extracted_anew_for_another_window(spark, dirty_dir,
     assert sizes() == before | {"XBBB": rerun.count()}
 
 
+def test_an_extract_is_read_at_its_pinned_version_or_the_latest(spark, dirty_dir, tmp_path):
+    whole, part = (
+        extracts.LiveExtracts(SourceTables(spark, dirty_dir, codes)) for codes in (None, ["XBBB"])
+    )
+    name, kept = "runway_actuals", extracts.VersionedExtracts(spark, str(tmp_path), whole.airports)
+    first = kept.save(whole, name)
+    kept.save(part, name)
+    assert_same_rows(kept[name], part[name])
+    assert_same_rows(replace(kept, pinned={name: first})[name], whole[name])
+
+
 def test_estimate_extracts_are_saved_in_flight_order(spark, dirty_dir, tmp_path):
     extracts.extract_scheduled_estimate(spark, dirty_dir, output_dir=tmp_path)
     saved = sorted(

@@ -14,7 +14,7 @@ from rampside.plans import serving, training, tuning, validation
 from rampside.session import concurrently
 from rampside.sql_specs import sql_spec
 from rampside.streaming import scoring, traffic
-from tests.support import data_dir, run_sql
+from tests.support import assert_same_rows, data_dir, run_sql
 
 # Per model: its two jobs, and the highest acceptable loss as a share of its baseline's.
 JOBS = {
@@ -214,6 +214,20 @@ def test_parking_time_adds_up_what_the_training_jobs_predicted(trained, run):
     assert model.abs().mean() <= 0.9 * baseline.abs().mean()
 
 
+def test_airports_trained_in_separate_runs_are_served_together(spark, dirty_dir, tmp_path):
+    def served(store, *runs):
+        options = {"regressor": "lookup", "store_dir": tmp_path / store}
+        fits = (partial(job, spark, dirty_dir, airports=codes, **options) for job, codes in runs)
+        concurrently(spark, *fits)
+        return serving.predict_parking_time(spark, dirty_dir, store_dir=tmp_path / store)
+
+    ama, ramp, both = training.train_impeded_ama, training.train_impeded_ramp, ["XAAA", "XBBB"]
+    together = served("together", (ama, both), (ramp, both))
+    apart = served("apart", (ama, ["XAAA"]), (ama, ["XBBB", "XCCC"]), (ramp, both))
+    assert together.select(c.AIRPORT).distinct().count() == 2
+    assert_same_rows(apart, together)
+
+
 def with_cells(rows):
     cells = {
         "terminal": terminals(rows[c.STAND]),
@@ -254,6 +268,8 @@ def test_live_predictions_beat_the_baselines_on_test_flights(source, trained, ru
     live = run(traffic.stream_score_impeded_live).set_index(c.AIRPORT_FLIGHT).sort_index()
     counts = sql_rows(source, "recorded_surface_counts").set_index(c.AIRPORT_FLIGHT).sort_index()
     assert live[list(c.TRAFFIC_COUNTS)].equals(counts)
+    held = sql_rows(source, "stands_held_at_landing").set_index(c.AIRPORT_FLIGHT).sort_index()
+    assert held[c.GATE_OCCUPIED].any() and live[[c.GATE_OCCUPIED]].equals(held)
 
     for leg in ("ama", "ramp"):
         held_out = trained[f"impeded_{leg}"].query("split_group == 'test'")

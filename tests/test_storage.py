@@ -56,7 +56,7 @@ def test_a_rerun_replaces_only_its_own_airports(spark, tmp_path, file_format):
     table.replace(frame(spark, PER_AIRPORT, [("XAAA", 4)]), ["XAAA", "X/B B", "XNEW"])
 
     assert by_key(table.read(), "airport_icao", "id") == {"XAAA": 4, "0123": 3}
-    assert by_key(table.read_airport("0123"), "airport_icao", "id") == {"0123": 3}
+    assert by_key(table.read_if_present(["0123", "XNEW"]), "airport_icao", "id") == {"0123": 3}
     assert "XNEW" not in table.stored_airports()
 
 
@@ -71,15 +71,15 @@ def test_a_failed_rerun_leaves_the_earlier_rows(spark, tmp_path):
 
 def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
     table = AirportTable(spark, str(tmp_path / "t"), StructType.fromDDL(PER_AIRPORT), "csv")
-    for empty in (table.read(missing_ok=True), table.read_airport("XAAA")):
-        assert empty.isEmpty() and empty.schema == table.schema
+    empty = table.read_if_present(["XAAA"])
+    assert empty.isEmpty() and empty.schema == table.schema
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         table.read()
 
     (tmp_path / "t" / "airport_icao=XAAA").mkdir(parents=True)
     (tmp_path / "t" / "airport_icao=XAAA" / "part.csv").write_text("id\nnot a number\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        table.read_airport("XAAA").collect()
+        table.read_if_present(["XAAA"]).collect()
 
 
 def test_versions_stay_apart_and_an_unfinished_one_is_never_the_latest(spark, tmp_path):
