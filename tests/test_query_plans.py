@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from rampside import columns as c
 from rampside.plans import airline_accuracy, audits, baselines, congestion, features, run_history
 from rampside.plans.extracts import EXTRACT_NAMES, LiveExtracts
+from rampside.plans.modelling_tables import COMMON, IN_TRAFFIC
 from rampside.plans.reconcile import reconcile
 from rampside.sources.tables import SourceTables
-from tests.support import data_dir, settings
+from tests.support import airport, arrival, at, data_dir, settings, write_sources
 
 
 @pytest.fixture
@@ -54,6 +56,28 @@ def test_the_timeline_of_the_surface_counts_is_built_once(spark, plan_of):
     assert "ReusedExchange" in plan_of(counts)
 
 
+@pytest.mark.parametrize("table, joins", [(COMMON, 1), (IN_TRAFFIC, 2)], ids=["links", "traffic"])
+def test_joins_on_a_crowded_link_stand_or_instant_are_split_at_run_time(
+    spark, plan_of, tmp_path, table, joins
+):
+    alike = [arrival(f"alike{number}") for number in range(20_000)]
+    others = [arrival(f"other{n}", landing=n) | {"acid": f"N{n}"} for n in range(2000)]
+    summary = {"summary_id": 1, c.AIRPORT: "XAAA", "isarrival": True, c.PARKING: at(0)}
+    folder = write_sources(
+        tmp_path, airports=[airport()], flights=alike + others, undelayed_times=[summary]
+    )
+    as_if_large = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }
+    with settings(spark, as_if_large):
+        rows = table.build(LiveExtracts(SourceTables(spark, folder)))
+        assert len(rows.collect()) == 22_000
+        assert plan_of(rows).count("SortMergeJoin(skew=true)") == joins
+
+
 @pytest.mark.parametrize(
     "job",
     [
