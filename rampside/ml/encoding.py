@@ -34,7 +34,8 @@ _BLOCKS = {
 
 def with_aircraft_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """Add `aircraft_category`. Missing and unlisted types are alike 'OTHER'."""
-    listed = rows.join(classes.withColumnRenamed("category", "_listed"), "aircraft_type", "left")
+    named = classes.where("aircraft_type != ''").withColumnRenamed("category", "_listed")
+    listed = rows.join(named, "aircraft_type", "left")
     category = F.coalesce("_listed", F.lit("OTHER"))
     return listed.withColumn("aircraft_category", category).drop("_listed")
 
@@ -53,7 +54,7 @@ def count_categories(rows: DataFrame, features: Mapping[str, Column | str]) -> D
 def to_vector(features: str, size: Column | int) -> Column:
     """An encoder's `features` column as a sparse MLlib vector.
 
-    Reading JSON is the one way to build a sparse vector that does not leave the JVM.
+    Spark cannot cast a struct to a vector, but it can read one from JSON without leaving the JVM.
     """
     sparse = F.col(features).withField("type", F.lit(0)).withField("size", F.lit(size))
     text = F.to_json(F.struct(sparse.alias("vector")))

@@ -36,7 +36,7 @@ class ChunkedExtract:
     folder: str
     airports: Airports
     length: timedelta = CHUNK_LENGTH
-    chunks_per_write: int = 32
+    chunks_per_write: int = 8
 
     def __post_init__(self):
         if self.length <= timedelta(0):
@@ -113,7 +113,7 @@ def extract_in_chunks(
     *,
     output_dir: str | None = None,
     chunk_length: timedelta = CHUNK_LENGTH,
-    pause_after: int = 10,
+    pause_after: int = 8,
 ) -> DataFrame:
     """Save the flights in two sittings, the first of `pause_after` periods; describe each chunk."""
     tables = SourceTables(spark, source_dir)

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import pairwise
+from threading import Thread
 from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +19,8 @@ from rampside.sources.tables import AirportChoice, SourceTables
 
 log = logging.getLogger(__name__)
 
+FIGURES_WAIT_SECONDS = 30
+
 
 class InputOptions(TypedDict, total=False):
     """Where a job's input comes from; see `open_extracts`."""
@@ -67,10 +70,21 @@ def prepare_table(
     figures = [F.expr(f"{value} AS {name}") for name, value in _figures(table).items()]
     candidates = table.candidates(extracts, preparation).observe(observation, *figures)
     rows = save_per_airport(table.keep(candidates), extracts.airports.codes, output_dir, table.name)
-    log.info("prepared %s: %s", table.name, observation.get)
+    _log_figures(table.name, observation)
     return rows
 
 
+def _log_figures(name: str, observation: Observation) -> None:
+    """The figures come by an event that a busy cluster may drop, so the wait for them is short."""
+
+    def report() -> None:
+        log.info("prepared %s: %s", name, observation.get)
+
+    reporter = Thread(target=report, daemon=True)
+    reporter.start()
+    reporter.join(FIGURES_WAIT_SECONDS)
+
+
 def _figures(table: PreparedTable) -> dict[str, str]:
     funnel = table.funnel
     figures = {"rows_kept": f"count_if({funnel.condition})", **table.figures}

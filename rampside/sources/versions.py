@@ -26,7 +26,7 @@ class VersionedTable:
     path: str
     schema: StructType
 
-    def save(self, rows: DataFrame, version: int | None = None) -> int:
+    def save(self, rows: DataFrame, version: int | None = None, rows_per_file: int = 0) -> int:
         """Store `rows` as `version`, by default the next one, and return its number."""
         versions = self.versions()
         if version is None:
@@ -34,13 +34,14 @@ class VersionedTable:
         elif version in versions:
             raise ValueError(f"version {version} of {self.path} is already saved")
         attempt = f"{version:010d}-{uuid.uuid4().hex}"
-        rows.select(self.schema.names).write.parquet(files.join(self.path, "data", attempt))
+        writer = rows.select(self.schema.names).write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(files.join(self.path, "data", attempt))
         files.write_text(self.spark, files.join(self.path, "complete", attempt), "")
         return version
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
-        return sorted(self._folders())
+        return sorted(self.folders())
 
     def load(self, version: int | None = None) -> DataFrame:
         """The rows of one version, by default the latest."""
@@ -53,7 +54,7 @@ class VersionedTable:
 
     def load_many(self, versions: list[int]) -> DataFrame:
         """The rows of all the given versions in one scan; no rows for no versions."""
-        folders = self._folders()
+        folders = self.folders()
         if unknown := [version for version in versions if version not in folders]:
             raise UnknownVersionError(
                 f"{self.path} has no version {unknown[0]}; it has {sorted(folders)}"
@@ -62,7 +63,8 @@ class VersionedTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*(folders[v] for v in versions))
 
-    def _folders(self) -> dict[int, str]:
+    def folders(self) -> dict[int, str]:
+        """Where each complete version is stored."""
         return {
             int(marker.name.partition("-")[0]): files.join(self.path, "data", marker.name)
             for marker in files.list_folder(self.spark, files.join(self.path, "complete"))

@@ -1,5 +1,6 @@
 """The extract jobs: boundary cases, reruns, restarts and reading from a database."""
 
+import json
 import uuid
 from dataclasses import replace
 from datetime import timedelta
@@ -9,6 +10,7 @@ import pytest
 
 from rampside import columns as c
 from rampside.airports import Airport, Airports
+from rampside.cli import main
 from rampside.plans import estimates, extracts, speeds
 from rampside.plans.chunks import ChunkedExtract
 from rampside.plans.late_detections import DetectedLandings
@@ -205,9 +207,14 @@ def test_extracts_from_a_database_equal_those_from_files(spark, dirty_dir, tmp_p
     locations = {}
     for name in ("flights", "airline_messages"):
         files[name].toDF(*map(str.upper, files[name].columns)).write.jdbc(url, name)
-        locations[name] = JdbcTable(url, name, {"pushDownPredicate": "false"})
-    database = DatabaseTables(spark, files.airports, locations)
-
+        locations[name] = {"url": url, "name": name, "options": {"pushDownPredicate": "false"}}
+    database = DatabaseTables(spark, files.airports, {"flights": JdbcTable(**locations["flights"])})
     assert database.query("flights").rdd.getNumPartitions() == 11
-    for name in ("flight_summary", "airline_estimate"):
-        assert_same_rows(extracts.LiveExtracts(database)[name], extracts.LiveExtracts(files)[name])
+
+    (tmp_path / "tables.json").write_text(json.dumps(locations))
+    names = ["flight_summary", "airline_estimate"]
+    command = f"extract --source {dirty_dir} --databases {tmp_path}/tables.json --output {tmp_path}"
+    main([*command.split(), "--names", *names])
+    saved = extracts.SavedExtracts(spark, str(tmp_path), files.airports)
+    for name in names:
+        assert_same_rows(saved[name], extracts.LiveExtracts(files)[name])
