@@ -96,7 +96,11 @@ class Boosting:
         return model
 
     def _grow(self, trees: TreeArrays, state: DataFrame) -> None:
-        """Fill in the blank trees, a level of each growing tree per pass."""
+        """Fill in the blank trees, a level of each growing tree per pass.
+
+        The first `finished` trees are complete and the first `subtracted` are part of the stored
+        residuals. `levels` says how far each of the following, growing trees has come.
+        """
         inner_nodes = 2**self.depth - 1
         subtracted, finished, levels = 0, 0, []
         while finished < self.trees:

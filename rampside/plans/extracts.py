@@ -52,24 +52,25 @@ def flight_summary(flights: DataFrame, airports: Airports) -> DataFrame:
 def runway_actuals(detections: DataFrame, airports: Airports) -> DataFrame:
     """Each airport's detected takeoffs and landings in its window.
 
-    A landing counts only if surveillance saw it on the runway exactly when the airport has
-    surface surveillance. Takeoffs are not tested for that.
+    Where an airport has surface surveillance, only landings that it saw on the runway count,
+    and elsewhere only those that none saw. Takeoffs count either way.
     """
-    origin, destination = c.SHORT_ORIGIN, c.SHORT_DESTINATION
     named: dict[str, list[str]] = {}
     for airport in airports:
         named.setdefault(airport.short_code, []).append(airport.airport_icao)
-    left, reached = (lookup(named, code, "array<string>") for code in (origin, destination))
-
+    origin, destination = F.col(c.SHORT_ORIGIN), F.col(c.SHORT_DESTINATION)
     candidates = detections.where(
-        (F.col(origin).isin(list(named)) & airports.in_span(c.TAKEOFF))
-        | (F.col(destination).isin(list(named)) & airports.in_span(c.LANDING))
+        (origin.isin(list(named)) & airports.in_span(c.TAKEOFF))
+        | (destination.isin(list(named)) & airports.in_span(c.LANDING))
     )
-    ends = F.array_union(F.coalesce(left, F.array()), F.coalesce(reached, F.array()))
-    took_off = F.array_contains(left, F.col(c.AIRPORT)) & airports.in_window(c.TAKEOFF)
-    landed = F.array_contains(reached, F.col(c.AIRPORT)) & airports.in_window(c.LANDING)
+    ends = (lookup(named, end, "array<string>") for end in (origin, destination))
+    either_end = F.explode(F.array_union(*(F.coalesce(codes, F.array()) for codes in ends)))
+
+    short_code = F.substring(c.AIRPORT, 2, 3)
     confirmed = F.col("points_on_runway") == airports.setting("surface_surveillance_available")
-    actuals = candidates.withColumn(c.AIRPORT, F.explode(ends)).where(took_off | landed & confirmed)
+    took_off = (origin == short_code) & airports.in_window(c.TAKEOFF)
+    landed = (destination == short_code) & airports.in_window(c.LANDING) & confirmed
+    actuals = candidates.withColumn(c.AIRPORT, either_end).where(took_off | landed)
     return _tidy(actuals, schemas.EXTRACTS["runway_actuals"].names)
 
 
