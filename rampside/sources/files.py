@@ -18,6 +18,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system named, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = _locate(spark, path)
@@ -54,6 +60,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application has itself made, under a name of its own choice."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a scratch folder that this application has just made removed when it ends."""
     system, location = _locate(spark, path)

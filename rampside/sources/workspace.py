@@ -39,7 +39,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = files.join(shared_folder(spark), "scratch", uuid.uuid4().hex)
-    rows.write.parquet(path, partitionBy=list(partition_by))
+    rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
     if spark.conf.get("spark.cleaner.referenceTracking.cleanCheckpoints", "false") == "true":
         files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
