@@ -1,3 +1,3 @@
 """Taxi-in analytics on Spark: how long an arrival takes from the runway to its stand."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

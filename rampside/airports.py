@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rampside.columns import AIRPORT
+from rampside.columns import AIRPORT, RUNWAY, STAND
 from rampside.functions.times import timestamp
 from rampside.functions.values import constant, lookup
 from rampside.sources import schemas
@@ -22,6 +22,10 @@ REPORT_MARGIN = timedelta(hours=1)
 MESSAGE_LOOKBACK = timedelta(days=1)
 NO_MARGIN = timedelta(0)
 
+# Per airport and core feature column, the values that models must not score.
+Exclusions = Mapping[str, Mapping[str, Sequence[str]]]
+_EXCLUSION_FIELDS = {RUNWAY: "excluded_runways", STAND: "excluded_stands"}
+
 
 @dataclass(frozen=True)
 class Airport:
@@ -35,6 +39,7 @@ class Airport:
     excluded_runways: tuple[str, ...] = ()
     validate_start_time: datetime | None = None
     validate_end_time: datetime | None = None
+    excluded_stands: tuple[str, ...] = ()
 
     @property
     def short_code(self) -> str:
@@ -62,7 +67,8 @@ class Airports:
         """Load the airports table, failing rather than fetching an oversized one."""
         runways = F.coalesce(F.array_distinct(F.array_compact("excluded_runways")), F.array())
         settings = table.withColumn("excluded_runways", runways)
-        rows = settings.select([field.name for field in fields(Airport)]).take(MAX_AIRPORTS + 1)
+        listed = [field.name for field in fields(Airport) if field.name in table.columns]
+        rows = settings.select(listed).take(MAX_AIRPORTS + 1)
         return cls(
             Airport(**row.asDict() | {"excluded_runways": tuple(row.excluded_runways)})
             for row in rows
@@ -84,6 +90,32 @@ class Airports:
             replace(a, start_time=start or a.start_time, end_time=end or a.end_time) for a in self
         )
 
+    def excluding(self, exclusions: Exclusions) -> Airports:
+        """The same airports with further runways or stands that models must not score."""
+        self.only(exclusions)
+
+        def extended(airport: Airport) -> Airport:
+            for column, values in exclusions.get(airport.airport_icao, {}).items():
+                if column not in _EXCLUSION_FIELDS:
+                    raise ValueError(f"only {list(_EXCLUSION_FIELDS)} can be excluded")
+                name = _EXCLUSION_FIELDS[column]
+                merged = tuple(dict.fromkeys([*getattr(airport, name), *values]))
+                airport = replace(airport, **{name: merged})
+            return airport
+
+        return Airports(map(extended, self))
+
+    def exclusions(self) -> Exclusions:
+        """What each airport excludes."""
+        return {
+            a.airport_icao: {column: getattr(a, name) for column, name in _EXCLUSION_FIELDS.items()}
+            for a in self
+        }
+
+    def holding_out(self, period: timedelta) -> Airports:
+        """The same airports, each testing on the last `period` of its window."""
+        return Airports(replace(a, test_set_start_time=a.end_time - period) for a in self)
+
     def for_validation(self) -> Airports:
         """The airports that have a validation window, moved to it with every flight in test."""
         return Airports(

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rampside.columns import AIRPORT
 from rampside.functions.values import lookup
 from rampside.ml.artifacts import load_artifact, save_artifact
 from rampside.ml.encoding import Encoder
-from rampside.ml.tree_arrays import TreeArrays
+from rampside.ml.tree_arrays import as_matrix, boosted_outputs, boosted_total
+from rampside.ml.tree_rows import airport_number, apply_to_cells, with_cells
 from rampside.sources import files
 
 
@@ -27,61 +29,47 @@ class BoostedTrees:
 
     encoder: Encoder
     start: dict[str, float]
-    trees: TreeArrays
-
-    def airport_number(self) -> Column:
-        """The position of the row's airport in the tree arrays."""
-        numbers = {airport: number for number, airport in enumerate(self.start)}
-        return F.coalesce(lookup(numbers, AIRPORT, "int"), F.lit(0))
-
-    def start_value(self) -> Column:
-        """The prediction before any tree; null, as are all later ones, for an unfitted airport."""
-        return lookup(self.start, AIRPORT, "double")
+    splits: np.ndarray
+    values: np.ndarray
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add `raw_prediction`."""
-        added = sum_of_trees(self.trees, self.airport_number()) if self.start else 0
-        return self.encoder.transform(rows).withColumn("raw_prediction", self.start_value() + added)
+        """Add `raw_prediction`, which is null for an airport that was not fitted."""
+        added = apply_to_cells(partial(boosted_total, self.splits, self.values), list(self.start))
+        prediction = lookup(self.start, AIRPORT, "double") + added
+        return with_cells(self.encoder, rows).withColumn("raw_prediction", prediction)
 
-    def transform_staged(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for `tree_count` from 0 up, with the `raw_prediction` at that point."""
-        trees = self.trees
+    def transform_staged(self, rows: DataFrame, counts: Iterable[int] | None = None) -> DataFrame:
+        """Repeat each row for each `tree_count`, by default all, with its `raw_prediction` then."""
+        trees = self.splits, self.values
+        counts = list(range(self.splits.shape[1] + 1) if counts is None else counts)
 
         @F.arrow_udf("array<double>")
-        def running_sums(airport: pa.Array, features: pa.Array) -> pa.Array:
-            outputs = trees.outputs(airport.to_numpy(), trees.bin_rows(features))
-            sums = np.column_stack(list(accumulate(outputs, initial=np.zeros(len(airport)))))
-            offsets = np.arange(0, sums.size + 1, sums.shape[1])
-            return pa.ListArray.from_arrays(offsets, sums.ravel())
-
-        fitted = self.encoder.transform(rows.where(F.col(AIRPORT).isin(list(self.start))))
-        stages = F.posexplode(running_sums(self.airport_number(), "features"))
-        staged = fitted.select(*rows.columns, stages.alias("tree_count", "raw_prediction"))
-        return staged.withColumn("raw_prediction", self.start_value() + F.col("raw_prediction"))
+        def running_sums(airport: pa.Array, cells: pa.Array) -> pa.Array:
+            outputs = boosted_outputs(*trees, airport.to_numpy(), as_matrix(cells))
+            sums = np.hstack([np.zeros((len(airport), 1)), *outputs]).cumsum(axis=1)[:, counts]
+            return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(counts)), sums.ravel())
+
+        fitted = with_cells(self.encoder, rows.where(F.col(AIRPORT).isin(list(self.start))))
+        stages = F.posexplode(running_sums(airport_number(self.start), "cells"))
+        return fitted.select(*rows.columns, stages.alias("_stage", "_added")).select(
+            *rows.columns,
+            F.lit(counts)[F.col("_stage")].alias("tree_count"),
+            (lookup(self.start, AIRPORT, "double") + F.col("_added")).alias("raw_prediction"),
+        )
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the encoder and the trees in a new folder."""
         self.encoder.save(spark, files.join(path, "encoder"))
-        arrays = {name: array.tolist() for name, array in self.trees._asdict().items()}
-        save_artifact(spark, path, {"start": self.start, "shape": self.trees.slots.shape, **arrays})
+        trees = {"splits": self.splits.tolist(), "values": self.values.tolist()}
+        save_artifact(spark, path, {"start": self.start, "shape": self.splits.shape, **trees})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
         """Restore stored trees."""
         settings, _ = load_artifact(spark, path)
-        airports, count, inner_nodes = settings["shape"]
-        trees = TreeArrays.blank(airports, count, inner_nodes.bit_length())
-        for name, array in trees._asdict().items():
-            array[:] = np.reshape(settings[name], array.shape)
-        return cls(Encoder.load(spark, files.join(path, "encoder")), settings["start"], trees)
-
-
-def sum_of_trees(trees: TreeArrays, airport_number: Column) -> Column:
-    """What the airport's trees add up to for the row's `features`."""
-
-    @F.arrow_udf("double")
-    def total(airport: pa.Array, features: pa.Array) -> pa.Array:
-        outputs = trees.outputs(airport.to_numpy(), trees.bin_rows(features))
-        return pa.array(sum(outputs, np.zeros(len(airport))))
-
-    return total(airport_number, "features")
+        return cls(
+            Encoder.load(spark, files.join(path, "encoder")),
+            settings["start"],
+            np.array(settings["splits"], np.int32).reshape(settings["shape"]),
+            np.array(settings["values"], float).reshape(settings["shape"]),
+        )

@@ -3,47 +3,42 @@
 MLlib's boosting has no quantile loss and fits one model at a time, so this is Friedman's
 algorithm ("Greedy Function Approximation", 2001) as a loop of Spark aggregations. Each pass sums
 rows and gradients per airport, tree node, feature and bin, over rows that may lie in any
-partition, and picks each node's best split from those sums. One row per node is collected.
+partition, and each node's best split follows from those sums.
 
-A tree takes one pass per level and one more for its leaves. By default several trees are under
-way in each pass, so that a fit costs about one pass per tree. A tree's splits are then chosen
-without the last few trees before it; its leaves always answer the up-to-date residuals, so the
-training loss still never rises.
+Grown level by level, a tree would take a pass per level and one for its leaves. Instead the next
+few trees are kept as whole drafts, and every pass corrects all their nodes. The first draft is
+finished when a pass over its true residuals corrects nothing: it is then exactly the tree that
+level-by-level growth gives. Drafts made on earlier residuals are mostly right already.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
 from dataclasses import dataclass, replace
-from typing import Literal
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rampside.columns import AIRPORT
+from rampside.functions.values import lookup
+from rampside.ml import tree_arrays as arrays
 from rampside.ml.baseline import airport_statistic
-from rampside.ml.boosted_trees import BoostedTrees, sum_of_trees
+from rampside.ml.boosted_trees import BoostedTrees
 from rampside.ml.encoding import Encoder
-from rampside.ml.tree_arrays import (
-    CELL,
-    CELL_SUMS,
-    NODE,
-    BinnedRows,
-    TreeArrays,
-    log_bins,
-    sum_cells,
-)
-from rampside.session import concurrently
-from rampside.sources.workspace import materialize
-
-_RESIDUAL_RESOLUTION = 64
-# Residuals are written anew after this many trees, so that a pass never replays more of them.
-_TREES_PER_CHECKPOINT = 32
-# The slot under which a node's totals, or a leaf's residuals, are summed.
-_WHOLE_NODE = -1
-_IN_NODE = f"PARTITION BY {', '.join(NODE)}"
+from rampside.ml.tree_rows import FeatureShare, training_blocks
+from rampside.sources.workspace import shared_folder
+
+log = logging.getLogger(__name__)
+
+# Finished trees are subtracted from the cached residuals this often, so that a pass replays few.
+_PASSES_PER_UPDATE = 12
+_PASSES_PER_CHECKPOINT = 8 * _PASSES_PER_UPDATE
+# Drafting ahead pays while a task's work is small beside the cost of starting it.
+_CHEAP_NODE_VISITS = 50_000
+_MAX_TASKS_SUMMED_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -51,7 +46,7 @@ class Boosting:
     """Boosting for `quantile` by the pinball loss or, if that is None, by squared error.
 
     Each split considers `feature_share` of the features. `l1` shrinks a squared-error leaf's
-    summed residual towards zero. Negative feature values are treated as zero.
+    summed residual towards zero. The first trees of a fit are those of a fit with fewer.
     """
 
     quantile: float | None = None
@@ -60,10 +55,9 @@ class Boosting:
     rate: float = 0.1
     min_split_rows: int = 2
     min_leaf_rows: int = 1
-    feature_share: float | Literal["sqrt"] = 1.0
+    feature_share: FeatureShare = 1.0
     l1: float = 0.0
     seed: int = 0
-    overlap_trees: bool = True
 
     def __post_init__(self):
         if self.quantile is not None and not 0 < self.quantile < 1:
@@ -72,129 +66,98 @@ class Boosting:
             raise ValueError("boosting needs trees >= 0, depth >= 1 and a rate above 0, up to 1")
 
     def with_trees(self, trees: int) -> Boosting:
-        """The same model in another size. A smaller one takes longer steps on all features."""
-        if trees >= self.trees:
-            return replace(self, trees=trees)
-        rate = min(self.rate * self.trees / max(trees, 1), max(self.rate, 0.3))
-        return replace(self, trees=trees, rate=rate, feature_share=1.0)
+        """The same model in another size."""
+        return replace(self, trees=trees)
 
     def fit(self, rows: DataFrame, target: str, encoder: Encoder) -> BoostedTrees:
-        """Fit each airport of `rows`. Rows with equal inputs and target are handled as one."""
-        distinct = rows.groupBy(AIRPORT, *encoder.features.inputs, target).count()
-        encoded = encoder.transform(distinct).select(AIRPORT, "features", target, "count")
-        stored, start = concurrently(
-            rows.sparkSession,
-            lambda: materialize(encoded),
-            lambda: airport_statistic(rows, target, self.quantile),
+        """Fit each airport of `rows`, on which `encoder` was fitted too."""
+        spark = rows.sparkSession
+        start = dict(sorted(airport_statistic(rows, target, self.quantile).items()))
+        if not start:
+            return BoostedTrees(encoder, start, *self._blank(0, self.trees))
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(shared_folder(spark))
+        residual = F.col(target) - lookup(start, AIRPORT, "double")
+        blocks, rows_per_task = training_blocks(
+            rows, residual, encoder, self.feature_share, by_target=self.quantile is not None
         )
-        trees = TreeArrays.blank(len(start), self.trees, self.depth)
-        model = BoostedTrees(encoder, dict(sorted(start.items())), trees)
-        if start:
-            airport = model.airport_number().alias("airport")
-            residual = (F.col(target) - model.start_value()).alias("residual")
-            self._grow(trees, stored.select(airport, "features", residual, "count"))
-        return model
-
-    def _grow(self, trees: TreeArrays, state: DataFrame) -> None:
-        """Fill in the blank trees, a level of each growing tree per pass.
-
-        The first `finished` trees are complete and the first `subtracted` are part of the stored
-        residuals. `levels` says how far each of the following, growing trees has come.
-        """
-        inner_nodes = 2**self.depth - 1
-        subtracted, finished, levels = 0, 0, []
-        while finished < self.trees:
-            if finished + len(levels) < self.trees and (self.overlap_trees or not levels):
-                levels.append(0)
-            if finished - subtracted == _TREES_PER_CHECKPOINT:
-                explained = sum_of_trees(trees.select(subtracted, finished), F.col("airport"))
-                state = materialize(state.withColumn("residual", F.col("residual") - explained))
-                subtracted = finished
-
-            cells = self._sum_cells(trees, state, range(subtracted, finished), levels)
-            for airport, tree, node, split, step in self._decide(cells).collect():
-                if node >= inner_nodes:
-                    trees.leaves[airport, tree, node - inner_nodes] = self.rate * step
-                elif split:
-                    trees.slots[airport, tree, node] = split.slot
-                    trees.bins[airport, tree, node] = split.bin
-            finished += levels[0] == self.depth
-            levels = [level + 1 for level in levels if level < self.depth]
-
-    def _sum_cells(
-        self, trees: TreeArrays, state: DataFrame, recent: range, levels: list[int]
-    ) -> DataFrame:
-        """The `rows` and `gradient` in each cell of the growing trees, which have these `levels`.
-
-        They follow the `recent` trees, which are complete but not yet in the stored residuals.
-        """
-        depth, by_quantile = self.depth, self.quantile is not None
-        complete = trees.select(recent.start, recent.stop)
-        growing = trees.select(recent.stop, recent.stop + len(levels))
-        highest_slot = trees.slots.max()
-
-        def batch_sums(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            airport, count = batch["airport"].to_numpy(), batch["count"].to_numpy()
-            rows = BinnedRows(batch["features"], highest_slot)
-            residual = batch["residual"].to_numpy() - sum(complete.outputs(airport, rows))
-            # Both gradients are whole numbers, so their sums do not depend on row order. The
-            # first is the pinball gradient up to a constant; the second is in milliseconds.
-            gradient = count * (1.0 * (residual > 0) if by_quantile else np.rint(residual * 1000))
-            for index, level in enumerate(levels):
-                tree, node = recent.stop + index, growing.route(airport, rows, index, level)
-                by_residual = by_quantile and level == depth
-                bins = log_bins(residual, _RESIDUAL_RESOLUTION) if by_residual else 0
-                yield from sum_cells((airport, tree, node, _WHOLE_NODE, bins), count, gradient)
-                if level < depth:
-                    cells = (airport[rows.row], tree, node[rows.row], rows.slot, rows.bin)
-                    yield from sum_cells(cells, count[rows.row], gradient[rows.row])
-
-        def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from batch_sums(batch)
-
-        sums = (F.expr(f"sum({name}) AS {name}") for name in ("rows", "gradient"))
-        return state.mapInArrow(partition_sums, CELL_SUMS).groupBy(CELL).agg(*sums)
-
-    def _decide(self, cells: DataFrame) -> DataFrame:
-        """Per node, the `split` that most reduces its gradients' variance, and its leaf `step`."""
-        whole = f"slot = {_WHOLE_NODE}"
-        sides = [
-            expression
-            for name in ("rows", "gradient")
-            for expression in (
-                f"sum({name}) OVER ({_IN_NODE}, slot ORDER BY bin DESC) AS right_{name}",
-                f"sum(if({whole}, {name}, 0)) OVER ({_IN_NODE}) AS all_{name}",
-            )
-        ]
-        left_rows, left_gradient = "(all_rows - right_rows)", "(all_gradient - right_gradient)"
-        allowed = f"""NOT {whole} AND bin > 0 AND all_rows >= {self.min_split_rows}
-            AND least({left_rows}, right_rows) >= {max(self.min_leaf_rows, 1)}"""
-        gap = f"right_gradient / right_rows - {left_gradient} / {left_rows}"
-        gain = f"if({allowed}, pow({gap}, 2) * {left_rows} / all_rows * right_rows, 0) AS gain"
-        best = "min(struct(-gain, slot, bin)) FILTER (WHERE gain > 0) AS split"
-        scored = cells.repartition(*NODE).selectExpr("*", *sides).selectExpr("*", gain)
-        step = F.expr(f"{self._leaf_step()} AS step")
-        return self._draw_features(scored).groupBy(NODE).agg(F.expr(best), step)
-
-    def _draw_features(self, scored: DataFrame) -> DataFrame:
-        """Keep the gains of a random `feature_share` of the features that could split each node."""
-        if self.feature_share == 1:
-            return scored
-        by_lot = f"ORDER BY gain > 0 DESC, xxhash64({self.seed}, tree, node, slot)"
-        place = f"if(gain > 0, dense_rank() OVER ({_IN_NODE} {by_lot}), NULL) AS place"
-        usable = f"max(place) OVER ({_IN_NODE})"
-        share = self.feature_share
-        count = f"ceil(sqrt({usable}))" if share == "sqrt" else f"ceil({usable} * {share})"
-        drawn = F.expr(f"if(place <= {count}, gain, 0)")
-        return scored.selectExpr("*", place).withColumn("gain", drawn)
-
-    def _leaf_step(self) -> str:
-        """An aggregate over a leaf's cells for the constant that best explains its residuals."""
+        n_drafts = np.clip(_CHEAP_NODE_VISITS // (rows_per_task * self.depth), 1, 4 * self.depth)
+        return BoostedTrees(encoder, start, *self._grow(blocks, len(start), n_drafts))
+
+    def _blank(self, airports: int, trees: int) -> tuple[np.ndarray, np.ndarray]:
+        shape = (airports, trees, 2 ** (self.depth + 1) - 1)
+        return np.zeros(shape, np.int32), np.zeros(shape)
+
+    def _grow(self, blocks: RDD, n_airports: int, n_drafts: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each airport goes at its own pace. A draft has no values, and so changes no residual."""
+        splits, values = self._blank(n_airports, self.trees + n_drafts * _PASSES_PER_UPDATE)
+        finished, subtracted = np.zeros((2, n_airports), int)
+
+        def trees_from(first: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+            return np.arange(n_airports)[:, None], first[:, None] + np.arange(count)
+
+        def recent() -> tuple[np.ndarray, np.ndarray]:
+            since = trees_from(subtracted, (finished - subtracted).max())
+            return splits[since], values[since]
+
+        cached, passes = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], 0
+        while finished.min() < self.trees:
+            passes += 1
+            if passes % _PASSES_PER_UPDATE == 0:
+                updated = cached[-1].map(partial(arrays.subtract_trees, recent()))
+                cached.append(updated.persist(StorageLevel.MEMORY_AND_DISK))
+                subtracted[:] = finished
+            if passes % _PASSES_PER_CHECKPOINT == 0:
+                cached[-1].checkpoint()
+
+            drafts = trees_from(finished, n_drafts)
+            corrected, leaves = self._review(cached[-1], recent(), splits[drafts], drafts[1])
+            confirmed = (corrected == splits[drafts]).all(axis=2) & (drafts[1] < self.trees)
+            # A later draft has seen its true residuals too, if those before it change nothing.
+            without_effect = confirmed & ~leaves.any(axis=2)
+            confirmed[:, 1:] &= np.logical_and.accumulate(without_effect, axis=1)[:, :-1]
+            splits[drafts], values[drafts] = corrected, leaves * confirmed[:, :, None]
+            finished += confirmed.sum(axis=1)
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
+        cached.pop().unpersist()
+        log.info("boosted %d trees in %d passes", self.trees, passes)
+        return splits[:, : self.trees].copy(), values[:, : self.trees].copy()
+
+    def _review(
+        self, blocks: RDD, recent: tuple, drafts: np.ndarray, numbers: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """One pass: the best split of each draft node's rows, and the value of each leaf's."""
+        size = drafts.shape[2]
+        lots = arrays.scramble(((self.seed << 24) + numbers[:, :, None]) * size + np.arange(size))
+        by_quantile = self.quantile is not None
+        sums = blocks.map(partial(arrays.sum_drafts, recent, drafts, lots, by_quantile))
+        if sums.getNumPartitions() <= _MAX_TASKS_SUMMED_AT_ONCE:
+            in_nodes, in_leaves = sums.reduce(arrays.add_draft_sums)
+        else:
+            in_nodes, in_leaves = sums.treeReduce(arrays.add_draft_sums)
+
+        corrected, values = np.zeros_like(drafts), np.zeros(drafts.shape)
+        rules = arrays.SplitRules(self.min_split_rows, self.min_leaf_rows)
+        nodes, _, splits = arrays.best_splits(in_nodes, rules)
+        corrected.put(nodes, splits)
+        leaves, steps = self._leaf_steps(in_leaves)
+        ticks = np.trunc(self.rate * steps * arrays.TICKS_PER_SECOND)
+        values.put(leaves, ticks / arrays.TICKS_PER_SECOND)
+        return corrected, values
+
+    def _leaf_steps(self, sums: arrays.Histogram) -> tuple[np.ndarray, np.ndarray]:
+        """Each leaf that has rows, and the constant that best explains their residuals."""
+        keys, rows, total = sums
         if self.quantile is None:
-            total = "sum(gradient) / 1000"
-            return f"signum({total}) * greatest(abs({total}) - {self.l1}D, 0) / sum(rows)"
-        rows_so_far = "all_rows - right_rows + rows"
-        found = f"min(bin) FILTER (WHERE {rows_so_far} >= {self.quantile}D * all_rows)"
+            shrunk = np.sign(total) * np.maximum(np.abs(total) - self.l1, 0)
+            return keys >> arrays.NODE_SHIFT, shrunk / rows
+        leaves, starts, owner = np.unique(
+            keys >> arrays.NODE_SHIFT, return_index=True, return_inverse=True
+        )
+        so_far = rows.cumsum()
+        so_far -= (so_far - rows)[starts][owner]
+        short = so_far < self.quantile * np.add.reduceat(rows, starts)[owner]
+        bins = keys[starts + np.add.reduceat(short, starts)].astype(np.int32) - arrays.ZERO_BIN
         # Of the bin that holds the quantile, the edge nearer to zero cannot overshoot.
-        return f"signum({found}) * expm1(abs({found}) / {_RESIDUAL_RESOLUTION})"
+        return leaves, np.sign(bins) * np.expm1(np.abs(bins) / arrays.RESIDUAL_RESOLUTION)

@@ -5,13 +5,15 @@ A check never raises. It counts `trials` and how many `passed`, per airport and
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType
 
-from rampside.columns import AIRPORT, FLAGGED, RUNWAY
+from rampside.airports import Exclusions
+from rampside.columns import AIRPORT, FLAGGED
 from rampside.functions.values import is_close, lookup
 from rampside.ml.guard import CORE_FEATURES
 from rampside.session import shuffle_partitions
@@ -82,10 +84,13 @@ def unknown_category_trials(features: Iterable[str]) -> list[Trial]:
     ]
 
 
-def exclusion_trials(runways: Iterable[str]) -> list[Trial]:
-    """An excluded runway scores as an unknown one."""
-    unknown = Change(RUNWAY, UNKNOWN_CATEGORY)
-    return [Trial("excluded_categories", Change(RUNWAY, runway), unknown) for runway in runways]
+def exclusion_trials(excluded: Mapping[str, Iterable[str]]) -> list[Trial]:
+    """Each excluded value of a feature scores as an unknown one."""
+    return [
+        Trial("excluded_categories", Change(feature, value), Change(feature, UNKNOWN_CATEGORY))
+        for feature, values in excluded.items()
+        for value in values
+    ]
 
 
 def run_trials(
@@ -156,7 +161,7 @@ def run_all_checks(
     predict: Predictor,
     rows: DataFrame,
     features: Sequence[str],
-    excluded_runways: Mapping[str, Sequence[str]],
+    exclusions: Exclusions,
     rules: OutputRules = OutputRules(),
 ) -> DataFrame:
     """The eight checks for each airport of `rows`; one with nothing to try has zero trials."""
@@ -164,7 +169,7 @@ def run_all_checks(
     optional = {name: kind for name, kind in data_types.items() if name not in _CORE}
     categories = [name for name, kind in data_types.items() if kind == "string"]
     shared = missing_value_trials(optional) + unknown_category_trials(categories)
-    trials = {code: shared + exclusion_trials(own) for code, own in excluded_runways.items()}
+    trials = {code: shared + exclusion_trials(own) for code, own in exclusions.items()}
 
     names = "explode(array('missing_features', 'unknown_categories', 'excluded_categories'))"
     untried = rows.select(AIRPORT).distinct().selectExpr(AIRPORT, names, "0L", "0L")
@@ -184,6 +189,36 @@ def check_scores(checks: DataFrame) -> DataFrame:
     )
 
 
+def validity_verdict(
+    predict: Predictor, rows: DataFrame, features: Sequence[str], rules: OutputRules = OutputRules()
+) -> DataFrame:
+    """Per airport: whether enough rows get an answer, and how many gaps core features cause.
+
+    `predict` must have no fallback, and must also add `missing_core_features`.
+    """
+    valid = F.col("predictions") - F.col("null_predictions")
+    required = F.col("predictions") * Decimal(str(rules.min_valid_share))
+    return (
+        predict(_distinct_cases(rows, features))
+        .groupBy(AIRPORT)
+        .agg(
+            F.expr("sum(weight) AS predictions"),
+            F.expr("sum(if(predicted IS NULL, weight, 0)) AS null_predictions"),
+            F.expr(f"sum(if({FLAGGED}, weight, 0)) AS core_nulls"),
+        )
+        .withColumns({"valid_share": valid / F.col("predictions"), "valid_ok": valid >= required})
+        .withColumn("percent_nulls_core", F.expr("try_divide(100 * core_nulls, null_predictions)"))
+    )
+
+
+def verdict_scores(verdicts: DataFrame) -> DataFrame:
+    """Each verdict as metrics; a failed one also says what share of its gaps are core."""
+    figures = """stack(3, 'valid_share', valid_share, 'valid_ok', double(valid_ok),
+        'percent_nulls_core', if(valid_ok, NULL, percent_nulls_core))
+        AS (metric_name, metric_value)"""
+    return verdicts.selectExpr(AIRPORT, figures).dropna()
+
+
 def _distinct_cases(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The distinct feature rows, spread out: scoring them is more work than their size suggests."""
     cases = rows.groupBy(AIRPORT, *features).agg(F.expr("count(*) AS weight"))

@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -15,7 +15,6 @@ from rampside.columns import AIRPORT, RUNWAY, STAND
 from rampside.functions.values import empty_to_null, lookup, missing_as_category, terminal_of
 from rampside.ml.artifacts import load_artifact, save_artifact
 from rampside.ml.baseline import Baseline
-from rampside.operators.dedupe import top_per_key
 from rampside.operators.running import count_before
 from rampside.session import concurrently
 from rampside.sources.workspace import materialize
@@ -66,14 +65,12 @@ class FeatureSet:
     """What a model sees. Slots hold the numbers, then the means, then each indicator block.
 
     `means` maps a feature's name to the columns by which the training target is averaged.
-    A block has indicators for its `max_categories` most frequent values, or for all if that is
-    None; any other value leaves the block at zero, as an unseen one does.
+    A block has an indicator for every value seen in training; any other leaves it at zero.
     """
 
     indicators: tuple[str, ...]
     means: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     numbers: tuple[str, ...] = ()
-    max_categories: int | None = 512
 
     @property
     def inputs(self) -> list[str]:
@@ -87,6 +84,11 @@ class FeatureSet:
         """The names of the features that come before the indicators, in slot order."""
         return [*self.numbers, *self.means]
 
+    @property
+    def numeric_values(self) -> list[str]:
+        """SQL for each of the `numeric` features, with zero for a missing value."""
+        return [f"coalesce(nanvl(double({name}), 0), 0)" for name in self.numeric]
+
     def fit(self, rows: DataFrame, target: str, classes: DataFrame | None = None) -> Encoder:
         """Learn each airport's slots and means from its training rows."""
         tables = {}
@@ -96,28 +98,34 @@ class FeatureSet:
             tables["classes"] = classes
             rows = with_aircraft_class(rows, classes)
         plans = {name: Baseline(keys).values(rows, target) for name, keys in self.means.items()}
-        plans["slots"] = self._slots(rows)
-        stored = concurrently(rows.sparkSession, *(partial(materialize, p) for p in plans.values()))
-        tables.update(zip(plans, stored))
-        sizes = tables["slots"].groupBy(AIRPORT).agg(F.expr("max(slot) + 1"))
+        tables |= _materialize_all(plans | {"slots": self._slots(rows)})
+        # A table per block lets the small ones be broadcast, however many stands there are.
+        slots = tables.pop("slots")
+        tables |= _materialize_all(
+            {
+                block: slots.where(f"feature = '{block}'").selectExpr(
+                    AIRPORT, f"category AS {block}_category", f"slot AS {block}_slot"
+                )
+                for block in self.indicators
+            }
+        )
+        sizes = slots.groupBy(AIRPORT).agg(F.expr("max(slot) + 1"))
         return Encoder(self, dict(sizes.collect()), tables)
 
     def _slots(self, rows: DataFrame) -> DataFrame:
         seen = count_categories(rows, {name: _BLOCKS[name][1]() for name in self.indicators})
         blocks = {name: number for number, name in enumerate(self.indicators)}
         seen = seen.withColumn("block", lookup(blocks, "feature", "int"))
-        order = ["block", "category"]
-        if self.max_categories is None:
-            numbered = count_before(seen, [AIRPORT], order, "earlier")
-        else:
-            frequent = [F.desc("training_rows"), "category"]
-            kept = top_per_key(seen, [AIRPORT, "feature"], frequent, self.max_categories, "rank")
-            number = F.row_number().over(Window.partitionBy(AIRPORT).orderBy(*order))
-            numbered = kept.withColumn("earlier", number - 1)
+        numbered = count_before(seen, [AIRPORT], ["block", "category"], "earlier")
         slot = f"int(earlier + {len(self.numeric)}) AS slot"
         return numbered.selectExpr(AIRPORT, "feature", "category", slot)
 
 
+def _materialize_all(plans: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    spark = next(iter(plans.values())).sparkSession
+    return dict(zip(plans, concurrently(spark, *(partial(materialize, p) for p in plans.values()))))
+
+
 @dataclass(frozen=True)
 class Encoder:
     """A fitted `FeatureSet`. It accepts any value, missing or unseen, and holds no state."""
@@ -126,24 +134,23 @@ class Encoder:
     sizes: dict[str, int]
     tables: dict[str, DataFrame]
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add `features`, the `indices` and `values` of the non-zero slots, and `vector_size`.
-
-        Each block also leaves `<block>_category` and `<block>_slot`, and each mean its column.
-        """
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """Add `<block>_category` and `<block>_slot` for each block, and a column for each mean."""
         features = self.features
         if "classes" in self.tables:
             rows = with_aircraft_class(rows, self.tables["classes"])
         rows = rows.withColumns({f"{b}_category": _BLOCKS[b][1]() for b in features.indicators})
         for block in features.indicators:
-            slots = self.tables["slots"].where(f"feature = '{block}'")
-            slots = slots.selectExpr(AIRPORT, f"category {block}_category", f"slot {block}_slot")
-            rows = rows.join(slots, [AIRPORT, f"{block}_category"], "left")
+            rows = rows.join(self.tables[block], [AIRPORT, f"{block}_category"], "left")
         for name, keys in features.means.items():
             rows = with_group_mean(rows, self.tables[name], keys, name)
+        return rows
 
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """`look_up`, with `features` (the non-zero `indices` and `values`) and `vector_size`."""
+        features = self.features
         cells = [
-            *enumerate(f"coalesce(nanvl(double({name}), 0), 0)" for name in features.numeric),
+            *enumerate(features.numeric_values),
             *((f"{b}_slot", f"if({b}_slot IS NULL, 0D, 1D)") for b in features.indicators),
         ]
         # Unlike `filter`, `array_remove` is compiled with the rest of the stage.
@@ -154,7 +161,7 @@ class Encoder:
             f" array_remove(array({values}), 0D) AS `values`)"
         )
         size = F.coalesce(lookup(self.sizes, AIRPORT, "int"), F.lit(len(features.numeric)))
-        return rows.withColumns({"features": sparse, "vector_size": size})
+        return self.look_up(rows).withColumns({"features": sparse, "vector_size": size})
 
     def vectors(self, rows: DataFrame) -> DataFrame:
         """`transform`, with the features also as one sparse MLlib `vector` per row."""

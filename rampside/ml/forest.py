@@ -1,98 +1,179 @@
-"""One MLlib random forest per airport."""
+"""Random forests, grown level by level for many trees and all airports at once.
+
+Each pass sums the rows of every open node per drawn feature and bin, wherever those rows lie,
+and shuffles the sums by node to the tasks that choose the splits.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
+from itertools import batched, groupby
 from typing import ClassVar
 
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, Broadcast, SparkContext, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rampside.columns import AIRPORT
+from rampside.ml import tree_arrays as arrays
 from rampside.ml.artifacts import load_artifact, save_artifact
-from rampside.ml.encoding import Encoder, to_vector
-from rampside.session import concurrently
+from rampside.ml.encoding import Encoder
+from rampside.ml.tree_rows import FeatureShare, apply_to_cells, training_blocks, with_cells
+from rampside.session import shuffle_partitions
 from rampside.sources import files
-from rampside.sources.workspace import materialize
+
+_TREES_PER_GROVE = 25
+# How many pairs of a row and a tree are under way at once, for each task's worth of rows.
+_PAIRS_PER_WAVE = 8_000_000
+_STORED_BYTES_PER_ROW = 1 << 22
+_ARRAY_TYPES = {"roots": "<i4", "splits": "<i4", "children": "<i4", "values": "<f8"}
+
+# The mean target and the split of each node of one level of a grove.
+Level = tuple[np.ndarray, np.ndarray]
+
+
+class ForestTooLargeError(ValueError):
+    """The forests have more nodes than may be sent to every executor."""
 
 
 @dataclass(frozen=True)
 class Forest:
     """Every tree sees every row; trees differ by the features drawn at each split.
 
-    A forest is broadcast for scoring, so its size must not follow the data: a leaf also holds at
-    least 1/`max_leaves` of its airport's rows.
+    The forests are broadcast for scoring, at 16 bytes a node. A fit whose airports together
+    pass `max_nodes` fails; it never makes smaller trees than it was asked for.
     """
 
     trees: int = 100
     depth: int = 20
     min_leaf_rows: int = 7
-    max_leaves: int = 4096
-    feature_share: float | str = "sqrt"
+    feature_share: FeatureShare = "sqrt"
     seed: int = 0
+    max_nodes: int = 32_000_000
+
+    def __post_init__(self):
+        if self.trees < 1 or self.depth < 0:
+            raise ValueError("a forest needs trees >= 1 and depth >= 0")
 
     def with_trees(self, trees: int) -> Forest:
         """The same model in another size."""
         return replace(self, trees=trees)
 
     def fit(self, rows: DataFrame, target: str, encoder: Encoder) -> FittedForests:
-        """Fit each airport of `rows` as a distributed job of its own, several at a time."""
-        vectors = materialize(encoder.vectors(rows).select("vector", target, AIRPORT), AIRPORT)
-
-        def fit_airport(number: int, airport: str) -> RandomForestRegressionModel:
-            regressor = RandomForestRegressor(
-                featuresCol="vector",
-                labelCol=target,
-                predictionCol=f"_forest_{number}",
-                numTrees=self.trees,
-                maxDepth=self.depth,
-                minInstancesPerNode=self.min_leaf_rows,
-                minWeightFractionPerNode=1 / self.max_leaves,
-                featureSubsetStrategy=str(self.feature_share),
-                bootstrap=False,
-                seed=self.seed,
+        """Fit each airport of `rows`, on which `encoder` was fitted too."""
+        n_airports = len(encoder.sizes)
+        if not n_airports:
+            return FittedForests(encoder, {})
+        blocks, rows_per_task = training_blocks(
+            rows, rows[target], encoder, self.feature_share, by_target=False
+        )
+        lanes = math.ceil(shuffle_partitions(rows.sparkSession) / blocks.getNumPartitions())
+        groves = enumerate(batched(range(self.trees), _TREES_PER_GROVE))
+        per_wave = max(1, _PAIRS_PER_WAVE // (rows_per_task * _TREES_PER_GROVE))
+
+        levels, n_nodes = {}, 0
+        for wave in batched(groves, per_wave):
+            for grove, level in self._grow(blocks, dict(wave), n_airports, lanes):
+                levels.setdefault(grove, []).append(level)
+                n_nodes += len(level[0])
+                if n_nodes > self.max_nodes:
+                    raise ForestTooLargeError(
+                        f"the forests have over {self.max_nodes} nodes; fit fewer airports in one"
+                        " run, choose fewer trees or larger leaves, or raise max_nodes"
+                    )
+        return FittedForests(encoder, _link(list(levels.values()), n_airports))
+
+    def _grow(
+        self, blocks: RDD, groves: dict[int, tuple[int, ...]], n_airports: int, lanes: int
+    ) -> Iterator[tuple[int, Level]]:
+        """The levels of some groves, given by their tree numbers. `lanes` share the groves out."""
+        context = blocks.context
+        sizes = [(grove, len(trees)) for grove, trees in groves.items()]
+        shares = (dict(sizes[lane::lanes]) for lane in range(min(lanes, len(sizes))))
+        frontiers = context.union([blocks.flatMap(partial(arrays.plant, own)) for own in shares])
+        lots = {
+            grove: arrays.scramble((self.seed << 32) + np.tile(trees, n_airports))
+            for grove, trees in groves.items()
+        }
+        cached = []
+        for depth in range(self.depth + 1):
+            cached.append(frontiers.persist(StorageLevel.MEMORY_AND_DISK))
+            rules = arrays.SplitRules(2 if depth < self.depth else math.inf, self.min_leaf_rows)
+            sums = frontiers.flatMap(partial(arrays.sum_frontier, context.broadcast(lots)))
+            decided = sums.reduceByKey(arrays.add_up).mapValues(
+                partial(arrays.best_splits, rules=rules)
             )
-            return regressor.fit(vectors.where(F.col(AIRPORT) == airport))
-
-        airports = sorted(encoder.sizes)
-        fits = (partial(fit_airport, *numbered) for numbered in enumerate(airports))
-        return FittedForests(encoder, dict(zip(airports, concurrently(rows.sparkSession, *fits))))
+            splits = {}
+            for grove, parts in groupby(sorted(decided.collect()), lambda part: part[0][0]):
+                _, means, splits[grove] = map(np.concatenate, zip(*(part for _, part in parts)))
+                yield grove, (means, splits[grove])
+                parents = lots[grove][splits[grove] > 0].astype(np.int64)
+                lots[grove] = arrays.scramble((2 * parents[:, None] + [0, 1]).ravel())
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
+            if not any(level.any() for level in splits.values()):
+                break
+            frontiers = frontiers.flatMap(partial(arrays.advance, context.broadcast(splits)))
+        cached.pop().unpersist()
+
+
+def _link(groves: list[list[Level]], n_airports: int) -> dict[str, np.ndarray]:
+    """Number all nodes straight through. A node's right child follows its left one."""
+    roots, nodes, first = [], [], 0
+    for levels in groves:
+        roots.append(first + np.arange(len(levels[0][0])).reshape(n_airports, -1))
+        for means, splits in levels:
+            first += len(splits)
+            nodes.append((splits, first + 2 * np.cumsum(splits > 0) - 2, means))
+    columns = [np.hstack(roots), *map(np.concatenate, zip(*nodes))]
+    return {name: array.astype(kind) for (name, kind), array in zip(_ARRAY_TYPES.items(), columns)}
 
 
 @dataclass(frozen=True)
 class FittedForests:
-    """The forest of each airport."""
+    """The forests of the encoder's airports, as one set of node arrays."""
 
     kind: ClassVar[str] = "forests"
 
     encoder: Encoder
-    forests: dict[str, RandomForestRegressionModel]
+    nodes: dict[str, np.ndarray]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add `raw_prediction` in one scan; the optimizer runs only the row's own forest."""
-        size = max(self.encoder.sizes.values(), default=0)
-        scored = self.encoder.transform(rows).withColumn("vector", to_vector("features", size))
-        answers = []
-        for airport, forest in self.forests.items():
-            scored = forest.transform(scored)
-            answers.append(F.when(F.col(AIRPORT) == airport, F.col(forest.getPredictionCol())))
-        prediction = F.coalesce(*answers, F.expr("double(NULL)"))
-        return scored.select(*rows.columns, prediction.alias("raw_prediction"))
+        """Add `raw_prediction`, which is null for an airport that was not fitted."""
+        shared, forest_mean = self._shared, arrays.forest_mean
+        prediction = apply_to_cells(
+            lambda *batch: forest_mean(shared.value, *batch), sorted(self.encoder.sizes)
+        )
+        return with_cells(self.encoder, rows).withColumn("raw_prediction", prediction)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the encoder and, in MLlib's format, the forests in a new folder."""
-        forests = enumerate(self.forests.values())
-        saves = (partial(forest.save, files.join(path, str(number))) for number, forest in forests)
-        concurrently(spark, partial(self.encoder.save, spark, files.join(path, "encoder")), *saves)
-        save_artifact(spark, path, {"airports": list(self.forests)})
+        """Store the encoder and the bytes of the arrays in a new folder."""
+        self.encoder.save(spark, files.join(path, "encoder"))
+        pieces = [
+            {"name": name, "offset": offset, "bytes": data[offset : offset + _STORED_BYTES_PER_ROW]}
+            for name, data in ((name, array.tobytes()) for name, array in self.nodes.items())
+            for offset in range(0, len(data), _STORED_BYTES_PER_ROW)
+        ]
+        schema = pa.schema({"name": pa.string(), "offset": pa.int64(), "bytes": pa.binary()})
+        stored = spark.createDataFrame(pa.Table.from_pylist(pieces, schema))
+        save_artifact(spark, path, {}, nodes=stored)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FittedForests:
         """Restore stored forests."""
-        airports = load_artifact(spark, path)[0]["airports"]
-        folders = (files.join(path, str(number)) for number in range(len(airports)))
-        loads = (partial(RandomForestRegressionModel.load, folder) for folder in folders)
         encoder = Encoder.load(spark, files.join(path, "encoder"))
-        return cls(encoder, dict(zip(airports, concurrently(spark, *loads))))
+        pieces = sorted(load_artifact(spark, path)[1]["nodes"].collect())
+        nodes = {
+            name: np.frombuffer(b"".join(piece.bytes for piece in own), _ARRAY_TYPES[name])
+            for name, own in groupby(pieces, lambda piece: piece.name)
+        }
+        if nodes:
+            nodes["roots"] = nodes["roots"].reshape(len(encoder.sizes), -1)
+        return cls(encoder, nodes)
+
+    @cached_property
+    def _shared(self) -> Broadcast:
+        return SparkContext.getOrCreate().broadcast(self.nodes)

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rampside.airports import Airports
+from rampside.airports import Airports, Exclusions
 from rampside.columns import AIRPORT, RUNWAY, STAND
 from rampside.functions.values import empty_to_null, lookup
 from rampside.ml.artifacts import load_artifact, save_artifact
-from rampside.ml.encoding import count_categories
+from rampside.session import concurrently
 from rampside.sources.workspace import materialize
 
 CORE_FEATURES = {"runway": RUNWAY, "stand": STAND}
@@ -24,33 +25,38 @@ def flagged(unknown_stands_ok: bool = False) -> Column:
     return F.expr(f"runway_status != 'ok' OR stand_status NOT IN {accepted}")
 
 
+def is_excluded(exclusions: Exclusions, column: str) -> Column:
+    """Whether the row's airport excludes its value of a core feature."""
+    values = {airport: own.get(column, ()) for airport, own in exclusions.items()}
+    return F.array_contains(lookup(values, AIRPORT, "array<string>"), F.col(column))
+
+
 @dataclass(frozen=True)
 class Guard:
-    """The values seen in training of the core features in `checked`, and the excluded runways."""
+    """The excluded values of the core features, and for some of them those seen in training.
+
+    Each feature has its own table, so the few runways are broadcast however many stands there are.
+    """
 
-    checked: Sequence[str]
-    excluded_runways: dict[str, Sequence[str]]
-    known: DataFrame
+    exclusions: Exclusions
+    known: dict[str, DataFrame]
 
     @classmethod
     def fit(
         cls, training: DataFrame, airports: Airports, checked: Sequence[str] = tuple(CORE_FEATURES)
     ) -> Guard:
         """Every training row makes its values known, even one that is itself flagged."""
-        known = count_categories(training, {name: CORE_FEATURES[name] for name in checked})
-        excluded = {airport.airport_icao: airport.excluded_runways for airport in airports}
-        return cls(checked, excluded, materialize(known))
+        seen = (training.select(AIRPORT, CORE_FEATURES[name]).distinct() for name in checked)
+        known = concurrently(training.sparkSession, *(partial(materialize, rows) for rows in seen))
+        return cls(airports.exclusions(), dict(zip(checked, known)))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `runway_status` and `stand_status`: 'missing', 'excluded', 'unknown' or 'ok'."""
-        excluded = lookup(self.excluded_runways, AIRPORT, "array<string>")
         for name, column in CORE_FEATURES.items():
             status = F.when(F.isnull(empty_to_null(column)), "missing")
-            if column == RUNWAY:
-                status = status.when(F.array_contains(excluded, F.col(RUNWAY)), "excluded")
-            if name in self.checked:
-                known = self.known.where(f"feature = '{name}'")
-                known = known.selectExpr(AIRPORT, f"category AS {column}", "true AS _known")
+            status = status.when(is_excluded(self.exclusions, column), "excluded")
+            if name in self.known:
+                known = self.known[name].withColumn("_known", F.lit(True))
                 rows = rows.join(known, [AIRPORT, column], "left")
                 status = status.when(F.isnull("_known"), "unknown")
             rows = rows.withColumn(f"{name}_status", status.otherwise("ok")).drop("_known")
@@ -58,11 +64,10 @@ class Guard:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the guard in a new folder."""
-        settings = {"checked": self.checked, "excluded_runways": self.excluded_runways}
-        save_artifact(spark, path, settings, known=self.known)
+        save_artifact(spark, path, {"exclusions": self.exclusions}, **self.known)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Guard:
         """Restore a stored guard."""
         settings, tables = load_artifact(spark, path)
-        return cls(**settings, **tables)
+        return cls(settings["exclusions"], tables)

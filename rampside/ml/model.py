@@ -6,19 +6,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rampside import columns as c
 from rampside.airports import Airports
 from rampside.functions.times import SECOND_DECIMALS
-from rampside.functions.values import lookup
+from rampside.functions.values import all_of, lookup
 from rampside.ml.artifacts import load_artifact, save_artifact
 from rampside.ml.baseline import Baseline, FittedBaseline, airport_statistic
 from rampside.ml.boosting import BoostedTrees, Boosting
 from rampside.ml.encoding import FeatureSet
 from rampside.ml.forest import FittedForests, Forest
-from rampside.ml.guard import CORE_FEATURES, Guard, flagged
+from rampside.ml.guard import CORE_FEATURES, Guard, flagged, is_excluded
 from rampside.ml.lookup import FittedLookup, Lookup
 from rampside.session import concurrently
 from rampside.sources import files
@@ -35,7 +35,8 @@ class ModelSpec:
 
     `table` names the modelling table and `undelayed` its column of the earlier surface system's
     time for the same leg. An `unimpeded_only` model is fitted and judged on arrivals that never
-    slowed down. `features` is None for a regressor that reads the rows' own columns.
+    slowed down. `features` is None for a regressor that reads the rows' own columns, and
+    `baseline` for a model that is compared with none.
     """
 
     name: str
@@ -43,7 +44,7 @@ class ModelSpec:
     target: str
     features: FeatureSet | None
     regressor: Regressor
-    baseline: Baseline
+    baseline: Baseline | None
     metrics: tuple[str, ...]
     must_be_known: tuple[str, ...]
     fallback_quantile: float = 0.5
@@ -74,17 +75,16 @@ class TaxiModel:
         """The rows at airports that the model covers."""
         return rows.where(F.col(c.AIRPORT).isin(self.airports))
 
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def transform(self, rows: DataFrame, fall_back: bool = True) -> DataFrame:
         """Add `predicted`, in whole seconds, and `missing_core_features`.
 
         A flagged row, or one that the regressor gives no or a negative time, gets the
-        airport's fallback.
+        airport's fallback, or null if it is not to `fall_back`.
         """
         scored = self.regressor.transform(rows)
         scored = self.guard.transform(scored).withColumn(c.FLAGGED, flagged())
-        trusted = F.expr(f"if(NOT {c.FLAGGED} AND raw_prediction >= 0, raw_prediction, NULL)")
-        seconds = F.coalesce(trusted, lookup(self.fallbacks, c.AIRPORT, "double"))
-        predicted = F.rint(F.round(seconds, SECOND_DECIMALS))
+        trusted = F.when(~F.col(c.FLAGGED), F.col("raw_prediction"))
+        predicted = whole_seconds(trusted, self.fallbacks if fall_back else {})
         return scored.select(*rows.columns, predicted.alias("predicted"), c.FLAGGED)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -109,11 +109,32 @@ class TaxiModel:
         )
 
 
+def whole_seconds(prediction: Column, fallbacks: dict[str, float]) -> Column:
+    """The prediction or, if it is null or negative, the airport's fallback; half to even."""
+    seconds = F.when(prediction >= 0, prediction).otherwise(lookup(fallbacks, c.AIRPORT, "double"))
+    return F.rint(F.round(seconds, SECOND_DECIMALS))
+
+
 def training_rows(table: DataFrame) -> DataFrame:
     """The only rows of a modelling table that any fit may see."""
     return table.where(f"{c.SPLIT} = 'train'")
 
 
+def rows_to_fit(spec: ModelSpec, table: DataFrame, airports: Airports) -> DataFrame:
+    """The training rows that a model's regressor learns from.
+
+    The guard knows every training value, so only exclusions and gaps can flag these rows.
+    """
+    exclusions, core = airports.exclusions(), CORE_FEATURES.values()
+    unflagged = all_of((F.col(name) != "") & ~is_excluded(exclusions, name) for name in core)
+    return _eligible_rows(spec, table).where(unflagged)
+
+
+def _eligible_rows(spec: ModelSpec, table: DataFrame) -> DataFrame:
+    training = training_rows(table)
+    return training.where(c.UNIMPEDED) if spec.unimpeded_only else training
+
+
 def fit_variants(
     spec: ModelSpec,
     regressors: Sequence[Regressor],
@@ -126,10 +147,7 @@ def fit_variants(
     The variants share their guard, encoder and fallbacks. Flagged rows shape only the fallback.
     """
     spark, training = table.sparkSession, training_rows(table)
-    eligible = training.where(c.UNIMPEDED) if spec.unimpeded_only else training
-    # The guard knows every training value, so only exclusions and gaps can flag these rows.
-    excluded = F.array_contains(airports.setting("excluded_runways"), F.col(c.RUNWAY))
-    usable = eligible.where(~excluded).where(f"{c.RUNWAY} != '' AND {c.STAND} != ''")
+    eligible, usable = _eligible_rows(spec, table), rows_to_fit(spec, table, airports)
 
     def fit_regressors() -> list[FittedRegressor]:
         encoder = spec.features.fit(usable, spec.target, classes) if spec.features else None
@@ -148,23 +166,24 @@ def fit_variants(
 
 def fit_with_baseline(
     spec: ModelSpec, table: DataFrame, airports: Airports, classes: DataFrame | None = None
-) -> tuple[TaxiModel, FittedBaseline]:
+) -> tuple[TaxiModel, FittedBaseline | None]:
     """Fit the model and, on all training rows, the baseline it is compared with."""
     (model,), baseline = concurrently(
         table.sparkSession,
         lambda: fit_variants(spec, [spec.regressor], table, airports, classes),
-        lambda: spec.baseline.fit(training_rows(table), spec.target),
+        lambda: spec.baseline.fit(training_rows(table), spec.target) if spec.baseline else None,
     )
     return model, baseline
 
 
 def score(
-    spec: ModelSpec, model: TaxiModel, baseline: FittedBaseline, table: DataFrame
+    spec: ModelSpec, model: TaxiModel, baseline: FittedBaseline | None, table: DataFrame
 ) -> DataFrame:
-    """The modelled airports' rows with `actual`, `undelayed` and both predictions."""
+    """The modelled airports' rows with `actual`, `undelayed` and the predictions there are."""
     modelled = model.own_rows(table)
     truths = {
         "actual": F.col(spec.target),
         "undelayed": F.expr(spec.undelayed or "double(NULL)"),
     }
-    return baseline.transform(model.transform(modelled)).drop("used_default").withColumns(truths)
+    scored = model.transform(modelled).withColumns(truths)
+    return baseline.transform(scored).drop("used_default") if baseline else scored

@@ -86,17 +86,21 @@ IMPEDED_AMA = ModelSpec(
 MODELS = {spec.name: spec for spec in (UNIMPEDED_RAMP, UNIMPEDED_AMA, IMPEDED_RAMP, IMPEDED_AMA)}
 
 
-def customize(spec: ModelSpec, regressor: str | None = None, trees: int | None = None) -> ModelSpec:
-    """The model with another regressor, chosen by name, or with another number of trees."""
+def customize(
+    spec: ModelSpec, regressor: Regressor | str | None = None, trees: int | None = None
+) -> ModelSpec:
+    """The model with another regressor, given or named, or with another number of trees."""
     choices: dict[str, Regressor] = {
         "quantile_boosting": replace(QUANTILE_BOOSTING, quantile=spec.fallback_quantile),
         "squared_boosting": SQUARED_BOOSTING,
         "random_forest": RANDOM_FOREST,
         "lookup": Lookup(spec.fallback_quantile),
     }
-    if regressor is not None and regressor not in choices:
-        raise ValueError(f"unknown regressor {regressor!r}; choose from {REGRESSORS}")
-    chosen = choices[regressor] if regressor else spec.regressor
+    if isinstance(regressor, str):
+        if regressor not in choices:
+            raise ValueError(f"unknown regressor {regressor!r}; choose from {REGRESSORS}")
+        regressor = choices[regressor]
+    chosen = regressor or spec.regressor
     return replace(
         spec,
         regressor=chosen if trees is None else chosen.with_trees(trees),

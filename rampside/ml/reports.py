@@ -1,7 +1,8 @@
 """Judging predictions against the actual times and against the earlier surface system.
 
-A scored table has the columns `airport_icao`, `split_group`, `actual`, `undelayed`, `predicted`,
-`predicted_baseline` and `missing_core_features`, and `unimpeded_ama` where that matters.
+A scored table has the columns `airport_icao`, `split_group`, `actual`, `undelayed`, `predicted`
+and `missing_core_features`; also `predicted_baseline` if the model has a baseline, and
+`unimpeded_ama` where that matters.
 """
 
 from collections.abc import Mapping, Sequence
@@ -54,8 +55,10 @@ def performance_report(
 ) -> DataFrame:
     """The model on both splits and, on the same test rows, its baseline (`baseline_...`)."""
     rows, metrics = _judged(scored, metric_names, unimpeded_only, _SCORED_BY_MODEL)
-    both = "stack(2, '', predicted, 'baseline_', predicted_baseline) AS (prefix, prediction)"
-    rows = rows.selectExpr("*", both).where(f"prefix = '' OR {c.SPLIT} = 'test'")
+    baseline = "predicted_baseline" if "predicted_baseline" in scored.columns else "double(NULL)"
+    both = f"stack(2, '', predicted, 'baseline_', {baseline}) AS (prefix, prediction)"
+    reported = f"prefix = '' OR ({c.SPLIT} = 'test' AND prediction IS NOT NULL)"
+    rows = rows.selectExpr("*", both).where(reported)
     return _named(evaluate(rows, [c.AIRPORT, "prefix", c.SPLIT], "actual", "prediction", metrics))
 
 
@@ -63,7 +66,7 @@ def undelayed_report(
     scored: DataFrame, metric_names: Sequence[str], unimpeded_only: bool = False
 ) -> DataFrame:
     """The model on the test rows, with the undelayed times as truth (`undelayed_...`)."""
-    comparable = f"{_SCORED_BY_MODEL} AND predicted_baseline IS NOT NULL AND undelayed IS NOT NULL"
+    comparable = f"{_SCORED_BY_MODEL} AND undelayed IS NOT NULL"
     rows, metrics = _judged(scored, metric_names, unimpeded_only, comparable)
     rows = rows.where(f"{c.SPLIT} = 'test'").withColumn("prefix", F.lit("undelayed_"))
     return _named(evaluate(rows, [c.AIRPORT, "prefix", c.SPLIT], "undelayed", "predicted", metrics))

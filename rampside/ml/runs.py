@@ -67,7 +67,10 @@ def best_runs(runs: DataFrame, metrics: DataFrame) -> DataFrame:
 
 @dataclass
 class Run:
-    """A run in progress. The job lists the airports it `failed`, and says if it stored a model."""
+    """A run in progress. The job lists the airports it `failed`, and says if it stored a model.
+
+    Only a run that says so is registered, and so put in service, when it finishes.
+    """
 
     run_id: str
     tags: dict[str, str]
@@ -110,7 +113,19 @@ class RunStore:
 
     def runs(self) -> DataFrame:
         """One row per run and airport."""
-        return self._read("runs", RUNS)
+        records = self._read("runs", RUNS)
+        return first_per_key(records, ["run_id", AIRPORT], F.desc("registered_time"))
+
+    def register(self, run_id: str, airports: Iterable[str]) -> None:
+        """Put a finished run's model in service at these airports, all at once."""
+        own = self.runs().where((F.col("run_id") == run_id) & F.col(AIRPORT).isin(list(airports)))
+        finished = own.where("run_status = 'FINISHED'").coalesce(1)
+        self._append("runs", finished.withColumn("registered_time", timestamp(_now())))
+
+    def import_history(self, runs: DataFrame, metrics: DataFrame) -> None:
+        """Take over the records of runs that were logged elsewhere, each for one airport."""
+        self._append("metrics", metrics.join(runs.select("run_id", AIRPORT), "run_id"))
+        self._append("runs", runs.withColumn("tags", F.expr("map('job', 'import')")))
 
     def metrics(self) -> DataFrame:
         """Every figure that was ever logged."""

@@ -1,7 +1,14 @@
-"""Boosted trees as arrays, and the NumPy steps that tasks apply to one Arrow batch of rows."""
+"""The NumPy steps by which tasks and their coordinator grow and apply regression trees.
 
+A row has one *cell* per number and per indicator block, however many categories there are. A
+cell holds its column, counted from 1, and below that the number's bin or the indicator's slot.
+A split is a cell too: a row goes right if it has that indicator, or at least that bin. The cell
+0 stands for a whole node, and as a split sends every row left.
+"""
+
+import gc
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,79 +18,230 @@ from pyspark import cloudpickle
 # Tasks receive this module's code along with their work, so executors need not install it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FEATURE_RESOLUTION = 32
-NO_SPLIT = np.iinfo(np.int16).max
+COLUMN_SHIFT = 26
+ORDERED = 1 << 25
+ZERO_BIN = 1 << 16
+NODE_SHIFT = 32
+RESIDUAL_RESOLUTION = 64
+# Seconds are kept as multiples of this, so that their sums are exact and follow no row order.
+TICKS_PER_SECOND = 1 << 16
+
+_PAIRS_PER_STEP = 1 << 16
+_NODES_PER_REDUCER = 1 << 14
 
-NODE = ["airport", "tree", "node"]
-CELL = [*NODE, "slot", "bin"]
-CELL_SUMS = "airport int, tree int, node int, slot int, bin int, rows long, gradient double"
+# Sorted, distinct keys of a node and a cell, with the rows and the summed gradient of each.
+Histogram = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Some training rows, as arrays named airport, cells, weight, target, odds and lots.
+Block = dict[str, np.ndarray]
 
 
-def log_bins(values: np.ndarray, resolution: int) -> np.ndarray:
-    """Order-keeping bins, each about 1/`resolution` of its values wide and symmetric around 0."""
-    return (np.sign(values) * np.floor(np.log1p(np.abs(values)) * resolution)).astype(np.int32)
+class SplitRules(NamedTuple):
+    """The fewest rows that a node needs to be split, and that each side must get."""
 
+    min_split_rows: int
+    min_leaf_rows: int
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each whole number."""
+    values = (values.astype(np.uint64) + 1) * 0x9E3779B97F4A7C15
+    return ((values ^ values >> 29) * 0xBF58476D1CE4E5B9 >> 32).astype(np.uint32)
 
-def sum_cells(cells: tuple, rows: np.ndarray, gradient: np.ndarray) -> list[pa.RecordBatch]:
-    """Add up `rows` and `gradient` by `cells`, which has an array or a constant per `CELL` key."""
-    keys = [key.astype(np.int32) for key in np.broadcast_arrays(*cells)]
-    names = [*CELL, "rows", "gradient"]
-    grouped = pa.table([*keys, rows, gradient], names).group_by(CELL, use_threads=False)
-    summed = grouped.aggregate([("rows", "sum"), ("gradient", "sum")])
-    return summed.rename_columns(names).to_batches()
+
+def as_matrix(cells: pa.ListArray) -> np.ndarray:
+    """A column of equally long lists as rows by columns."""
+    return cells.flatten().to_numpy().reshape(len(cells), -1)
+
+
+def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as one value, which crosses into Python at no cost per row."""
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema) as stream:
+            stream.write(batch)
+        yield pa.record_batch({"batch": [sink.getvalue().to_pybytes()]})
 
 
-class BinnedRows:
-    """A batch's sparse features as cells of `row`, `slot` and `bin`, and as a `dense` matrix."""
+def unpack_block(shares: np.ndarray, packed: tuple[bytes]) -> Block:
+    """A packed batch of rows. A node considers each feature with its airport's `shares`."""
+    batch = pa.ipc.open_stream(packed[0]).read_next_batch()
+    block = {name: batch[name].to_numpy() for name in ("airport", "weight", "target")}
+    cells = as_matrix(batch["cells"])
+    features = np.where(cells & ORDERED, cells >> COLUMN_SHIFT, cells)
+    odds = (shares * np.iinfo(np.uint32).max).astype(np.uint32)[block["airport"]]
+    return block | {"cells": cells, "odds": odds, "lots": scramble(features)}
 
-    def __init__(self, features: pa.StructArray, highest_slot: int):
-        indices, values = features.flatten()
-        self.row = np.repeat(np.arange(len(features)), indices.value_lengths().to_numpy())
-        self.slot = indices.flatten().to_numpy()
-        self.bin = log_bins(values.flatten().to_numpy(), FEATURE_RESOLUTION)
-        self.width = self.slot.max(initial=highest_slot) + 1
-        self.dense = np.zeros((len(features), self.width), np.int16)
-        self.dense[self.row, self.slot] = self.bin
 
+def goes_right(cells: np.ndarray, rows: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """Whether each of the `rows` passes the split beside it."""
+    own = cells.take(rows * cells.shape[1] + ((splits >> COLUMN_SHIFT) - 1))
+    return (own == splits) | (own > splits) & (splits & ORDERED > 0)
 
-class TreeArrays(NamedTuple):
-    """Full binary trees, indexed by airport number, tree and node or leaf.
 
-    Node `i` has the children `2i + 1` and `2i + 2`. A row goes to the second if its feature in
-    the node's slot reaches the node's bin.
-    """
+def add_up(*parts: Histogram) -> Histogram:
+    """One histogram from any number of unsorted ones."""
+    keys, rows, gradient = map(np.concatenate, zip(*parts))
+    distinct, at = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(at, rows), np.bincount(at, gradient)
+
+
+def sum_nodes(nodes: np.ndarray, weight: np.ndarray, gradient: np.ndarray) -> Histogram:
+    """The totals of each node that has rows."""
+    rows = np.bincount(nodes, weight)
+    filled = np.flatnonzero(rows)
+    return filled << NODE_SHIFT, rows[filled], np.bincount(nodes, gradient)[filled]
+
+
+def sum_cells(
+    block: Block, rows: np.ndarray, nodes: np.ndarray, node_lots: np.ndarray, gradient: np.ndarray
+) -> Histogram:
+    """Sum `rows` in the `nodes` beside them: in all, and in the features that each node draws."""
+    lots = (block["lots"].take(rows, axis=0) ^ node_lots.take(nodes)[:, None]) * 0x9E3779B1
+    drawn = np.flatnonzero(lots <= block["odds"].take(rows)[:, None])
+    pair, column = np.divmod(drawn, lots.shape[1])
+    row = rows[pair]
+    keys = nodes[pair].astype(np.int64) << NODE_SHIFT | block["cells"][row, column]
+    totals = sum_nodes(nodes, block["weight"][rows], gradient[rows])
+    return add_up(totals, (keys, block["weight"][row], gradient[row]))
+
 
-    slots: np.ndarray
-    bins: np.ndarray
-    leaves: np.ndarray
-
-    @classmethod
-    def blank(cls, airports: int, trees: int, depth: int) -> "TreeArrays":
-        """Trees that split nowhere and predict zero."""
-        nodes = (airports, trees, 2**depth - 1)
-        leaves = np.zeros((airports, trees, 2**depth))
-        return cls(np.zeros(nodes, np.int32), np.full(nodes, NO_SPLIT, np.int32), leaves)
-
-    def select(self, first: int, stop: int) -> "TreeArrays":
-        """A copy of a range of every airport's trees."""
-        return TreeArrays(*(array[:, first:stop].copy() for array in self))
-
-    def bin_rows(self, features: pa.StructArray) -> BinnedRows:
-        """Prepare a batch for `route` and `outputs`."""
-        return BinnedRows(features, self.slots.max(initial=0))
-
-    def route(self, airport: np.ndarray, rows: BinnedRows, tree: int, levels: int) -> np.ndarray:
-        """The node that each row reaches after that many levels of one of its airport's trees."""
-        slots, bins = self.slots[:, tree], self.bins[:, tree]
-        every_row, node = np.arange(len(airport)), np.zeros(len(airport), np.int64)
-        for _ in range(levels):
-            reached = rows.dense[every_row, slots[airport, node]] >= bins[airport, node]
-            node = 2 * node + 1 + reached
-        return node
-
-    def outputs(self, airport: np.ndarray, rows: BinnedRows) -> Iterator[np.ndarray]:
-        """Yield, tree by tree, what it adds to each row's prediction."""
-        _, trees, inner_nodes = self.slots.shape
-        for tree in range(trees):
-            leaf = self.route(airport, rows, tree, inner_nodes.bit_length()) - inner_nodes
-            yield self.leaves[airport, tree, leaf]
+def best_splits(sums: Histogram, rules: SplitRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node, its mean gradient, and the split that most reduces the gradient's variance."""
+    keys, rows, gradient = sums
+    cells = keys.astype(np.int32)
+    firsts = np.flatnonzero(cells == 0)
+    owner = np.cumsum(cells == 0) - 1
+    column_starts = np.diff(keys >> COLUMN_SHIFT, prepend=-1) > 0
+    last_of_column = np.append(np.flatnonzero(column_starts), len(keys))[column_starts.cumsum()] - 1
+
+    def sides(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        so_far = values.cumsum()
+        right = values + (cells & ORDERED > 0) * (so_far[last_of_column] - so_far)
+        return values[firsts][owner] - right, right
+
+    (left, right), (left_sum, right_sum) = sides(rows), sides(gradient)
+    allowed = np.minimum(left, right) >= max(rules.min_leaf_rows, 1)
+    allowed &= (left + right >= rules.min_split_rows) & (cells & ORDERED - 1 > 0)
+    gap = right_sum / right - left_sum / np.maximum(left, 1)
+    gain = allowed * gap**2 * (left * right) / (left + right)
+    best = np.flatnonzero(gain == np.maximum.reduceat(gain, firsts)[owner])
+    splits = cells[best[np.diff(owner[best], prepend=-1) > 0]]
+    return keys[firsts] >> NODE_SHIFT, gradient[firsts] / rows[firsts], splits
+
+
+# Boosted trees are full binary trees in two arrays, `splits` and `values`, each by airport, tree
+# and node. Node i has the children 2i + 1 and 2i + 2, and only leaves have values.
+
+
+def descend(splits: np.ndarray, airport: np.ndarray, cells: np.ndarray) -> Iterator[np.ndarray]:
+    """Level by level, each row's node in each tree, as a position in the flattened arrays."""
+    _, trees, size = splits.shape
+    roots = (airport[:, None] * trees + np.arange(trees)) * size
+    rows, node = np.arange(len(airport))[:, None], 0
+    for _ in range(size.bit_length() - 1):
+        yield (at := roots + node)
+        node = 2 * node + 1 + goes_right(cells, rows, splits.take(at))
+    yield roots + node
+
+
+def boosted_outputs(
+    splits: np.ndarray, values: np.ndarray, airport: np.ndarray, cells: np.ndarray
+) -> Iterator[np.ndarray]:
+    """What each tree adds to each row, as rows by trees, for a few trees at a time."""
+    step = max(1, _PAIRS_PER_STEP // len(airport))
+    for first in range(0, splits.shape[1], step):
+        *_, leaves = descend(splits[:, first : first + step].copy(), airport, cells)
+        yield values[:, first : first + step].take(leaves)
+
+
+def boosted_total(
+    splits: np.ndarray, values: np.ndarray, airport: np.ndarray, cells: np.ndarray
+) -> np.ndarray:
+    """What all trees add to each row."""
+    outputs = boosted_outputs(splits, values, airport, cells)
+    return sum((some.sum(axis=1) for some in outputs), np.zeros(len(airport)))
+
+
+def subtract_trees(trees: tuple[np.ndarray, np.ndarray], block: Block) -> Block:
+    """The block with the trees' residuals as its target."""
+    explained = boosted_total(*trees, block["airport"], block["cells"])
+    return block | {"target": block["target"] - explained}
+
+
+def sum_drafts(
+    recent: tuple, drafts: np.ndarray, lots: np.ndarray, by_quantile: bool, block: Block
+) -> tuple[Histogram, Histogram]:
+    """The residuals of the `recent` trees, summed in the drafts' inner nodes and in their leaves.
+
+    For a quantile, the gradient is whether a residual is positive, and leaves count them by bin.
+    """
+    # Workers collect garbage after each task, and would spend longer on their modules than on it.
+    if not gc.get_freeze_count():
+        gc.freeze()
+    residual, weight = subtract_trees(recent, block)["target"], block["weight"]
+    gradient = weight * (residual > 0 if by_quantile else residual)
+    *inner, leaves = descend(drafts, block["airport"], block["cells"])
+    nodes, leaves = np.hstack(inner), leaves.ravel()
+    rows = np.arange(len(weight))
+    in_nodes = sum_cells(block, rows.repeat(nodes.shape[1]), nodes.ravel(), lots, gradient)
+
+    rows = rows.repeat(drafts.shape[1])
+    if not by_quantile:
+        return in_nodes, sum_nodes(leaves, weight[rows], gradient[rows])
+    bins = (np.sign(residual) * np.log1p(np.abs(residual)) * RESIDUAL_RESOLUTION).astype(np.int64)
+    keys = leaves << NODE_SHIFT | (bins + ZERO_BIN)[rows]
+    return in_nodes, add_up((keys, weight[rows], gradient[rows]))
+
+
+def add_draft_sums(*sums: tuple[Histogram, Histogram]) -> tuple[Histogram, ...]:
+    """Add up results of `sum_drafts`."""
+    return tuple(add_up(*parts) for parts in zip(*sums))
+
+
+# A forest grows in groves of a few trees. A frontier is a grove's number, a block, and the rows
+# of that block which have not reached a leaf, each beside its node of the current level.
+Frontier = tuple[int, Block, np.ndarray, np.ndarray]
+
+
+def plant(grove_sizes: dict[int, int], block: Block) -> Iterator[Frontier]:
+    """Put every row at the roots of its airport's trees in each grove."""
+    for grove, size in grove_sizes.items():
+        roots = block["airport"][:, None] * size + np.arange(size, dtype=np.int32)
+        yield grove, block, np.arange(len(roots), dtype=np.int32).repeat(size), roots.ravel()
+
+
+def sum_frontier(lots, frontier: Frontier) -> Iterable[tuple[tuple[int, int], Histogram]]:
+    """The frontier's histogram, in ranges of nodes. `lots` is a broadcast of each grove's."""
+    grove, block, rows, nodes = frontier
+    sums = sum_cells(block, rows, nodes, lots.value[grove], block["weight"] * block["target"])
+    ranges = (sums[0] >> NODE_SHIFT) // _NODES_PER_REDUCER
+    starts = np.flatnonzero(np.diff(ranges, prepend=-1))
+    parts = zip(*(np.split(array, starts[1:]) for array in sums))
+    return (((grove, number), part) for number, part in zip(ranges[starts].tolist(), parts))
+
+
+def advance(level, frontier: Frontier) -> list[Frontier]:
+    """Move rows to the next level, in which the k-th split node has the children 2k and 2k + 1."""
+    grove, block, rows, nodes = frontier
+    splits = level.value[grove]
+    going = np.flatnonzero(splits.take(nodes))
+    rows, nodes = rows[going], nodes[going]
+    left = 2 * np.cumsum(splits > 0, dtype=np.int32) - 2
+    children = left.take(nodes) + goes_right(block["cells"], rows, splits.take(nodes))
+    return [(grove, block, rows, children)] if rows.size else []
+
+
+def forest_mean(forest: dict[str, np.ndarray], airport: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Each row's mean leaf value. `roots` is by airport and tree, the other arrays by node."""
+    total, n_trees = np.zeros(len(airport)), forest["roots"].shape[1]
+    step = max(1, _PAIRS_PER_STEP // len(airport))
+    for first in range(0, n_trees, step):
+        nodes = forest["roots"][airport, first : first + step].T
+        rows, nodes = np.tile(np.arange(len(airport)), len(nodes)), nodes.ravel()
+        while rows.size:
+            splits = forest["splits"].take(nodes)
+            ended, going = np.flatnonzero(splits == 0), np.flatnonzero(splits > 0)
+            total += np.bincount(rows[ended], forest["values"].take(nodes[ended]), len(total))
+            rows = rows[going]
+            nodes = forest["children"].take(nodes[going]) + goes_right(cells, rows, splits[going])
+    return total / n_trees

@@ -1,7 +1,5 @@
 """The models' input stages, each run on its own so that its output can be inspected or shared."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +46,7 @@ def category_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
 def encode_unimpeded_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The slots that each arrival's terminal, runway and carrier fill in its one-hot vector."""
     arrivals = ramp_arrivals(SourceTables(spark, source_dir), *_BASIC_FEATURES)
-    features = replace(presets.UNIMPEDED_FEATURES, max_categories=None)
+    features = presets.UNIMPEDED_FEATURES
     encoded = features.fit(arrivals.where("is_training"), "ramp").transform(arrivals)
     return encoded.selectExpr(
         c.FLIGHT,
@@ -88,7 +86,7 @@ def encode_mean_taxi_times(spark: SparkSession, source_dir: str) -> DataFrame:
 def impeded_feature_matrix(tables: SourceTables) -> tuple[DataFrame, Encoder]:
     """The in-traffic table with a `vector` of movement-area features, and the encoder behind it."""
     spec = presets.IMPEDED_AMA
-    features = replace(spec.features, max_categories=None)
+    features = spec.features
     table = IN_TRAFFIC.build(LiveExtracts(tables))
     table = materialize(table.select(*c.AIRPORT_FLIGHT, c.SPLIT, spec.target, *features.inputs))
     encoder = features.fit(training_rows(table), spec.target, tables["aircraft_classes"])

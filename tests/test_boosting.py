@@ -1,14 +1,16 @@
-"""Boosted trees, against a brute-force implementation and by their guarantees."""
+"""Boosted trees and forests, against a brute-force implementation and by their guarantees."""
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from rampside import columns as c
+from rampside.ml import boosting, presets
 from rampside.ml.boosting import BoostedTrees, Boosting
 from rampside.ml.encoding import FeatureSet
+from rampside.ml.forest import Forest, ForestTooLargeError
 from tests.support import assert_same_rows, by_key
 
 FEATURES = FeatureSet(indicators=("runway", "carrier"), numbers=("traffic",))
@@ -49,7 +51,7 @@ def pinball(errors, quantile):
     return np.maximum(quantile * errors, (quantile - 1) * errors)
 
 
-def brute_force(booster: Boosting, table: pd.DataFrame) -> pd.Series:
+def brute_force(booster: Boosting, table: pd.DataFrame, binned: bool = False) -> pd.Series:
     """Textbook boosting of one airport, trying every split of every feature."""
     categories = pd.get_dummies(table[[c.RUNWAY, "carrier"]].fillna("missing_value"))
     matrix, y = np.column_stack([table.traffic, categories]), table.y.to_numpy()
@@ -76,6 +78,8 @@ def brute_force(booster: Boosting, table: pd.DataFrame) -> pd.Series:
         for leaf in leaves(np.full(len(y), True), gradient, booster.depth):
             left = residual[leaf]
             step = np.quantile(left, quantile, method="inverted_cdf") if quantile else left.mean()
+            if quantile and binned:
+                step = np.sign(step) * np.expm1(np.floor(np.log1p(abs(step)) * 64) / 64)
             fitted[leaf] += booster.rate * step
     return pd.Series(fitted, table.id)
 
@@ -83,7 +87,8 @@ def brute_force(booster: Boosting, table: pd.DataFrame) -> pd.Series:
 @pytest.mark.parametrize(
     "booster, seconds",
     [
-        (Boosting(trees=3, depth=2, rate=0.5, min_leaf_rows=40, overlap_trees=False), 0.001),
+        (Boosting(trees=3, depth=2, rate=0.5, min_leaf_rows=40), 0.001),
+        (Boosting(trees=60), 0.001),
         # A quantile leaf is read from bins 1/64 wide, and no step here exceeds 250 seconds.
         (Boosting(quantile=0.5, trees=1, depth=2, rate=1.0), 250 / 64),
     ],
@@ -93,6 +98,52 @@ def test_trees_equal_those_of_a_brute_force_search(rows, flights, booster, secon
     assert (predictions(fit(booster, rows), rows) - expected).abs().max() < seconds
 
 
+def test_many_quantile_trees_equal_brute_force_with_the_same_leaf_bins(rows, flights):
+    booster = Boosting(quantile=0.3, trees=15, depth=2, min_leaf_rows=30)
+    airports = flights.groupby(c.AIRPORT)
+    expected = pd.concat(brute_force(booster, table, binned=True) for _, table in airports)
+    assert (predictions(fit(booster, rows), rows) - expected).abs().max() < 0.001
+
+
+@pytest.mark.parametrize("preset", [presets.QUANTILE_BOOSTING, presets.SQUARED_BOOSTING])
+def test_neither_drafting_ahead_nor_later_trees_change_a_tree(rows, monkeypatch, preset):
+    ahead = fit(preset.with_trees(25), rows)
+    monkeypatch.setattr(boosting, "_CHEAP_NODE_VISITS", 0)
+    one_by_one = fit(preset.with_trees(12), rows)
+    assert (ahead.splits[:, :12] == one_by_one.splits).all()
+    assert (ahead.values[:, :12] == one_by_one.values).all()
+
+
+@pytest.mark.parametrize("spec", presets.MODELS.values(), ids=presets.MODELS)
+def test_another_tree_count_changes_nothing_else(spec):
+    assert asdict(spec.regressor.with_trees(20)) == asdict(spec.regressor) | {"trees": 20}
+
+
+def test_a_forest_that_draws_every_feature_equals_a_brute_force_tree(rows, flights):
+    tree = Boosting(trees=1, depth=5, rate=1.0, min_leaf_rows=7)
+    expected = pd.concat(brute_force(tree, table) for _, table in flights.groupby(c.AIRPORT))
+    forest = fit(Forest(trees=60, depth=5, feature_share=1.0), rows)
+    assert (predictions(forest, rows) - expected).abs().max() < 0.001
+
+
+def test_a_leaf_may_have_seven_rows_however_large_the_airport_is(spark):
+    many = spark.range(200_000).selectExpr(
+        "id",
+        f"'XAAA' AS {c.AIRPORT}",
+        f"if(id < 7, '23', '05') AS {c.RUNWAY}",
+        "if(id BETWEEN 7 AND 12, 'BB', 'AA') AS carrier",
+        "0 AS traffic",
+        "if(id < 13, 900D, 100D) AS y",
+    )
+    found = predictions(fit(Forest(trees=1, feature_share=1.0), many), many.where("id < 20"))
+    assert list(found.round()) == [900] * 7 + [100] * 13
+
+
+def test_a_forest_too_large_to_broadcast_fails_clearly(rows):
+    with pytest.raises(ForestTooLargeError, match="over 100 nodes"):
+        fit(Forest(trees=30, max_nodes=100), rows)
+
+
 def test_a_long_quantile_fit_is_calibrated_and_its_loss_never_rises(rows, flights):
     model = fit(Boosting(quantile=0.2, trees=40, rate=0.3, feature_share="sqrt"), rows)
     staged = model.transform_staged(rows).toPandas()

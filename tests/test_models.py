@@ -1,6 +1,7 @@
 """Baselines, encoding, the guard and the model checks, on hand-made rows."""
 
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.ml.linalg import SparseVector
@@ -10,7 +11,7 @@ from rampside import columns as c
 from rampside.airports import Airport, Airports
 from rampside.ml import presets
 from rampside.ml.baseline import Baseline
-from rampside.ml.checks import OutputRules, run_all_checks
+from rampside.ml.checks import OutputRules, run_all_checks, validity_verdict, verdict_scores
 from rampside.ml.encoding import FeatureSet
 from rampside.ml.forest import Forest
 from rampside.ml.model import TaxiModel, fit_with_baseline
@@ -46,10 +47,16 @@ def test_a_baseline_defaults_to_the_median_of_its_groups(spark, quantile, fitted
     }
 
 
-def test_vectors_have_a_fixed_order_and_zeros_for_the_unseen_rare_and_missing(spark):
-    features = FeatureSet(
-        ("runway", "terminal"), {"mean": (c.RUNWAY,)}, ("traffic",), max_categories=2
+def test_a_preset_gives_every_trained_category_a_slot(spark):
+    rows = spark.range(700).selectExpr(
+        f"'XAAA' {c.AIRPORT}", f"'05' {c.RUNWAY}", f"'A1' {c.STAND}", "'C' || id carrier", "1D y"
     )
+    encoded = presets.UNIMPEDED_RAMP.features.fit(rows, "y").transform(rows)
+    assert sorted(by_key(encoded, "carrier", "carrier_slot").values()) == list(range(2, 702))
+
+
+def test_vectors_have_a_fixed_order_and_zeros_for_the_unseen_and_missing(spark):
+    features = FeatureSet(("runway", "terminal"), {"mean": (c.RUNWAY,)}, ("traffic",))
     training = [("23", "B1", 10.0), ("23", "A1", 30.0), ("5", "A2", 7.0), ("5", "A1", 7.0)]
     training = [("XAAA", *row, 1.0) for row in [*training, ("05", "A1", 99.0)]]
     encoder = features.fit(frame(spark, f"{ROWS}, traffic double", training), c.RAMP_TIME)
@@ -58,9 +65,9 @@ def test_vectors_have_a_fixed_order_and_zeros_for_the_unseen_rare_and_missing(sp
     rows = frame(spark, f"{c.RUNWAY} string, {c.STAND} string, traffic double", asked)
     vectors = encoder.vectors(rows.withColumn(c.AIRPORT, F.lit("XAAA")))
     assert by_key(vectors, c.RUNWAY, "vector") == {
-        "23": SparseVector(6, {0: 3.0, 1: 20.0, 2: 1.0, 5: 1.0}),
-        "05": SparseVector(6, {1: 99.0, 4: 1.0}),
-        "new": SparseVector(6, {}),
+        "23": SparseVector(7, {0: 3.0, 1: 20.0, 3: 1.0, 6: 1.0}),
+        "05": SparseVector(7, {1: 99.0, 2: 1.0, 5: 1.0}),
+        "new": SparseVector(7, {}),
     }
 
 
@@ -94,12 +101,40 @@ def test_guard_rounding_and_fallback(spark):
     assert predicted(spark, lenient, *new_and_no_stand) == [(0, False), (42, True)]
 
 
+def test_an_excluded_stand_is_not_fitted_but_flagged_and_checked(spark):
+    times = {"A1": 10.0, "A2": 90.0, "B1": 30.0}
+    table = frame(spark, LABELLED, [("XBBB", "05", *pair, "train") for pair in times.items()])
+    closed = AIRPORTS.excluding({"XBBB": {c.STAND: ["A2"]}})
+    model, baseline = fit_with_baseline(replace(LOOKUP, baseline=None), table, closed)
+    assert baseline is None
+    places = [("XBBB", "05", stand) for stand in times]
+    assert predicted(spark, model, *places) == [(10, False), (30, True), (30, False)]
+    checks = run_all_checks(model.transform, table, model.inputs, model.guard.exclusions)
+    assert by_key(checks, "check_name", "trials", "passed")["excluded_categories"] == (3, 3)
+    with pytest.raises(ValueError, match="can be excluded"):
+        AIRPORTS.excluding({"XBBB": {"carrier": ["AA"]}})
+
+
+def test_99_valid_predictions_of_100_pass_and_98_fail(spark):
+    rows = [("XAAA", "05", "A1", 50.0)] * 99 + [("XAAA", "36", "A1", 50.0)]
+    rows += [("XBBB", "05", "A1", 50.0)] * 98 + [("XBBB", "", "A1", 5.0), ("XBBB", "05", "B", -5.0)]
+    table = frame(spark, LABELLED, [(*row, "train") for row in rows])
+    model, _ = fit_with_baseline(LOOKUP, table, AIRPORTS)
+    verdicts = validity_verdict(partial(model.transform, fall_back=False), table, model.inputs)
+    assert sorted(verdicts.collect()) == [
+        ("XAAA", 100, 1, 1, 0.99, True, 100.0),
+        ("XBBB", 100, 2, 1, 0.98, False, 50.0),
+    ]
+    logged = by_key(verdict_scores(verdicts), (c.AIRPORT, "metric_name"), "metric_value")
+    assert logged["XBBB", "percent_nulls_core"] == 50 and len(logged) == 5
+
+
 @pytest.mark.parametrize("regressor", presets.REGRESSORS)
 def test_every_regressor_ignores_test_rows_and_survives_storing(spark, tmp_path, regressor):
     spec = replace(presets.IMPEDED_RAMP, features=FeatureSet(("runway", "terminal")))
     spec = presets.customize(spec, regressor, trees=2)
     if regressor == "random_forest":
-        spec = replace(spec, regressor=Forest(trees=2, min_leaf_rows=1, feature_share="all"))
+        spec = replace(spec, regressor=Forest(trees=2, min_leaf_rows=1, feature_share=1.0))
     rows = [("XBBB", "05", stand, y, "train") for stand, y in [("A1", 100.0), ("B1", 300.0)] * 10]
     rows += [("XBBB", "05", "A1", 9000.0, "test")] * 50 + [("XAAA", "36", "A1", 77.0, "train")]
     table = frame(spark, LABELLED, rows)
@@ -126,7 +161,8 @@ def check_results(spark, prediction, rules=OutputRules()):
     def predict(table):
         return table.withColumn("predicted", F.expr(prediction.format(first=table.columns[0])))
 
-    checks = run_all_checks(predict, rows, rows.columns[1:], {"XAAA": ["36", "18"]}, rules)
+    exclusions = {"XAAA": {c.RUNWAY: ["36", "18"]}}
+    checks = run_all_checks(predict, rows, rows.columns[1:], exclusions, rules)
     return by_key(checks, "check_name", "trials", "passed")
 
 
