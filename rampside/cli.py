@@ -4,13 +4,15 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rampside.airports import MAX_AIRPORTS, Airports
-from rampside.columns import AIRPORT
+from rampside.columns import AIRPORT, STAND
 from rampside.ml import presets
+from rampside.ml.checks import OutputRules
 from rampside.ml.runs import SELECTION_RULES
 from rampside.plans.extracts import EXTRACT_NAMES, describe_extracts, save_extracts
 from rampside.plans.modelling_tables import PREPARED_TABLES, Preparation
@@ -18,7 +20,7 @@ from rampside.plans.prepare import InputOptions, open_extracts, prepare_table
 from rampside.plans.serving import Selection
 from rampside.plans.speeds import THRESHOLD_KNOTS
 from rampside.plans.training import full_report, train
-from rampside.plans.validation import check_stored_model, validate
+from rampside.plans.validation import check_stored_model, validate, validate_by_airport_rules
 from rampside.session import build_session
 from rampside.sources import files
 from rampside.sources.database import DatabaseTables, JdbcTable
@@ -49,8 +51,9 @@ def _extract(spark: SparkSession, args: argparse.Namespace, airports: Airports)
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace, airports: Airports) -> DataFrame:
-    extracts = open_extracts(spark, args.source, **_inputs(args, airports))
-    rows = prepare_table(PREPARED_TABLES[args.table], extracts, args.output, _preparation(args))
+    preparation = _preparation(args)
+    extracts = open_extracts(spark, args.source, preparation, **_inputs(args, airports))
+    rows = prepare_table(PREPARED_TABLES[args.table], extracts, args.output, preparation)
     return rows.groupBy(AIRPORT).count()
 
 
@@ -59,14 +62,16 @@ def _train(spark: SparkSession, args: argparse.Namespace, airports: Airports) ->
     run = train(
         spark,
         args.source,
-        spec,
+        replace(spec, baseline=None) if args.no_baseline else spec,
         store_dir=args.store,
         prepared_dir=args.prepared,
         preparation=_preparation(args),
+        exclusions={code: {STAND: args.closed_stands} for code in airports.codes},
+        rules=OutputRules(min_valid_share=args.min_valid_share),
         tags=dict(args.tag),
         **_inputs(args, airports),
     )
-    figures = run.store.metrics().where(f"run_id = '{run.run_id}'")
+    figures = run.store.metrics().where(f"run_id = '{run.stored.run_id}'")
     return figures.select("run_id", AIRPORT, "metric_name", "metric_value")
 
 
@@ -77,8 +82,12 @@ def _validate(spark: SparkSession, args: argparse.Namespace, airports: Airports)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace, airports: Airports) -> DataFrame:
-    options = _inputs(args, airports) | _selection(args)
-    return check_stored_model(spark, args.source, presets.MODELS[args.model], **options)
+    spec = presets.MODELS[args.model]
+    return check_stored_model(spark, args.source, spec, airports=airports, **_selection(args))
+
+
+def _validate_all(spark: SparkSession, args: argparse.Namespace, airports: Airports) -> DataFrame:
+    return validate_by_airport_rules(spark, args.source, args.store, airports)
 
 
 def _inputs(args: argparse.Namespace, airports: Airports) -> InputOptions:
@@ -91,7 +100,9 @@ def _selection(args: argparse.Namespace) -> Selection:
 
 
 def _preparation(args: argparse.Namespace) -> Preparation:
-    return Preparation(args.test_share, args.seed, args.test_from, args.unimpeded_fraction)
+    return Preparation(
+        args.test_share, args.seed, args.test_from, args.unimpeded_fraction, args.threshold_knots
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -107,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     split.add_argument("--test-share", type=float, default=Preparation.test_share)
     split.add_argument("--seed", type=int, default=Preparation.seed)
     split.add_argument("--unimpeded-fraction", type=float, default=Preparation.unimpeded_fraction)
+    split.add_argument("--threshold-knots", type=float, default=THRESHOLD_KNOTS)
     model.add_argument("model", choices=presets.MODELS)
     model.add_argument("--store", required=True, help="folder of runs, models and metrics")
     stored.add_argument("--run-id", help="use this run, whatever the rule")
@@ -135,8 +147,13 @@ def _parser() -> argparse.ArgumentParser:
     fit.add_argument("--prepared", help="resume from the table that `prepare` saved in this folder")
     fit.add_argument("--regressor", choices=presets.REGRESSORS, help="default: the model's own")
     fit.add_argument("--trees", type=int, help="default: the full size")
+    fit.add_argument("--closed-stands", nargs="+", default=[], help="never fitted or scored")
+    fit.add_argument("--no-baseline", action="store_true")
+    fit.add_argument("--min-valid-share", type=float, default=OutputRules.min_valid_share)
     fit.add_argument("--tag", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
     command("validate", _validate, "score the validation window", model, saved, stored)
-    command("check", _check, "run the eight model checks", model, saved, stored)
+    command("check", _check, "run the eight model checks on a run's own rows", model, stored)
+    by_rules = command("validate-all", _validate_all, "validate by each airport's pins and rule")
+    by_rules.add_argument("--store", required=True, help="folder of runs, models and metrics")
     return parser

@@ -113,12 +113,10 @@ def extract_in_chunks(
     *,
     output_dir: str | None = None,
     chunk_length: timedelta = CHUNK_LENGTH,
-    pause_after: int = 8,
 ) -> DataFrame:
-    """Save the flights in two sittings, the first of `pause_after` periods; describe each chunk."""
+    """Save the chunks of flights that `output_dir` still lacks, and describe all that it holds."""
     tables = SourceTables(spark, source_dir)
     job = ChunkedExtract(spark, output_folder(spark, output_dir), tables.airports, chunk_length)
-    job.run(tables["flights"], stop_after=pause_after)
     job.run(tables["flights"])
     return (
         job.read()

@@ -135,12 +135,16 @@ class LiveExtracts:
 
 @dataclass(frozen=True)
 class SavedExtracts:
-    """Extracts kept in a folder, as one per-airport table each."""
+    """Extracts kept in a folder, as one per-airport table each.
+
+    A speed extract at an unusual threshold has a table of its own, so none is taken for another.
+    """
 
     spark: SparkSession
     folder: str
     airports: Airports
     file_format: str = "parquet"
+    threshold_knots: float = THRESHOLD_KNOTS
 
     def __getitem__(self, name: str) -> DataFrame:
         table, optional = self._table(name), name in OPTIONAL_EXTRACTS
@@ -164,7 +168,9 @@ class SavedExtracts:
         self._table(name).replace(rows, self.airports.codes)
 
     def _table(self, name: str) -> AirportTable:
-        path = files.join(self.folder, f"{name}.{self.file_format}")
+        unusual = name == "speed_fraction" and self.threshold_knots != THRESHOLD_KNOTS
+        variant = f"_at_{float(self.threshold_knots)}_knots" if unusual else ""
+        path = files.join(self.folder, f"{name}{variant}.{self.file_format}")
         return AirportTable(self.spark, path, schemas.EXTRACTS[name], self.file_format)
 
 
@@ -197,7 +203,7 @@ def save_extracts(
 ) -> SavedExtracts:
     """Write the named extracts for the airports of `tables`, be they files or databases."""
     folder = output_folder(tables.spark, output_dir)
-    saved = SavedExtracts(tables.spark, folder, tables.airports, file_format)
+    saved = SavedExtracts(tables.spark, folder, tables.airports, file_format, threshold_knots)
     saved.save(LiveExtracts(tables, threshold_knots), names)
     return saved
 
@@ -307,11 +313,5 @@ def extract_surface_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def extract_all_and_save(
     spark: SparkSession, source_dir: str, **options: Unpack[ExtractOptions]
 ) -> DataFrame:
-    """Save all six extracts as CSV, rerun the first airport, and describe what the files hold.
-
-    The counts show that a rerun neither doubles its own airport nor touches another.
-    """
-    saved = query_and_save(spark, source_dir, file_format="csv", **options)
-    first = saved.airports.only(saved.airports.codes[:1])
-    query_and_save(spark, source_dir, file_format="csv", output_dir=saved.folder, airports=first)
-    return describe_extracts(saved)
+    """Save all six extracts as CSV and describe what the files hold."""
+    return describe_extracts(query_and_save(spark, source_dir, file_format="csv", **options))

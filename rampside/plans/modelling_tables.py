@@ -1,7 +1,11 @@
 """The tables that models are fitted on: their columns, their filters and their split."""
 
+from __future__ import annotations
+
+import json
+import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +19,7 @@ from rampside.operators.sampling import uniform_hash
 from rampside.plans.congestion import MOVEMENT_COLUMNS, with_gate_occupancy, with_surface_counts
 from rampside.plans.extracts import Extracts
 from rampside.plans.reconcile import reconcile, with_undelayed_times
+from rampside.plans.speeds import THRESHOLD_KNOTS
 from rampside.session import concurrently
 from rampside.sources.workspace import materialize
 
@@ -40,6 +45,18 @@ class Preparation:
     cutoff: datetime | None = None
     # The share of fast reports from which an arrival counts as unimpeded.
     unimpeded_fraction: float = 1.0
+    # The speed from which a report counts as fast.
+    threshold_knots: float = THRESHOLD_KNOTS
+
+    def to_json(self) -> str:
+        """The choices as text, to be stored with what was made by them."""
+        return json.dumps(asdict(self), default=datetime.isoformat)
+
+    @classmethod
+    def from_json(cls, text: str) -> Preparation:
+        """The choices that `to_json` wrote."""
+        stored = cls(**json.loads(text))
+        return replace(stored, cutoff=stored.cutoff and datetime.fromisoformat(stored.cutoff))
 
     def test_start(self, airports: Airports) -> Column:
         """The landing time from which a row's airport tests, or null if it splits at random."""
@@ -69,6 +86,12 @@ class PreparedTable:
     funnel: Funnel = field(default_factory=Funnel)
     figures: Mapping[str, str] = field(default_factory=dict)
 
+    def needed(self, candidates: DataFrame) -> DataFrame:
+        """The candidates with only the columns that the table, its funnel and its figures use."""
+        mentioned = re.findall(r"\w+", " ".join([self.funnel.condition, *self.figures.values()]))
+        used = {*self.columns, *mentioned}
+        return candidates.select([name for name in candidates.columns if name in used])
+
     def keep(self, candidates: DataFrame) -> DataFrame:
         """The table's own rows and columns among its candidates."""
         return candidates.where(self.funnel.condition).select(*self.columns)
@@ -261,4 +284,4 @@ TOTAL_TAXI = PreparedTable(
 MODELLING_TABLES = {table.name: table for table in (UNIMPEDED_RAMP, UNIMPEDED_AMA, IMPEDED)}
 PREPARED_TABLES = MODELLING_TABLES | {t.name: t for t in (RECONCILED, COMMON, TOTAL_TAXI)}
 # No model reads the airline estimates, so jobs that only fit or score leave them out.
-FEATURE_TABLES = MODELLING_TABLES | {IMPEDED.name: IN_TRAFFIC}
+FEATURE_TABLES = MODELLING_TABLES | {IMPEDED.name: replace(IN_TRAFFIC, name=IMPEDED.name)}

@@ -1,25 +1,23 @@
-"""Jobs that prepare a table, store it per airport and log what happened to its rows."""
+"""Jobs that prepare a table and store it per airport, with figures on what happened to its rows."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import pairwise
-from threading import Thread
 from typing import TypedDict, Unpack
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rampside import columns as c
+from rampside.airports import Airports
 from rampside.plans import modelling_tables as prepared
 from rampside.plans.extracts import Extracts, LiveExtracts, SavedExtracts
 from rampside.plans.modelling_tables import Preparation, PreparedTable
+from rampside.session import concurrently
+from rampside.sources import files
 from rampside.sources.partitioned import save_per_airport
 from rampside.sources.tables import AirportChoice, SourceTables
-
-log = logging.getLogger(__name__)
-
-FIGURES_WAIT_SECONDS = 30
+from rampside.sources.workspace import materialize, output_folder
 
 
 class InputOptions(TypedDict, total=False):
@@ -40,6 +38,7 @@ class PrepareOptions(InputOptions, total=False):
 def open_extracts(
     spark: SparkSession,
     source_dir: str,
+    preparation: Preparation = Preparation(),
     *,
     airports: AirportChoice = None,
     extracts_dir: str | None = None,
@@ -49,10 +48,10 @@ def open_extracts(
 
     `airports` replaces the airports table, to run for fewer airports or other windows.
     """
-    tables = SourceTables(spark, source_dir, airports)
+    tables, knots = SourceTables(spark, source_dir, airports), preparation.threshold_knots
     if extracts_dir is None:
-        return LiveExtracts(tables)
-    return SavedExtracts(spark, extracts_dir, tables.airports, extracts_format)
+        return LiveExtracts(tables, knots)
+    return SavedExtracts(spark, extracts_dir, tables.airports, extracts_format, knots)
 
 
 def prepare_table(
@@ -63,26 +62,34 @@ def prepare_table(
 ) -> DataFrame:
     """Replace the airports' rows in `<output_dir>/<table name>` and return them.
 
-    The share kept by each filter, the size of each split and the table's own figures are
-    gathered during the write, at no further pass over the data, and logged.
+    Beside them, `<table name>_figures` gets a row for each airport that has flights: the share
+    kept by each filter, the size of each split, the table's own figures and the `preparation`.
     """
-    observation = Observation()
-    figures = [F.expr(f"{value} AS {name}") for name, value in _figures(table).items()]
-    candidates = table.candidates(extracts, preparation).observe(observation, *figures)
-    rows = save_per_airport(table.keep(candidates), extracts.airports.codes, output_dir, table.name)
-    _log_figures(table.name, observation)
+    codes, folder = extracts.airports.codes, output_folder(extracts.spark, output_dir)
+    candidates = materialize(table.needed(table.candidates(extracts, preparation)))
+    figures = candidates.groupBy(c.AIRPORT).agg(
+        *(F.expr(f"{value} AS {name}") for name, value in _figures(table).items()),
+        F.lit(preparation.to_json()).alias("preparation"),
+    )
+    rows, _ = concurrently(
+        extracts.spark,
+        lambda: save_per_airport(table.keep(candidates), codes, folder, table.name),
+        lambda: save_per_airport(figures, codes, folder, f"{table.name}_figures"),
+    )
     return rows
 
 
-def _log_figures(name: str, observation: Observation) -> None:
-    """The figures come by an event that a busy cluster may drop, so the wait for them is short."""
-
-    def report() -> None:
-        log.info("prepared %s: %s", name, observation.get)
-
-    reporter = Thread(target=report, daemon=True)
-    reporter.start()
-    reporter.join(FIGURES_WAIT_SECONDS)
+def load_prepared(
+    spark: SparkSession, folder: str, name: str, airports: Airports, preparation: Preparation
+) -> DataFrame:
+    """The airports' rows of a table that `prepare_table` made with this same `preparation`."""
+    figures = spark.read.schema(f"{c.AIRPORT} string, preparation string").parquet(
+        files.join(folder, f"{name}_figures")
+    )
+    for row in figures.where(airports.includes()).collect():
+        if (stored := Preparation.from_json(row.preparation)) != preparation:
+            raise ValueError(f"{name} of {row[c.AIRPORT]} was prepared otherwise: {stored}")
+    return spark.read.parquet(files.join(folder, name)).where(airports.includes())
 
 
 def _figures(table: PreparedTable) -> dict[str, str]:
@@ -105,7 +112,8 @@ def _prepare(
     preparation: Preparation = Preparation(),
     **inputs: Unpack[InputOptions],
 ) -> DataFrame:
-    return prepare_table(table, open_extracts(spark, source_dir, **inputs), output_dir, preparation)
+    extracts = open_extracts(spark, source_dir, preparation, **inputs)
+    return prepare_table(table, extracts, output_dir, preparation)
 
 
 def reconcile_flights(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import product
 from typing import TypedDict
@@ -16,13 +16,15 @@ from rampside import columns as c
 from rampside.functions.times import add_seconds
 from rampside.functions.values import missing_as_category, terminal_of
 from rampside.ml import presets
-from rampside.ml.baseline import FittedBaseline
-from rampside.ml.model import ModelSpec, TaxiModel, score, training_rows
+from rampside.ml.artifacts import artifact_exists, load_artifact, save_artifact
+from rampside.ml.model import ModelSpec, training_rows
 from rampside.ml.runs import RunStore, UnknownRunError
 from rampside.plans import modelling_tables as prepared
 from rampside.plans.extracts import LiveExtracts
-from rampside.plans.training import QUICK_TREES, open_store, train
+from rampside.plans.stored_models import StoredModel
+from rampside.plans.training import open_store, train
 from rampside.session import concurrently
+from rampside.sources import files
 from rampside.sources.partitioned import save_per_airport
 from rampside.sources.tables import SourceTables
 from rampside.sources.workspace import materialize
@@ -39,23 +41,6 @@ class Selection(TypedDict, total=False):
     train_if_missing: bool
 
 
-@dataclass(frozen=True)
-class StoredModel:
-    """A run's model and baseline, limited to the airports that the run was chosen for."""
-
-    run_id: str
-    model: TaxiModel
-    baseline: FittedBaseline
-
-    @classmethod
-    def load(cls, store: RunStore, run_id: str, airports: list[str]) -> StoredModel:
-        """Restore both from the same run."""
-        model = TaxiModel.load(store.spark, store.artifact(run_id, "model"))
-        baseline = FittedBaseline.load(store.spark, store.artifact(run_id, "baseline"))
-        fallbacks = {airport: model.fallbacks[airport] for airport in airports}
-        return cls(run_id, replace(model, fallbacks=fallbacks), baseline)
-
-
 @dataclass(frozen=True)
 class Deployment:
     """One of the four models at every airport that has it, each from the run chosen for it."""
@@ -64,18 +49,26 @@ class Deployment:
     store: RunStore
     parts: list[StoredModel]
 
+    @classmethod
+    def load(cls, store: RunStore, spec: ModelSpec, chosen: dict[str, list[str]]) -> Deployment:
+        """Restore each chosen run for its airports."""
+        loads = (partial(StoredModel.load, store, spec.name, *served) for served in chosen.items())
+        return cls(spec, store, concurrently(store.spark, *loads))
+
+    @property
+    def runs(self) -> dict[str, str]:
+        """The run that serves each airport."""
+        return {code: part.run_id for part in self.parts for code in part.model.airports}
+
     def each(self, work: Callable[[StoredModel], DataFrame]) -> DataFrame:
         """The rows that `work` gives for all chosen runs; usually there is just one."""
-        return reduce(DataFrame.unionByName, map(work, self.parts))
+        union = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return reduce(union, map(work, self.parts))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """The modelled airports' rows with `predicted` and `missing_core_features`."""
         return self.each(lambda part: part.model.transform(part.model.own_rows(rows)))
 
-    def score(self, table: DataFrame) -> DataFrame:
-        """A modelling table scored by model and baseline, ready for the reports."""
-        return self.each(lambda part: score(self.spec, part.model, part.baseline, table))
-
 
 def load_deployment(
     tables: SourceTables,
@@ -85,23 +78,37 @@ def load_deployment(
     run_id: str | None = None,
     rule: str = "most_recent",
     train_if_missing: bool = True,
+    pin_dir: str | None = None,
 ) -> Deployment:
     """Load the pinned `run_id`, else each airport's 'most_recent' or 'best' run.
 
-    If nothing is pinned and the store has no such model, a small one is trained first.
+    If nothing is pinned and the store has no such model, `spec` is trained first. Airports that
+    are left without a model are logged. The first choice made with a `pin_dir` is kept there and
+    holds from then on, so that a stream resumes with the models it began with.
     """
     spark, airports = tables.spark, tables.airports
-    store = open_store(spark, tables.folder, store_dir)
-    chosen = store.choose(spec.name, airports.codes, run_id, rule)
-    if not chosen:
-        if not train_if_missing:
-            raise UnknownRunError(f"{store.folder} holds no {spec.name} model to choose")
-        log.warning("no %s model is stored; training one of %d trees", spec.name, QUICK_TREES)
-        small = presets.customize(spec, trees=QUICK_TREES)
-        run = train(spark, tables.folder, small, store_dir=store.folder, airports=airports)
-        chosen = {run.run_id: run.model.airports}
-    loads = (partial(StoredModel.load, store, *served) for served in chosen.items())
-    return Deployment(spec, store, concurrently(spark, *loads))
+    pin = pin_dir and files.join(pin_dir, "models", spec.name)
+    if pin and artifact_exists(spark, pin):
+        settings, _ = load_artifact(spark, pin)
+        store, chosen = RunStore(spark, settings["store"]), settings["runs"]
+        if run_id is not None and run_id not in chosen:
+            raise ValueError(f"{pin_dir} is served by the runs {list(chosen)}, not by {run_id!r}")
+    else:
+        store = open_store(spark, tables.folder, store_dir)
+        chosen = store.choose(spec.name, airports.codes, run_id, rule)
+        if not chosen:
+            if not train_if_missing:
+                raise UnknownRunError(f"{store.folder} holds no {spec.name} model to choose")
+            log.warning("no %s model is stored; training one", spec.name)
+            new = train(spark, tables.folder, spec, store_dir=store.folder, airports=airports)
+            chosen = {new.stored.run_id: new.stored.model.airports}
+        if pin:
+            save_artifact(spark, pin, {"store": files.qualified(spark, store.folder), "runs": chosen})
+
+    deployment = Deployment.load(store, spec, chosen)
+    if missing := [code for code in airports.codes if code not in deployment.runs]:
+        log.warning("there is no %s model for %s", spec.name, ", ".join(missing))
+    return deployment
 
 
 @dataclass(frozen=True)
@@ -112,11 +119,11 @@ class BothLegs:
     ramp: Deployment
 
     @classmethod
-    def load(cls, tables: SourceTables, impeded: bool, store_dir: str | None = None) -> BothLegs:
-        """The most recent in-traffic or free-flow models."""
+    def load(cls, tables: SourceTables, impeded: bool, **selection) -> BothLegs:
+        """The in-traffic or the free-flow models, as `load_deployment` selects them."""
         kind = "impeded" if impeded else "unimpeded"
         specs = (presets.MODELS[f"{kind}_{leg}"] for leg in ("ama", "ramp"))
-        loads = (partial(load_deployment, tables, spec, store_dir=store_dir) for spec in specs)
+        loads = (partial(load_deployment, tables, spec, **selection) for spec in specs)
         return cls(*concurrently(tables.spark, *loads))
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -132,8 +139,12 @@ class BothLegs:
 
 
 def _score_leg(rows: DataFrame, part: StoredModel, leg: str) -> DataFrame:
-    scored = part.baseline.transform(part.model.transform(part.model.own_rows(rows)))
-    return scored.drop("used_default").withColumnsRenamed(
+    scored = part.model.transform(part.model.own_rows(rows))
+    if part.baseline:
+        scored = part.baseline.transform(scored).drop("used_default")
+    else:
+        scored = scored.withColumn("predicted_baseline", F.expr("double(NULL)"))
+    return scored.withColumnsRenamed(
         {
             "predicted": f"predicted_{leg}",
             "predicted_baseline": f"baseline_{leg}",
@@ -180,7 +191,7 @@ def unimpeded_time_matrix(
 ) -> DataFrame:
     """Publish both free-flow models as a table of every runway, terminal and carrier seen.
 
-    The table is the product of an airport's three lists, so its size does not follow the flights.
+    The table is the product of an airport's three lists; free-text stands lengthen one of them.
     """
     tables = SourceTables(spark, source_dir)
     axes = {"terminal": terminal_of(c.STAND), "carrier_category": missing_as_category("carrier")}

@@ -4,21 +4,23 @@ import hashlib
 import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rampside import __version__
 from rampside import columns as c
-from rampside.airports import Airports
-from rampside.ml import presets
-from rampside.ml.checks import OutputRules, check_scores, run_all_checks
-from rampside.ml.model import ModelSpec, TaxiModel, fit_with_baseline, score
+from rampside.airports import Airports, Exclusions
+from rampside.ml import checks, presets
+from rampside.ml.checks import OutputRules
+from rampside.ml.model import ModelSpec, Regressor, TaxiModel, fit_with_baseline, score
 from rampside.ml.reports import performance_report, undelayed_report
 from rampside.ml.runs import RunStore
 from rampside.ml.samples import export_sample
-from rampside.plans.modelling_tables import MODELLING_TABLES, Preparation
-from rampside.plans.prepare import InputOptions, open_extracts, prepare_table
+from rampside.plans.modelling_tables import FEATURE_TABLES, Preparation
+from rampside.plans.prepare import InputOptions, load_prepared, open_extracts, prepare_table
+from rampside.plans.stored_models import StoredModel
 from rampside.session import concurrently
 from rampside.sources import files
 from rampside.sources.partitioned import save_per_airport
@@ -27,9 +29,6 @@ from rampside.sources.workspace import shared_folder
 
 log = logging.getLogger(__name__)
 
-# The size of the models that the `train_*` shortcuts fit; `trees=None` asks for the preset.
-QUICK_TREES = 20
-
 
 class TrainOptions(InputOptions, total=False):
     """`InputOptions` and the further arguments of `train`."""
@@ -37,29 +36,27 @@ class TrainOptions(InputOptions, total=False):
     store_dir: str | None
     prepared_dir: str | None
     preparation: Preparation
+    exclusions: Exclusions | None
+    rules: OutputRules
+    register: bool
     tags: Mapping[str, str] | None
 
 
 @dataclass(frozen=True)
 class TrainingResult:
-    """What a training run made. All of it is also in `store`, under `run_id`."""
+    """What a training run made. All of it is also in `store`."""
 
     store: RunStore
-    run_id: str
-    model: TaxiModel
+    stored: StoredModel
     scored: DataFrame
     unfitted_airports: list[str]
 
 
 def open_store(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> RunStore:
-    """The run store in `store_dir`, else one that belongs to the source folder as it now is.
-
-    The default is named after the source files, so models never outlive the data they fit.
-    """
+    """The run store in `store_dir`, else one that is named after the source folder."""
     if store_dir is None:
-        state = repr((__version__, str(source_dir), files.list_folder(spark, source_dir)))
-        name = hashlib.sha256(state.encode()).hexdigest()[:16]
-        store_dir = files.join(shared_folder(spark), "runs", name)
+        name = hashlib.sha256(files.qualified(spark, source_dir).encode()).hexdigest()[:16]
+        store_dir = files.join(shared_folder(spark), "runs", __version__, name)
     return RunStore(spark, str(store_dir))
 
 
@@ -71,54 +68,60 @@ def train(
     store_dir: str | None = None,
     prepared_dir: str | None = None,
     preparation: Preparation = Preparation(),
+    exclusions: Exclusions | None = None,
+    rules: OutputRules = OutputRules(),
+    register: bool = True,
     tags: Mapping[str, str] | None = None,
     **inputs: Unpack[InputOptions],
 ) -> TrainingResult:
     """Run a model's full job for every airport, as a new run.
 
     With `prepared_dir`, the job resumes from the modelling table that a prepare job saved there.
+    `exclusions` add to the airports' own, and `rules` say what the checks ask of predictions.
+    Unless it is to `register`, the model is stored but not put in service.
     """
-    extracts = open_extracts(spark, source_dir, **inputs)
-    airports, store = extracts.airports, open_store(spark, source_dir, store_dir)
-    classes = SourceTables(spark, source_dir)["aircraft_classes"] if spec.needs_classes else None
+    tables = SourceTables(spark, source_dir, inputs.pop("airports", None))
+    airports = tables.airports.excluding(exclusions or {})
+    store = open_store(spark, source_dir, store_dir)
+    classes = tables["aircraft_classes"] if spec.needs_classes else None
 
-    params = run_parameters(spec, airports, preparation)
+    params = run_parameters(spec, airports, preparation, rules=asdict(rules))
     with store.start(spec.name, params, job="train") as run:
         run.tags |= tags or {}
         folder = store.artifact(run.run_id)
         if prepared_dir is None:
-            table = prepare_table(MODELLING_TABLES[spec.table], extracts, folder, preparation)
+            extracts = open_extracts(spark, source_dir, preparation, airports=airports, **inputs)
+            table = prepare_table(FEATURE_TABLES[spec.table], extracts, folder, preparation)
         else:
-            table = spark.read.parquet(files.join(prepared_dir, spec.table))
-            table = table.where(airports.includes())
+            table = load_prepared(spark, prepared_dir, spec.table, airports, preparation)
 
         model, baseline = fit_with_baseline(spec, table, airports, classes)
+        stored = StoredModel(run.run_id, model, baseline, preparation)
         run.failed = [code for code in airports.codes if code not in model.airports]
         if run.failed:
             log.warning("%s has no training rows at %s", spec.name, ", ".join(run.failed))
+        log_metrics = partial(store.log_metrics, run.run_id)
 
-        def score_and_report() -> DataFrame:
-            rows = score(spec, model, baseline, table)
-            rows = save_per_airport(rows, model.airports, folder, "scored")
-            store.log_metrics(run.run_id, full_report(spec, rows))
+        def store_and_report() -> DataFrame:
+            rows = stored.save(store, spec.name, score(spec, model, baseline, table))
+            log_metrics(full_report(spec, rows))
             return rows
 
         modelled = model.own_rows(table)
         sample_dir = files.join(folder, "sample")
         scored, *_ = concurrently(
             spark,
-            score_and_report,
-            lambda: store.log_metrics(run.run_id, check_scores(check_model(model, table))),
+            store_and_report,
+            lambda: log_metrics(checks.check_scores(check_model(model, table, rules))),
+            lambda: log_metrics(checks.verdict_scores(judge_validity(model, table, rules))),
             lambda: export_sample(modelled, model.inputs, spec.target, sample_dir, model.airports),
-            lambda: model.save(spark, files.join(folder, "model")),
-            lambda: baseline.save(spark, files.join(folder, "baseline")),
         )
-        run.stored_model = True
-    return TrainingResult(store, run.run_id, model, scored, run.failed)
+        run.stored_model = register
+    return TrainingResult(store, stored, scored, run.failed)
 
 
 def run_parameters(
-    spec: ModelSpec, airports: Airports, preparation: Preparation = Preparation()
+    spec: ModelSpec, airports: Airports, preparation: Preparation = Preparation(), **more: Any
 ) -> dict[str, dict[str, Any]]:
     """Per airport, everything that is needed to repeat a run."""
     shared = {
@@ -126,6 +129,7 @@ def run_parameters(
         "regressor": type(spec.regressor).__name__,
         **asdict(spec.regressor),
         "preparation": asdict(preparation),
+        **more,
     }
     return {airport.airport_icao: shared | asdict(airport) for airport in airports}
 
@@ -142,8 +146,16 @@ def check_model(
     model: TaxiModel, table: DataFrame, rules: OutputRules = OutputRules()
 ) -> DataFrame:
     """The eight model checks over every row of a modelling table that the model covers."""
-    rows, excluded = model.own_rows(table), model.guard.excluded_runways
-    return run_all_checks(model.transform, rows, model.inputs, excluded, rules)
+    rows, excluded = model.own_rows(table), model.guard.exclusions
+    return checks.run_all_checks(model.transform, rows, model.inputs, excluded, rules)
+
+
+def judge_validity(
+    model: TaxiModel, table: DataFrame, rules: OutputRules = OutputRules()
+) -> DataFrame:
+    """Per airport, whether the model answers enough of a table's rows without its fallback."""
+    unaided = partial(model.transform, fall_back=False)
+    return checks.validity_verdict(unaided, model.own_rows(table), model.inputs, rules)
 
 
 def predictions(spec: ModelSpec, scored: DataFrame) -> DataFrame:
@@ -156,7 +168,7 @@ def predictions(spec: ModelSpec, scored: DataFrame) -> DataFrame:
         "carrier",
         "actual",
         "predicted",
-        "predicted_baseline",
+        *(["predicted_baseline"] if "predicted_baseline" in scored.columns else []),
         c.FLAGGED,
         *([c.UNIMPEDED] if spec.unimpeded_only else []),
     )
@@ -167,8 +179,8 @@ def _train_preset(
     source_dir: str,
     preset: ModelSpec,
     *,
-    regressor: str | None = None,
-    trees: int | None = QUICK_TREES,
+    regressor: Regressor | str | None = None,
+    trees: int | None = None,
     **options: Unpack[TrainOptions],
 ) -> DataFrame:
     spec = presets.customize(preset, regressor, trees)
@@ -178,7 +190,7 @@ def _train_preset(
 class ShortcutOptions(TrainOptions, total=False):
     """`TrainOptions`, and the arguments of `presets.customize`."""
 
-    regressor: str | None
+    regressor: Regressor | str | None
     trees: int | None
 
 

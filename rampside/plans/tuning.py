@@ -1,5 +1,6 @@
 """Choosing a regressor and the number of its trees."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,11 +10,11 @@ from rampside import columns as c
 from rampside.functions import metrics
 from rampside.ml import presets
 from rampside.ml.boosting import Boosting
-from rampside.ml.model import ModelSpec, TaxiModel, fit_variants, score, training_rows
+from rampside.ml.model import ModelSpec, Regressor, TaxiModel, fit_variants, score, training_rows
 from rampside.plans.extracts import LiveExtracts
 from rampside.plans.flights import ramp_arrivals
 from rampside.plans.modelling_tables import FEATURE_TABLES
-from rampside.plans.training import QUICK_TREES, full_report, open_store, run_parameters
+from rampside.plans.training import full_report, open_store, run_parameters
 from rampside.session import concurrently
 from rampside.sources.tables import SourceTables
 from rampside.sources.workspace import materialize
@@ -63,21 +64,24 @@ def compare_regressors(
     source_dir: str,
     *,
     preset: ModelSpec = presets.IMPEDED_RAMP,
-    trees: int | None = QUICK_TREES,
+    trees: int | None = None,
+    regressors: Mapping[str, Regressor] | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Fit a model with each tree regressor and compare them and the baseline on the test flights.
 
-    Each fit is logged as a run of its own, but none of the models is stored.
+    `regressors` replace the presets of the same names. Each fit is logged as a run of its own,
+    but none of the models is stored.
     """
     tables, store = SourceTables(spark, source_dir), open_store(spark, source_dir, store_dir)
     airports = tables.airports
-    specs = [presets.customize(preset, name, trees) for name in presets.TREE_REGRESSORS]
+    chosen = [(regressors or {}).get(name, name) for name in presets.TREE_REGRESSORS]
+    specs = [presets.customize(preset, regressor, trees) for regressor in chosen]
     table = materialize(FEATURE_TABLES[preset.table].build(LiveExtracts(tables)))
-    regressors = [spec.regressor for spec in specs]
+    variants = [spec.regressor for spec in specs]
     models, baseline = concurrently(
         spark,
-        lambda: fit_variants(preset, regressors, table, airports, tables["aircraft_classes"]),
+        lambda: fit_variants(preset, variants, table, airports, tables["aircraft_classes"]),
         lambda: preset.baseline.fit(training_rows(table), preset.target),
     )
 

@@ -1,6 +1,5 @@
 """Reconciling, traffic features, filters and splits, on hand-made flights."""
 
-import logging
 from datetime import timedelta
 
 import pytest
@@ -18,7 +17,7 @@ def sources(folder, flights, settings=None, **tables):
     return write_sources(folder, airports=[airport(**settings or {})], flights=numbered, **tables)
 
 
-def test_reconciling(spark, tmp_path, caplog):
+def test_reconciling(spark, tmp_path):
     def detection(number, gufi, runway, landing):
         seen = {"arrival_aerodrome_iata_name": "AAA", "points_on_runway": True}
         return {
@@ -37,10 +36,8 @@ def test_reconciling(spark, tmp_path, caplog):
         detection(1, "detected", "23", 29.1),
         detection(3, "round_trip", "23", 0),
     ]
-    with caplog.at_level(logging.INFO, "rampside"):
-        rows = prepare.reconcile_flights(
-            spark, sources(tmp_path, flights, runway_detections=detections)
-        )
+    folder = sources(tmp_path, flights, runway_detections=detections)
+    rows = prepare.reconcile_flights(spark, folder, output_dir=tmp_path)
 
     durations = (c.AMA_TIME, c.RAMP_TIME, c.TOTAL_TIME)
     assert by_key(rows, c.FLIGHT, c.RUNWAY, *durations, "isdeparture") == {
@@ -49,7 +46,9 @@ def test_reconciling(spark, tmp_path, caplog):
         "filled": ("05", 120, None, 400, False),
         "round_trip": ("05", 120, 180, 300, False),
     }
-    assert "'arrival_flags_cleared': 0, 'departure_flags_cleared': 1" in caplog.text
+    figures = spark.read.parquet(f"{tmp_path}/reconciled_figures")
+    cleared = by_key(figures, c.AIRPORT, "arrival_flags_cleared", "departure_flags_cleared")
+    assert cleared == {"XAAA": (0, 1)}
 
 
 def test_surface_counts_across_midnight_and_at_phase_boundaries(spark, tmp_path):
@@ -105,15 +104,16 @@ def test_the_random_split_follows_its_share_and_seed(spark, tmp_path):
     assert usual < half and len(usual & reseeded) < 130
 
 
-def test_impeded_rows_need_only_the_features_asked_for(spark, tmp_path, caplog):
+def test_impeded_rows_need_only_the_features_asked_for(spark, tmp_path):
     flights = [
         arrival("whole"), arrival("untyped") | {"aircraft_type": ""}, arrival("still", ramp=0)
     ]
     folder = sources(tmp_path, [*flights, departure("leaving")])
-    with caplog.at_level(logging.INFO, "rampside"):
-        rows = prepare.prepare_impeded(spark, folder, features=["carrier", c.SURFACE_TOTAL])
+    features = ["carrier", c.SURFACE_TOTAL]
+    rows = prepare.prepare_impeded(spark, folder, features=features, output_dir=tmp_path)
     assert by_key(rows, c.FLIGHT, c.SURFACE_TOTAL) == {"whole": 3, "untyped": 3}
-    assert "'rows_kept': 2" in caplog.text
+    figures = spark.read.parquet(f"{tmp_path}/impeded_figures")
+    assert by_key(figures, c.AIRPORT, "rows_kept", "percent_kept_by_arrivals") == {"XAAA": (2, 75)}
 
 
 def test_preparing_from_saved_csv_extracts_gives_the_same_table(spark, dirty_dir, tmp_path):
