@@ -1,5 +1,6 @@
 """How busy the surface and the stand are at the instant of each landing."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,8 @@ from rampside.sources.tables import SourceTables
 from rampside.sources.workspace import materialize
 
 # Per count: the direction that passes through the phase, and the phase's start and end.
-PHASES = {
+Phases = Mapping[str, tuple[str, str, str]]
+PHASES: Phases = {
     "arr_runway_ama_count": ("isarrival", c.LANDING, c.RAMP_ENTRY),
     "ama_gate_count": ("isarrival", c.RAMP_ENTRY, c.PARKING),
     "dep_stand_ama_count": ("isdeparture", c.PUSHBACK, c.RAMP_EXIT),
@@ -35,29 +37,29 @@ MOVEMENT_COLUMNS = (
 )
 
 
-def taxi_phases(movements: DataFrame) -> DataFrame:
+def taxi_phases(movements: DataFrame, phases: Phases = PHASES) -> DataFrame:
     """A row per flight and phase of its direction: airport, `kind`, `start` and `end`."""
-    phases = ", ".join(
-        f"'{kind}', {flag}, {start}, {end}" for kind, (flag, start, end) in PHASES.items()
-    )
-    stacked = f"stack({len(PHASES)}, {phases}) AS (kind, applies, start, `end`)"
+    listed = ", ".join(f"'{kind}', {', '.join(columns)}" for kind, columns in phases.items())
+    stacked = f"stack({len(phases)}, {listed}) AS (kind, applies, start, `end`)"
     return movements.selectExpr(c.AIRPORT, stacked).where("applies").drop("applies")
 
 
-def with_surface_counts(arrivals: DataFrame, movements: DataFrame) -> DataFrame:
+def with_surface_counts(
+    arrivals: DataFrame, movements: DataFrame, phases: Phases = PHASES
+) -> DataFrame:
     """Add how many other flights are in each taxi phase when each arrival lands.
 
     `movements` has one row per airport and flight, and `arrivals` are some of those rows.
     """
     counted = count_open_intervals(
-        arrivals, taxi_phases(movements), [c.AIRPORT], c.LANDING, list(PHASES)
+        arrivals, taxi_phases(movements, phases), [c.AIRPORT], c.LANDING, list(phases)
     )
     itself = {
         kind: f"if({flag} AND {start} <= {c.LANDING} AND {c.LANDING} < {end}, 1, 0)"
-        for kind, (flag, start, end) in PHASES.items()
+        for kind, (flag, start, end) in phases.items()
     }
-    others = {kind: F.expr(f"{kind} - {itself[kind]}") for kind in PHASES}
-    return counted.withColumns(others).withColumn(c.SURFACE_TOTAL, F.expr(" + ".join(PHASES)))
+    others = {kind: F.expr(f"{kind} - {itself[kind]}") for kind in phases}
+    return counted.withColumns(others).withColumn(c.SURFACE_TOTAL, F.expr(" + ".join(phases)))
 
 
 def with_gate_occupancy(

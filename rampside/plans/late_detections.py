@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rampside import columns as c
 from rampside.functions.times import whole_seconds_between
-from rampside.sources.keyed import MergedTable
+from rampside.sources.keyed import MergedTable, hash_part
 from rampside.sources.schemas import INTEGER, TEXT, TIME, schema
 
 # Each starts with its load order, so that the smallest struct is the one loaded first.
@@ -22,7 +22,7 @@ class DetectedLandings:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, _STORED, _firsts)
+        self._table = MergedTable(spark, path, _STORED, _firsts, hash_part(c.FLIGHT))
 
     def add_flights(self, flights: DataFrame) -> None:
         """Merge a batch of flights rows."""

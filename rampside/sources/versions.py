@@ -1,7 +1,7 @@
 """A data set whose every save is kept as a numbered version."""
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,9 +25,13 @@ class VersionedTable:
     spark: SparkSession
     path: str
     schema: StructType
+    partition_by: tuple[str, ...] = ()
+    _own_attempts: dict[int, str] = field(default_factory=dict, init=False, compare=False)
 
-    def save(self, rows: DataFrame, version: int | None = None, rows_per_file: int = 0) -> int:
-        """Store `rows` as `version`, by default the next one, and return its number."""
+    def save(
+        self, rows: DataFrame, version: int | None = None, rows_per_file: int = 0, note: str = ""
+    ) -> int:
+        """Store `rows` and a `note` as `version`, by default the next one; return its number."""
         versions = self.versions()
         if version is None:
             version = max(versions, default=0) + 1
@@ -35,10 +39,24 @@ class VersionedTable:
             raise ValueError(f"version {version} of {self.path} is already saved")
         attempt = f"{version:010d}-{uuid.uuid4().hex}"
         writer = rows.select(self.schema.names).write.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(files.join(self.path, "data", attempt))
+        writer.parquet(files.join(self.path, "data", attempt), partitionBy=list(self.partition_by))
+        if note:
+            files.write_text(self.spark, files.join(self.path, "data", attempt, "_note"), note)
         files.write_text(self.spark, files.join(self.path, "complete", attempt), "")
+        self._own_attempts[version] = attempt
         return version
 
+    def note(self, version: int) -> str:
+        """The note that was saved with a version."""
+        return files.read_text(self.spark, files.join(self.folders()[version], "_note"))
+
+    def discard_own(self, up_to: int) -> None:
+        """Remove the versions up to this one that this very object has saved."""
+        for version in [version for version in self._own_attempts if version <= up_to]:
+            attempt = self._own_attempts.pop(version)
+            for folder in ("complete", "data"):
+                files.remove_own(self.spark, files.join(self.path, folder, attempt))
+
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
         return sorted(self.folders())

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from rampside import columns as c
 from rampside.airports import Airports
 from rampside.functions.times import seconds_between
-from rampside.operators.joins import salted_join
+from rampside.operators.dedupe import first_per_key
 from rampside.plans.estimates import estimated_taxi_seconds, last_message_before
-from rampside.plans.flights import arriving_at, first_rows
+from rampside.plans.flights import arriving_at
 from rampside.sources import files
-from rampside.sources.keyed import DELETED, MergedTable, UpsertTable
+from rampside.sources.keyed import DELETED, HASH_PARTS, MergedTable, UpsertTable, hash_part
 from rampside.sources.schemas import INTEGER, NUMBER, TEXT, TIME, schema
 from rampside.sources.tables import SourceTables
-from rampside.sources.workspace import output_folder
+from rampside.sources.workspace import materialize, output_folder
 from rampside.streaming.feeds import StreamJob, merge_job, stream_table
 
 # Both start with the time and the identifier by which one message is preferred to another.
@@ -44,13 +44,18 @@ def _latest_and_first(candidates: DataFrame) -> DataFrame:
 
 
 def estimate_at_landing_job(
-    flights: DataFrame, messages: DataFrame, airports: Airports, folder: str
+    flights: DataFrame,
+    messages: DataFrame,
+    airports: Airports,
+    folder: str,
+    hash_parts: int = HASH_PARTS,
 ) -> StreamJob:
     """Keep each arrival's last estimate recorded before it landed, whichever stream is behind.
 
     A late flights row can move or withdraw a landing, which a stream-stream join cannot take
-    back. So both streams are kept in a narrow history, and each batch matches the flights it
-    mentions anew.
+    back. So each flight's first row is kept with the message chosen for it, and new messages are
+    compared with that one. Older messages are read only when a flight gets a new first row, and
+    only from that flight's part of the history, of which there are `hash_parts`.
     """
     spark = flights.sparkSession
     landings = flights.select(c.FLIGHT, "row_id", c.DESTINATION, c.LANDING)
@@ -58,21 +63,35 @@ def estimate_at_landing_job(
         c.FLIGHT, "message_id", "record_timestamp", "airline_taxi_seconds"
     )
     both = landings.unionByName(estimates, allowMissingColumns=True)
-    history = MergedTable(spark, files.join(folder, "history"), both.schema, lambda rows: rows)
-    table = UpsertTable(spark, files.join(folder, "table"), _AT_LANDING, [c.FLIGHT])
+    part = hash_part(c.FLIGHT, hash_parts)
+    history = MergedTable(spark, files.join(folder, "history"), both.schema, lambda rows: rows, part)
+    chosen = UpsertTable(spark, files.join(folder, "chosen"), both.schema, [c.FLIGHT], part=part)
+    table = UpsertTable(spark, files.join(folder, "table"), _AT_LANDING, [c.FLIGHT], part=part)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         history.apply(batch, batch_id)
-        mentioned = history.batch(batch_id).select(c.FLIGHT).distinct()
-        known = history.read()
-        versions = known.where("row_id IS NOT NULL").select(landings.columns)
-        firsts = first_rows(salted_join(versions, mentioned, [c.FLIGHT], "left_semi"))
-        arrivals = arriving_at(firsts, airports)
-        sent = known.where("record_timestamp IS NOT NULL").select(estimates.columns)
-        age = seconds_between("record_timestamp", c.LANDING)
-        matched = last_message_before(arrivals, sent).withColumn("estimate_age_seconds", age)
-        cleared = mentioned.withColumn(DELETED, F.lit(True))
-        table.upsert(matched.unionByName(cleared, allowMissingColumns=True), batch_id)
+        news = history.batch(batch_id)
+        known = chosen.read(batch_id, chosen.parts_of(news))
+        known = known.join(news.select(c.FLIGHT).distinct(), c.FLIGHT, "left_semi")
+        versions = known.selectExpr("*", "false AS is_new").union(
+            news.where("row_id IS NOT NULL").selectExpr("*", "true")
+        )
+        firsts = materialize(first_per_key(versions, [c.FLIGHT], "row_id", "is_new"))
+        arrivals = arriving_at(firsts, airports).where(f"{c.LANDING} IS NOT NULL")
+
+        moved = arrivals.where("is_new").select(c.FLIGHT)
+        older = history.read(batch_id, history.parts_of(moved)).join(moved, c.FLIGHT, "left_semi")
+        rivals = news.union(older).union(firsts.drop("is_new")).select(estimates.columns)
+        rivals = materialize(rivals.where("record_timestamp IS NOT NULL"))
+        winners = last_message_before(arrivals.select(c.FLIGHT, c.LANDING), rivals).drop(c.LANDING)
+        chosen.upsert(firsts.select(landings.columns).join(winners, c.FLIGHT, "left"), batch_id)
+
+        shown = {
+            c.AIRPORT: F.col(c.DESTINATION),
+            "estimate_age_seconds": seconds_between("record_timestamp", c.LANDING),
+            DELETED: F.isnull("message_id"),
+        }
+        table.upsert(chosen.batch(batch_id).withColumns(shown), batch_id)
 
     return StreamJob(both, apply_batch, table, folder)
 

@@ -7,7 +7,7 @@ from rampside import columns as c
 from rampside.plans.flights import leg_durations, recorded_arrivals, resolve_resources
 from rampside.plans.speeds import THRESHOLD_KNOTS, reports_after_landing
 from rampside.sources import files
-from rampside.sources.keyed import MergedTable
+from rampside.sources.keyed import MergedTable, hash_part
 from rampside.sources.schemas import FLAG, INTEGER, NUMBER, TEXT, schema
 from rampside.sources.tables import SourceTables
 from rampside.sources.workspace import materialize, output_folder
@@ -42,7 +42,8 @@ def speed_fraction_job(
     Each batch is joined as a batch, so that a stuck track in it is found and spread out, and
     its counts are added to the table's.
     """
-    table = MergedTable(arrivals.sparkSession, files.join(folder, "table"), _SPEED_COUNTS, _add_up)
+    spark, path = arrivals.sparkSession, files.join(folder, "table")
+    table = MergedTable(spark, path, _SPEED_COUNTS, _add_up, hash_part(c.FLIGHT))
 
     def apply_batch(reports: DataFrame, batch_id: int) -> None:
         fast = (F.col("knots") >= threshold_knots).cast("long")

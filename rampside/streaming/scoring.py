@@ -78,9 +78,13 @@ def stream_score_model(
     store_dir: str | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Score the new flight summaries with the free-flow ramp model; return all predictions."""
+    """Score the new flight summaries with the free-flow ramp model; return all predictions.
+
+    A `work_dir` keeps to the models of its first start, whatever is trained later.
+    """
     tables, folder = SourceTables(spark, source_dir), output_folder(spark, work_dir)
-    model = load_deployment(tables, presets.UNIMPEDED_RAMP, store_dir=store_dir, run_id=run_id)
+    selection = {"store_dir": store_dir, "run_id": run_id, "pin_dir": folder}
+    model = load_deployment(tables, presets.UNIMPEDED_RAMP, **selection)
     scored = scored_flights(stream_table(tables, "flights", folder), model)
     prediction_writer(scored, folder).trigger(availableNow=True).start().awaitTermination()
     return spark.read.schema(scored.schema).parquet(files.join(folder, "table"))

@@ -1,5 +1,5 @@
 -- Whether a departure planned for the next 30 minutes, or overdue, is still at the arrival's stand.
--- uses: first_flight_rows
+-- uses: latest_flight_rows
 WITH stands AS (
     SELECT
         *,
@@ -7,7 +7,7 @@ WITH stands AS (
             AS stand_in,
         nullif(coalesce(departure_stand_actual, departure_stand_user, departure_stand_airline), '')
             AS stand_out
-    FROM first_flight_rows
+    FROM latest_flight_rows
 )
 SELECT
     gufi, airport_icao,

@@ -1,5 +1,6 @@
 """The four models from raw tables to serving: exact where SQL can say, by accuracy elsewhere."""
 
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -23,6 +24,7 @@ JOBS = {
     "impeded_ramp": (training.train_impeded_ramp, validation.validate_impeded_ramp, 0.9),
     "impeded_ama": (training.train_impeded_ama, validation.validate_impeded_ama, 0.9),
 }
+SMALL_TREES = 20
 IN_VALIDATION_WINDOW = """
     WITH moved AS (
         SELECT * REPLACE (validate_start_time AS start_time, validate_end_time AS end_time,
@@ -46,9 +48,19 @@ def run(spark, source, store):
     return lambda job, **options: job(spark, source, store_dir=store.folder, **options).toPandas()
 
 
+def small(regressor):
+    """A few trees which, if they are boosted, take long steps on all features."""
+    if regressor == presets.RANDOM_FOREST:
+        return regressor.with_trees(SMALL_TREES)
+    return replace(regressor, trees=SMALL_TREES, rate=0.3, feature_share=1.0)
+
+
 @pytest.fixture(scope="module")
 def trained(spark, run):
-    scored = concurrently(spark, *(partial(run, train) for train, *_ in JOBS.values()))
+    def train(name):
+        return run(JOBS[name][0], regressor=small(presets.MODELS[name].regressor))
+
+    scored = concurrently(spark, *(partial(train, name) for name in JOBS))
     return {name: rows.set_index(c.AIRPORT_FLIGHT).sort_index() for name, rows in zip(JOBS, scored)}
 
 
@@ -121,13 +133,14 @@ def test_a_training_run_stores_its_artifacts_parameters_and_figures(store, train
     finished = records[records.run_status == "FINISHED"]
     assert set(finished[c.AIRPORT]) == set(scored.index.levels[0]) and len(records) == 8
     (run_id,) = set(records.run_id)
-    assert {"param_name": "trees", "param_value": str(training.QUICK_TREES)} in [
+    assert {"param_name": "trees", "param_value": str(SMALL_TREES)} in [
         param.asDict() for param in finished.params.iloc[0]
     ]
 
     folder = Path(store.artifact(run_id))
     stored = {path.name for path in folder.iterdir()}
-    assert stored == {spec.table, "model", "baseline", "scored", "sample"}
+    assert stored == {spec.table, f"{spec.table}_figures", "models", "sample"}
+    assert {"model", "baseline", "scored"} < {path.name for path in folder.glob(f"models/{name}/*")}
     busiest = scored.groupby(c.AIRPORT).size().idxmax()
     inputs, targets = (
         pd.concat(map(pd.read_csv, folder.glob(f"sample/{part}/airport_icao={busiest}/*.csv")))
@@ -140,7 +153,8 @@ def test_a_training_run_stores_its_artifacts_parameters_and_figures(store, train
     patterns += ["undelayed_{}_test"] if spec.undelayed else []
     checks = {row.metric_name for row in logged if row.metric_name.startswith("check_")}
     assert len(checks) == 8
-    assert {row.metric_name for row in logged} - checks == {
+    figures = {row.metric_name for row in logged} - checks - {"percent_nulls_core"}
+    assert figures == {"valid_share", "valid_ok"} | {
         pattern.format(metric) for pattern in patterns for metric in spec.metrics
     }
 
@@ -167,6 +181,16 @@ def test_the_report_on_a_stored_model_follows_from_its_predictions(trained, run)
         assert np.allclose(report.loc[f"{prefix}tilted_loss_test"], losses)
 
 
+def test_validity_verdicts_count_each_runs_own_rows(trained, run):
+    verdicts = run(validation.model_validity_verdict).set_index(["model_name", c.AIRPORT])
+    for name, scored in trained.items():
+        own, flags = verdicts.loc[name].sort_index(), scored.groupby(c.AIRPORT)[c.FLAGGED]
+        assert own.predictions.equals(flags.size()) and own.core_nulls.equals(flags.sum())
+    assert (verdicts.null_predictions - verdicts.core_nulls).between(0, 20).all()
+    assert verdicts.valid_ok.equals(100 * verdicts.null_predictions <= verdicts.predictions)
+    assert verdicts.valid_ok.any() and not verdicts.valid_ok.all()
+
+
 def test_a_pinned_run_that_is_not_stored_fails(run):
     with pytest.raises(UnknownRunError, match="no unimpeded_ramp model of run 'gone'"):
         run(validation.validate_unimpeded_ramp, run_id="gone")
@@ -266,7 +290,7 @@ def test_the_stream_is_scored_exactly_as_the_batch(source, trained, run):
 
 def test_live_predictions_beat_the_baselines_on_test_flights(source, trained, run):
     live = run(traffic.stream_score_impeded_live).set_index(c.AIRPORT_FLIGHT).sort_index()
-    counts = sql_rows(source, "recorded_surface_counts").set_index(c.AIRPORT_FLIGHT).sort_index()
+    counts = sql_rows(source, "live_surface_counts").set_index(c.AIRPORT_FLIGHT).sort_index()
     assert live[list(c.TRAFFIC_COUNTS)].equals(counts)
     held = sql_rows(source, "stands_held_at_landing").set_index(c.AIRPORT_FLIGHT).sort_index()
     assert held[c.GATE_OCCUPIED].any() and live[[c.GATE_OCCUPIED]].equals(held)
@@ -280,7 +304,10 @@ def test_live_predictions_beat_the_baselines_on_test_flights(source, trained, ru
 
 
 def test_regressors_are_compared_on_the_same_flights_and_logged(store, trained, run):
-    rows = run(tuning.compare_regressors).set_index([c.AIRPORT, "regressor"]).unstack()
+    choices = {n: presets.customize(presets.IMPEDED_RAMP, n) for n in presets.TREE_REGRESSORS}
+    regressors = {name: small(spec.regressor) for name, spec in choices.items()}
+    rows = run(tuning.compare_regressors, regressors=regressors)
+    rows = rows.set_index([c.AIRPORT, "regressor"]).unstack()
     held_out = trained["impeded_ramp"].query(f"split_group == 'test' and not {c.FLAGGED}")
     assert rows.test_rows.eq(held_out.groupby(c.AIRPORT).size(), axis=0).all(axis=None)
     for regressor, column in [

@@ -5,6 +5,9 @@ import re
 import pytest
 
 from rampside import columns as c
+from rampside.airports import Airport, Airports
+from rampside.ml.encoding import FeatureSet
+from rampside.ml.guard import Guard
 from rampside.plans import airline_accuracy, audits, baselines, congestion, features, run_history
 from rampside.plans.extracts import EXTRACT_NAMES, LiveExtracts
 from rampside.plans.modelling_tables import COMMON, IN_TRAFFIC
@@ -50,6 +53,20 @@ def test_reconciling_shuffles_each_source_once_after_dropping_local_repeats(plan
     assert "row_number(), 1, Partial" in plan
 
 
+def test_runways_are_broadcast_even_when_stands_are_too_many_for_it(spark, plan_of):
+    rows = spark.range(50_000).selectExpr(
+        f"if(id > 9, 'XAAA', 'XBBB') {c.AIRPORT}",
+        f"string(id % 3) {c.RUNWAY}",
+        f"md5(string(id)) {c.STAND}",
+    )
+    guard = Guard.fit(rows, Airports([Airport("XAAA", at(0), at(1))]))
+    encoder = FeatureSet(("runway", "stand")).fit(rows, c.RAMP_TIME)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        plan = plan_of(encoder.transform(guard.transform(rows)))
+    shuffles = re.findall(r"Exchange hashpartitioning.*", plan)
+    assert shuffles and all("stand" in shuffle and "runway" not in shuffle for shuffle in shuffles)
+
+
 def test_the_timeline_of_the_surface_counts_is_built_once(spark, plan_of):
     counts = congestion.surface_counts(spark, data_dir("sf0.001"))
     counts.collect()

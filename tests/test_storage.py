@@ -118,6 +118,33 @@ def test_a_merged_table_skips_repeated_batches_and_compacts_without_change(spark
     assert by_key(table.read(before_batch=1), "k", "n") == {"a": 3, "b": 5}
 
 
+def test_compaction_rewrites_only_touched_parts_and_expires_its_own_old_files(spark, tmp_path):
+    def open_table():
+        columns = StructType.fromDDL("k int, v int")
+        return UpsertTable(spark, str(tmp_path), columns, ["k"], part=F.col("k"), kept_snapshots=2)
+
+    def write(table, batch_id, *rows):
+        table.upsert(frame(spark, "k int, v int, is_deleted boolean", list(rows)), batch_id)
+        table.compact()
+
+    def copies(part):
+        return len(list(tmp_path.glob(f"snapshots/data/*/table_part={part}")))
+
+    write(open_table(), 0, (1, 0), (2, 0), (3, 0))
+    table = open_table()
+    write(table, 1, (3, None, True), (4, 1))
+    for batch_id in range(2, 6):
+        write(table, batch_id, (2, batch_id))
+
+    assert by_key(open_table().read(), "k", "v") == {1: 0, 2: 5, 4: 1}
+    assert [copies(part) for part in (1, 2, 4)] == [1, 3, 1]
+    assert len(list(tmp_path.glob("batches/data/*"))) == 2
+    assert by_key(table.read(before_batch=5, parts=[2]), "k", "v") == {2: 4}
+    assert len(table.read(parts=[1]).inputFiles()) == 1
+    with pytest.raises(UnknownVersionError, match="no longer kept"):
+        table.read(before_batch=3)
+
+
 def test_upserts_replace_and_delete_by_key(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), StructType.fromDDL("k string, v int"), ["k"])
     batches = [

@@ -2,19 +2,22 @@
 
 import random
 from dataclasses import replace
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rampside import columns as c
+from rampside.plans import training
 from rampside.plans.flights import recorded_arrivals
-from rampside.plans.training import train_unimpeded_ramp
+from rampside.session import concurrently
 from rampside.sources import schemas
 from rampside.sources.tables import SourceTables
 from rampside.sql_specs import sql_spec
 from rampside.streaming import estimates, flights, scoring, traffic
 from rampside.streaming.feeds import stream_table
-from tests.support import assert_same_rows, run_sql, write_source
+from tests.support import airport, arrival, assert_same_rows, by_key, run_sql, write_source
 
 STREAMED = ("flights", "positions", "airline_messages")
 
@@ -92,7 +95,7 @@ def test_a_single_file_is_worked_off_in_several_batches_and_only_once(spark, dir
 
 def test_each_prediction_is_appended_once_across_restarts(spark, dirty_dir, deliver, tmp_path):
     store = tmp_path / "store"
-    train_unimpeded_ramp(spark, dirty_dir, regressor="lookup", store_dir=store)
+    training.train_unimpeded_ramp(spark, dirty_dir, regressor="lookup", store_dir=store)
     at_once = scoring.stream_score_model(spark, dirty_dir, store_dir=store)
     for half in (0, 1):
         resumed = scoring.stream_score_model(
@@ -101,6 +104,67 @@ def test_each_prediction_is_appended_once_across_restarts(spark, dirty_dir, deli
     assert_same_rows(resumed, at_once)
 
 
+@pytest.fixture
+def send(tmp_path):
+    """Add a file of flights to a source folder that has one airport and nothing else."""
+    folder = tmp_path / "feed"
+    for name in schemas.SOURCE_TABLES.keys() - {"flights"}:
+        write_source(folder / f"{name}.parquet", name, [airport()] if name == "airports" else [])
+
+    def send_rows(rows: list[dict]) -> str:
+        write_source(folder / "flights.parquet" / f"{rows[0]['row_id']}.parquet", "flights", rows)
+        return str(folder)
+
+    return send_rows
+
+
+def train_lookups(spark, source, *jobs):
+    concurrently(spark, *(partial(job, spark, source, regressor="lookup") for job in jobs))
+
+
+def test_an_old_and_a_recent_row_rewrite_only_the_landings_near_them(spark, send, tmp_path):
+    hourly = [arrival(f"at{hour}", row_id=hour, landing=3600 * hour) for hour in range(480)]
+    late = [arrival(f"late{h}", row_id=1000 + h, landing=3600 * h - 10) for h in (2, 470)]
+    for rows in (hourly, late):
+        counts = traffic.stream_surface_counts(spark, send(rows), work_dir=tmp_path / "work")
+    busy = by_key(counts.where(f"{c.SURFACE_TOTAL} > 0"), c.FLIGHT, c.SURFACE_TOTAL)
+    assert counts.count() == 482 and busy == {"at2": 1, "at470": 1}
+    rewritten = spark.read.parquet(str(max(tmp_path.glob("work/table/batches/data/*"))))
+    assert {row.gufi for row in rewritten.collect()} == {"at2", "at470", "late2", "late470"}
+
+
+def test_scoring_streams_count_live_traffic_and_keep_their_first_models(spark, send, tmp_path):
+    def resume(rows):
+        source = send(rows)
+        return concurrently(
+            spark,
+            lambda: scoring.stream_score_model(spark, source, work_dir=tmp_path / "free"),
+            lambda: traffic.stream_score_impeded_live(spark, source, work_dir=tmp_path / "live"),
+        )
+
+    def on_surface(live):
+        rolling = live.where("gufi LIKE 'rolling%'").sort(c.FLIGHT)
+        return [row[c.SURFACE_TOTAL] for row in rolling.collect()]
+
+    jobs = (training.train_unimpeded_ramp, training.train_impeded_ramp, training.train_impeded_ama)
+    source = send([arrival(f"done{n}", row_id=n, landing=1000 * n) for n in range(10)])
+    train_lookups(spark, source, *jobs)
+    unfinished = {c.RAMP_ENTRY: None, c.PARKING: None}
+    landings = enumerate([50_000, 50_010, 50_020, 50_030, 50_040, 51_835])
+    _, live = resume(
+        [arrival(f"rolling{n}", row_id=100 + n, landing=at) | unfinished for n, at in landings]
+    )
+    assert on_surface(live) == [0, 1, 2, 3, 4, 1]
+
+    send([arrival(f"slow{n}", row_id=200 + n, landing=90_000 + n, ramp=900) for n in range(90)])
+    train_lookups(spark, source, *jobs[:2])
+    free, live = resume([arrival("rolling0", row_id=300, landing=50_000, ama=5, ramp=20)])
+    assert on_surface(live) == [0, 1, 2, 2, 3, 1]
+    assert free.groupBy("predicted").count().collect() == [(180, 107)]
+    assert live.groupBy("predicted_ramp").count().collect() == [(180, 106)]
+    assert training.open_store(spark, source).runs().count() == 5
+
+
 def test_the_daily_error_keeps_its_first_baseline_and_counts_late_rows(
     spark, dirty_dir, deliver, tmp_path
 ):
