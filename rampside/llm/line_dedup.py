@@ -10,7 +10,6 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
 from typing import NamedTuple
 
 import xxhash
@@ -92,31 +91,27 @@ class LineRuns:
             held = hashed.select(F.explode(F.array_distinct("lines")).alias("line")).dropna()
             counts = held.groupBy("line").agg(F.count("*").alias("n_documents"))
             counts = counts.repartition(self._buckets, "line")
-            for run in runs:
-                settled = self._read(run).where(F.col("n_documents") >= self.min_documents)
-                counts = counts.join(settled.hint("merge"), "line", "left_anti")
-            runs.append(self._write(counts, batch, batch, level=0))
+            with self._opened(runs) as counted:
+                settled = counted.where(F.col("n_documents") >= self.min_documents)
+                unsettled = counts.join(settled.hint("merge"), "line", "left_anti")
+                runs.append(self._write(unsettled, batch, batch, level=0))
         while len(runs) >= self._fan_in and runs[-self._fan_in].level == runs[-1].level:
             runs[-self._fan_in :] = [self._compact(runs[-self._fan_in :])]
 
     def common_lines(self) -> DataFrame:
         """The hash of each `line` that at least `min_documents` documents have held so far."""
-        common = self._totals(self.runs()).where(F.col("n_documents") >= self.min_documents)
-        return materialize(common.select("line"))
+        with self._opened(self.runs()) as counted:
+            common = _totals(counted).where(F.col("n_documents") >= self.min_documents)
+            return materialize(common.select("line"))
 
     def _compact(self, runs: Sequence[Run]) -> Run:
         """Merge runs. Those that an earlier process wrote are left in place, but no longer read."""
-        merged = self._write(self._totals(runs), runs[0].first, runs[-1].last, runs[0].level + 1)
+        with self._opened(runs) as counted:
+            merged = self._write(_totals(counted), runs[0].first, runs[-1].last, runs[0].level + 1)
         for folder in self._own_folders.intersection(run.folder for run in runs):
             files.remove_own(self.spark, folder)
         return merged
 
-    def _totals(self, runs: Sequence[Run]) -> DataFrame:
-        if not runs:
-            return self.spark.sql("SELECT binary('') AS line, 0L AS n_documents LIMIT 0")
-        counts = reduce(DataFrame.union, map(self._read, runs))
-        return counts.groupBy("line").agg(F.sum("n_documents").alias("n_documents"))
-
     def _write(self, counts: DataFrame, first: int, last: int, level: int) -> Run:
         folder = files.join(self._folder, f"{first}-{last}-{level}-{uuid.uuid4().hex}")
         with self._table_name() as name:
@@ -126,15 +121,26 @@ class LineRuns:
         self._own_folders.add(folder)
         return Run(first, last, level, folder)
 
-    def _read(self, run: Run) -> DataFrame:
-        location = files.qualified(self.spark, run.folder).replace("'", r"\'")
+    @contextmanager
+    def _opened(self, runs: Sequence[Run]) -> Iterator[DataFrame]:
+        """The runs as partitions of one bucketed table, so that a task gets a bucket of each.
+
+        A union of bucketed scans will not do: Spark plans it as if it kept buckets together.
+        """
         with self._table_name() as name:
             self.spark.sql(
                 f"""CREATE TABLE {name} (line binary, n_documents bigint) USING parquet
+                PARTITIONED BY (run bigint)
                 CLUSTERED BY (line) SORTED BY (line) INTO {self._buckets} BUCKETS
-                LOCATION '{location}'"""
+                {self._location(self._folder)}"""
             )
-            return self.spark.table(name)
+            for run in runs:
+                partition = f"PARTITION (run = {run.first}) {self._location(run.folder)}"
+                self.spark.sql(f"ALTER TABLE {name} ADD {partition}")
+            yield self.spark.table(name).drop("run")
+
+    def _location(self, folder: str) -> str:
+        return "LOCATION '{}'".format(files.qualified(self.spark, folder).replace("'", r"\'"))
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
@@ -192,6 +198,10 @@ def remove_common_lines(docs: DataFrame, runs: LineRuns, batches: int = 4) -> Da
     )
 
 
+def _totals(counted: DataFrame) -> DataFrame:
+    return counted.groupBy("line").agg(F.sum("n_documents").alias("n_documents"))
+
+
 def _hash_lines(texts: list[bytes]) -> list[list[bytes | None]]:
     keys = (map(bytes.strip, text.lower().split(b"\n")) for text in texts)
     return [[xxhash.xxh3_128_digest(key) if key else None for key in own] for own in keys]

@@ -45,11 +45,13 @@ def test_runs_compact_by_level_and_survive_restarts(spark, tmp_path):
     (tmp_path / "runs" / "2-2-0-unfinished").mkdir()
     assert add(2, "early\nslow") == [(0, 1, 1), (2, 2, 0)]
     assert spark.read.parquet(reopened().runs()[-1].folder).count() == 1
+    assert reopened().common_lines().count() == 2
 
     late = documents(spark, [(7, "slow\ntwice\nearly\nnew")])
     cleaned = remove_common_lines(late, reopened(), batches=1)
     assert cleaned.collect() == [(7, 4, 2, "twice\nnew")]
     assert [run[:3] for run in reopened().runs()] == [(0, 3, 2)]
+    assert spark.read.parquet(reopened().runs()[0].folder).count() == 4
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("line_run")]
     with pytest.raises(ValueError, match="counts up to 3"):
         LineRuns(spark, tmp_path, min_documents=5)
