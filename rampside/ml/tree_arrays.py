@@ -28,6 +28,8 @@ TICKS_PER_SECOND = 1 << 16
 
 _PAIRS_PER_STEP = 1 << 16
 _NODES_PER_REDUCER = 1 << 14
+# On its way to a Python worker, a smaller block waits 40 ms for a delayed TCP acknowledgement.
+_MIN_BLOCK_BYTES = 300_000
 
 # Sorted, distinct keys of a node and a cell, with the rows and the summed gradient of each.
 Histogram = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -69,7 +71,9 @@ def unpack_block(shares: np.ndarray, packed: tuple[bytes]) -> Block:
     cells = as_matrix(batch["cells"])
     features = np.where(cells & ORDERED, cells >> COLUMN_SHIFT, cells)
     odds = (shares * np.iinfo(np.uint32).max).astype(np.uint32)[block["airport"]]
-    return block | {"cells": cells, "odds": odds, "lots": scramble(features)}
+    block |= {"cells": cells, "odds": odds, "lots": scramble(features)}
+    missing = _MIN_BLOCK_BYTES - sum(array.nbytes for array in block.values())
+    return block | {"padding": np.zeros(max(missing, 0), np.uint8)}
 
 
 def goes_right(cells: np.ndarray, rows: np.ndarray, splits: np.ndarray) -> np.ndarray:
