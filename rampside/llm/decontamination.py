@@ -118,8 +118,12 @@ def _rarest(shingles: DataFrame, docs: DataFrame, lengths: list[int]) -> DataFra
     held = map_texts(partial(_held_hashes, lengths, Sieve.of(shingles)), "array<bigint>")
     counts = docs.select(F.explode(held).alias("hash")).groupBy("hash").count()
     by_rarity = Window.partitionBy("words", "item_id").orderBy("count", "hash", "offset")
-    ranked = shingles.join(counts, "hash", "left").withColumn("rank", F.row_number().over(by_rarity))
-    return ranked.where("rank <= slack + 1").drop("rank", "count")
+    return (
+        shingles.join(counts, "hash", "left")
+        .withColumn("rank", F.row_number().over(by_rarity))
+        .where("rank <= slack + 1")
+        .drop("rank", "count")
+    )
 
 
 def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:

@@ -111,8 +111,8 @@ def _targets(sized: DataFrame, weights: Weights, share: float, max_epochs: int)
     while True:
         full = F.col("most") <= F.col("weight") * level
         unshared = F.sum("source_size") * share - F.sum(F.when(full, F.col("most")).otherwise(0))
-        open_weight = F.sum(F.when(~full, F.col("weight")))
-        now_full, raised = sources.agg(F.count_if(full), F.try_divide(unshared, open_weight)).first()
+        per_weight = F.try_divide(unshared, F.sum(F.when(~full, F.col("weight"))))
+        now_full, raised = sources.agg(F.count_if(full), per_weight).first()
         if raised is None or now_full == n_full:
             target = F.least(F.col("most").cast("double"), F.col("weight") * level)
             return sources.withColumn("target", target).drop("weight", "most")
@@ -126,7 +126,8 @@ def _with_blocks(sources: DataFrame, block_words: int) -> DataFrame:
         "bigint(round(target)) AS quota",
         f"(quota + {block_words - 1}) DIV {block_words} AS n_blocks",
     )
-    return running_totals(counted, [], ["rank"], F.expr("rank DIV 65536"), {"end_point": "n_blocks"})
+    bucket = F.expr("rank DIV 65536")
+    return running_totals(counted, [], ["rank"], bucket, {"end_point": "n_blocks"})
 
 
 def _schedule(sources: DataFrame) -> DataFrame:

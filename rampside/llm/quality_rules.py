@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rampside.functions.values import all_of
 from rampside.llm.text import SPACED_WORD, STOP_WORDS, text_or_empty
 
 
@@ -112,7 +113,7 @@ def _repeat_words(windows: Column) -> Column:
     """The words inside 3-word windows that occur twice; sorting has made those neighbours."""
 
     def same(a: Column, b: Column) -> Column:
-        return (a["third"] == b["third"]) & (a["second"] == b["second"]) & (a["first"] == b["first"])
+        return all_of(a[word] == b[word] for word in ("third", "second", "first"))
 
     def starts_if_repeated(window: Column, i: Column) -> Column:
         following = F.get(windows, i + 1)

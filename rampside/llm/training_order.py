@@ -7,6 +7,7 @@ the shards front to back for a fully shuffled epoch, and resumes at any slot wit
 
 import hashlib
 import json
+import logging
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -28,6 +29,8 @@ from rampside.session import shuffle_partitions
 from rampside.sources import files
 from rampside.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _MANIFEST = "manifest.json"
 _SEQUENCES_PER_BATCH = 256
 _BLANK_RUN = 200_000
@@ -117,6 +120,7 @@ def write_training_shards(
     )
     index.write.parquet(files.join(folder, "index"))
     files.write_text(spark, files.join(folder, _MANIFEST), json.dumps(asdict(layout), indent=2))
+    log.info("wrote %d sequences to %s", layout.n_sequences, folder)
     return spark.read.schema(index.schema).parquet(files.join(folder, "index"))
 
 

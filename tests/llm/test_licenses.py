@@ -56,9 +56,10 @@ def test_edited_notices_are_merged_across_diagonals_and_verified(spark):
         "reordered": [w for i in range(0, 40, 8) for w in words[i + 4 : i + 8] + words[i : i + 4]],
     }
     texts = [" ".join([prose(1, 7), *variant, "end"]) for variant in variants.values()]
-    found = find_licenses(documents(spark, list(enumerate(texts))), [notice("own", " ".join(words))])
-    spans = by_key(found, "doc_id", "spans")
-    assert {name: [(s.start, s.end, s.score) for s in spans[i]] for i, name in enumerate(variants)} == {
+    docs = documents(spark, list(enumerate(texts)))
+    spans = by_key(find_licenses(docs, [notice("own", " ".join(words))]), "doc_id", "spans")
+    found = [[(span.start, span.end, span.score) for span in spans[i]] for i in range(len(texts))]
+    assert dict(zip(variants, found)) == {
         "whole": [(7, 47, 1.0)],
         "inserted": [(7, 50, pytest.approx(40 / 43))],
         "shortened": [(7, 42, 35 / 40)],

@@ -60,7 +60,8 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
     def scan(rows, rules):
         ledger = SecretLedger(spark, tmp_path)
         versions = frame(spark, "path string, commit int, text string", rows)
-        found = by_key(ledger.scan(versions, ["path", "commit"], rules), ("path", "commit"), "findings")
+        path = ("path", "commit")
+        found = by_key(ledger.scan(versions, path, rules), path, "findings")
         return found, ledger.entries().selectExpr("sum(size(scanned))").first()[0]
 
     history = [("a", 1, HEX), ("b", 1, HEX), ("a", 2, "mended")]

@@ -74,6 +74,6 @@ def test_cutting_crowded_buckets_loses_no_link(spark, max_distance):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(3, "a b c d e"), (2, "A  b c d e"), (2, "A  b c d e"), (2, "other"), (5, None), (6, "")]
+    rows = [(3, "a b c d e"), *[(2, "A  b c d e")] * 2, (2, "other"), (5, None), (6, "")]
     kept = drop_near_duplicates(documents(spark, rows))
     assert bag(kept, "doc_id", "text") == Counter([(2, "A  b c d e"), (2, "other"), (5, None)])
