@@ -43,10 +43,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs, SOURCE_WEIGHTS)
 
 
-def write_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_shards(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write every row's tokens in training order, and return the index of the sequences."""
     vocabulary = BytePairVocabulary.load(tokenizer_file(TRAINING_VOCABULARY))
-    return write_training_shards(docs, output_folder(spark, None), vocabulary)
+    return write_training_shards(docs, output_folder(spark, output_dir), vocabulary)
 
 
 STAGES = [
@@ -58,9 +60,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`. Each result is written as Parquet and read by the next.
+
+    The shards go to `output_dir`, or else to a new folder below `spark.checkpoint.dir`.
+    """
+    *filters, (_, write) = STAGES
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return write(spark, docs, sf_dir, output_dir)
