@@ -235,7 +235,7 @@ def advance(level, frontier: Frontier) -> list[Frontier]:
     return [(grove, block, rows, children)] if rows.size else []
 
 
-def forest_mean(forest: dict[str, np.ndarray], airport: np.ndarray, cells: np.ndarray) -> np.ndarray:
+def forest_mean(forest: dict, airport: np.ndarray, cells: np.ndarray) -> np.ndarray:
     """Each row's mean leaf value. `roots` is by airport and tree, the other arrays by node."""
     total, n_trees = np.zeros(len(airport)), forest["roots"].shape[1]
     step = max(1, _PAIRS_PER_STEP // len(airport))

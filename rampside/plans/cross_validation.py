@@ -95,9 +95,11 @@ def tune_by_cross_validation(
     with store.start(spec.name, run_parameters(spec, tables.airports, **grid), job="tune") as run:
         prepared_dir = store.artifact(run.run_id)
         table = prepare_table(FEATURE_TABLES[spec.table], LiveExtracts(tables), prepared_dir)
-        errors = materialize(errors_by_fold(spec, rows_to_fit(spec, table, tables.airports), **grid))
-        name = "format_string('mae_depth_%d_trees_%d_fold_%d', max_depth, n_estimators, fold)"
-        store.log_metrics(run.run_id, errors.selectExpr("*", f"{name} metric_name", "mae metric_value"))
+        rows = rows_to_fit(spec, table, tables.airports)
+        errors = materialize(errors_by_fold(spec, rows, **grid))
+        name = F.format_string("mae_depth_%d_trees_%d_fold_%d", *_SETTING, "fold")
+        figures = errors.withColumns({"metric_name": name, "metric_value": F.col("mae")})
+        store.log_metrics(run.run_id, figures)
 
         by_error = Window.partitionBy(c.AIRPORT).orderBy("cv_mae", "n_estimators", "max_depth")
         results = materialize(

@@ -103,7 +103,8 @@ def load_deployment(
             new = train(spark, tables.folder, spec, store_dir=store.folder, airports=airports)
             chosen = {new.stored.run_id: new.stored.model.airports}
         if pin:
-            save_artifact(spark, pin, {"store": files.qualified(spark, store.folder), "runs": chosen})
+            choice = {"store": files.qualified(spark, store.folder), "runs": chosen}
+            save_artifact(spark, pin, choice)
 
     deployment = Deployment.load(store, spec, chosen)
     if missing := [code for code in airports.codes if code not in deployment.runs]:

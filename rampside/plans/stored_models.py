@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -51,7 +50,7 @@ class StoredModel:
         return rows
 
     @classmethod
-    def load(cls, store: RunStore, name: str, run_id: str, airports: Collection[str]) -> StoredModel:
+    def load(cls, store: RunStore, name: str, run_id: str, airports: list[str]) -> StoredModel:
         """Restore a run's model for those of the `airports` that it has."""
         spark, folder = store.spark, model_folder(store, run_id, name)
         if not artifact_exists(spark, folder):

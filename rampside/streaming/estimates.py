@@ -1,5 +1,7 @@
 """Tables of airline estimates kept from the stream of airline messages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,9 +66,10 @@ def estimate_at_landing_job(
     )
     both = landings.unionByName(estimates, allowMissingColumns=True)
     part = hash_part(c.FLIGHT, hash_parts)
-    history = MergedTable(spark, files.join(folder, "history"), both.schema, lambda rows: rows, part)
-    chosen = UpsertTable(spark, files.join(folder, "chosen"), both.schema, [c.FLIGHT], part=part)
-    table = UpsertTable(spark, files.join(folder, "table"), _AT_LANDING, [c.FLIGHT], part=part)
+    path = partial(files.join, folder)
+    history = MergedTable(spark, path("history"), both.schema, lambda rows: rows, part)
+    chosen = UpsertTable(spark, path("chosen"), both.schema, [c.FLIGHT], part=part)
+    table = UpsertTable(spark, path("table"), _AT_LANDING, [c.FLIGHT], part=part)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         history.apply(batch, batch_id)

@@ -47,7 +47,8 @@ def daily_arrivals(code, ramp_times):
 
 def test_a_run_is_reported_checked_and_validated_by_its_own_settings(spark, tmp_path, caplog):
     source, stored = data_dir("sf0.01"), {"store_dir": tmp_path}
-    own = Preparation(seed=7, cutoff=datetime(2024, 11, 1), unimpeded_fraction=0.8, threshold_knots=9)
+    cutoff = datetime(2024, 11, 1)
+    own = Preparation(seed=7, cutoff=cutoff, unimpeded_fraction=0.8, threshold_knots=9)
     hub = SourceTables(spark, source, ["XQHB"]).airports
     shorter = hub.with_window(datetime(2024, 9, 1), None)
     run = train(spark, source, AMA_LOOKUP, airports=shorter, preparation=own, **stored)
