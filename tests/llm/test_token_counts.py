@@ -1,3 +1,5 @@
+import struct
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -5,9 +7,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from rampside.llm.queries import COUNTING_VOCABULARY, unigram_token_counts
-from rampside.llm.token_counts import UnigramCounter
+from rampside.llm.token_counts import UnigramCounter, count_tokens
 from rampside.llm.vocabularies import tokenizer_file
-from tests.llm.corpus import ODD_ROWS, stored_rows
+from tests.llm.corpus import ODD_ROWS, documents, stored_rows
+from tests.support import by_key
 
 
 def full_tokenizer(counter: UnigramCounter) -> Tokenizer:
@@ -28,6 +31,19 @@ def test_counts_equal_those_of_a_full_unigram_tokenizer(spark, corpus_folder):
     assert sorted(counted, key=str) == sorted(expected, key=str)
 
 
+def test_counts_equal_sentencepiece_on_a_unigram_model_file(spark, tmp_path):
+    # The file's type is set to unigram. Its runs of spaces score -1e9, beside which SentencePiece's
+    # single precision would lose all other scores, so they get a score like the rest.
+    given = tokenizer_file(COUNTING_VOCABULARY).read_bytes()
+    unigram = given.replace(b"tok_v0\x18\x02", b"tok_v0\x18\x01")
+    unigram = unigram.replace(struct.pack("<f", -1e9), struct.pack("<f", -40_000))
+    (tmp_path / "unigram.model").write_bytes(unigram)
+    model = SentencePieceProcessor(model_proto=unigram)
+    rows = stored_rows("documents", "doc_id", "text")
+    counted = count_tokens(documents(spark, rows), tmp_path / "unigram.model")
+    assert by_key(counted, "doc_id", "n_tokens") == {i: len(model.encode(t)) for i, t in rows}
+
+
 @pytest.mark.parametrize("byte_fallback", [True, False])
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
 @given(
