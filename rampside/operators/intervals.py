@@ -73,11 +73,12 @@ def sum_within_intervals(
     instant: str,
     values: Sequence[str],
     max_paired: int = MAX_PAIRED_INTERVALS,
+    hot: list | None = None,
 ) -> DataFrame:
     """Sum `values` over every pair of an interval and an event of its key strictly inside it.
 
     The sums are grouped by all columns of `intervals` but `start` and `end`. A group without
-    pairs is absent or all zeros.
+    pairs is absent or all zeros. `hot` is as for `salted_join`.
 
     Most keys have one or two intervals, and for them a join is cheapest. For a key with more
     than `max_paired` it would be quadratic, so there each interval takes the difference of the
@@ -86,7 +87,7 @@ def sum_within_intervals(
     group = intervals.drop("start", "end").columns
     intervals = intervals.where("start < `end`")
     crowded = intervals.groupBy(key).count().where(f"count > {max_paired}").select(key)
-    probes = (crowded.isEmpty, lambda: hot_keys(events, key))
+    probes = (crowded.isEmpty, lambda: hot_keys(events, key) if hot is None else hot)
     none_crowded, hot = concurrently(events.sparkSession, *probes)
 
     def by_pairs(few: DataFrame) -> DataFrame:

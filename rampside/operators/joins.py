@@ -59,14 +59,15 @@ def asof_join(
     event_time: str,
     tie_break: str,
     condition: Column | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
     """Give each probe the latest event of its key strictly before its `instant`.
 
     `probe_keys` identify a probe, and a key has only a few probes. Events that fail
     `condition` are passed over, the highest `tie_break` settles equal times, and a probe
-    without an event is dropped.
+    without an event is dropped. `hot` is as for `salted_join`.
     """
-    matches = salted_join(events, probes, [on]).where(f"{event_time} < {instant}")
+    matches = salted_join(events, probes, [on], hot=hot).where(f"{event_time} < {instant}")
     if condition is not None:
         matches = matches.where(condition)
     return first_per_key(matches, probe_keys, F.desc(event_time), F.desc(tie_break))

@@ -10,7 +10,7 @@ from rampside.airports import MESSAGE_LOOKBACK, Airports
 from rampside.functions.times import interval, seconds_between
 from rampside.functions.values import empty_to_null
 from rampside.operators.dedupe import first_per_key
-from rampside.operators.joins import asof_join, salted_join
+from rampside.operators.joins import asof_join, hot_keys, salted_join
 from rampside.plans.flights import arriving_at
 
 
@@ -25,6 +25,7 @@ def last_message_before(
     instant: str = c.LANDING,
     probe_keys: Sequence[str] = (c.FLIGHT,),
     condition: Column | None = None,
+    hot: list[str] | None = None,
 ) -> DataFrame:
     """Give each probe its flight's last message recorded before `instant`, complete or not."""
     return asof_join(
@@ -36,6 +37,7 @@ def last_message_before(
         event_time="record_timestamp",
         tie_break="message_id",
         condition=condition,
+        hot=hot,
     )
 
 
@@ -45,7 +47,9 @@ def first_usable_message(messages: DataFrame, keys: Sequence[str] = (c.FLIGHT,))
     return first_per_key(usable, keys, "source_timestamp", "message_id")
 
 
-def airline_estimate(flights: DataFrame, messages: DataFrame, airports: Airports) -> DataFrame:
+def airline_estimate(
+    flights: DataFrame, messages: DataFrame, airports: Airports, hot: list[str] | None = None
+) -> DataFrame:
     """Per arrival landing in the window: the last estimate known before it landed.
 
     A flight loaded several times may have several landing times. The message is chosen against
@@ -55,7 +59,7 @@ def airline_estimate(flights: DataFrame, messages: DataFrame, airports: Airports
     landings = _landings_in_window(flights, airports).select(*c.AIRPORT_FLIGHT, "row_id", c.LANDING)
     latest = landings.groupBy(c.VISIT_KEY).agg(F.expr(f"max({c.LANDING}) AS last_landing"))
     chosen = last_message_before(
-        latest, _in_span(messages, airports), "last_landing", c.VISIT_KEY, _in_scope(airports)
+        latest, _in_span(messages, airports), "last_landing", c.VISIT_KEY, _in_scope(airports), hot
     )
     preceded = salted_join(landings, chosen, c.VISIT_KEY)
     preceded = preceded.where(f"record_timestamp < {c.LANDING}")
@@ -70,11 +74,13 @@ def airline_estimate(flights: DataFrame, messages: DataFrame, airports: Airports
     )
 
 
-def scheduled_estimate(flights: DataFrame, messages: DataFrame, airports: Airports) -> DataFrame:
+def scheduled_estimate(
+    flights: DataFrame, messages: DataFrame, airports: Airports, hot: list[str] | None = None
+) -> DataFrame:
     """Per arrival landing in the window: its first usable estimate of a landing in the window."""
     arrivals = _landings_in_window(flights, airports).select(c.VISIT_KEY).distinct()
     candidates = _in_span(messages, airports).where(airports.in_span(c.AIRLINE_LANDING))
-    matched = salted_join(candidates.drop("record_timestamp"), arrivals, [c.FLIGHT])
+    matched = salted_join(candidates.drop("record_timestamp"), arrivals, [c.FLIGHT], hot=hot)
     matched = matched.where(_in_scope(airports) & airports.in_window(c.AIRLINE_LANDING))
     return first_usable_message(matched, c.VISIT_KEY).select(
         *c.AIRPORT_FLIGHT,
@@ -87,6 +93,11 @@ def scheduled_estimate(flights: DataFrame, messages: DataFrame, airports: Airpor
     )
 
 
+def chatty_flights(messages: DataFrame, airports: Airports) -> list[str]:
+    """The `hot` flights of both estimates: those with very many messages in the windows."""
+    return hot_keys(_in_span(messages, airports), c.FLIGHT)
+
+
 def _landings_in_window(flights: DataFrame, airports: Airports) -> DataFrame:
     arrivals = arriving_at(flights.where(airports.in_span(c.LANDING)), airports)
     return arrivals.where(airports.in_window(c.LANDING))

@@ -1,9 +1,10 @@
 """The six per-airport extracts from which every modelling table is prepared."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial, reduce
+from threading import Lock
 from typing import Protocol, TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from rampside import columns as c
 from rampside.airports import Airports
 from rampside.functions.values import lookup, normalize_missing
-from rampside.plans.estimates import airline_estimate, scheduled_estimate
+from rampside.plans.estimates import airline_estimate, chatty_flights, scheduled_estimate
 from rampside.plans.flights import leg_durations, resolve_resources, visits_in_window
 from rampside.plans.speeds import THRESHOLD_KNOTS, speed_fraction
 from rampside.session import concurrently
@@ -106,13 +107,24 @@ class Extracts(Protocol):
 
 
 class LiveExtracts:
-    """Extracts computed from the source tables when they are asked for."""
+    """Extracts computed from the source tables when they are asked for.
 
-    def __init__(self, tables: Tables, threshold_knots: float = THRESHOLD_KNOTS):
+    `hot_flights` lists, for `positions` or `airline_messages`, the flights known to have very
+    many rows there. It spares that table the scan that would look for them.
+    """
+
+    def __init__(
+        self,
+        tables: Tables,
+        threshold_knots: float = THRESHOLD_KNOTS,
+        hot_flights: Mapping[str, list[str]] | None = None,
+    ):
         self.spark = tables.spark
         self.airports = tables.airports
         self.tables = tables
         self.threshold_knots = threshold_knots
+        self._hot = dict(hot_flights or {})
+        self._probing = Lock()
 
     def __getitem__(self, name: str) -> DataFrame:
         tables, airports = self.tables, self.airports
@@ -122,16 +134,24 @@ class LiveExtracts:
             case "runway_actuals":
                 return runway_actuals(tables["runway_detections"], airports)
             case "speed_fraction":
-                flights, positions = tables["flights"], tables["positions"]
-                return speed_fraction(flights, positions, airports, self.threshold_knots)
+                sources, hot = (tables["flights"], tables["positions"]), self._hot.get("positions")
+                return speed_fraction(*sources, airports, self.threshold_knots, hot=hot)
             case "undelayed_times":
                 return undelayed_times(tables["undelayed_times"], airports)
             case "airline_estimate":
-                return airline_estimate(tables["flights"], tables["airline_messages"], airports)
+                return self._from_messages(airline_estimate)
             case "scheduled_estimate":
-                return scheduled_estimate(tables["flights"], tables["airline_messages"], airports)
+                return self._from_messages(scheduled_estimate)
         raise KeyError(name)
 
+    def _from_messages(self, extract: Callable[..., DataFrame]) -> DataFrame:
+        """Both message extracts share one probe for hot flights."""
+        name, tables = "airline_messages", self.tables
+        with self._probing:
+            if name not in self._hot:
+                self._hot[name] = chatty_flights(tables[name], self.airports)
+        return extract(tables["flights"], tables[name], self.airports, self._hot[name])
+
 
 @dataclass(frozen=True)
 class SavedExtracts:

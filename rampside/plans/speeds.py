@@ -28,6 +28,7 @@ def speed_fraction(
     airports: Airports,
     threshold_knots: float = THRESHOLD_KNOTS,
     speed: str = c.SURFACE_SPEED,
+    hot: list[str] | None = None,
 ) -> DataFrame:
     """Per arrival parked in the window: the share of its reports after landing that are fast.
 
@@ -54,7 +55,7 @@ def speed_fraction(
     )
     counts = ["reports", "measured", "fast"]
     return (
-        sum_within_intervals(on_ground, reports, c.FLIGHT, "report_time", counts)
+        sum_within_intervals(on_ground, reports, c.FLIGHT, "report_time", counts, hot=hot)
         .where("reports > 0")
         .selectExpr(*c.AIRPORT_FLIGHT, f"try_divide(fast, measured) AS {c.SPEED_FRACTION}")
     )
