@@ -1,6 +1,6 @@
 """Preparing a text corpus for language-model training: scan, filter, deduplicate, mix and pack.
 
-Operators take a DataFrame of documents with `doc_id` and `text`. Unless one says otherwise:
+Operators take a DataFrame of documents with an integer `doc_id` and a `text`. As a rule:
 
 - Every input row is a document and gets its own result, even if it repeats another row or its
   `doc_id` is null. An empty table gives an empty result.

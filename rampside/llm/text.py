@@ -24,8 +24,13 @@ def text_or_empty() -> Column:
 
 
 def document_key(*columns: str) -> Column:
-    """A non-null key that sorts by `doc_id`, and tells rows of one id apart by their content."""
-    return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text", *columns).alias("content"))
+    """A non-null key that sorts by `doc_id`, and tells rows of one id apart by their content.
+
+    The cast gives it the very type it has when read back from a table. Otherwise a join with
+    such a table would convert it, and so shuffle rows again that already lie by this key.
+    """
+    key = F.struct("doc_id", F.xxhash64("text", *columns))
+    return key.cast("struct<id: bigint, content: bigint>")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

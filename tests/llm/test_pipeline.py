@@ -7,7 +7,7 @@ from rampside.llm import queries
 from rampside.sources.workspace import materialize
 from tests.llm import test_decontamination, test_mixing, test_simhash
 from tests.llm.corpus import ODD_ROWS, bag, spaced_words, stored_rows
-from tests.support import by_key, data_dir
+from tests.support import by_key, data_dir, settings
 
 JOBS = [
     queries.secret_scan,
@@ -72,6 +72,13 @@ def test_each_stage_takes_odd_rows(spark, corpus_folder, name, stage):
     assert kept == Counter(row for i, row in enumerate(ODD_ROWS) if i not in gone.get(name, []))
 
 
+def test_texts_are_shuffled_once_to_meet_the_list_of_kept_rows(spark):
+    folder = data_dir("sf0.001")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = corpus_pipeline.keep_one_per_group(spark, queries.read_table(spark, folder), folder)
+        assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_empty_tables_give_empty_results(spark, corpus_folder, job):
     assert job(spark, corpus_folder([])).collect() == []
