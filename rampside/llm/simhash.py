@@ -20,6 +20,7 @@ from rampside.llm.golay import MAX_DISTANCE, fuzzy_keys, meeting_key
 from rampside.llm.text import document_key
 from rampside.operators.components import connected_components, undirected
 from rampside.operators.joins import salted_join
+from rampside.session import shuffle_partitions
 from rampside.sources.workspace import materialize
 
 _SEED = 42
@@ -90,7 +91,9 @@ def _connect(links: DataFrame) -> DataFrame:
 
 
 def _keyed(nodes: DataFrame) -> DataFrame:
-    return nodes.select("node").mapInArrow(_emit_keys, "key bigint, node bigint")
+    """Fingerprints are spread out first, since their keys far outweigh the files they lie in."""
+    spread = nodes.select("node").repartition(shuffle_partitions(nodes.sparkSession), "node")
+    return spread.mapInArrow(_emit_keys, "key bigint, node bigint")
 
 
 def _components(nodes: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
