@@ -14,11 +14,13 @@ level-by-level growth gives. Drafts made on earlier residuals are mostly right a
 from __future__ import annotations
 
 import logging
+import pickle
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,22 @@ _CHEAP_NODE_VISITS = 50_000
 _MAX_TASKS_SUMMED_AT_ONCE = 16
 
 
+class _PickledOnce:
+    """A function that is sent to tasks a thousand times, but has its code pickled only once."""
+
+    def __init__(self, function: Callable):
+        self._function, self._pickled = function, cloudpickle.dumps(function)
+
+    def __call__(self, *arguments):
+        return self._function(*arguments)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+_sum_drafts = _PickledOnce(arrays.sum_drafts)
+
+
 @dataclass(frozen=True)
 class Boosting:
     """Boosting for `quantile` by the pinball loss or, if that is None, by squared error.
@@ -131,9 +149,9 @@ class Boosting:
         size = drafts.shape[2]
         lots = arrays.scramble(((self.seed << 24) + numbers[:, :, None]) * size + np.arange(size))
         by_quantile = self.quantile is not None
-        sums = blocks.map(partial(arrays.sum_drafts, recent, drafts, lots, by_quantile))
+        sums = blocks.map(partial(_sum_drafts, recent, drafts, lots, by_quantile))
         if sums.getNumPartitions() <= _MAX_TASKS_SUMMED_AT_ONCE:
-            in_nodes, in_leaves = sums.reduce(arrays.add_draft_sums)
+            in_nodes, in_leaves = arrays.add_draft_sums(*sums.collect())
         else:
             in_nodes, in_leaves = sums.treeReduce(arrays.add_draft_sums)
 

@@ -22,7 +22,6 @@ from rampside.ml import tree_arrays as arrays
 from rampside.ml.artifacts import load_artifact, save_artifact
 from rampside.ml.encoding import Encoder
 from rampside.ml.tree_rows import FeatureShare, apply_to_cells, training_blocks, with_cells
-from rampside.session import shuffle_partitions
 from rampside.sources import files
 
 _TREES_PER_GROVE = 25
@@ -70,7 +69,7 @@ class Forest:
         blocks, rows_per_task = training_blocks(
             rows, rows[target], encoder, self.feature_share, by_target=False
         )
-        lanes = math.ceil(shuffle_partitions(rows.sparkSession) / blocks.getNumPartitions())
+        lanes = math.ceil(blocks.context.defaultParallelism / blocks.getNumPartitions())
         groves = enumerate(batched(range(self.trees), _TREES_PER_GROVE))
         per_wave = max(1, _PAIRS_PER_WAVE // (rows_per_task * _TREES_PER_GROVE))
 

@@ -4,7 +4,6 @@ from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rampside import columns as c
 from rampside.airports import Airports

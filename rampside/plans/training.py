@@ -23,7 +23,6 @@ from rampside.plans.prepare import InputOptions, load_prepared, open_extracts, p
 from rampside.plans.stored_models import StoredModel
 from rampside.session import concurrently
 from rampside.sources import files
-from rampside.sources.partitioned import save_per_airport
 from rampside.sources.tables import SourceTables
 from rampside.sources.workspace import shared_folder
 
