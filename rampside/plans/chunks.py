@@ -1,7 +1,9 @@
 """Extracting a long window of flights in chunks, so that a stopped job can go on where it was."""
 
+import json
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from rampside.airports import Airport, Airports
 from rampside.functions.times import interval, periods_between, timestamp
 from rampside.functions.values import any_of, lookup
 from rampside.plans.flights import visits_in_window
-from rampside.sources import files, schemas
+from rampside.sources import schemas
 from rampside.sources.tables import SourceTables
 from rampside.sources.versions import VersionedTable
 from rampside.sources.workspace import output_folder
@@ -22,12 +24,11 @@ CHUNK_LENGTH = timedelta(days=5)
 
 _CHUNK = [c.AIRPORT, "chunk_index"]
 _ROWS = StructType(list(schemas.FLIGHTS)).add(c.AIRPORT, "string").add("chunk_index", "integer")
-_LEDGER = schemas.schema((schemas.TEXT, c.AIRPORT, "layout")).add("chunk_index", "integer")
 
 
 @dataclass(frozen=True)
 class ChunkedExtract:
-    """Flights rows by airport and chunk in `rows/`, and the complete chunks in `ledger/`.
+    """Flights rows by airport and chunk, in saves that each record which chunks they complete.
 
     A row belongs to the chunk of its earliest time in the window, so it is saved exactly once.
     """
@@ -45,8 +46,8 @@ class ChunkedExtract:
     def run(self, flights: DataFrame, stop_after: int | None = None) -> None:
         """Save the chunks that are not complete yet, or only the next `stop_after` periods.
 
-        A chunk enters the ledger after its rows are written. One that was cut short is not in
-        the ledger, so the next run writes it again in place of what is there.
+        A save is published after its rows are written. One that was cut short is never read,
+        and the next run writes its chunks again.
         """
         pending = self.pending()
         periods = sorted({index for indexes in pending.values() for index in indexes})
@@ -56,23 +57,21 @@ class ChunkedExtract:
 
     def pending(self) -> dict[str, list[int]]:
         """Each airport's chunks that are still to be saved."""
-        ledger = self._ledger.load_many(self._ledger.versions())
-        recorded = ledger.groupBy(c.AIRPORT, "layout").agg(F.collect_set("chunk_index")).collect()
-        begun = {code: (layout, set(indexes)) for code, layout, indexes in recorded}
+        saves = [json.loads(note) for note in self._saves.notes().values()]
         pending = {}
         for airport in self.airports:
-            layout, complete = begun.get(airport.airport_icao, (self._layout(airport), set()))
-            if layout != self._layout(airport):
-                raise ValueError(f"{self.folder} holds {airport.airport_icao} as {layout}")
+            own = [save[airport.airport_icao] for save in saves if airport.airport_icao in save]
+            if own and own[0]["layout"] != self._layout(airport):
+                raise ValueError(f"{self.folder} has {airport.airport_icao} as {own[0]['layout']}")
+            complete = {index for save in own for index in save["chunks"]}
             count = (airport.end_time - airport.start_time) // self.length + 1
             pending[airport.airport_icao] = [i for i in range(count) if i not in complete]
         return pending
 
     def read(self) -> DataFrame:
         """The saved rows, with `airport_icao`, `chunk_index` and `chunk_start`."""
-        path = files.join(self.folder, "rows")
-        saved = files.exists(self.spark, path)
-        rows = self.spark.read.schema(_ROWS).parquet(path) if saved else self._no_rows()
+        saved = map(self._saves.load, self._saves.versions())
+        rows = reduce(DataFrame.unionByName, saved, schemas.empty_table(self.spark, _ROWS))
         start = self.airports.setting("start_time") + interval(self.length) * F.col("chunk_index")
         return rows.where(self.airports.includes()).withColumn("chunk_start", start)
 
@@ -82,30 +81,27 @@ class ChunkedExtract:
         first, last = timestamp(min(starts)), timestamp(max(starts) + self.length)
         near = any_of(F.col(time).between(first, last) for time in (c.TAKEOFF, *c.ARRIVAL_TIMES))
         index = periods_between(airports.setting("start_time"), "first_seen", self.length)
-        (
+        rows = (
             visits_in_window(flights.where(near), airports)
             .withColumn("chunk_index", index.cast("int"))
             .where(F.array_contains(own, F.col("chunk_index")))
             .select(_ROWS.names)
             # Gathers each chunk into few files, yet splits a busy one over several tasks.
             .hint("rebalance", *_CHUNK)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(files.join(self.folder, "rows"), mode="overwrite", partitionBy=_CHUNK)
         )
-        layouts = lookup({a.airport_icao: self._layout(a) for a in airports}, c.AIRPORT, "string")
-        complete = {"layout": layouts, "chunk_index": F.explode(own)}
-        self._ledger.save(airports.frame(self.spark).withColumns(complete))
+        complete = {
+            a.airport_icao: {"layout": self._layout(a), "chunks": chunks[a.airport_icao]}
+            for a in airports
+        }
+        self._saves.save(rows, note=json.dumps(complete))
 
     @property
-    def _ledger(self) -> VersionedTable:
-        return VersionedTable(self.spark, files.join(self.folder, "ledger"), _LEDGER)
+    def _saves(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.folder, _ROWS, tuple(_CHUNK))
 
     def _layout(self, airport: Airport) -> str:
         return f"{airport.start_time} to {airport.end_time} in chunks of {self.length}"
 
-    def _no_rows(self) -> DataFrame:
-        return schemas.empty_table(self.spark, _ROWS)
-
 
 def extract_in_chunks(
     spark: SparkSession,

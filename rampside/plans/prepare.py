@@ -15,7 +15,7 @@ from rampside.plans.extracts import Extracts, LiveExtracts, SavedExtracts
 from rampside.plans.modelling_tables import Preparation, PreparedTable
 from rampside.session import concurrently
 from rampside.sources import files
-from rampside.sources.partitioned import save_per_airport
+from rampside.sources.partitioned import AirportTable, save_per_airport
 from rampside.sources.tables import AirportChoice, SourceTables
 from rampside.sources.workspace import materialize, output_folder
 
@@ -83,13 +83,11 @@ def load_prepared(
     spark: SparkSession, folder: str, name: str, airports: Airports, preparation: Preparation
 ) -> DataFrame:
     """The airports' rows of a table that `prepare_table` made with this same `preparation`."""
-    figures = spark.read.schema(f"{c.AIRPORT} string, preparation string").parquet(
-        files.join(folder, f"{name}_figures")
-    )
+    figures = AirportTable.open(spark, files.join(folder, f"{name}_figures")).read()
     for row in figures.where(airports.includes()).collect():
         if (stored := Preparation.from_json(row.preparation)) != preparation:
             raise ValueError(f"{name} of {row[c.AIRPORT]} was prepared otherwise: {stored}")
-    return spark.read.parquet(files.join(folder, name)).where(airports.includes())
+    return AirportTable.open(spark, files.join(folder, name)).read_if_present(airports.codes)
 
 
 def _figures(table: PreparedTable) -> dict[str, str]:

@@ -47,13 +47,6 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     )
 
 
-def any_entry(spark: SparkSession, path: str) -> str | None:
-    """The path of something in a folder, found without listing all of it."""
-    system, location = _locate(spark, path)
-    entries = system.listStatusIterator(location)
-    return join(path, entries.next().getPath().getName()) if entries.hasNext() else None
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     system, location = _locate(spark, path)

@@ -1,16 +1,21 @@
 """Tables stored apart per airport, so that one airport can be rerun without the others."""
 
+from __future__ import annotations
+
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from rampside.columns import AIRPORT
 from rampside.sources import files
 from rampside.sources.csv import csv_reader, csv_writer
 from rampside.sources.schemas import empty_table
+from rampside.sources.versions import UnknownVersionError, VersionedTable
 from rampside.sources.workspace import output_folder
 
 FILE_FORMATS = ("parquet", "csv")
@@ -18,7 +23,12 @@ FILE_FORMATS = ("parquet", "csv")
 
 @dataclass(frozen=True)
 class AirportTable:
-    """A Parquet or CSV table with one `airport_icao=<code>` folder per airport that has rows."""
+    """A Parquet or CSV table in which each airport has the rows of the last save that named it.
+
+    A save is a new folder in `data/`, with an `airport_icao=<code>` folder for each airport that
+    has rows. Nothing is overwritten, so a rerun disturbs neither running readers nor reruns of
+    other airports, and one that fails changes nothing.
+    """
 
     spark: SparkSession
     path: str
@@ -29,50 +39,61 @@ class AirportTable:
         if self.file_format not in FILE_FORMATS:
             raise ValueError(f"unknown format {self.file_format!r}; choose from {FILE_FORMATS}")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> AirportTable:
+        """A stored table, with the schema and format of its last save."""
+        notes = VersionedTable(spark, str(path), StructType()).notes()
+        if not notes:
+            raise UnknownVersionError(f"{path} was never saved")
+        last = json.loads(notes.popitem()[1])
+        return cls(spark, str(path), StructType.fromJson(last["schema"]), last["format"])
+
     def replace(self, rows: DataFrame, airports: Iterable[str]) -> None:
         """Make `rows` the content of the given airports and leave all others alone."""
-        folders = self._folders_of(airports)
-        old_files = {folder: files.any_entry(self.spark, folder) for folder in folders}
         rows = rows.select(self.schema.names)
-        files.make_folder(self.spark, self.path)
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(AIRPORT).save(self.path)
-
-        # A dynamic overwrite does not visit an airport that no longer has any rows.
-        for folder, old_file in old_files.items():
-            if old_file and files.exists(self.spark, old_file):
-                self._writer(rows.drop(AIRPORT).limit(0)).save(folder)
+        writer = csv_writer(rows) if self.file_format == "csv" else rows.write.format("parquet")
+        layout = {"format": self.file_format, "schema": self.schema.jsonValue()}
+        self._saves.publish(writer, note=json.dumps({"airports": list(airports), **layout}))
 
     def read(self) -> DataFrame:
-        """All stored rows. A table that was never written is an error."""
-        return self._reader().load(self.path).select(self.schema.names)
+        """All current rows. A table that was never saved is an error."""
+        if not self._saves.versions():
+            raise UnknownVersionError(f"{self.path} was never saved")
+        return self._scan(self.folders().values())
 
     def read_if_present(self, airports: Iterable[str]) -> DataFrame:
         """These airports' rows. A missing folder counts as empty, but a broken file still fails."""
-        folders = self._folders_of(airports)
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        return self._reader().option("basePath", self.path).load(folders).select(self.schema.names)
+        folders = self.folders()
+        return self._scan(folders[code] for code in airports if code in folders)
 
     def stored_airports(self) -> list[str]:
-        """The airports that have a folder."""
-        return list(self._folders())
-
-    def _folders_of(self, airports: Iterable[str]) -> list[str]:
-        stored = self._folders()
-        return [stored[code] for code in airports if code in stored]
+        """The airports that have rows."""
+        return list(self.folders())
 
-    def _folders(self) -> dict[str, str]:
-        prefix = f"{AIRPORT}="
+    def folders(self) -> dict[str, str]:
+        """Where the current files of each airport with rows lie, for tools other than Spark."""
+        notes = self._saves.notes().items()
+        latest = {code: save for save, note in notes for code in json.loads(note)["airports"]}
         return {
-            unquote(entry.name.removeprefix(prefix)): files.join(self.path, entry.name)
-            for entry in files.list_folder(self.spark, self.path)
-            if entry.name.startswith(prefix)
+            code: files.join(save, entry.name)
+            for save in dict.fromkeys(latest.values())
+            for entry in files.list_folder(self.spark, save)
+            if latest.get(code := unquote(entry.name.removeprefix(f"{AIRPORT}="))) == save
         }
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = csv_writer(rows) if self.file_format == "csv" else rows.write.format("parquet")
-        return writer.mode("overwrite")
+    @property
+    def _saves(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.path, self.schema, (AIRPORT,))
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        """One scan for each save that the folders belong to."""
+        by_save: dict[str, list[str]] = {}
+        for folder in folders:
+            by_save.setdefault(folder.rpartition("/")[0], []).append(folder)
+        if not by_save:
+            return empty_table(self.spark, self.schema)
+        scans = (self._reader().option("basePath", save).load(own) for save, own in by_save.items())
+        return reduce(DataFrame.union, scans).select(self.schema.names)
 
     def _reader(self) -> DataFrameReader:
         if self.file_format == "csv":

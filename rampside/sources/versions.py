@@ -3,7 +3,7 @@
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from rampside.sources import files
@@ -32,14 +32,18 @@ class VersionedTable:
         self, rows: DataFrame, version: int | None = None, rows_per_file: int = 0, note: str = ""
     ) -> int:
         """Store `rows` and a `note` as `version`, by default the next one; return its number."""
+        writer = rows.select(self.schema.names).write.option("maxRecordsPerFile", rows_per_file)
+        return self.publish(writer.format("parquet"), version, note)
+
+    def publish(self, writer: DataFrameWriter, version: int | None = None, note: str = "") -> int:
+        """`save`, with a writer whose format and options the caller has chosen."""
         versions = self.versions()
         if version is None:
             version = max(versions, default=0) + 1
         elif version in versions:
             raise ValueError(f"version {version} of {self.path} is already saved")
         attempt = f"{version:010d}-{uuid.uuid4().hex}"
-        writer = rows.select(self.schema.names).write.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(files.join(self.path, "data", attempt), partitionBy=list(self.partition_by))
+        writer.save(files.join(self.path, "data", attempt), partitionBy=list(self.partition_by))
         if note:
             files.write_text(self.spark, files.join(self.path, "data", attempt, "_note"), note)
         files.write_text(self.spark, files.join(self.path, "complete", attempt), "")
@@ -50,6 +54,16 @@ class VersionedTable:
         """The note that was saved with a version."""
         return files.read_text(self.spark, files.join(self.folders()[version], "_note"))
 
+    def notes(self) -> dict[str, str]:
+        """The note of every complete save by its folder, oldest first.
+
+        Saves that ran at the same time, and so took the same number, are all listed.
+        """
+        return {
+            folder: files.read_text(self.spark, files.join(folder, "_note"))
+            for _, folder in self._complete()
+        }
+
     def discard_own(self, up_to: int) -> None:
         """Remove the versions up to this one that this very object has saved."""
         for version in [version for version in self._own_attempts if version <= up_to]:
@@ -83,7 +97,10 @@ class VersionedTable:
 
     def folders(self) -> dict[int, str]:
         """Where each complete version is stored."""
-        return {
-            int(marker.name.partition("-")[0]): files.join(self.path, "data", marker.name)
+        return dict(self._complete())
+
+    def _complete(self) -> list[tuple[int, str]]:
+        return [
+            (int(marker.name.partition("-")[0]), files.join(self.path, "data", marker.name))
             for marker in files.list_folder(self.spark, files.join(self.path, "complete"))
-        }
+        ]

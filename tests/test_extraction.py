@@ -4,6 +4,7 @@ import json
 import uuid
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -16,8 +17,8 @@ from rampside.plans.chunks import ChunkedExtract
 from rampside.plans.late_detections import DetectedLandings
 from rampside.sources import schemas
 from rampside.sources.database import CHUNKING, DatabaseTables, JdbcTable, chunk_predicates
+from rampside.sources.partitioned import AirportTable
 from rampside.sources.tables import SourceTables
-from rampside.sources.versions import VersionedTable
 from tests.dirty_tables import SKIPPED_HOUR
 from tests.support import END, START, arrival, assert_same_rows, at, by_key, frame
 
@@ -127,9 +128,8 @@ def test_an_extract_is_read_at_its_pinned_version_or_the_latest(spark, dirty_dir
 
 def test_estimate_extracts_are_saved_in_flight_order(spark, dirty_dir, tmp_path):
     extracts.extract_scheduled_estimate(spark, dirty_dir, output_dir=tmp_path)
-    saved = sorted(
-        (tmp_path / "scheduled_estimate.parquet" / "airport_icao=XAAA").glob("*.parquet")
-    )
+    table = AirportTable.open(spark, tmp_path / "scheduled_estimate.parquet")
+    saved = sorted(Path(table.folders()["XAAA"]).glob("*.parquet"))
     order = [
         row[0] for file in saved for row in duckdb.sql(f"SELECT gufi FROM '{file}'").fetchall()
     ]
@@ -148,7 +148,7 @@ def test_a_restart_skips_complete_chunks_and_redoes_the_unfinished(
     job.run(flights, stop_after=1)
     complete = set(job.read().inputFiles())
     with monkeypatch.context() as patched, pytest.raises(TypeError):
-        patched.setattr(VersionedTable, "save", None)
+        patched.setattr("rampside.sources.files.write_text", None)
         job.run(flights)
     assert job.pending()["XAAA"] == [1, 2, 3, 4, 5]
     job.run(flights)

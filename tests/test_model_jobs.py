@@ -143,7 +143,7 @@ def test_a_training_run_stores_its_artifacts_parameters_and_figures(store, train
     assert {"model", "baseline", "scored"} < {path.name for path in folder.glob(f"models/{name}/*")}
     busiest = scored.groupby(c.AIRPORT).size().idxmax()
     inputs, targets = (
-        pd.concat(map(pd.read_csv, folder.glob(f"sample/{part}/airport_icao={busiest}/*.csv")))
+        pd.concat(map(pd.read_csv, folder.glob(f"sample/{part}/**/airport_icao={busiest}/*.csv")))
         for part in ("features", "targets")
     )
     assert len(inputs) == 10 and set(inputs.gufi) == set(targets.gufi)

@@ -8,6 +8,7 @@ from rampside import columns as c
 from rampside.plans import audits, congestion, prepare
 from rampside.plans.extracts import save_extracts
 from rampside.plans.modelling_tables import Preparation
+from rampside.sources.partitioned import AirportTable
 from rampside.sources.tables import SourceTables
 from tests.support import airport, arrival, assert_same_rows, at, by_key, departure, write_sources
 
@@ -46,7 +47,7 @@ def test_reconciling(spark, tmp_path):
         "filled": ("05", 120, None, 400, False),
         "round_trip": ("05", 120, 180, 300, False),
     }
-    figures = spark.read.parquet(f"{tmp_path}/reconciled_figures")
+    figures = AirportTable.open(spark, f"{tmp_path}/reconciled_figures").read()
     cleared = by_key(figures, c.AIRPORT, "arrival_flags_cleared", "departure_flags_cleared")
     assert cleared == {"XAAA": (0, 1)}
 
@@ -112,7 +113,7 @@ def test_impeded_rows_need_only_the_features_asked_for(spark, tmp_path):
     features = ["carrier", c.SURFACE_TOTAL]
     rows = prepare.prepare_impeded(spark, folder, features=features, output_dir=tmp_path)
     assert by_key(rows, c.FLIGHT, c.SURFACE_TOTAL) == {"whole": 3, "untyped": 3}
-    figures = spark.read.parquet(f"{tmp_path}/impeded_figures")
+    figures = AirportTable.open(spark, f"{tmp_path}/impeded_figures").read()
     assert by_key(figures, c.AIRPORT, "rows_kept", "percent_kept_by_arrivals") == {"XAAA": (2, 75)}
 
 

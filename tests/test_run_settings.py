@@ -8,7 +8,6 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.errors import AnalysisException
 
 from rampside import columns as c
 from rampside.ml import presets
@@ -20,6 +19,7 @@ from rampside.plans.modelling_tables import Preparation
 from rampside.plans.training import train
 from rampside.sources.tables import SourceTables
 from rampside.sql_specs import sql_spec
+from rampside.sources.versions import UnknownVersionError
 from tests.support import (
     END,
     START,
@@ -95,7 +95,7 @@ def test_speeds_saved_at_one_threshold_are_never_used_at_another(spark, dirty_di
     query_and_save(spark, dirty_dir, names, output_dir=tmp_path)
     prepare.prepare_unimpeded_ama(spark, dirty_dir, extracts_dir=tmp_path, output_dir=tmp_path)
     faster = {"preparation": Preparation(threshold_knots=6), "store_dir": tmp_path}
-    with pytest.raises(AnalysisException, match="speed_fraction_at_6.0_knots"):
+    with pytest.raises(UnknownVersionError, match="speed_fraction_at_6.0_knots"):
         train(spark, dirty_dir, AMA_LOOKUP, extracts_dir=tmp_path, **faster)
     with pytest.raises(ValueError, match="prepared otherwise"):
         train(spark, dirty_dir, AMA_LOOKUP, prepared_dir=tmp_path, **faster)

@@ -1,9 +1,9 @@
 """CSV, per-airport, versioned and keyed tables: round trips, reruns and interrupted writes."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,7 +57,26 @@ def test_a_rerun_replaces_only_its_own_airports(spark, tmp_path, file_format):
 
     assert by_key(table.read(), "airport_icao", "id") == {"XAAA": 4, "0123": 3}
     assert by_key(table.read_if_present(["0123", "XNEW"]), "airport_icao", "id") == {"0123": 3}
-    assert "XNEW" not in table.stored_airports()
+    assert sorted(table.stored_airports()) == ["0123", "XAAA"]
+    assert AirportTable.open(spark, table.path) == table
+
+
+def test_a_rerun_removes_no_file_and_so_spares_a_running_reader(spark, tmp_path):
+    table = AirportTable(spark, str(tmp_path), StructType.fromDDL(PER_AIRPORT))
+    table.replace(frame(spark, PER_AIRPORT, [("XAAA", 1), ("XBBB", 2)]), ["XAAA", "XBBB"])
+    running, before = table.read(), set(tmp_path.rglob("*"))
+    table.replace(running.where("id = 1").withColumn("id", F.lit(3)), ["XAAA", "XBBB"])
+    assert before < set(tmp_path.rglob("*"))
+    assert (ids(running), ids(table.read())) == ([1, 2], [3])
+
+
+def test_simultaneous_reruns_of_different_airports_both_count(spark, tmp_path, monkeypatch):
+    table = AirportTable(spark, str(tmp_path), StructType.fromDDL(PER_AIRPORT))
+    with monkeypatch.context() as unaware_of_each_other:
+        unaware_of_each_other.setattr(VersionedTable, "versions", lambda _: [])
+        for row in [("XAAA", 1), ("XBBB", 2)]:
+            table.replace(frame(spark, PER_AIRPORT, [row]), row[:1])
+    assert ids(table.read()) == [1, 2]
 
 
 def test_a_failed_rerun_leaves_the_earlier_rows(spark, tmp_path):
@@ -73,11 +92,13 @@ def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
     table = AirportTable(spark, str(tmp_path / "t"), StructType.fromDDL(PER_AIRPORT), "csv")
     empty = table.read_if_present(["XAAA"])
     assert empty.isEmpty() and empty.schema == table.schema
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        table.read()
+    for missing in (table.read, lambda: AirportTable.open(spark, table.path)):
+        with pytest.raises(UnknownVersionError, match="never saved"):
+            missing()
 
-    (tmp_path / "t" / "airport_icao=XAAA").mkdir(parents=True)
-    (tmp_path / "t" / "airport_icao=XAAA" / "part.csv").write_text("id\nnot a number\n")
+    table.replace(frame(spark, PER_AIRPORT, [("XAAA", 1)]), ["XAAA"])
+    # A deliberately corrupted file, made up for the test.
+    Path(table.folders()["XAAA"], "part.csv").write_text("id\nnot a number\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         table.read_if_present(["XAAA"]).collect()
 
