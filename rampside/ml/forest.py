@@ -2,12 +2,15 @@
 
 Each pass sums the rows of every open node per drawn feature and bin, wherever those rows lie,
 and shuffles the sums by node to the tasks that choose the splits.
+
+Trees come in waves of a bounded number of nodes. A finished wave goes to a table, so no process
+has to hold a whole forest, either to fit it or to score with it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import batched, groupby
@@ -16,18 +19,21 @@ from typing import ClassVar
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, Broadcast, SparkContext, StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rampside.columns import AIRPORT
 from rampside.ml import tree_arrays as arrays
 from rampside.ml.artifacts import load_artifact, save_artifact
 from rampside.ml.encoding import Encoder
 from rampside.ml.tree_rows import FeatureShare, apply_to_cells, training_blocks, with_cells
 from rampside.sources import files
+from rampside.sources.workspace import materialize
 
 _TREES_PER_GROVE = 25
 # How many pairs of a row and a tree are under way at once, for each task's worth of rows.
 _PAIRS_PER_WAVE = 8_000_000
-_STORED_BYTES_PER_ROW = 1 << 22
+_PIECE_BYTES = 1 << 22
 _ARRAY_TYPES = {"roots": "<i4", "splits": "<i4", "children": "<i4", "values": "<f8"}
 
 # The mean target and the split of each node of one level of a grove.
@@ -35,15 +41,15 @@ Level = tuple[np.ndarray, np.ndarray]
 
 
 class ForestTooLargeError(ValueError):
-    """The forests have more nodes than may be sent to every executor."""
+    """A streaming plan would need more nodes at once than may be sent to every executor."""
 
 
 @dataclass(frozen=True)
 class Forest:
     """Every tree sees every row; trees differ by the features drawn at each split.
 
-    The forests are broadcast for scoring, at 16 bytes a node. A fit whose airports together
-    pass `max_nodes` fails; it never makes smaller trees than it was asked for.
+    No process holds more than `max_nodes` nodes of 16 bytes, or else one tree of each airport.
+    That bound sets how many trees are grown and applied at a time; it changes no tree.
     """
 
     trees: int = 100
@@ -65,25 +71,24 @@ class Forest:
         """Fit each airport of `rows`, on which `encoder` was fitted too."""
         n_airports = len(encoder.sizes)
         if not n_airports:
-            return FittedForests(encoder, {})
+            return FittedForests(encoder, self.trees, [], True)
         blocks, rows_per_task = training_blocks(
             rows, rows[target], encoder, self.feature_share, by_target=False
         )
         lanes = math.ceil(blocks.context.defaultParallelism / blocks.getNumPartitions())
-        groves = enumerate(batched(range(self.trees), _TREES_PER_GROVE))
-        per_wave = max(1, _PAIRS_PER_WAVE // (rows_per_task * _TREES_PER_GROVE))
-
-        levels, n_nodes = {}, 0
-        for wave in batched(groves, per_wave):
-            for grove, level in self._grow(blocks, dict(wave), n_airports, lanes):
+        n_rows = rows_per_task * blocks.getNumPartitions()
+        nodes_per_tree = 2 * max(1, min(n_rows, n_airports << self.depth))
+        most_groves = max(1, _PAIRS_PER_WAVE // (rows_per_task * _TREES_PER_GROVE))
+        per_wave = min(most_groves * _TREES_PER_GROVE, max(1, self.max_nodes // nodes_per_tree))
+
+        waves, n_nodes = [], 0
+        for trees in batched(range(self.trees), per_wave):
+            groves, levels = dict(enumerate(batched(trees, _TREES_PER_GROVE))), {}
+            for grove, level in self._grow(blocks, groves, n_airports, lanes):
                 levels.setdefault(grove, []).append(level)
                 n_nodes += len(level[0])
-                if n_nodes > self.max_nodes:
-                    raise ForestTooLargeError(
-                        f"the forests have over {self.max_nodes} nodes; fit fewer airports in one"
-                        " run, choose fewer trees or larger leaves, or raise max_nodes"
-                    )
-        return FittedForests(encoder, _link(list(levels.values()), n_airports))
+            waves.append(_store(rows.sparkSession, _link(list(levels.values()), n_airports)))
+        return FittedForests(encoder, self.trees, waves, n_nodes <= self.max_nodes)
 
     def _grow(
         self, blocks: RDD, groves: dict[int, tuple[int, ...]], n_airports: int, lanes: int
@@ -131,48 +136,80 @@ def _link(groves: list[list[Level]], n_airports: int) -> dict[str, np.ndarray]:
     return {name: array.astype(kind) for (name, kind), array in zip(_ARRAY_TYPES.items(), columns)}
 
 
+def _store(spark: SparkSession, nodes: dict[str, np.ndarray]) -> DataFrame:
+    """The bytes of a wave's arrays as a table, in pieces small enough to send with a task."""
+    pieces = [
+        pa.record_batch({"name": [name], "offset": [at], "bytes": [data[at : at + _PIECE_BYTES]]})
+        for name, data in ((name, array.tobytes()) for name, array in nodes.items())
+        for at in range(0, len(data), _PIECE_BYTES)
+    ]
+    return materialize(spark.createDataFrame(pa.Table.from_batches(pieces)))
+
+
+def _restore(wave: DataFrame, n_airports: int) -> dict[str, np.ndarray]:
+    nodes = {
+        name: np.frombuffer(b"".join(piece.bytes for piece in own), _ARRAY_TYPES[name])
+        for name, own in groupby(sorted(wave.collect()), lambda piece: piece.name)
+    }
+    return nodes | {"roots": nodes["roots"].reshape(n_airports, -1)}
+
+
 @dataclass(frozen=True)
 class FittedForests:
-    """The forests of the encoder's airports, as one set of node arrays."""
+    """The forests of the encoder's airports, as a table for each wave of their `trees`."""
 
     kind: ClassVar[str] = "forests"
 
     encoder: Encoder
-    nodes: dict[str, np.ndarray]
+    trees: int
+    waves: list[DataFrame]
+    fits_one_broadcast: bool
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add `raw_prediction`, which is null for an airport that was not fitted."""
-        shared, forest_mean = self._shared, arrays.forest_mean
-        prediction = apply_to_cells(
-            lambda *batch: forest_mean(shared.value, *batch), sorted(self.encoder.sizes)
-        )
-        return with_cells(self.encoder, rows).withColumn("raw_prediction", prediction)
+        """Add `raw_prediction`, which is null for an airport that was not fitted.
+
+        Forests too large for one broadcast are applied eagerly, in a pass for each wave. A stream
+        can use those only within `foreachBatch`.
+        """
+        encoded = with_cells(self.encoder, rows)
+        if self.fits_one_broadcast:
+            return encoded.withColumn("raw_prediction", self._total(self._all_waves) / self.trees)
+        if rows.isStreaming:
+            raise ForestTooLargeError("apply forests of this size to a stream within foreachBatch")
+
+        numbered = materialize(encoded.withColumn("_scored_row", F.monotonically_increasing_id()))
+        sums = numbered.selectExpr("_scored_row", AIRPORT, "cells", "0D AS total")
+        for wave in self.waves:
+            shared = self._broadcast([wave])
+            sums = materialize(sums.withColumn("total", F.col("total") + self._total(shared)))
+            shared.destroy()
+        means = sums.selectExpr("_scored_row", f"total / {self.trees} AS raw_prediction")
+        return numbered.join(means, "_scored_row").drop("_scored_row")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the encoder and the bytes of the arrays in a new folder."""
+        """Store the encoder and the waves in a new folder."""
         self.encoder.save(spark, files.join(path, "encoder"))
-        pieces = [
-            {"name": name, "offset": offset, "bytes": data[offset : offset + _STORED_BYTES_PER_ROW]}
-            for name, data in ((name, array.tobytes()) for name, array in self.nodes.items())
-            for offset in range(0, len(data), _STORED_BYTES_PER_ROW)
-        ]
-        schema = pa.schema({"name": pa.string(), "offset": pa.int64(), "bytes": pa.binary()})
-        stored = spark.createDataFrame(pa.Table.from_pylist(pieces, schema))
-        save_artifact(spark, path, {}, nodes=stored)
+        settings = {"trees": self.trees, "fits_one_broadcast": self.fits_one_broadcast}
+        waves = {f"wave_{number}": wave for number, wave in enumerate(self.waves)}
+        save_artifact(spark, path, settings, **waves)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FittedForests:
         """Restore stored forests."""
         encoder = Encoder.load(spark, files.join(path, "encoder"))
-        pieces = sorted(load_artifact(spark, path)[1]["nodes"].collect())
-        nodes = {
-            name: np.frombuffer(b"".join(piece.bytes for piece in own), _ARRAY_TYPES[name])
-            for name, own in groupby(pieces, lambda piece: piece.name)
-        }
-        if nodes:
-            nodes["roots"] = nodes["roots"].reshape(len(encoder.sizes), -1)
-        return cls(encoder, nodes)
+        settings, waves = load_artifact(spark, path)
+        return cls(encoder, waves=list(waves.values()), **settings)
+
+    def _total(self, shared: Broadcast) -> Column:
+        add_leaves, airports = arrays.forest_total, sorted(self.encoder.sizes)
+        return apply_to_cells(
+            lambda *batch: sum(add_leaves(wave, *batch) for wave in shared.value), airports
+        )
+
+    def _broadcast(self, waves: Sequence[DataFrame]) -> Broadcast:
+        nodes = [_restore(wave, len(self.encoder.sizes)) for wave in waves]
+        return SparkContext.getOrCreate().broadcast(nodes)
 
     @cached_property
-    def _shared(self) -> Broadcast:
-        return SparkContext.getOrCreate().broadcast(self.nodes)
+    def _all_waves(self) -> Broadcast:
+        return self._broadcast(self.waves)

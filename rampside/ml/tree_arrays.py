@@ -235,8 +235,8 @@ def advance(level, frontier: Frontier) -> list[Frontier]:
     return [(grove, block, rows, children)] if rows.size else []
 
 
-def forest_mean(forest: dict, airport: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """Each row's mean leaf value. `roots` is by airport and tree, the other arrays by node."""
+def forest_total(forest: dict, airport: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Each row's summed leaves. `roots` is by airport and tree, the other arrays by node."""
     total, n_trees = np.zeros(len(airport)), forest["roots"].shape[1]
     step = max(1, _PAIRS_PER_STEP // len(airport))
     for first in range(0, n_trees, step):
@@ -248,4 +248,4 @@ def forest_mean(forest: dict, airport: np.ndarray, cells: np.ndarray) -> np.ndar
             total += np.bincount(rows[ended], forest["values"].take(nodes[ended]), len(total))
             rows = rows[going]
             nodes = forest["children"].take(nodes[going]) + goes_right(cells, rows, splits[going])
-    return total / n_trees
+    return total

@@ -10,7 +10,7 @@ from rampside import columns as c
 from rampside.ml import boosting, presets
 from rampside.ml.boosting import BoostedTrees, Boosting
 from rampside.ml.encoding import FeatureSet
-from rampside.ml.forest import Forest, ForestTooLargeError
+from rampside.ml.forest import FittedForests, Forest, ForestTooLargeError
 from tests.support import assert_same_rows, by_key
 
 FEATURES = FeatureSet(indicators=("runway", "carrier"), numbers=("traffic",))
@@ -139,9 +139,20 @@ def test_a_leaf_may_have_seven_rows_however_large_the_airport_is(spark):
     assert list(found.round()) == [900] * 7 + [100] * 13
 
 
-def test_a_forest_too_large_to_broadcast_fails_clearly(rows):
-    with pytest.raises(ForestTooLargeError, match="over 100 nodes"):
-        fit(Forest(trees=30, max_nodes=100), rows)
+def test_a_forest_too_large_to_broadcast_predicts_the_same_in_waves(spark, rows, tmp_path):
+    forest = Forest(trees=12, depth=3, feature_share=0.7)
+    whole = fit(forest, rows)
+    fit(replace(forest, max_nodes=160), rows).save(spark, str(tmp_path / "model"))
+    in_waves = FittedForests.load(spark, str(tmp_path / "model"))
+    assert whole.fits_one_broadcast and not in_waves.fits_one_broadcast
+    for wave in in_waves.waves:
+        assert wave.where("name = 'values'").selectExpr("sum(length(bytes)) / 8").first()[0] <= 160
+
+    with_repeats = rows.union(rows.replace("XAAA", "XNEW"))
+    assert_same_rows(*(m.transform(with_repeats).drop("cells") for m in (in_waves, whole)))
+    assert in_waves.transform(rows.limit(0)).isEmpty()
+    with pytest.raises(ForestTooLargeError, match="foreachBatch"):
+        in_waves.transform(spark.readStream.schema(rows.schema).parquet(str(tmp_path)))
 
 
 def test_a_long_quantile_fit_is_calibrated_and_its_loss_never_rises(rows, flights):
