@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rampside.columns import AIRPORT
 from rampside.functions.values import lookup
 from rampside.ml.artifacts import load_artifact, save_artifact
+from rampside.operators.joins import lookup_join
 from rampside.operators.quantiles import exact_quantiles
 from rampside.sources.workspace import materialize
 
@@ -50,7 +51,7 @@ class FittedBaseline:
             "predicted_baseline": F.coalesce("_fitted", lookup(self.defaults, AIRPORT, "double")),
             "used_default": F.isnull("_fitted"),
         }
-        return rows.join(values, [AIRPORT, *self.keys], "left").withColumns(answers).drop("_fitted")
+        return lookup_join(rows, values, [AIRPORT, *self.keys]).withColumns(answers).drop("_fitted")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the baseline in a new folder."""

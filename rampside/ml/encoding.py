@@ -15,6 +15,7 @@ from rampside.columns import AIRPORT, RUNWAY, STAND
 from rampside.functions.values import empty_to_null, lookup, missing_as_category, terminal_of
 from rampside.ml.artifacts import load_artifact, save_artifact
 from rampside.ml.baseline import Baseline
+from rampside.operators.joins import lookup_join
 from rampside.operators.running import count_before
 from rampside.session import concurrently
 from rampside.sources.workspace import materialize
@@ -140,10 +141,11 @@ class Encoder:
         if "classes" in self.tables:
             rows = with_aircraft_class(rows, self.tables["classes"])
         rows = rows.withColumns({f"{b}_category": _BLOCKS[b][1]() for b in features.indicators})
+        unjoined = rows
         for block in features.indicators:
-            rows = rows.join(self.tables[block], [AIRPORT, f"{block}_category"], "left")
+            rows = lookup_join(rows, self.tables[block], [AIRPORT, f"{block}_category"], unjoined)
         for name, keys in features.means.items():
-            rows = with_group_mean(rows, self.tables[name], keys, name)
+            rows = with_group_mean(rows, self.tables[name], keys, name, unjoined)
         return rows
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -189,8 +191,12 @@ class Encoder:
 
 
 def with_group_mean(
-    rows: DataFrame, means: DataFrame, keys: tuple[str, ...], name: str
+    rows: DataFrame,
+    means: DataFrame,
+    keys: tuple[str, ...],
+    name: str,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add, as `name`, the `value` that `means` has for the row's airport and keys, or else 0."""
-    joined = rows.join(means.withColumnRenamed("value", name), [AIRPORT, *keys], "left")
+    joined = lookup_join(rows, means.withColumnRenamed("value", name), [AIRPORT, *keys], probe)
     return joined.fillna({name: 0.0})

@@ -13,6 +13,7 @@ from rampside.airports import Airports, Exclusions
 from rampside.columns import AIRPORT, RUNWAY, STAND
 from rampside.functions.values import empty_to_null, lookup
 from rampside.ml.artifacts import load_artifact, save_artifact
+from rampside.operators.joins import lookup_join
 from rampside.session import concurrently
 from rampside.sources.workspace import materialize
 
@@ -50,14 +51,17 @@ class Guard:
         known = concurrently(training.sparkSession, *(partial(materialize, rows) for rows in seen))
         return cls(airports.exclusions(), dict(zip(checked, known)))
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add `runway_status` and `stand_status`: 'missing', 'excluded', 'unknown' or 'ok'."""
+    def transform(self, rows: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+        """Add `runway_status` and `stand_status`: 'missing', 'excluded', 'unknown' or 'ok'.
+
+        `probe` is as for `lookup_join`.
+        """
         for name, column in CORE_FEATURES.items():
             status = F.when(F.isnull(empty_to_null(column)), "missing")
             status = status.when(is_excluded(self.exclusions, column), "excluded")
             if name in self.known:
                 known = self.known[name].withColumn("_known", F.lit(True))
-                rows = rows.join(known, [AIRPORT, column], "left")
+                rows = lookup_join(rows, known, [AIRPORT, column], probe)
                 status = status.when(F.isnull("_known"), "unknown")
             rows = rows.withColumn(f"{name}_status", status.otherwise("ok")).drop("_known")
         return rows

@@ -11,6 +11,7 @@ from rampside.columns import AIRPORT, RUNWAY, STAND
 from rampside.functions.values import terminal_of
 from rampside.ml.artifacts import load_artifact, save_artifact
 from rampside.ml.baseline import Baseline
+from rampside.operators.joins import lookup_join
 from rampside.sources.workspace import materialize
 
 _KEYS = (RUNWAY, "_terminal")
@@ -44,7 +45,7 @@ class FittedLookup:
         """Add `raw_prediction`, which is null for a pair that was not fitted."""
         keyed = rows.withColumn("_terminal", terminal_of(STAND))
         values = self.values.withColumnRenamed("value", "raw_prediction")
-        return keyed.join(values, [AIRPORT, *_KEYS], "left").drop("_terminal")
+        return lookup_join(keyed, values, [AIRPORT, *_KEYS]).drop("_terminal")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the lookup in a new folder."""

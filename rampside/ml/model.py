@@ -82,7 +82,7 @@ class TaxiModel:
         airport's fallback, or null if it is not to `fall_back`.
         """
         scored = self.regressor.transform(rows)
-        scored = self.guard.transform(scored).withColumn(c.FLAGGED, flagged())
+        scored = self.guard.transform(scored, probe=rows).withColumn(c.FLAGGED, flagged())
         trusted = F.when(~F.col(c.FLAGGED), F.col("raw_prediction"))
         predicted = whole_seconds(trusted, self.fallbacks if fall_back else {})
         return scored.select(*rows.columns, predicted.alias("predicted"), c.FLAGGED)

@@ -1,4 +1,4 @@
-"""Salted, as-of and null-safe joins."""
+"""Salted, lookup, as-of and null-safe joins."""
 
 from collections.abc import Sequence
 from typing import Literal
@@ -49,6 +49,29 @@ def salted_join(
     return many.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], probe: DataFrame | None = None
+) -> DataFrame:
+    """Left-join a stored `table` that has one row per key, however busy some keys are in `rows`.
+
+    While the table is under the session's threshold, Spark broadcasts it. Beyond that, busy keys
+    are salted, those that are null or not in the table too. They are sought in `probe`, if there
+    is a cheaper plan with the keys of `rows`. A stream cannot be probed and is joined plainly.
+    """
+    if rows.isStreaming or _is_broadcast(table):
+        return rows.join(table, list(keys), "left")
+    key = {"_key": F.xxhash64(*keys)}
+    hot = hot_keys((rows if probe is None else probe).withColumns(key), "_key")
+    keyed = rows.withColumns(key), table.withColumns(key)
+    return salted_join(*keyed, ["_key", *keys], "left", hot).drop("_key")
+
+
+def _is_broadcast(table: DataFrame) -> bool:
+    """The planner's own size check, which PySpark offers only through the JVM gateway."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def asof_join(
     probes: DataFrame,
     events: DataFrame,

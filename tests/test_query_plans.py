@@ -3,17 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rampside import columns as c
 from rampside.airports import Airport, Airports
 from rampside.ml.encoding import FeatureSet
 from rampside.ml.guard import Guard
+from rampside.operators.joins import lookup_join
 from rampside.plans import airline_accuracy, audits, baselines, congestion, features, run_history
 from rampside.plans.extracts import EXTRACT_NAMES, LiveExtracts
 from rampside.plans.modelling_tables import COMMON, IN_TRAFFIC
 from rampside.plans.reconcile import reconcile
 from rampside.sources.tables import SourceTables
-from tests.support import airport, arrival, at, data_dir, settings, write_sources
+from rampside.sources.workspace import materialize
+from tests.support import airport, arrival, assert_same_rows, at, data_dir, settings, write_sources
 
 
 @pytest.fixture
@@ -67,6 +70,21 @@ def test_runways_are_broadcast_even_when_stands_are_too_many_for_it(spark, plan_
     assert shuffles and all("stand" in shuffle and "runway" not in shuffle for shuffle in shuffles)
 
 
+@pytest.mark.parametrize("busy", ["'7'", "'unseen'", "NULL"])
+def test_a_busy_stand_is_spread_when_its_lookup_is_too_large_to_broadcast(spark, busy):
+    rows = spark.range(200_000).selectExpr("id", f"if(id % 2 = 0, {busy}, string(id)) AS stand")
+    table = materialize(spark.range(50_000).selectExpr("string(id) AS stand", "id AS slot"))
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "1k",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings(spark, as_if_large):
+        joined = lookup_join(rows, table, ["stand"])
+        per_task = joined.groupBy(F.spark_partition_id()).count()
+        assert per_task.agg(F.max("count")).first()[0] < 50_000
+        assert_same_rows(joined, rows.join(table, "stand", "left"))
+
+
 def test_the_timeline_of_the_surface_counts_is_built_once(spark, plan_of):
     counts = congestion.surface_counts(spark, data_dir("sf0.001"))
     counts.collect()
