@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rampside.llm.screening import screen
 from rampside.llm.text import text_or_empty
 from rampside.operators.joins import salted_join
 from rampside.sources import files
@@ -108,17 +109,19 @@ class SecretLedger:
             text_or_empty().alias("text"),
         )
         addresses = materialize(blobs.drop("text"))
-        # Asking one holder for each text keeps a much-copied blob from becoming a hot key. After
-        # the first scan the list is usually small enough to broadcast, and no text is shuffled.
-        unseen = blobs.join(materialize(self._unseen(addresses, rules)), ["holder", "blob"])
-        scans = unseen.select("blob", "wanted", "text").mapInArrow(partial(_scan, rules), _LEDGER)
-        scans.write.mode("append").parquet(self.folder)
+        unseen = materialize(self._unseen(addresses, rules))
+        if not unseen.isEmpty():
+            scans = _with_texts(unseen, blobs, addresses).mapInArrow(partial(_scan, rules), _LEDGER)
+            scans.write.mode("append").parquet(self.folder)
 
         found = salted_join(addresses.drop("holder"), self._findings(rules), ["blob"], "left")
         return found.select("path.*", F.coalesce("findings", F.array()).alias("findings"))
 
     def _unseen(self, addresses: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        """Each blob that some rule has not seen, one of its holders, and the versions `wanted`."""
+        """Each blob that some rule has not seen, one of its holders, and the versions `wanted`.
+
+        Asking one holder for each text keeps a much-copied blob from becoming a hot key.
+        """
         seen = self.entries().groupBy("blob").agg(F.expr("flatten(collect_set(scanned)) AS seen"))
         current = F.lit([rule.version for rule in rules]).cast("array<bigint>")
         return (
@@ -151,6 +154,23 @@ class SecretLedger:
         )
 
 
+def _with_texts(unseen: DataFrame, blobs: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The `blob`, `wanted` and `text` of everything unseen, moving as few texts as possible.
+
+    Most unseen blobs want the same: all rules if they are new, or the one that was edited. A text
+    that is surely among those is scanned where it lies, and one that is surely not asked for is
+    passed over there. Only the rest are joined.
+    """
+    keys = ["holder", "blob"]
+    commonest = unseen.groupBy("wanted").count().orderBy(F.desc("count")).first()
+    usual = F.lit(commonest.wanted).cast("array<bigint>")
+    others = addresses.select(keys).join(unseen.where(F.col("wanted") == usual), keys, "left_anti")
+    texts = screen(blobs, materialize(others), keys, "doubtful")
+    asked = screen(texts.where("doubtful"), unseen, keys, "asked").where("asked")
+    in_place = texts.where("NOT doubtful").select("blob", usual.alias("wanted"), "text")
+    return in_place.union(asked.join(unseen, keys).select(in_place.columns))
+
+
 def _scan(rules: Sequence[Rule], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ledger rows for the blobs. One linear RE2 pass spares most texts the search for spans."""
     by_version = {rule.version: rule for rule in rules}
