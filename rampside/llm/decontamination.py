@@ -43,7 +43,7 @@ def find_contamination(
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A null
     text has none, and an item without words matches nothing. Item ids are listed once each, as
-    sorted strings; an item with a null id hits words but is not listed.
+    sorted strings; an item with a null id hits words but is not listed. Repeated items are one.
     """
     if not 0 < containment <= 1:
         raise ValueError("containment must be above 0 and at most 1")
@@ -120,7 +120,7 @@ def _rarest(shingles: DataFrame, docs: DataFrame, lengths: list[int]) -> DataFra
     by_rarity = Window.partitionBy("words", "item_id").orderBy("count", "hash", "offset")
     return (
         shingles.join(counts, "hash", "left")
-        .withColumn("rank", F.row_number().over(by_rarity))
+        .withColumn("rank", F.dense_rank().over(by_rarity))
         .where("rank <= slack + 1")
         .drop("rank", "count")
     )

@@ -100,3 +100,12 @@ def test_whole_items_are_found_at_any_containment(spark, containment):
     covered = {i: {word for span in own for word in range(*span)} for i, own in spans.items()}
     assert covered == {doc_id: hit_words(text.split()) for doc_id, text in rows}
     assert covered[30]
+
+
+@pytest.mark.parametrize("item_id", [1, None])
+def test_a_repeated_item_is_found_wherever_it_was_edited(spark, item_id):
+    words = prose(8, 14).split()
+    rows = [(i, " ".join([*words[:i], "edited", *words[i + 1 :]])) for i in range(len(words))]
+    benchmark = frame(spark, BENCHMARK, [(item_id, " ".join(words))] * 4)
+    found = find_contamination(documents(spark, rows), benchmark, None, 0.75, 3)
+    assert by_key(found, "doc_id", "n_hit") == dict.fromkeys(range(len(words)), len(words))
