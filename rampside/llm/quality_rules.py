@@ -46,7 +46,7 @@ _SYMBOL = r"[#*$%&|<>]"
 _LINE_KINDS = {
     "n_bullet_lines": r"\A\s*[-*•‣◦]\s",
     "n_ellipsis_lines": r"(?s)\A.*+(?<=(\.\.\.|…)\s{0,3})",
-    "n_shouted_lines": r"\A(?=\P{Ll}*+\z).*?\p{Lu}{2}",
+    "n_shouted_lines": r"(?s)\A(?=\P{Ll}*+\z).*?\p{Lu}{2}",
 }
 
 
