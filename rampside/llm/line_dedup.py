@@ -60,6 +60,7 @@ class LineRuns:
         self.spark = spark
         self.min_documents = min_documents
         self._folder = files.join(folder, "runs")
+        self._deliveries = files.join(folder, "deliveries")
         self._buckets = settings["buckets"]
         self._fan_in = fan_in
         self._own_folders: set[str] = set()
@@ -81,6 +82,25 @@ class LineRuns:
         """The lowest batch number that `add` would count."""
         return max((run.last + 1 for run in self.runs()), default=0)
 
+    def reserve(self, delivery: str | None, batches: int) -> range:
+        """The batch numbers for a delivery: the next ones, or those that its name had before.
+
+        A named delivery that broke off must be finished first, as its rest would be passed over.
+        """
+        reserved = {}
+        for entry in files.list_folder(self.spark, self._deliveries):
+            first, stop, name = entry.name.split("-")
+            reserved[bytes.fromhex(name).decode()] = range(int(first), int(stop))
+        if delivery in reserved:
+            return reserved[delivery]
+        first = self.next_batch()
+        if unfinished := [name for name, numbers in reserved.items() if numbers.stop > first]:
+            raise ValueError(f"the delivery {unfinished[0]!r} must be finished first")
+        if delivery is not None:
+            marker = f"{first}-{first + batches}-{delivery.encode().hex()}"
+            files.make_folder(self.spark, files.join(self._deliveries, marker))
+        return range(first, first + batches)
+
     def add(self, batch: int, hashed: DataFrame) -> None:
         """Count documents whose column `lines` is `line_hashes()`.
 
@@ -160,29 +180,49 @@ def line_hashes() -> Column:
     return map_texts(_hash_lines, "array<binary>")
 
 
-def remove_common_lines(docs: DataFrame, runs: LineRuns, batches: int = 4) -> DataFrame:
+def remove_common_lines(
+    docs: DataFrame, runs: LineRuns, batches: int = 4, delivery: str | None = None
+) -> DataFrame:
     """Count new documents into `runs`, then take every common line out of each of them.
 
     Returns `doc_id`, `n_lines` before, `n_dropped` and the remaining `text`. Counting in
     `batches` bounds the size of each shuffle and changes no result. A null or empty text is one
     blank line, and blank lines always stay. Repeated rows count as that many documents.
+
+    Documents that are given a short `delivery` name count once, however often the call is
+    repeated and wherever it broke off. Without a name, every call counts them anew.
     """
+    cleaned = _cleaned(docs.select("doc_id", "text"), runs, batches, delivery)
+    return cleaned.select("others.doc_id", "n_lines", "n_dropped", "text")
+
+
+def without_common_lines(
+    docs: DataFrame, runs: LineRuns, batches: int = 4, delivery: str | None = None
+) -> DataFrame:
+    """The rows, with all their columns, and with the `text` that `remove_common_lines` leaves."""
+    columns = (F.col("text") if name == "text" else F.col("others")[name] for name in docs.columns)
+    return _cleaned(docs, runs, batches, delivery).select(*columns).toDF(*docs.columns)
+
+
+def _cleaned(docs: DataFrame, runs: LineRuns, batches: int, delivery: str | None) -> DataFrame:
+    """Each row's `n_lines`, `n_dropped` and remaining `text`, and its columns beside: `others`."""
+    numbers = runs.reserve(delivery, batches)
     hashed = materialize(
         docs.select(
             document_key().alias("key"),
             line_hashes().alias("lines"),
-            F.pmod(F.hash("doc_id"), F.lit(batches)).alias("batch"),
+            F.pmod(F.hash("doc_id"), F.lit(len(numbers))).alias("batch"),
         ),
         "batch",
     )
-    first = runs.next_batch()
-    for batch in range(batches):
-        runs.add(first + batch, hashed.where(F.col("batch") == batch))
+    for batch, number in enumerate(numbers):
+        runs.add(number, hashed.where(F.col("batch") == batch))
 
     lines = hashed.selectExpr("key", "posexplode(lines) AS (position, line)").dropna()
     common = salted_join(lines, runs.common_lines(), ["line"], "left_semi")
     positions = common.groupBy("key").agg(F.collect_set("position").alias("dropped"))
-    texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
+    others = F.struct(*(f"`{name}`" for name in docs.columns if name != "text")).alias("others")
+    texts = docs.select(document_key().alias("key"), others, text_or_empty().alias("text"))
     dropped = F.coalesce("dropped", F.array())
 
     def cleaned(lines: Column) -> Column:
@@ -194,7 +234,7 @@ def remove_common_lines(docs: DataFrame, runs: LineRuns, batches: int = 4) -> Da
         )
 
     return texts.join(positions, "key", "left").select(
-        F.col("key.id").alias("doc_id"), F.inline(F.array(let(F.split("text", "\n"), cleaned)))
+        "others", F.inline(F.array(let(F.split("text", "\n"), cleaned)))
     )
 
 

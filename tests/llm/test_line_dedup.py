@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from rampside.llm.line_dedup import LineRuns, line_hashes, remove_common_lines
+from rampside.llm.line_dedup import LineRuns, line_hashes, remove_common_lines, without_common_lines
 from rampside.llm.queries import common_line_removal
 from tests.llm.corpus import ODD_ROWS, ascii_lower, bag, documents, stored_rows
 
@@ -55,3 +55,25 @@ def test_runs_compact_by_level_and_survive_restarts(spark, tmp_path):
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("line_run")]
     with pytest.raises(ValueError, match="counts up to 3"):
         LineRuns(spark, tmp_path, min_documents=5)
+
+
+def test_a_named_delivery_counts_once_through_a_crash_and_a_rerun(spark, tmp_path):
+    class CrashingRuns(LineRuns):
+        def add(self, batch, hashed):
+            if batch == 1:
+                raise InterruptedError
+            super().add(batch, hashed)
+
+    def cleaned(docs, delivery, kind=LineRuns):
+        runs = kind(spark, tmp_path, buckets=2)
+        return without_common_lines(docs, runs, batches=2, delivery=delivery)
+
+    first = documents(spark, [*((i, "nine\nten") for i in range(9)), (9, "ten")])
+    second = documents(spark, [(10, "nine\nnew")])
+    with pytest.raises(InterruptedError):
+        cleaned(first, "crawl/2024-01", CrashingRuns)
+    with pytest.raises(ValueError, match="crawl/2024-01"):
+        cleaned(second, "crawl/2024-02")
+    expected = bag(documents(spark, [*((i, "nine") for i in range(9)), (9, "")]))
+    assert [bag(cleaned(first, "crawl/2024-01")) for _ in range(2)] == [expected] * 2
+    assert bag(cleaned(second, "crawl/2024-02"), "text") == Counter([("new",)])
