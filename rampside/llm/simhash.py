@@ -74,7 +74,11 @@ def simhash_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One row of each of the `simhash_groups`, with all its columns: that of the smallest id."""
+    """One row of each of the `simhash_groups`, with all its columns: that of the smallest id.
+
+    Here a null id comes first. Rows of one id are ordered by a hash of their text, and of
+    repeated rows only one stays.
+    """
     key = document_key().alias("doc_id")
     groups = simhash_groups(docs.select(key, "text"), **options)
     kept = materialize(groups.where("doc_id = component_id").select("doc_id"))
