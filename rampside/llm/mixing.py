@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rampside.llm.text import SPACED_WORD, document_key, text_or_empty
 from rampside.operators.joins import salted_join
 from rampside.operators.running import count_before, running_totals
+from rampside.session import shuffle_partitions
 from rampside.sources.workspace import materialize
 
 # By source name, with 0 for the rest; or a cycle dealt to the sources by code point, null last.
@@ -77,17 +78,25 @@ def mix_documents(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     """The rows, with all their columns, as often and in the order that `plan_mix` takes them.
 
     Texts stay whole: the one that a source's target cuts is included if at least half of it fits.
+    Each partition holds a fixed range of slots, so a rerun gives the same rows in the same files.
     """
     key = document_key("source").alias("doc_id")
     mix = plan_mix(docs.select(key, "source", "text"), weights, **options)
-    places = (
+    places = materialize(
         mix.pieces.groupBy("row", "epoch", "doc_id", "size")
         .agg(F.min("slot").alias("slot"), F.sum("n_words").alias("taken"))
         .where("2 * taken >= size")
         .select("doc_id", "slot", F.xxhash64("doc_id", "epoch").alias("place"))
     )
     rows = docs.select(key, F.struct("*").alias("document")).dropDuplicates(["doc_id"])
-    return rows.join(materialize(places), "doc_id").orderBy("slot", "place").select("document.*")
+    n_slots = (places.agg(F.max("slot")).first()[0] or 0) + 1
+    ranges = min(n_slots, shuffle_partitions(docs.sparkSession))
+    return (
+        rows.join(places, "doc_id")
+        .repartitionById(ranges, F.expr(f"int(slot * {ranges} DIV {n_slots})"))
+        .sortWithinPartitions("slot", "place")
+        .select("document.*")
+    )
 
 
 def _weight(weights: Weights) -> Column:

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from rampside.llm.mixing import mix_documents, plan_mix
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, spaced_words
@@ -77,3 +78,15 @@ def test_mixed_documents_are_whole_and_near_their_targets(spark):
         assert n <= 3 * given[row]
         words[row[2]] += n * len(row[1].split())
     assert all(abs(words[s] - target) <= 36 for s, target in plain_targets(rows)[1].items())
+
+
+def test_mixed_documents_fill_the_same_partitions_evenly_from_any_layout(spark):
+    def placed(rows, partitions):
+        mixed = mix_documents(documents(spark, rows, partitions), (1, 2, 3), block_words=16)
+        return mixed.select(F.spark_partition_id(), "doc_id").collect()
+
+    first, words = placed(ROWS, 1), Counter()
+    assert first == placed(ROWS[::-1], 5)
+    for partition, doc_id in first:
+        words[partition] += len(ROWS[doc_id][1].split())
+    assert len(words) == 8 and max(words.values()) < 1.3 * min(words.values())
