@@ -6,7 +6,8 @@ to that feature's lookup table. The pairs that best explain what is left get two
 the same way. Scoring adds one cell of each table.
 """
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from itertools import combinations
 
 import numpy as np
@@ -75,6 +76,20 @@ class AdditiveModel:
             log_odds += term.table.ravel()[term.cells(rows)]
         return _logistic(log_odds)
 
+    def to_json(self) -> str:
+        """The whole model as text, from which `from_json` gives the very same scores."""
+        return json.dumps(asdict(self), default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str):
+        """The model that `to_json` wrote."""
+        stored = json.loads(text)
+        terms = (
+            Term(tuple(t["features"]), tuple(map(np.array, t["edges"])), np.array(t["table"]))
+            for t in stored["terms"]
+        )
+        return cls(stored["intercept"], tuple(terms))
+
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)

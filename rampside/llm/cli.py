@@ -23,7 +23,6 @@ from rampside.llm.training_order import write_training_shards
 from rampside.llm.vocabularies import BytePairVocabulary
 from rampside.session import build_session
 from rampside.sources import files
-from rampside.sources.workspace import materialize
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -52,11 +51,17 @@ def check_rules(docs: DataFrame, options: Namespace) -> None:
     apply_quality_rules(docs).write.parquet(options.output)
 
 
-def filter_quality(docs: DataFrame, options: Namespace) -> None:
-    """Fit the quality classifier on the labelled documents, and keep all that it accepts."""
+def fit_quality(docs: DataFrame, options: Namespace) -> None:
+    """Fit the quality classifier on the labelled documents, and store it."""
     labels = docs.sparkSession.read.parquet(options.labels)
-    features = materialize(docs.select("doc_id", text_features().alias("features")))
-    score = QualityClassifier.fit(features, labels).score(text_features())
+    features = docs.select("doc_id", text_features().alias("features"))
+    classifier = QualityClassifier.fit(features, labels, options.max_rows)
+    classifier.save(docs.sparkSession, options.output)
+
+
+def filter_quality(docs: DataFrame, options: Namespace) -> None:
+    """Keep the documents that a stored quality classifier accepts."""
+    score = QualityClassifier.load(docs.sparkSession, options.model).score(text_features())
     docs.where(score >= options.min_score).write.parquet(options.output)
 
 
@@ -112,8 +117,11 @@ def _parser() -> ArgumentParser:
     option("--path-columns", nargs="+", default=["doc_id"], help="what names a version of a file")
     add(scan_licenses)
     add(check_rules)
-    option = add(filter_quality)
+    option = add(fit_quality)
     option("--labels", required=True, help="Parquet table with doc_id and quality, 0 or 1")
+    option("--max-rows", type=int, default=100_000, help="most labelled rows to fit on")
+    option = add(filter_quality)
+    option("--model", required=True, help="folder that fit-quality wrote")
     option("--min-score", type=float, default=MIN_QUALITY)
     option = add(drop_lines)
     option("--runs", required=True, help="folder with the line counts of earlier deliveries")

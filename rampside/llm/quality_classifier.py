@@ -6,12 +6,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rampside.llm.additive_model import AdditiveModel, Boosting
 from rampside.llm.batches import map_texts
 from rampside.llm.text import STOP_WORDS
+from rampside.sources import files
 
 _BYTE_CLASSES = {
     "upper_case_share": string.ascii_uppercase.encode(),
@@ -71,6 +72,19 @@ class QualityClassifier:
         rows = _matrix(sample["features"].combine_chunks())
         return cls(AdditiveModel.fit(rows, sample["quality"].to_numpy(), boosting))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model and the names of its features in a new folder."""
+        files.write_text(spark, files.join(folder, "features.txt"), "\n".join(FEATURES))
+        files.write_text(spark, files.join(folder, "model.json"), self.model.to_json())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityClassifier":
+        """A stored classifier, so that later deliveries are judged as the first one was."""
+        if tuple(files.read_text(spark, files.join(folder, "features.txt")).split()) != FEATURES:
+            raise ValueError(f"the model in {folder} was fitted on other features")
+        model = files.read_text(spark, files.join(folder, "model.json"))
+        return cls(AdditiveModel.from_json(model))
+
     def score(self, features: Column) -> Column:
         """How likely a document is to be of good quality, from 0 to 1."""
 

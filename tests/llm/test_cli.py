@@ -15,7 +15,7 @@ def test_commands_chain_from_raw_documents_to_shards(spark, corpus_folder, tmp_p
     folder = corpus_folder(rows, benchmark=[(1, texts[0])])
     ranks = tokenizer_file(TRAINING_VOCABULARY)
     steps = [
-        ("filter-quality", "--labels", f"{folder}/labels.parquet"),
+        ("filter-quality", "--model", f"{tmp_path}/model"),
         ("drop-lines", "--runs", f"{tmp_path}/runs", "--delivery", "first"),
         ("drop-duplicates",),
         ("decontaminate", "--benchmark", f"{folder}/benchmark.parquet"),
@@ -23,6 +23,7 @@ def test_commands_chain_from_raw_documents_to_shards(spark, corpus_folder, tmp_p
         ("write-shards", "--vocabulary", str(ranks)),
     ]
     table = f"{folder}/documents.parquet"
+    main(["fit-quality", table, f"{tmp_path}/model", "--labels", f"{folder}/labels.parquet"], spark)
     for command, *options in steps:
         given, table = table, f"{tmp_path}/{command}"
         main([command, given, table, *options], spark)

@@ -1,10 +1,11 @@
 import zlib
 
 import numpy as np
+import pytest
 
 from rampside.llm.additive_model import AdditiveModel, Boosting
 from rampside.llm.quality_classifier import QualityClassifier, text_features
-from rampside.llm.queries import quality_scores
+from rampside.llm.queries import quality_scores, read_table
 from tests.llm.corpus import ODD_ROWS, bag, documents, stored_rows
 from tests.support import by_key, data_dir, frame
 
@@ -57,3 +58,17 @@ def test_the_fit_takes_no_more_rows_than_its_bound(spark):
     features = docs.select("doc_id", text_features().alias("features"))
     prior_odds = np.exp(QualityClassifier.fit(features, labels, max_rows=500).model.intercept)
     assert 450 < prior_odds < 501.5
+
+
+def test_a_stored_classifier_gives_the_same_scores(spark, tmp_path):
+    docs, labels = (read_table(spark, data_dir("sf0.01"), name) for name in ("documents", "labels"))
+    fitted = QualityClassifier.fit(docs.select("doc_id", text_features().alias("features")), labels)
+    fitted.save(spark, tmp_path)
+    both = (model.score(text_features()) for model in (fitted, fitted.load(spark, tmp_path)))
+    before, after = zip(*docs.select(*both).collect())
+    assert before == after and len(set(before)) > 1
+
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old" / "features.txt").write_text("n_words")
+    with pytest.raises(ValueError, match="other features"):
+        QualityClassifier.load(spark, tmp_path / "old")
