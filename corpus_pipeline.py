@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 the `labels` and `benchmark` tables. All but the last return the columns they were given.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rampside.llm.decontamination import drop_contaminated
@@ -19,6 +21,8 @@ from rampside.llm.queries import (
 from rampside.llm.simhash import drop_near_duplicates
 from rampside.llm.training_order import write_training_shards
 from rampside.llm.vocabularies import BytePairVocabulary, tokenizer_file
+from rampside.sources import files
+from rampside.sources.versions import VersionedTable
 from rampside.sources.workspace import materialize, output_folder
 
 
@@ -60,13 +64,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet and read by the next.
 
-    The shards go to `output_dir`, or else to a new folder below `spark.checkpoint.dir`.
+    The shards go to `output_dir`, or else to a new folder below `spark.checkpoint.dir`. With a
+    `work_dir`, what each filter kept stays there, and a later call goes on after the last
+    finished one. Take a new `work_dir` when the tables have changed.
     """
     *filters, (_, write) = STAGES
     docs = read_table(spark, sf_dir)
-    for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in filters:
+        if work_dir is None:
+            docs = materialize(stage(spark, docs, sf_dir))
+        else:
+            docs = _run_once(stage, docs, sf_dir, files.join(work_dir, name))
     return write(spark, docs, sf_dir, output_dir)
+
+
+def _run_once(stage: Callable, docs: DataFrame, sf_dir: str, folder: str) -> DataFrame:
+    """The stage's result as stored in `folder`, where it is first written if it is not whole."""
+    spark = docs.sparkSession
+    result, source = VersionedTable(spark, folder, docs.schema), files.qualified(spark, sf_dir)
+    if not result.versions():
+        writer = stage(spark, docs, sf_dir).write.format("parquet").option("compression", "zstd")
+        result.publish(writer, note=source)
+    if set(result.notes().values()) != {source}:
+        raise ValueError(f"{folder} was not made from {source}")
+    return result.load()
