@@ -79,6 +79,25 @@ def test_texts_are_shuffled_once_to_meet_the_list_of_kept_rows(spark):
         assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
 
 
+def test_a_stopped_run_resumes_and_writes_the_same_shards(spark, tmp_path, monkeypatch):
+    folder, stages = data_dir("sf0.001"), corpus_pipeline.STAGES
+
+    def stop(*_):
+        raise InterruptedError
+
+    def run(source, stopping):
+        changed = [(name, stop if i in stopping else f) for i, (name, f) in enumerate(stages)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", changed)
+        return corpus_pipeline.run(spark, source, work_dir=tmp_path)
+
+    unbroken = bag(corpus_pipeline.run(spark, folder), "slot", "sha256")
+    with pytest.raises(InterruptedError):
+        run(folder, stopping=[2])
+    assert bag(run(folder, stopping=[0, 1]), "slot", "sha256") == unbroken
+    with pytest.raises(ValueError, match="was not made from"):
+        run(data_dir("sf0.01"), stopping=[])
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_empty_tables_give_empty_results(spark, corpus_folder, job):
     assert job(spark, corpus_folder([])).collect() == []
