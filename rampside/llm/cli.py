@@ -54,8 +54,7 @@ def check_rules(docs: DataFrame, options: Namespace) -> None:
 def fit_quality(docs: DataFrame, options: Namespace) -> None:
     """Fit the quality classifier on the labelled documents, and store it."""
     labels = docs.sparkSession.read.parquet(options.labels)
-    features = docs.select("doc_id", text_features().alias("features"))
-    classifier = QualityClassifier.fit(features, labels, options.max_rows)
+    classifier = QualityClassifier.fit(docs, labels, options.max_rows, features=text_features())
     classifier.save(docs.sparkSession, options.output)
 
 

@@ -13,6 +13,7 @@ from rampside.llm.additive_model import AdditiveModel, Boosting
 from rampside.llm.batches import map_texts
 from rampside.llm.text import STOP_WORDS
 from rampside.sources import files
+from rampside.sources.workspace import materialize
 
 _BYTE_CLASSES = {
     "upper_case_share": string.ascii_uppercase.encode(),
@@ -52,23 +53,27 @@ class QualityClassifier:
     @classmethod
     def fit(
         cls,
-        features: DataFrame,
+        docs: DataFrame,
         labels: DataFrame,
         max_rows: int = 100_000,
         boosting: Boosting = Boosting(),
+        features: Column | str = "features",
     ) -> "QualityClassifier":
-        """Learn from (`doc_id`, `features`) and (`doc_id`, `quality`).
+        """Learn from (`doc_id`, `quality`) and the documents' `features`, a column or expression.
 
         At most `max_rows` labelled rows are fitted on, chosen by a hash of their id. Labels other
         than 0 and 1, null ids and repeats of a label are passed over. Without any label, every
-        document scores 0.5.
+        document scores 0.5. An expression is computed for the chosen rows alone.
         """
         known = labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct()
-        examples = features.select("doc_id", "features").join(known, "doc_id")
+        usable = known.join(docs.select("doc_id").distinct(), "doc_id")
         draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
         # Thinning first keeps each partition from offering `max_rows` of its own.
-        thinned = examples.where(draw < 1.1 * max_rows / max(examples.count(), 1))
-        sample = thinned.orderBy(draw, "quality", "features").limit(max_rows).toArrow()
+        thinned = usable.where(draw < 1.1 * max_rows / max(usable.count(), 1))
+        chosen = F.broadcast(materialize(thinned.orderBy(draw, "quality").limit(max_rows)))
+        wanted = docs.join(chosen, "doc_id", "left_semi").select("doc_id", features)
+        examples = wanted.toDF("doc_id", "features").join(chosen, "doc_id")
+        sample = examples.orderBy(draw, "quality", "features").limit(max_rows).toArrow()
         rows = _matrix(sample["features"].combine_chunks())
         return cls(AdditiveModel.fit(rows, sample["quality"].to_numpy(), boosting))
 

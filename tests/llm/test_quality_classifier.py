@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from rampside.llm.additive_model import AdditiveModel, Boosting
-from rampside.llm.quality_classifier import QualityClassifier, text_features
+from rampside.llm.batches import map_texts
+from rampside.llm.quality_classifier import FEATURES, QualityClassifier, text_features
 from rampside.llm.queries import quality_scores, read_table
 from tests.llm.corpus import ODD_ROWS, bag, documents, stored_rows
 from tests.support import by_key, data_dir, frame
@@ -72,3 +73,17 @@ def test_a_stored_classifier_gives_the_same_scores(spark, tmp_path):
     (tmp_path / "old" / "features.txt").write_text("n_words")
     with pytest.raises(ValueError, match="other features"):
         QualityClassifier.load(spark, tmp_path / "old")
+
+
+def test_a_fit_computes_features_for_its_sample_alone(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def blank_features(texts):
+        computed.add(len(texts))
+        return [[0.0] * len(FEATURES) for _ in texts]
+
+    docs = spark.range(2000).selectExpr("id AS doc_id", "string(id) AS text")
+    features = map_texts(blank_features, "array<float>")
+    labels = spark.range(1000, 9000).selectExpr("id AS doc_id", "int(id % 2) AS quality")
+    QualityClassifier.fit(docs, labels, max_rows=400, features=features)
+    assert 380 <= computed.value <= 400
