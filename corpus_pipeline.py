@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rampside.llm.decontamination import drop_contaminated
 from rampside.llm.mixing import mix_documents
-from rampside.llm.quality_classifier import text_features
+from rampside.llm.quality_classifier import QualityClassifier, text_features
 from rampside.llm.queries import (
     MIN_QUALITY,
     SOURCE_WEIGHTS,
     TRAINING_VOCABULARY,
-    fit_classifier,
+    held_out,
     read_table,
 )
 from rampside.llm.simhash import drop_near_duplicates
@@ -28,7 +28,8 @@ from rampside.sources.workspace import materialize, output_folder
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Without labels to learn from, all rows stay."""
-    classifier, _ = fit_classifier(docs, read_table(spark, sf_dir, "labels"))
+    labels = read_table(spark, sf_dir, "labels").where(~held_out())
+    classifier = QualityClassifier.fit(docs, labels, features=text_features())
     return docs.where(classifier.score(text_features()) >= MIN_QUALITY)
 
 
