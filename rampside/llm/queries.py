@@ -35,12 +35,6 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame) -> tuple[QualityClassifier, DataFrame]:
-    """The classifier for the labels that are not held out, and all documents' features."""
-    features = materialize(docs.select("doc_id", text_features().alias("features")))
-    return QualityClassifier.fit(features, labels.where(~held_out())), features
-
-
 def secret_scan(spark: SparkSession, source_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with counts and a digest of the base kinds.
 
@@ -156,8 +150,9 @@ def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's quality score, by a classifier that has not seen the held-out labels."""
-    labels = read_table(spark, source_dir, "labels")
-    classifier, features = fit_classifier(read_table(spark, source_dir), labels)
+    docs, labels = read_table(spark, source_dir), read_table(spark, source_dir, "labels")
+    features = materialize(docs.select("doc_id", text_features().alias("features")))
+    classifier = QualityClassifier.fit(features, labels.where(~held_out()))
     return features.select(
         "doc_id", held_out().alias("held_out"), classifier.score(F.col("features")).alias("score")
     ).withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
