@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rampside.llm.batches import map_texts
 from rampside.llm.golay import MAX_DISTANCE, fuzzy_keys, meeting_key
+from rampside.llm.screening import screen
 from rampside.llm.text import document_key
 from rampside.operators.components import connected_components, undirected
 from rampside.operators.joins import salted_join
@@ -77,13 +78,20 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One row of each of the `simhash_groups`, with all its columns: that of the smallest id.
 
     Here a null id comes first. Rows of one id are ordered by a hash of their text, and of
-    repeated rows only one stays.
+    repeated rows only one stays. A text that surely stays is not shuffled.
     """
     key = document_key().alias("doc_id")
-    groups = simhash_groups(docs.select(key, "text"), **options)
-    kept = materialize(groups.where("doc_id = component_id").select("doc_id"))
-    rows = docs.select(key, F.struct("*").alias("document")).dropDuplicates(["doc_id"])
-    return rows.join(kept, "doc_id", "left_semi").select("document.*")
+    contested = materialize(
+        simhash_groups(docs.select(key, "text"), **options)
+        .groupBy("doc_id", F.expr("doc_id != component_id AS goes"))
+        .count()
+        .where("goes OR count > 1")
+    )
+    keyed = docs.select(key, F.struct("*").alias("document"))
+    rows = screen(keyed, contested, ["doc_id"], "doubtful")
+    doubtful = rows.where("doubtful").dropDuplicates(["doc_id"])
+    cleared = doubtful.join(contested.where("goes"), "doc_id", "left_anti")
+    return rows.where("NOT doubtful").unionByName(cleared).select("document.*")
 
 
 def _with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -72,11 +72,14 @@ def test_each_stage_takes_odd_rows(spark, corpus_folder, name, stage):
     assert kept == Counter(row for i, row in enumerate(ODD_ROWS) if i not in gone.get(name, []))
 
 
-def test_texts_are_shuffled_once_to_meet_the_list_of_kept_rows(spark):
+def test_only_doubtful_texts_are_shuffled_and_only_once(spark):
     folder = data_dir("sf0.001")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    unbroadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, unbroadcast | {"spark.sql.adaptive.enabled": "false"}):
         kept = corpus_pipeline.keep_one_per_group(spark, queries.read_table(spark, folder), folder)
-        assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+        branches = kept._jdf.queryExecution().executedPlan().children()
+    in_place, doubtful = (branches.apply(i).toString().count("Exchange hash") for i in range(2))
+    assert (in_place, doubtful) == (0, 2)
 
 
 def test_a_stopped_run_resumes_and_writes_the_same_shards(spark, tmp_path, monkeypatch):

@@ -1,7 +1,10 @@
+from collections import Counter
+
 import pytest
 
 from rampside.llm import screening
 from rampside.llm.secret_scan import SecretLedger
+from rampside.llm.simhash import drop_near_duplicates
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
 
@@ -26,3 +29,11 @@ def test_a_full_filter_changes_no_result(spark, tmp_path, monkeypatch):
     roomy = results(tmp_path / "roomy")
     monkeypatch.setattr(screening, "_MAX_INDEX_BITS", 1)
     assert results(tmp_path / "full") == roomy
+
+
+def test_a_full_filter_drops_no_document_without_a_near_duplicate(spark, monkeypatch):
+    originals = [(i, prose(i, 30)) for i in range(150)]
+    copies = [(1000 + i, text) for i, text in originals[:100]]
+    monkeypatch.setattr(screening, "_MAX_INDEX_BITS", 1)
+    kept = drop_near_duplicates(documents(spark, [*originals, *originals[90:110], *copies]))
+    assert bag(kept, "doc_id", "text") == Counter(originals)
