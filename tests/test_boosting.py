@@ -107,6 +107,7 @@ def test_many_quantile_trees_equal_brute_force_with_the_same_leaf_bins(rows, fli
 
 @pytest.mark.parametrize("preset", [presets.QUANTILE_BOOSTING, presets.SQUARED_BOOSTING])
 def test_neither_drafting_ahead_nor_later_trees_change_a_tree(rows, monkeypatch, preset):
+    monkeypatch.setattr(boosting, "_MAX_ROWS_UNCUT", 0)
     ahead = fit(preset.with_trees(25), rows)
     monkeypatch.setattr(boosting, "_CHEAP_NODE_VISITS", 0)
     one_by_one = fit(preset.with_trees(12), rows)
