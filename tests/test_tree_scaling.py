@@ -43,3 +43,13 @@ def assert_same_trees(one, other):
 
 def test_waves_are_as_large_as_the_leaf_size_allows(rows, encoder):
     assert len(Forest(trees=8, max_nodes=5000).fit(rows, "y", encoder).waves) == 1
+
+
+@pytest.mark.parametrize(
+    "regressor", [MEDIAN, Forest(trees=2, depth=1), Forest(trees=2, depth=1, max_nodes=1)]
+)
+def test_trees_pass_over_rows_that_are_not_wanted(rows, encoder, regressor):
+    model = regressor.fit(rows, "y", encoder)
+    every = by_key(model.transform(rows), "id", "raw_prediction")
+    some = by_key(model.transform(rows, wanted=F.expr("id < 50")), "id", "raw_prediction")
+    assert some == {key: value if key < 50 else None for key, value in every.items()}
