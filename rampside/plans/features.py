@@ -153,8 +153,7 @@ def validation_category_drift(spark: SparkSession, source_dir: str) -> DataFrame
         F.expr("sum(trained) AS training_rows"), F.expr("sum(validated) AS validation_rows")
     )
     distance = "sum(abs(trained / training_rows - validated / validation_rows)) / 2"
-    # One row per airport and feature, and the number of airports is checked when they are read.
-    comparable = F.broadcast(totals.where("training_rows > 0 AND validation_rows > 0"))
+    comparable = totals.where("training_rows > 0 AND validation_rows > 0")
     return (
         counts.join(comparable, feature)
         .groupBy(totals.columns)
