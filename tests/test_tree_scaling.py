@@ -53,3 +53,15 @@ def test_trees_pass_over_rows_that_are_not_wanted(rows, encoder, regressor):
     every = by_key(model.transform(rows), "id", "raw_prediction")
     some = by_key(model.transform(rows, wanted=F.expr("id < 50")), "id", "raw_prediction")
     assert some == {key: value if key < 50 else None for key, value in every.items()}
+
+
+def test_equal_rows_walk_the_trees_once():
+    walked = []
+
+    def kernel(airport, cells):
+        walked.append(len(cells))
+        return cells.sum(axis=1) + 100 * airport
+
+    cells = np.array([[1, 2], [1, 2], [3, 4], [1, 2], [5, 6]], np.int32)
+    answers = tree_arrays.score_distinct(kernel, np.array([0, 0, 0, 1, -1]), cells, np.zeros(5))
+    assert list(answers) == [3, 3, 7, 103, 0] and walked == [2, 1]
