@@ -65,3 +65,13 @@ def test_equal_rows_walk_the_trees_once():
     cells = np.array([[1, 2], [1, 2], [3, 4], [1, 2], [5, 6]], np.int32)
     answers = tree_arrays.score_distinct(kernel, np.array([0, 0, 0, 1, -1]), cells, np.zeros(5))
     assert list(answers) == [3, 3, 7, 103, 0] and walked == [2, 1]
+
+
+def test_counting_bits_gives_the_trees_that_summing_rows_gives(rows, encoder):
+    training = tree_rows.TrainingRows.encode(rows, rows.y - 250, encoder, 0.6, merge=False)
+    (block,) = training.one_block_each([0]).collect()
+    rules = boosting_arrays.Settings(**vars(MEDIAN))
+    with_bitmaps = boosting_arrays.prepare(rules, block)
+    assert "bitmaps" in with_bitmaps
+    counted, summed = (boosting_arrays.grow_alone(rules, one)[1] for one in (with_bitmaps, block))
+    assert all(map(np.array_equal, counted, summed))
