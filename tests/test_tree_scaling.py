@@ -75,3 +75,13 @@ def test_counting_bits_gives_the_trees_that_summing_rows_gives(rows, encoder):
     assert "bitmaps" in with_bitmaps
     counted, summed = (boosting_arrays.grow_alone(rules, one)[1] for one in (with_bitmaps, block))
     assert all(map(np.array_equal, counted, summed))
+
+
+@pytest.mark.parametrize("booster", [MEDIAN, SQUARED])
+def test_airports_cut_over_tasks_get_the_same_trees(rows, encoder, monkeypatch, booster):
+    uncut = booster.fit(rows, "y", encoder)
+    monkeypatch.setattr(boosting, "_MAX_ROWS_UNCUT", 0)
+    monkeypatch.setattr(tree_rows, "_MAX_ROWS_PER_TASK", 300)
+    assert_same_trees(booster.fit(rows, "y", encoder), uncut)
+    monkeypatch.setattr(boosting, "_CHEAP_NODE_VISITS", 0)
+    assert_same_trees(booster.fit(rows, "y", encoder), uncut)
