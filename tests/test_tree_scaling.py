@@ -85,3 +85,12 @@ def test_airports_cut_over_tasks_get_the_same_trees(rows, encoder, monkeypatch,
     assert_same_trees(booster.fit(rows, "y", encoder), uncut)
     monkeypatch.setattr(boosting, "_CHEAP_NODE_VISITS", 0)
     assert_same_trees(booster.fit(rows, "y", encoder), uncut)
+
+
+def test_passes_have_no_more_tasks_than_cores_and_few_blocks(spark, rows, encoder):
+    training = tree_rows.TrainingRows.encode(rows, rows.y, encoder, 1.0, merge=False)
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        blocks, _ = training.spread([0, 1, 2, 3], worth_a_task=1)
+    sizes = blocks.map(lambda block: len(block["target"])).collect()
+    assert blocks.getNumPartitions() == max(2, spark.sparkContext.defaultParallelism)
+    assert sum(sizes) == 2000 and len(sizes) < blocks.getNumPartitions() + 4
