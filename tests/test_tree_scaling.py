@@ -94,3 +94,11 @@ def test_passes_have_no_more_tasks_than_cores_and_few_blocks(spark, rows, encode
     sizes = blocks.map(lambda block: len(block["target"])).collect()
     assert blocks.getNumPartitions() == max(2, spark.sparkContext.defaultParallelism)
     assert sum(sizes) == 2000 and len(sizes) < blocks.getNumPartitions() + 4
+
+
+def test_small_waves_share_a_scoring_pass(rows, encoder):
+    forest = Forest(trees=8, depth=2, feature_share=0.05)
+    in_waves = replace(forest, max_nodes=32).fit(rows, "y", encoder)
+    assert 1 < len(in_waves.pass_starts) < len(in_waves.waves)
+    whole = forest.fit(rows, "y", encoder)
+    assert_same_rows(*(model.transform(rows).drop("cells") for model in (in_waves, whole)))
