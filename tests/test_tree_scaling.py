@@ -102,3 +102,11 @@ def test_small_waves_share_a_scoring_pass(rows, encoder):
     assert 1 < len(in_waves.pass_starts) < len(in_waves.waves)
     whole = forest.fit(rows, "y", encoder)
     assert_same_rows(*(model.transform(rows).drop("cells") for model in (in_waves, whole)))
+
+
+def test_steps_that_score_side_by_side_share_one_broadcast(spark, rows, encoder, monkeypatch):
+    model, sent = Forest(trees=2, depth=1).fit(rows, "y", encoder), []
+    broadcast = FittedForests._broadcast
+    monkeypatch.setattr(FittedForests, "_broadcast", lambda *a: sent.append(a) or broadcast(*a))
+    concurrently(spark, *[lambda: model.transform(rows)] * 4)
+    assert len(sent) == 1
