@@ -110,3 +110,14 @@ def test_steps_that_score_side_by_side_share_one_broadcast(spark, rows, encoder,
     monkeypatch.setattr(FittedForests, "_broadcast", lambda *a: sent.append(a) or broadcast(*a))
     concurrently(spark, *[lambda: model.transform(rows)] * 4)
     assert len(sent) == 1
+
+
+def test_sums_beyond_the_byte_budget_stay_on_the_executors(rows, encoder, monkeypatch):
+    booster, collected = MEDIAN.with_trees(3), []
+    uncut, review = booster.fit(rows, "y", encoder), boosting._review_collected
+    monkeypatch.setattr(boosting, "_review_collected", lambda *a: collected.append(a) or review(*a))
+    monkeypatch.setattr(boosting, "_MAX_ROWS_UNCUT", 0)
+    monkeypatch.setattr(boosting, "_MAX_BYTES_SUMMED_AT_ONCE", 1)
+    monkeypatch.setattr(tree_rows, "_MAX_ROWS_PER_TASK", 300)
+    assert_same_trees(booster.fit(rows, "y", encoder), uncut)
+    assert len(collected) == 1
