@@ -121,3 +121,18 @@ def test_sums_beyond_the_byte_budget_stay_on_the_executors(rows, encoder, monkey
     monkeypatch.setattr(tree_rows, "_MAX_ROWS_PER_TASK", 300)
     assert_same_trees(booster.fit(rows, "y", encoder), uncut)
     assert len(collected) == 1
+
+
+def test_squared_error_over_few_distinct_rows_exchanges_no_sums(spark, rows, encoder, monkeypatch):
+    monkeypatch.setattr(boosting, "_grow", lambda *_: pytest.fail("sums were exchanged"))
+    many = rows.crossJoin(spark.range(20).select())
+    assert SQUARED.fit(many, "y", encoder).splits.any()
+
+
+def test_sums_travel_in_a_fraction_of_their_size_without_loss():
+    keys, counts = np.arange(3000) + (7 << tree_arrays.NODE_SHIFT), np.arange(3000) % 40 + 1.0
+    sums = (keys[:9], counts[:9], counts[:9] / -tree_arrays.TICKS_PER_SECOND), (keys, counts)
+    compressed = boosting_arrays._compress(sums)
+    assert sum(len(data) for _, data in compressed) < 2 * len(keys)
+    for restored, original in zip(boosting_arrays.add_compressed(compressed), sums):
+        assert all(map(np.array_equal, restored, original))
