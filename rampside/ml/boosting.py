@@ -6,9 +6,9 @@ rows and gradients per airport, tree node, feature and bin, over rows that may l
 partition, and each node's best split follows from those sums.
 
 Grown level by level, a tree would take a pass per level and one for its leaves. Instead the next
-few trees are kept as whole drafts, and every pass corrects all their nodes. The first draft is
-finished when a pass over its true residuals corrects nothing: it is then exactly the tree that
-level-by-level growth gives. Drafts made on earlier residuals are mostly right already.
+few trees are kept as whole drafts, leaf values included, and every pass corrects each on the
+residuals that those before it leave. A draft is finished only by a pass over its true residuals:
+it is then exactly the tree that level-by-level growth gives. One pass may finish several.
 
 An airport of a few thousand rows, or of that few distinct ones for squared error, is less than
 one task's share. It is not cut up, so its sums are complete where they are made.
@@ -40,13 +40,13 @@ from rampside.sources.workspace import shared_folder
 
 log = logging.getLogger(__name__)
 
-# Finished trees are subtracted from the cached residuals this often, so that a pass replays few.
-_PASSES_PER_UPDATE = 16
-_PASSES_PER_CHECKPOINT = 8 * _PASSES_PER_UPDATE
+# So many finished trees are subtracted from the cached residuals, so that a pass replays few.
+_TREES_PER_UPDATE = 16
+_UPDATES_PER_CHECKPOINT = 8
 # Drafting ahead pays while a task's work is small beside the cost of starting it.
-_CHEAP_NODE_VISITS = 400_000
-# Counting bits, as a quantile does, is about this much cheaper than summing rows.
-_BITMAP_ADVANTAGE = 15
+_CHEAP_NODE_VISITS = 1_800_000
+# Leaf means never settle before the trees ahead of them do; binned quantiles often do.
+_MAX_MEAN_DRAFTS, _MAX_QUANTILE_DRAFTS = 4, 5
 _MAX_ROWS_UNCUT, _MIN_ROWS_PER_TASK = 8000, 20_000
 # Beyond either bound, a pass shuffles its sums by airport and the driver gets only the splits.
 _MAX_TASKS_SUMMED_AT_ONCE = 16
@@ -125,8 +125,8 @@ class Boosting:
 
         def grow_large() -> None:
             blocks, rows_per_task = training.spread(large, _MIN_ROWS_PER_TASK)
-            cheap = _CHEAP_NODE_VISITS * (1 if self.quantile is None else _BITMAP_ADVANTAGE)
-            n_drafts = np.clip(cheap // (rows_per_task * self.depth), 1, self.depth + 1)
+            most = _MAX_MEAN_DRAFTS if self.quantile is None else _MAX_QUANTILE_DRAFTS
+            n_drafts = np.clip(_CHEAP_NODE_VISITS // (rows_per_task * self.depth), 1, most)
             drafts = dict.fromkeys(large, arrays.first_drafts(settings, n_drafts))
             _grow(settings, blocks.map(prepare), drafts, splits, values)
 
@@ -148,16 +148,16 @@ def _grow(
         spans = {a: slice(subtracted[a], finished) for a, (finished, *_) in drafts.items()}
         return {a: (splits[a, span].copy(), values[a, span].copy()) for a, span in spans.items()}
 
-    cached, passes, received = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], 0, 0
+    cached, passes, updates, received = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], 0, 0, 0
     few_tasks = blocks.getNumPartitions() <= _MAX_TASKS_SUMMED_AT_ONCE
     while drafts:
         passes += 1
-        if passes % _PASSES_PER_UPDATE == 0:
+        if any(own[0] - subtracted[a] >= _TREES_PER_UPDATE for a, own in drafts.items()):
             updated = cached[-1].map(partial(arrays.subtract_trees, recent()))
             cached.append(updated.persist(StorageLevel.MEMORY_AND_DISK))
             subtracted = {airport: finished for airport, (finished, *_) in drafts.items()}
-        if passes % _PASSES_PER_CHECKPOINT == 0:
-            cached[-1].checkpoint()
+            if (updates := updates + 1) % _UPDATES_PER_CHECKPOINT == 0:
+                cached[-1].checkpoint()
 
         sums = cached[-1].mapPartitions(partial(_sum_pass, settings, recent(), drafts))
         if few_tasks and received <= passes * _MAX_BYTES_SUMMED_AT_ONCE:
@@ -166,9 +166,9 @@ def _grow(
         else:
             merged = sums.reduceByKey(_merge_compressed, min(len(drafts), sums.getNumPartitions()))
             reviews = merged.map(partial(_review_merged, settings, drafts)).collectAsMap()
-        for airport, ((finished, *_), tree) in reviews.items():
-            if tree:
-                splits[airport, finished - 1], values[airport, finished - 1] = tree
+        for airport, ((finished, *_), trees) in reviews.items():
+            new = slice(drafts[airport][0], finished)
+            splits[airport, new], values[airport, new] = trees
         drafts = {airport: own for airport, (own, _) in reviews.items() if own[0] < settings.trees}
         if len(cached) > 1:
             cached.pop(0).unpersist()

@@ -35,15 +35,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _RESIDUAL_RESOLUTION = 64
 _MAX_BITMAPS = 2000
+_MAX_DENSE_SUMS = 1 << 17
 # On its way to a Python worker, a smaller block waits 40 ms for a delayed TCP acknowledgement.
 _MIN_BLOCK_BYTES = 300_000
 
 # The fields of a `Boosting`, without the class, which executors may not have.
 Settings = SimpleNamespace
 Trees = tuple[np.ndarray, np.ndarray]
-# An airport's next trees: the number of the first, their splits, and which nodes are still open.
-Drafts = tuple[int, np.ndarray, np.ndarray]
-# The sums in the drafts' open nodes, and those in the leaves of the first draft.
+# An airport's next trees: the number of the first, their splits and values as far as they are
+# known, and which nodes are open, that is, to be summed.
+Drafts = tuple[int, np.ndarray, np.ndarray, np.ndarray]
+# The sums in the drafts' open inner nodes and, for a quantile, the rows by bin in their leaves.
 Sums = tuple[Histogram, tuple[np.ndarray, ...]]
 
 
@@ -95,16 +97,16 @@ def _descend(block: Block, splits: np.ndarray) -> Iterator[np.ndarray]:
     yield nodes
 
 
-def _leaves(block: Block, splits: np.ndarray) -> np.ndarray:
-    """Each row's leaf in one tree."""
+def _leaves(block: Block, splits: np.ndarray, members: np.ndarray | None = None) -> np.ndarray:
+    """Each row's leaf in one tree, whose `members` may be known already."""
     if "bitmaps" not in block:
         *_, nodes = _descend(block, splits)
         return nodes
-    (members,) = _members(block, splits[None])
+    members = _members(block, splits[None])[0] if members is None else members
     nodes = np.zeros(len(block["target"]), np.min_scalar_type(len(splits)))
     for level in range(1, len(splits).bit_length()):
         right = np.bitwise_or.reduce(members[1 << level : (2 << level) - 1 : 2])
-        nodes = 2 * nodes + 1 + np.unpackbits(right.view(np.uint8), count=len(nodes))
+        nodes = nodes + nodes + 1 + np.unpackbits(right.view(np.uint8), count=len(nodes))
     return nodes.astype(np.intp)
 
 
@@ -112,81 +114,128 @@ def subtract_trees(trees: dict[int, Trees], block: Block) -> Block:
     """The block with the residuals of its airport's trees as its target."""
     residual = block["target"].copy()
     for splits, values in zip(*trees.get(block["airport"], ())):
-        residual -= values.take(_leaves(block, splits))
+        if values.any():
+            residual -= values.take(_leaves(block, splits))
     return block | {"target": residual}
 
 
-def _count_bits(block: Block, drafts: Drafts, lots: np.ndarray) -> Histogram:
-    """The rows and the positive residuals in the open nodes, from the block's bitmaps."""
-    _, splits, is_open = drafts
-    members = _members(block, splits).reshape(splits.size, -1)
-    nodes = np.flatnonzero(is_open.ravel() & (members.max(axis=1) > 0))
-    members, positive = members[nodes], _as_words(block["target"] > 0)
+def _count_bits(
+    block: Block, members: np.ndarray, positive: np.ndarray, is_open: np.ndarray, lots: np.ndarray
+) -> Histogram:
+    """The rows in the open nodes, and those with a residual that is `positive` for their tree."""
+    members = members.reshape(is_open.size, -1)
+    nodes = np.flatnonzero(is_open)
+    nodes = nodes[members[nodes].max(axis=1) > 0]
+    both = np.stack([members[nodes], members[nodes] & positive[nodes // is_open.shape[1]]], axis=1)
 
     def count(words: np.ndarray) -> np.ndarray:
-        both = words, words & positive
-        return np.array([np.bitwise_count(one).sum(axis=1, dtype=np.uint32) for one in both], float)
+        return np.bitwise_count(words).sum(axis=2, dtype=np.uint32).T
 
-    owner, code = np.nonzero(is_drawn(block["lots"], lots[nodes, None], block["odds"]))
-    sums, step = np.zeros((2, len(code))), max(1, PAIRS_PER_STEP // len(positive))
+    owner, code = np.nonzero(is_drawn(block["lots"], lots.take(nodes)[:, None], block["odds"]))
+    sums, step = np.zeros((2, len(code))), max(1, PAIRS_PER_STEP // (2 * members.shape[1]))
     for first in range(0, len(code), step):
         some = slice(first, first + step)
-        sums[:, some] = count(members[owner[some]] & block["bitmaps"][code[some]])
+        words = both[owner[some]]
+        words &= block["bitmaps"][code[some], None]
+        sums[:, some] = count(words)
     keys = nodes[owner] << NODE_SHIFT | block["cells"][code]
     # The bitmap of a number's bin includes the higher bins.
     sums[:, :-1] -= sums[:, 1:] * ((np.diff(keys >> COLUMN_SHIFT) == 0) & (keys[1:] & ORDERED > 0))
     filled = sums[0] > 0
-    return add_up((nodes << NODE_SHIFT, *count(members)), (keys[filled], *sums[:, filled]))
+    return add_up((nodes << NODE_SHIFT, *count(both)), (keys[filled], *sums[:, filled]))
 
 
-def _sum_rows(block: Block, drafts: Drafts, lots: np.ndarray, gradient: np.ndarray) -> Histogram:
-    """The rows and their gradient in the open nodes, from the block's codes."""
-    sum_cells, parts = cell_summer(block, block["weight"] * gradient), []
-    for number, (splits, is_open) in enumerate(zip(*drafts[1:])):
-        places = np.where(is_open, number * len(splits) + np.arange(len(splits)), len(lots))
-        for level, nodes in enumerate(_descend(block, splits)):
-            if is_open[(1 << level) - 1 : (2 << level) - 1].any():
-                parts.append(sum_cells(places.take(nodes)[None], lots))
-    return add_up((np.zeros(0, np.int64), np.zeros(0), np.zeros(0)), *parts)
+def _sum_rows(
+    block: Block, leaves: np.ndarray, gradient: np.ndarray, is_open: np.ndarray, lots: np.ndarray
+) -> Histogram:
+    """The rows and their gradient in one tree's open nodes, from the block's codes.
+
+    While a table of all nodes and cells is small, only the deepest open level reads the rows.
+    A node above it is the sum of its children.
+    """
+    depth, width = len(is_open).bit_length() - 1, len(block["cells"]) + 1
+    deepest = int(np.flatnonzero(is_open)[-1] + 1).bit_length() - 1
+    weight, size = block["weight"], (2 << deepest) - 1
+
+    def ancestors(level: int) -> np.ndarray:
+        return np.maximum((np.arange(1, len(is_open) + 1) >> depth - level) - 1, 0)
+
+    if size * width > _MAX_DENSE_SUMS:
+        sum_cells = cell_summer(block, weight * gradient)
+        places = np.where(is_open, np.arange(len(lots)), len(lots))
+        levels = (places[ancestors(level)].take(leaves) for level in range(deepest + 1))
+        return add_up(*(sum_cells(nodes[None], lots) for nodes in levels))
+
+    # As one complex number, a row's weight and gradient are added in one step.
+    table, both = np.zeros((size, width), complex), np.empty(len(weight), complex)
+    both.real, both.imag = weight, weight * gradient
+    starts = (ancestors(deepest) * width + 1).take(leaves)
+    for number, column in enumerate(block["codes"]):
+        np.add.at(table.ravel(), starts + column, both)
+        if not number:
+            table[:, 0] = table.sum(axis=1)
+    for level in reversed(range(deepest)):
+        start, stop = (1 << level) - 1, (2 << level) - 1
+        table[start:stop] = table[stop : 2 * stop : 2] + table[stop + 1 : 2 * stop + 1 : 2]
+    wanted = (table.real > 0) & is_open[:size, None]
+    wanted[:, 1:] &= is_drawn(block["lots"], lots[:size, None], block["odds"])
+    node, code = np.nonzero(wanted)
+    keys = node << NODE_SHIFT | np.append(0, block["cells"])[code]
+    return keys, table.real[wanted], table.imag[wanted]
+
+
+def _count_residuals(leaves: np.ndarray, residual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows per leaf and logarithmic bin of their residual."""
+    bins = np.copysign(np.log1p(np.abs(residual)) * _RESIDUAL_RESOLUTION, residual).astype(np.intp)
+    bins -= (lowest := bins.min())
+    bins += leaves * (width := bins.max() + 1)
+    rows = np.bincount(bins)
+    filled = np.flatnonzero(rows > 0)
+    return filled // width << NODE_SHIFT | filled % width + lowest + ZERO_BIN, rows[filled]
+
+
+def _join(parts: dict[int, tuple[np.ndarray, ...]], width: int) -> tuple[np.ndarray, ...]:
+    """The sums of single trees, each under the number of its root, as those of all drafts."""
+    nothing = np.zeros(0, np.int64), *np.zeros((width, 0))
+    shifted = ((keys + (root << NODE_SHIFT), *sums) for root, (keys, *sums) in parts.items())
+    return tuple(map(np.concatenate, zip(nothing, *shifted)))
 
 
 def sum_drafts(settings: Settings, drafts: Drafts, block: Block) -> Sums:
-    """The block's residuals, summed in the drafts' open nodes and in the first draft's leaves.
+    """The sums in each draft's open nodes, of the residuals that the drafts before it leave.
 
     For a quantile, the gradient is whether a residual is positive, and leaves count them by bin.
     """
-    (first, splits, _), residual = drafts, block["target"]
-    lots = scramble(((settings.seed << 24) + first) * splits.shape[1] + np.arange(splits.size))
-    leaves = _leaves(block, splits[0])
-    if settings.quantile is None:
-        rows, total = (np.bincount(leaves, block["weight"] * values) for values in (1, residual))
-        filled = np.flatnonzero(rows)
-        in_leaves = filled << NODE_SHIFT, rows[filled], total[filled]
-        return _sum_rows(block, drafts, lots, residual), in_leaves
-
-    bins = np.copysign(np.log1p(np.abs(residual)) * _RESIDUAL_RESOLUTION, residual).astype(np.intp)
-    lowest, width = bins.min(), np.ptp(bins) + 1
-    rows = np.bincount(leaves * width + (bins - lowest))
-    filled = np.flatnonzero(rows)
-    in_leaves = filled // width << NODE_SHIFT | filled % width + lowest + ZERO_BIN, rows[filled]
-    if "bitmaps" in block:
-        return _count_bits(block, drafts, lots), in_leaves
-    return _sum_rows(block, drafts, lots, residual > 0), in_leaves
-
-
-def _leaf_steps(settings: Settings, sums: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Each leaf that has rows, and the constant that best explains their residuals."""
-    if settings.quantile is None:
-        keys, rows, total = sums
-        shrunk = np.sign(total) * np.maximum(np.abs(total) - settings.l1, 0)
-        return keys >> NODE_SHIFT, shrunk / rows
-    keys, rows = sums
-    is_first = np.diff(keys >> NODE_SHIFT, prepend=-1) > 0
-    starts, owner = np.flatnonzero(is_first), is_first.cumsum() - 1
-    so_far = rows.cumsum()
-    so_far -= (so_far - rows)[starts][owner]
-    short = so_far < settings.quantile * np.add.reduceat(rows, starts)[owner]
-    bins = keys[starts + np.add.reduceat(short, starts)].astype(np.int32) - ZERO_BIN
+    (first, splits, values, is_open), residual = drafts, block["target"]
+    size, has_bitmaps = splits.shape[1], "bitmaps" in block
+    lots = scramble(((settings.seed << 24) + first) * size + np.arange(splits.size))
+    lots, inner = lots.reshape(splits.shape), is_open & (np.arange(size) < size // 2)
+    members = _members(block, splits) if has_bitmaps else [None] * len(splits)
+    in_nodes, in_leaves, positive = {}, {}, []
+    for number, root in enumerate(range(0, splits.size, size)):
+        counts_leaves, subtracts = is_open[number, -1], values[number].any()
+        if counts_leaves or subtracts or not has_bitmaps:
+            leaves = _leaves(block, splits[number], members[number])
+        if has_bitmaps:
+            positive.append(_as_words(residual > 0))
+        elif inner[number].any():
+            gradient = residual if settings.quantile is None else residual > 0
+            in_nodes[root] = _sum_rows(block, leaves, gradient, inner[number], lots[number])
+        if counts_leaves:
+            in_leaves[root] = _count_residuals(leaves, residual)
+        if subtracts:
+            residual = residual - values[number].take(leaves)
+    if has_bitmaps and inner.any():
+        in_nodes[0] = _count_bits(block, members, np.array(positive), inner, lots)
+    return _join(in_nodes, 2), _join(in_leaves, 1)
+
+
+def _leaf_quantiles(quantile: float, keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each leaf that has rows, and the quantile of their residuals."""
+    starts = np.flatnonzero(np.diff(keys >> NODE_SHIFT, prepend=-1) > 0)
+    so_far, needed = rows.cumsum(), np.ceil(quantile * np.add.reduceat(rows, starts))
+    reached = np.searchsorted(so_far, so_far[starts] - rows[starts] + needed)
+    bins = keys[reached].astype(np.int32) - ZERO_BIN
     # Of the bin that holds the quantile, the edge nearer to zero cannot overshoot.
     return keys[starts] >> NODE_SHIFT, np.sign(bins) * np.expm1(np.abs(bins) / _RESIDUAL_RESOLUTION)
 
@@ -194,40 +243,73 @@ def _leaf_steps(settings: Settings, sums: tuple[np.ndarray, ...]) -> tuple[np.nd
 def first_drafts(settings: Settings, count: int) -> Drafts:
     """Drafts of the first trees, without any split."""
     splits = np.zeros((count, 2 ** (settings.depth + 1) - 1), np.int32)
-    return 0, splits, np.indices(splits.shape)[1] < splits.shape[1] // 2
+    return 0, splits, np.zeros(splits.shape), np.indices(splits.shape)[1] < splits.shape[1] // 2
 
 
-def review(settings: Settings, drafts: Drafts, sums: Sums) -> tuple[Drafts, Trees | None]:
-    """The drafts with each open node's best split, and the first one if it needed no correction."""
-    (first, splits, is_open), (in_nodes, in_leaves) = drafts, sums
-    corrected = np.where(is_open, 0, splits)
+def _correct(settings: Settings, drafts: Drafts, sums: Sums) -> tuple[np.ndarray, ...]:
+    """The splits and values that the sums call for, and the nodes whose rows have thus changed."""
+    (_, drafted, guessed, is_open), (in_nodes, in_leaves) = drafts, sums
+    size, inner = drafted.shape[1], drafted.shape[1] // 2
+    splits, steps = np.where(is_open, 0, drafted), np.zeros(drafted.shape)
     if len(in_nodes[0]):
-        nodes, _, best = best_splits(in_nodes, settings)
-        corrected.put(nodes, best)
-    _, blank, still_open = first_drafts(settings, len(splits))
-    changed = corrected[0] != splits[0]
-    if changed.any():
-        # The first draft saw its true residuals, so only the nodes below a change remain open.
-        own = still_open[0]
-        own[0] = False
-        for node in range(1, len(own) // 2):
-            own[node] = own[(node - 1) // 2] or changed[(node - 1) // 2]
-        return (first, corrected, still_open), None
-
-    leaves, steps = _leaf_steps(settings, in_leaves)
-    values = np.zeros((1, splits.shape[1]))
-    values.put(leaves, np.trunc(settings.rate * steps * TICKS_PER_SECOND) / TICKS_PER_SECOND)
-    return (first + 1, np.vstack([corrected[1:], blank[:1]]), still_open), (corrected[:1], values)
+        nodes, best, rows, totals = best_splits(in_nodes, settings)
+        splits.put(nodes, best)
+        if settings.quantile is None:
+            shrunk = np.sign(totals) * np.maximum(np.abs(totals) - settings.l1, 0)
+            sides = shrunk / np.maximum(rows, 1)
+        else:
+            sides = 0
+        steps.put((nodes + nodes % size)[:, None] + [1, 2], np.where(rows, sides, 0))
+
+    moved = np.zeros(drafted.shape, bool)
+    for level in range(settings.depth):
+        above, below = (slice((1 << at) - 1, (2 << at) - 1) for at in (level, level + 1))
+        moved[:, below] = (moved | (splits != drafted))[:, above].repeat(2, axis=1)
+        # The sums of a moved node are out of date, so its own step is its children's best guess.
+        outdated = moved[:, above].repeat(2, axis=1)
+        np.copyto(steps[:, below], steps[:, above].repeat(2, axis=1), where=outdated)
+    if len(in_leaves[0]):
+        leaves, quantiles = _leaf_quantiles(settings.quantile, *in_leaves)
+        steps.put(leaves, np.where(moved.take(leaves), steps.take(leaves), quantiles))
+    summed = is_open[:, inner // 2 : inner].repeat(2, axis=1) | is_open[:, inner:]
+    values, ticks = guessed.copy(), np.trunc(settings.rate * steps[:, inner:] * TICKS_PER_SECOND)
+    np.copyto(values[:, inner:], ticks / TICKS_PER_SECOND, where=summed)
+    return splits, values, moved
+
+
+def review(settings: Settings, drafts: Drafts, sums: Sums) -> tuple[Drafts, Trees]:
+    """The corrected drafts that remain, with new ones behind them, and the finished trees.
+
+    A draft saw its true residuals if those before it needed no correction at all. It is then
+    finished, unless a node that its values come from has other rows now, or was not summed.
+    """
+    first, drafted, guessed, was_open = drafts
+    splits, values, moved = _correct(settings, drafts, sums)
+    _, *blank = first_drafts(settings, len(splits))
+    inner, is_open = splits.shape[1] // 2, blank[-1].copy()
+    complete = settled = ~moved[:, :inner].any(axis=1)
+    if settings.quantile is not None:
+        complete = was_open[:, -1] & ~moved.any(axis=1)
+        is_open[:, inner:] = settled[:, None]
+
+    as_drafted = complete & ((splits == drafted) & (values == guessed)).all(axis=1)
+    done = int(np.logical_and.accumulate(as_drafted).sum())
+    if done < len(splits):
+        is_open[done, :inner] = moved[done, :inner]
+        done += int(complete[done])
+    done = min(done, settings.trees - first)
+    pairs = zip((splits, values, is_open), blank)
+    rest = (np.vstack([old[done:], new[:done]]) for old, new in pairs)
+    return (first + done, *rest), (splits[:done], values[:done])
 
 
 def grow_alone(settings: Settings, block: Block) -> tuple[int, Trees]:
     """All trees of an airport that has only this block, and so no sums to exchange."""
     airport, drafts, finished = block["airport"], first_drafts(settings, 1), []
-    while len(finished) < settings.trees:
-        drafts, tree = review(settings, drafts, sum_drafts(settings, drafts, block))
-        if tree:
-            finished.append(tree)
-            block = subtract_trees({airport: tree}, block)
+    while drafts[0] < settings.trees:
+        drafts, trees = review(settings, drafts, sum_drafts(settings, drafts, block))
+        finished.append(trees)
+        block = subtract_trees({airport: trees}, block)
     return airport, tuple(map(np.vstack, zip(*finished)))
 
 

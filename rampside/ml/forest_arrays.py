@@ -55,8 +55,8 @@ def sum_frontier(lots: Broadcast, frontier: Frontier) -> Iterator[tuple[tuple, H
 
 def decide(rules: SplitRules, sums: Histogram) -> tuple[np.ndarray, np.ndarray]:
     """The mean target of each leaf and the split of each node, from the sums of all blocks."""
-    _, means, splits = best_splits(sums, rules)
-    return means[splits == 0], splits
+    _, splits, rows, totals = best_splits(sums, rules)
+    return totals[splits == 0, 0] / rows[splits == 0, 0], splits
 
 
 def advance(level: Broadcast, frontier: Frontier) -> Frontier:

@@ -166,28 +166,37 @@ def cell_summer(block: Block, gradient: np.ndarray) -> Callable[..., Histogram]:
     return sum_cells
 
 
-def best_splits(sums: Histogram, rules: SplitRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node, its mean gradient, and the split that most reduces the gradient's variance."""
+def best_splits(sums: Histogram, rules: SplitRules) -> tuple[np.ndarray, ...]:
+    """Each node, the split that most reduces its gradient's variance, and what that split makes.
+
+    The last two arrays hold the rows and the summed gradient, by node and side.
+    """
     keys, rows, gradient = sums
-    cells = keys.astype(np.int32)
+    cells, columns = keys.astype(np.int32), keys >> COLUMN_SHIFT
     firsts = np.flatnonzero(cells == 0)
-    owner = np.cumsum(cells == 0) - 1
-    column_starts = np.diff(keys >> COLUMN_SHIFT, prepend=-1) > 0
-    last_of_column = np.append(np.flatnonzero(column_starts), len(keys))[column_starts.cumsum()] - 1
+    sizes = np.diff(firsts, append=len(keys))
+    column_ends = np.append(np.flatnonzero(columns[1:] != columns[:-1]), len(keys) - 1)
+    column_sizes, is_number = np.diff(column_ends, prepend=-1), cells & ORDERED > 0
 
     def sides(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         so_far = values.cumsum()
-        right = values + (cells & ORDERED > 0) * (so_far[last_of_column] - so_far)
-        return values[firsts][owner] - right, right
+        right = values + is_number * (so_far[column_ends].repeat(column_sizes) - so_far)
+        right[firsts] = 0
+        return values[firsts].repeat(sizes) - right, right
 
     (left, right), (left_sum, right_sum) = sides(rows), sides(gradient)
     allowed = np.minimum(left, right) >= max(rules.min_leaf_rows, 1)
     allowed &= (left + right >= rules.min_split_rows) & (cells & ORDERED - 1 > 0)
-    gap = right_sum / right - left_sum / np.maximum(left, 1)
+    gap = right_sum / np.maximum(right, 1) - left_sum / np.maximum(left, 1)
     gain = allowed * gap**2 * (left * right) / (left + right)
-    best = np.flatnonzero(gain == np.maximum.reduceat(gain, firsts)[owner])
-    splits = cells[best[np.diff(owner[best], prepend=-1) > 0]]
-    return keys[firsts] >> NODE_SHIFT, gradient[firsts] / rows[firsts], splits
+    best = np.flatnonzero(gain == np.maximum.reduceat(gain, firsts).repeat(sizes))
+    best = best[np.searchsorted(best, firsts)]
+    return (
+        keys[firsts] >> NODE_SHIFT,
+        cells[best],
+        np.column_stack([left[best], right[best]]),
+        np.column_stack([left_sum[best], right_sum[best]]),
+    )
 
 
 def link_trees(
