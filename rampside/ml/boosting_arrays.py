@@ -36,6 +36,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _RESIDUAL_RESOLUTION = 64
 _MAX_BITMAPS = 2000
 _MAX_DENSE_SUMS = 1 << 17
+_MAX_UNFROZEN_OBJECTS = 10_000
 # On its way to a Python worker, a smaller block waits 40 ms for a delayed TCP acknowledgement.
 _MIN_BLOCK_BYTES = 300_000
 
@@ -240,6 +241,19 @@ def _leaf_quantiles(quantile: float, keys: np.ndarray, rows: np.ndarray) -> tupl
     return keys[starts] >> NODE_SHIFT, np.sign(bins) * np.expm1(np.abs(bins) / _RESIDUAL_RESOLUTION)
 
 
+def _guess_quantiles(quantile: float, positive: np.ndarray, in_leaves: tuple) -> np.ndarray:
+    """Newton's step from each share of `positive` residuals, with the slope of a counted tree."""
+    keys, rows = in_leaves
+    if not len(keys):
+        return np.zeros(positive.shape)
+    leaves, reach = keys >> NODE_SHIFT, min(quantile, 1 - quantile) / 8
+    fullest = leaves == np.bincount(leaves, rows).argmax()
+    (_, low), (_, high) = (
+        _leaf_quantiles(quantile + shift, keys[fullest], rows[fullest]) for shift in (-reach, reach)
+    )
+    return (positive + quantile - 1) * (high - low) / (2 * reach)
+
+
 def first_drafts(settings: Settings, count: int) -> Drafts:
     """Drafts of the first trees, without any split."""
     splits = np.zeros((count, 2 ** (settings.depth + 1) - 1), np.int32)
@@ -258,7 +272,7 @@ def _correct(settings: Settings, drafts: Drafts, sums: Sums) -> tuple[np.ndarray
             shrunk = np.sign(totals) * np.maximum(np.abs(totals) - settings.l1, 0)
             sides = shrunk / np.maximum(rows, 1)
         else:
-            sides = 0
+            sides = _guess_quantiles(settings.quantile, totals / np.maximum(rows, 1), in_leaves)
         steps.put((nodes + nodes % size)[:, None] + [1, 2], np.where(rows, sides, 0))
 
     moved = np.zeros(drafted.shape, bool)
@@ -297,6 +311,9 @@ def review(settings: Settings, drafts: Drafts, sums: Sums) -> tuple[Drafts, Tree
     if done < len(splits):
         is_open[done, :inner] = moved[done, :inner]
         done += int(complete[done])
+    if settings.quantile is not None and len(splits) > 1:
+        # Where passes are dear, the next tree's leaves are counted even if that may be in vain.
+        is_open[done : done + 1, inner:] = True
     done = min(done, settings.trees - first)
     pairs = zip((splits, values, is_open), blank)
     rest = (np.vstack([old[done:], new[:done]]) for old, new in pairs)
@@ -337,7 +354,7 @@ def sum_pass(
 ) -> list[tuple[int, list]]:
     """Per block of an unfinished airport, the compressed sums of what `recent` trees leave."""
     # Workers collect garbage after each task, and would spend longer on their modules than on it.
-    if not gc.get_freeze_count():
+    if len(gc.get_objects()) > _MAX_UNFROZEN_OBJECTS:
         gc.freeze()
     return [
         (airport, _compress(sum_drafts(settings, drafts[airport], subtract_trees(recent, block))))

@@ -56,3 +56,9 @@ def test_a_table_of_all_cells_gives_the_trees_that_sparse_sums_give(block, monke
     monkeypatch.setattr(boosting_arrays, "_MAX_DENSE_SUMS", 0)
     _, sparse = boosting_arrays.grow_alone(settings, weighted)
     assert dense[0].any() and all(map(np.array_equal, dense, sparse))
+
+
+@pytest.mark.parametrize("quantile", [0.2, 0.5])
+def test_one_pass_can_finish_several_quantile_trees(block, quantile):
+    booster = replace(presets.QUANTILE_BOOSTING, quantile=quantile, trees=40, depth=2)
+    assert max(finished_by_pass(booster, block, 5)) > 1
