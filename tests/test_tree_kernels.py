@@ -62,3 +62,22 @@ def test_a_table_of_all_cells_gives_the_trees_that_sparse_sums_give(block, monke
 def test_one_pass_can_finish_several_quantile_trees(block, quantile):
     booster = replace(presets.QUANTILE_BOOSTING, quantile=quantile, trees=40, depth=2)
     assert max(finished_by_pass(booster, block, 5)) > 1
+
+
+@pytest.mark.parametrize("table_size", [0, 1 << 20])
+def test_numbers_are_drawn_per_node_and_not_per_row(block, monkeypatch, table_size):
+    nodes = np.array([np.arange(N_ROWS) % 7 + 2, np.arange(N_ROWS) % 12 + 9], np.uint8)
+    lots, is_drawn, draws = tree_arrays.scramble(np.arange(20)), tree_arrays.is_drawn, []
+    expected = []
+    for node in range(2, 20):
+        own = (nodes == node).any(axis=0)
+        expected.append((node << 32, own.sum(), block["target"][own].sum()))
+        for code in np.flatnonzero(is_drawn(block["lots"], lots[node], block["odds"])):
+            if (hit := own & (block["codes"] == code).any(axis=0)).any():
+                key = node << 32 | int(block["cells"][code])
+                expected.append((key, hit.sum(), block["target"][hit].sum()))
+
+    monkeypatch.setattr(tree_arrays, "_MAX_TABLE_SIZE", table_size)
+    monkeypatch.setattr(tree_arrays, "is_drawn", lambda *a: draws.append(is_drawn(*a)) or draws[-1])
+    assert list(zip(*tree_arrays.cell_summer(block, block["target"])(nodes, lots))) == expected
+    assert sum(drawn.size for drawn in draws) < 3 * nodes.size
