@@ -81,3 +81,23 @@ def test_numbers_are_drawn_per_node_and_not_per_row(block, monkeypatch, table_si
     monkeypatch.setattr(tree_arrays, "is_drawn", lambda *a: draws.append(is_drawn(*a)) or draws[-1])
     assert list(zip(*tree_arrays.cell_summer(block, block["target"])(nodes, lots))) == expected
     assert sum(drawn.size for drawn in draws) < 3 * nodes.size
+
+
+def test_similar_rows_share_their_steps_through_a_tree(block):
+    settings = boosting_arrays.Settings(**vars(presets.SQUARED_BOOSTING.with_trees(3)))
+    _, (splits, values) = boosting_arrays.grow_alone(settings, block)
+    left = boosting_arrays.subtract_trees({0: (splits, values)}, block)["target"]
+    nodes, steps = np.arange(splits.size).reshape(splits.shape), []
+    tests, children = np.maximum(splits, nodes[0] < 31), nodes + nodes[0] + 1
+    trees = tree_arrays.link_trees(nodes[None, :, 0], *map(np.ravel, (tests, children, values)))
+
+    class Counted(np.ndarray):
+        def take(self, at, **_):
+            steps.append(at.size)
+            return np.asarray(self)[at]
+
+    cells = block["cells"][block["codes"].T]
+    order, counted = np.lexsort(cells.T[::-1]), trees | {"links": trees["links"].view(Counted)}
+    total = tree_arrays.leaf_total([counted], 0, cells[order])
+    assert np.array_equal(total, (block["target"] - left)[order])
+    assert sum(steps) < N_ROWS * settings.trees
