@@ -327,5 +327,8 @@ def score_distinct(
         own = np.flatnonzero(airports == airport)
         as_bytes = cells[own].view(f"V{cells.shape[1] * cells.itemsize}").ravel()
         _, firsts, at = np.unique(as_bytes, return_index=True, return_inverse=True)
-        answers[own] = kernel(airport, cells[own[firsts]])[at]
+        # Neighbours are often alike and then walk together, so the rows keep their order.
+        distinct = own[np.sort(firsts)]
+        answers[distinct] = kernel(airport, cells[distinct])
+        answers[own] = answers[own[firsts[at]]]
     return answers

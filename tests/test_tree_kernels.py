@@ -101,3 +101,15 @@ def test_similar_rows_share_their_steps_through_a_tree(block):
     total = tree_arrays.leaf_total([counted], 0, cells[order])
     assert np.array_equal(total, (block["target"] - left)[order])
     assert sum(steps) < N_ROWS * settings.trees
+
+
+def test_distinct_rows_reach_the_trees_beside_their_neighbours():
+    seen = []
+
+    def kernel(_, cells):
+        seen.extend(cells[:, 0])
+        return cells[:, 0] * 2
+
+    cells = np.array([[9], [3], [9], [7], [3]], np.int32)
+    answers = tree_arrays.score_distinct(kernel, np.zeros(5, int), cells, np.zeros(5))
+    assert seen == [9, 3, 7] and list(answers) == [18, 6, 18, 14, 6]
