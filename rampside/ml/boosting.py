@@ -10,8 +10,9 @@ few trees are kept as whole drafts, leaf values included, and every pass correct
 residuals that those before it leave. A draft is finished only by a pass over its true residuals:
 it is then exactly the tree that level-by-level growth gives. One pass may finish several.
 
-An airport of a few thousand rows, or of that few distinct ones for squared error, is less than
-one task's share. It is not cut up, so its sums are complete where they are made.
+A pass is a Spark job, which takes longer to start than a task takes to sum all the rows it may
+hold. So an airport is cut up only if its encoded rows are more than that. Otherwise its sums are
+complete where they are made. Either way, no task holds more than a fixed number of rows.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from rampside.ml import boosting_arrays as arrays
 from rampside.ml.baseline import airport_statistic
 from rampside.ml.boosted_trees import BoostedTrees
 from rampside.ml.encoding import Encoder
-from rampside.ml.tree_rows import FeatureShare, TrainingRows
+from rampside.ml.tree_rows import _MAX_ROWS_PER_TASK, FeatureShare, TrainingRows
 from rampside.session import concurrently
 from rampside.sources.workspace import shared_folder
 
@@ -47,7 +48,7 @@ _UPDATES_PER_CHECKPOINT = 8
 _CHEAP_NODE_VISITS = 1_800_000
 # Leaf means never settle before the trees ahead of them do; binned quantiles often do.
 _MAX_MEAN_DRAFTS, _MAX_QUANTILE_DRAFTS = 4, 5
-_MAX_ROWS_UNCUT, _MIN_ROWS_PER_TASK = 8000, 20_000
+_MAX_ROWS_UNCUT, _MIN_ROWS_PER_TASK = _MAX_ROWS_PER_TASK, 20_000
 # Beyond either bound, a pass shuffles its sums by airport and the driver gets only the splits.
 _MAX_TASKS_SUMMED_AT_ONCE = 16
 _MAX_BYTES_SUMMED_AT_ONCE = 200_000

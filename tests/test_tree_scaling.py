@@ -136,3 +136,13 @@ def test_sums_travel_in_a_fraction_of_their_size_without_loss():
     assert sum(len(data) for _, data in compressed) < 2 * len(keys)
     for restored, original in zip(boosting_arrays.add_compressed(compressed), sums):
         assert all(map(np.array_equal, restored, original))
+
+
+def test_an_airport_within_one_tasks_share_costs_no_job_per_tree(spark, rows, encoder, monkeypatch):
+    copies = spark.range(40).toDF("copy")
+    many = rows.crossJoin(copies).withColumn("y", F.expr("y + copy / 512"))
+    with monkeypatch.context() as patch:
+        patch.setattr(boosting, "_grow", lambda *_: pytest.fail("sums were exchanged"))
+        uncut = MEDIAN.fit(many, "y", encoder)
+    monkeypatch.setattr(boosting, "_MAX_ROWS_UNCUT", 0)
+    assert_same_trees(MEDIAN.fit(many, "y", encoder), uncut)
