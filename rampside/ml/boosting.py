@@ -111,9 +111,9 @@ class Boosting:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(shared_folder(spark))
         residual = F.col(target) - lookup(start, AIRPORT, "double")
-        training = TrainingRows.encode(
-            rows, residual, encoder, self.feature_share, merge=self.quantile is None
-        )
+        # Categories and times recur, whereas numeric features make most rows unique.
+        merge, tally = self.quantile is None, not encoder.features.numeric
+        training = TrainingRows.encode(rows, residual, encoder, self.feature_share, merge, tally)
         settings = arrays.Settings(**asdict(self))
         prepare = partial(arrays.prepare, settings)
         small = [airport for airport, count in training.counts.items() if count <= _MAX_ROWS_UNCUT]

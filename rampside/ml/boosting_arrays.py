@@ -60,18 +60,24 @@ def prepare(settings: Settings, block: Block) -> Block:
     """The block as passes read it.
 
     A quantile's gradient is one bit per row. So, unless there are too many cells, each gets a
-    bitmap of the rows that it sends right, and a pass counts 64 rows at a time.
+    bitmap of the rows that it sends right, and a pass counts 64 rows at a time. Each binary digit
+    of the weights gets a bitmap too; with the heaviest rows first, those of high digits are short.
     """
-    cells, codes = block["cells"], block["codes"]
+    cells = block["cells"]
     if settings.quantile is not None and len(cells) <= _MAX_BITMAPS:
+        order = np.argsort(-block["weight"], kind="stable")
+        codes, weight, target = (block[n].take(order, -1) for n in ("codes", "weight", "target"))
         columns = (codes[column - 1] for column in cells >> COLUMN_SHIFT)
         bitmaps = [
             _as_words(column >= code if cells[code] & ORDERED else column == code)
             for code, column in enumerate(columns)
         ]
-        block = {name: block[name] for name in block.keys() - {"codes", "weight"}}
+        powers = (1 << digit for digit in range(int(weight[0]).bit_length()))
+        digits = [_as_words(weight[weight >= power] // power % 2 > 0) for power in powers]
+        block = {name: block[name] for name in block.keys() - {"codes"}}
+        block |= {"weight": weight, "target": target, "digits": digits}
         block["bitmaps"] = np.vstack([*bitmaps, np.zeros_like(bitmaps[0])])
-    missing = _MIN_BLOCK_BYTES - sum(np.asarray(array).nbytes for array in block.values())
+    missing = _MIN_BLOCK_BYTES - sum(getattr(array, "nbytes", 0) for array in block.values())
     return block | {"padding": np.zeros(max(missing, 0), np.uint8)}
 
 
@@ -130,7 +136,8 @@ def _count_bits(
     both = np.stack([members[nodes], members[nodes] & positive[nodes // is_open.shape[1]]], axis=1)
 
     def count(words: np.ndarray) -> np.ndarray:
-        return np.bitwise_count(words).sum(axis=2, dtype=np.uint32).T
+        bits = (np.bitwise_count(words[..., : len(digit)] & digit) for digit in block["digits"])
+        return sum(own.sum(axis=2, dtype=np.uint32).T * 2.0**n for n, own in enumerate(bits))
 
     owner, code = np.nonzero(is_drawn(block["lots"], lots.take(nodes)[:, None], block["odds"]))
     sums, step = np.zeros((2, len(code))), max(1, PAIRS_PER_STEP // (2 * members.shape[1]))
@@ -185,12 +192,14 @@ def _sum_rows(
     return keys, table.real[wanted], table.imag[wanted]
 
 
-def _count_residuals(leaves: np.ndarray, residual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _count_residuals(
+    leaves: np.ndarray, residual: np.ndarray, weight: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The rows per leaf and logarithmic bin of their residual."""
     bins = np.copysign(np.log1p(np.abs(residual)) * _RESIDUAL_RESOLUTION, residual).astype(np.intp)
     bins -= (lowest := bins.min())
     bins += leaves * (width := bins.max() + 1)
-    rows = np.bincount(bins)
+    rows = np.bincount(bins, weight)
     filled = np.flatnonzero(rows > 0)
     return filled // width << NODE_SHIFT | filled % width + lowest + ZERO_BIN, rows[filled]
 
@@ -223,7 +232,7 @@ def sum_drafts(settings: Settings, drafts: Drafts, block: Block) -> Sums:
             gradient = residual if settings.quantile is None else residual > 0
             in_nodes[root] = _sum_rows(block, leaves, gradient, inner[number], lots[number])
         if counts_leaves:
-            in_leaves[root] = _count_residuals(leaves, residual)
+            in_leaves[root] = _count_residuals(leaves, residual, block["weight"])
         if subtracts:
             residual = residual - values[number].take(leaves)
     if has_bitmaps and inner.any():

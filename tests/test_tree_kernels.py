@@ -113,3 +113,15 @@ def test_distinct_rows_reach_the_trees_beside_their_neighbours():
     cells = np.array([[9], [3], [9], [7], [3]], np.int32)
     answers = tree_arrays.score_distinct(kernel, np.zeros(5, int), cells, np.zeros(5))
     assert seen == [9, 3, 7] and list(answers) == [18, 6, 18, 14, 6]
+
+
+@pytest.mark.parametrize("max_bitmaps", [0, 2000])
+def test_a_weighted_row_counts_as_its_copies_for_a_quantile(block, monkeypatch, max_bitmaps):
+    monkeypatch.setattr(boosting_arrays, "_MAX_BITMAPS", max_bitmaps)
+    settings = boosting_arrays.Settings(**vars(presets.QUANTILE_BOOSTING.with_trees(15)))
+    copies = 1 + np.arange(N_ROWS) % 3 + 300 * (np.arange(N_ROWS) % 500 == 7)
+    weighted = block | {"weight": copies.astype(float)}
+    repeated = block | {n: block[n].repeat(copies, -1) for n in ("codes", "weight", "target")}
+    prepared = (boosting_arrays.prepare(settings, one) for one in (weighted, repeated))
+    found, expected = (boosting_arrays.grow_alone(settings, one)[1] for one in prepared)
+    assert found[0].any() and all(map(np.array_equal, found, expected))

@@ -14,6 +14,7 @@ from rampside.session import concurrently
 from tests.support import assert_same_rows, by_key, settings
 
 FEATURES = FeatureSet(indicators=("runway", "carrier"), numbers=("traffic",))
+CATEGORIES = replace(FEATURES, numbers=())
 MEDIAN = replace(presets.QUANTILE_BOOSTING, trees=12, feature_share=0.6)
 SQUARED = presets.SQUARED_BOOSTING.with_trees(5)
 
@@ -146,3 +147,25 @@ def test_an_airport_within_one_tasks_share_costs_no_job_per_tree(spark, rows, en
         uncut = MEDIAN.fit(many, "y", encoder)
     monkeypatch.setattr(boosting, "_MAX_ROWS_UNCUT", 0)
     assert_same_trees(MEDIAN.fit(many, "y", encoder), uncut)
+
+
+@pytest.fixture(scope="module")
+def recurring(spark):
+    """Made-up whole seconds at two airports, with many flights of equal categories and time."""
+    return spark.range(30_000).selectExpr(
+        f"'XAA' || id % 2 AS {c.AIRPORT}",
+        f"string(id % 3) AS {c.RUNWAY}",
+        "nullif('C' || int(sqrt(pmod(hash(id), 16))), 'C0') AS carrier",
+        "100D + 50 * (id % 3) + int(sqrt(pmod(hash(id, 2), 900))) AS y",
+    )
+
+
+def test_a_quantile_of_categories_is_fitted_on_counts_of_equal_rows(recurring, monkeypatch):
+    encoder = CATEGORIES.fit(recurring, "y")
+    with monkeypatch.context() as patch:
+        patch.setattr(boosting, "_MAX_ROWS_UNCUT", 3 * 4 * 30)
+        patch.setattr(boosting, "_grow", lambda *_: pytest.fail("sums were exchanged"))
+        counted = MEDIAN.fit(recurring, "y", encoder)
+    encode = tree_rows.TrainingRows.encode
+    monkeypatch.setattr(tree_rows.TrainingRows, "encode", lambda *a: encode(*a[:4], merge=False))
+    assert_same_trees(MEDIAN.fit(recurring, "y", encoder), counted)
