@@ -16,7 +16,13 @@ from rampside.columns import AIRPORT
 from rampside.functions.values import lookup
 from rampside.ml.artifacts import load_artifact, save_artifact
 from rampside.ml.encoding import Encoder
-from rampside.ml.tree_arrays import as_matrix, leaf_total, leaf_values, link_trees, score_distinct
+from rampside.ml.tree_arrays import (
+    as_matrix,
+    full_tree_total,
+    leaf_values,
+    link_trees,
+    score_distinct,
+)
 from rampside.ml.tree_rows import airport_number, apply_to_cells, with_cells
 from rampside.sources import files
 
@@ -34,7 +40,8 @@ class BoostedTrees:
 
     def transform(self, rows: DataFrame, wanted: Column | None = None) -> DataFrame:
         """Add `raw_prediction`: null for an airport that was not fitted, or a row not `wanted`."""
-        added = apply_to_cells(partial(leaf_total, [self._linked()]), list(self.start), wanted)
+        total = partial(full_tree_total, self.splits, self.values)
+        added = apply_to_cells(total, list(self.start), wanted)
         prediction = lookup(self.start, AIRPORT, "double") + added
         return with_cells(self.encoder, rows).withColumn("raw_prediction", prediction)
 

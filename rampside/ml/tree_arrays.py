@@ -316,6 +316,44 @@ def leaf_total(groups: list[dict[str, np.ndarray]], airport: int, cells: np.ndar
     return total
 
 
+def _full_tree_leaves(passing: np.ndarray) -> np.ndarray:
+    """By tree and row, the leaf's place from the left; `passing` is by tree, node and word."""
+    n_trees, inner, n_words = passing.shape
+    leaves, turns = np.zeros((n_trees, 64 * n_words), np.min_scalar_type(inner)), []
+    for level in range(inner.bit_length()):
+        right = passing[:, (1 << level) - 1 : (2 << level) - 1]
+        # Each earlier turn halves the nodes whose test can be the row's own.
+        for turn in reversed(turns):
+            right = right[:, ::2] & ~turn | right[:, 1::2] & turn
+        turns.append(right)
+        leaves += leaves
+        leaves += np.unpackbits(right[:, 0].copy().view(np.uint8), axis=1, bitorder="little")
+    return leaves
+
+
+def full_tree_total(
+    splits: np.ndarray, values: np.ndarray, airport: int, cells: np.ndarray
+) -> np.ndarray:
+    """`leaf_total` for full binary trees, whose arrays are by airport, tree and node.
+
+    Such trees are shallow, so all their tests are made, for 64 rows at a time, and no row walks.
+    """
+    inner, matters = splits.shape[2] // 2, values[airport].any(axis=1)
+    splits, values = splits[airport, matters, :inner], values[airport, matters, inner:]
+    tests, total = np.union1d(splits, np.int32(0)), np.zeros(len(cells))
+    made = np.searchsorted(tests, splits)
+    most_rows = 64 * np.clip(_MAX_TABLE_SIZE // 64 // len(tests), 1, PAIRS_PER_STEP // 64)
+    for start in range(0, len(cells), most_rows):
+        sums = total[start : start + most_rows]
+        passing = _outcomes(tests, cells[start : start + most_rows]).T.copy()
+        step = max(1, PAIRS_PER_STEP // (inner * passing.shape[1]))
+        for first in range(0, len(made), step):
+            leaves = _full_tree_leaves(passing[made[first : first + step]])
+            for own_values, own_leaves in zip(values[first:], leaves[:, : len(sums)]):
+                sums += own_values.take(own_leaves)
+    return total
+
+
 def score_distinct(
     kernel: Callable[[int, np.ndarray], np.ndarray],
     airports: np.ndarray,

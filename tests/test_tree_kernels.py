@@ -125,3 +125,18 @@ def test_a_weighted_row_counts_as_its_copies_for_a_quantile(block, monkeypatch,
     prepared = (boosting_arrays.prepare(settings, one) for one in (weighted, repeated))
     found, expected = (boosting_arrays.grow_alone(settings, one)[1] for one in prepared)
     assert found[0].any() and all(map(np.array_equal, found, expected))
+
+
+@pytest.mark.parametrize(("depth", "n_rows"), [(1, 1), (3, N_ROWS), (5, 65), (9, 700)])
+def test_boosted_trees_are_applied_without_a_walk(block, monkeypatch, depth, n_rows):
+    booster = replace(presets.SQUARED_BOOSTING, trees=8, depth=depth)
+    settings = boosting_arrays.Settings(**vars(booster))
+    _, (splits, values) = boosting_arrays.grow_alone(settings, block)
+    values[2] = 0
+    left = boosting_arrays.subtract_trees({0: (splits, values)}, block)["target"]
+    cells = block["cells"][block["codes"].T][:n_rows]
+    monkeypatch.setattr(tree_arrays, "_walk", lambda *_: pytest.fail("rows walked"))
+    monkeypatch.setattr(tree_arrays, "PAIRS_PER_STEP", 512)
+    total = tree_arrays.full_tree_total(splits[None], values[None], 0, cells)
+    assert total.any() and np.array_equal(total, (block["target"] - left)[:n_rows])
+    assert not tree_arrays.full_tree_total(splits[None, :0], values[None, :0], 0, cells).any()
