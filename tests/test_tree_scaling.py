@@ -169,3 +169,19 @@ def test_a_quantile_of_categories_is_fitted_on_counts_of_equal_rows(recurring, m
     encode = tree_rows.TrainingRows.encode
     monkeypatch.setattr(tree_rows.TrainingRows, "encode", lambda *a: encode(*a[:4], merge=False))
     assert_same_trees(MEDIAN.fit(recurring, "y", encoder), counted)
+
+
+@pytest.mark.parametrize("max_nodes", [10_000, 100])
+def test_a_forest_fetches_only_the_airports_it_serves(rows, encoder, monkeypatch, max_nodes):
+    monkeypatch.setattr("rampside.ml.forest._PIECE_BYTES", 56)
+    model = Forest(trees=2, depth=3, feature_share=1.0, max_nodes=max_nodes).fit(rows, "y", encoder)
+    link, fetched = tree_arrays.link_trees, []
+    monkeypatch.setattr(
+        tree_arrays, "link_trees", lambda *a, **k: fetched.append(len(k["splits"])) or link(*a, **k)
+    )
+    every = by_key(model.transform(rows), "id", "raw_prediction")
+    for served in (["XAA1"], ["XAA3", "XAA0", "XZZZ"], []):
+        fetched.clear()
+        some = by_key(replace(model, served=served).transform(rows), "id", "raw_prediction")
+        assert some == {key: every[key] if f"XAA{key % 4}" in served else None for key in every}
+        assert sum(fetched) <= 2 * 15 * len(encoder.sizes.keys() & served)
