@@ -1,5 +1,6 @@
 """What keeps fitting and scoring affordable on large tables, and that it changes no tree."""
 
+import uuid
 from dataclasses import replace
 
 import numpy as np
@@ -185,3 +186,29 @@ def test_a_forest_fetches_only_the_airports_it_serves(rows, encoder, monkeypatch
         some = by_key(replace(model, served=served).transform(rows), "id", "raw_prediction")
         assert some == {key: every[key] if f"XAA{key % 4}" in served else None for key in every}
         assert sum(fetched) <= 2 * 15 * len(encoder.sizes.keys() & served)
+
+
+@pytest.fixture(scope="module")
+def busy(spark):
+    """Made-up taxi times at one airport, where nearly every flight has categories of its own."""
+    return spark.range(12_000).selectExpr(
+        f"'XAAA' AS {c.AIRPORT}",
+        f"string(id % 100) AS {c.RUNWAY}",
+        "'C' || id % 111 AS carrier",
+        "pmod(hash(id, 1), 30) AS traffic",
+        "100D + id % 100 + 4 * traffic + pmod(hash(id, 2), 97) AS y",
+    )
+
+
+def jobs_to_fit(booster, rows, encoder):
+    context, tag = rows.sparkSession.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        assert booster.fit(rows, "y", encoder).splits.any()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(tag))
+
+
+def test_a_median_in_traffic_takes_fewer_jobs_than_trees(busy):
+    assert 0 < jobs_to_fit(MEDIAN.with_trees(100), busy, FEATURES.fit(busy, "y")) < 50
