@@ -212,3 +212,10 @@ def jobs_to_fit(booster, rows, encoder):
 
 def test_a_median_in_traffic_takes_fewer_jobs_than_trees(busy):
     assert 0 < jobs_to_fit(MEDIAN.with_trees(100), busy, FEATURES.fit(busy, "y")) < 50
+
+
+def test_scoring_a_batch_does_not_link_the_boosted_trees_anew(rows, encoder, monkeypatch):
+    model = MEDIAN.fit(rows, "y", encoder)
+    walked = by_key(model.transform_staged(rows, [MEDIAN.trees]), "id", "raw_prediction")
+    monkeypatch.setattr(type(model), "_linked", lambda _: pytest.fail("the trees were linked"))
+    assert by_key(model.transform(rows), "id", "raw_prediction") == walked
