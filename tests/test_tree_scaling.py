@@ -219,3 +219,7 @@ def test_scoring_a_batch_does_not_link_the_boosted_trees_anew(rows, encoder, mon
     walked = by_key(model.transform_staged(rows, [MEDIAN.trees]), "id", "raw_prediction")
     monkeypatch.setattr(type(model), "_linked", lambda _: pytest.fail("the trees were linked"))
     assert by_key(model.transform(rows), "id", "raw_prediction") == walked
+
+
+def test_squared_error_over_many_categories_takes_fewer_jobs_than_trees(busy):
+    assert 0 < jobs_to_fit(SQUARED.with_trees(50), busy, CATEGORIES.fit(busy, "y")) < 50
