@@ -223,3 +223,13 @@ def test_scoring_a_batch_does_not_link_the_boosted_trees_anew(rows, encoder, mon
 
 def test_squared_error_over_many_categories_takes_fewer_jobs_than_trees(busy):
     assert 0 < jobs_to_fit(SQUARED.with_trees(50), busy, CATEGORIES.fit(busy, "y")) < 50
+
+
+def test_counts_of_equal_rows_can_be_cut_over_tasks(recurring, monkeypatch):
+    encoder, booster = CATEGORIES.fit(recurring, "y"), replace(MEDIAN, quantile=0.2, trees=5)
+    counts = tree_rows.TrainingRows.encode(recurring, recurring.y, encoder, 1.0, False, tally=True)
+    assert counts.total_weight == 30_000 and max(counts.counts.values()) <= 3 * 4 * 30
+    uncut = booster.fit(recurring, "y", encoder)
+    monkeypatch.setattr(boosting, "_MAX_ROWS_UNCUT", 0)
+    monkeypatch.setattr(tree_rows, "_MAX_ROWS_PER_TASK", 100)
+    assert_same_trees(booster.fit(recurring, "y", encoder), uncut)
