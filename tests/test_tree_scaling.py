@@ -233,3 +233,32 @@ def test_counts_of_equal_rows_can_be_cut_over_tasks(recurring, monkeypatch):
     monkeypatch.setattr(boosting, "_MAX_ROWS_UNCUT", 0)
     monkeypatch.setattr(tree_rows, "_MAX_ROWS_PER_TASK", 100)
     assert_same_trees(booster.fit(recurring, "y", encoder), uncut)
+
+
+@pytest.mark.parametrize(("depth", "min_leaf_rows"), [(0, 7), (7, 1), (20, 40)])
+def test_a_forest_is_the_same_however_it_is_grown(rows, encoder, monkeypatch, depth, min_leaf_rows):
+    uneven = rows.where("id % 4 = 1 OR id < 800")
+
+    def nodes(max_rows_uncut):
+        monkeypatch.setattr("rampside.ml.forest._MAX_ROWS_UNCUT", max_rows_uncut)
+        (wave,) = Forest(23, depth, min_leaf_rows, 0.4).fit(uneven, "y", encoder).waves
+        return sorted(wave.collect())
+
+    in_passes = nodes(0)
+    assert nodes(500) == in_passes
+    monkeypatch.setattr("rampside.ml.forest_arrays._MAX_KEPT_SUMS", 400)
+    monkeypatch.setattr("rampside.ml.forest_arrays._PAIRS_GROWN_AT_ONCE", 600)
+    assert nodes(200) == in_passes
+
+
+def test_a_forest_within_one_tasks_share_costs_no_job_per_level(spark, rows, encoder):
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        Forest(trees=20, min_leaf_rows=1, feature_share=0.8).fit(rows, "y", encoder)
+        deep = len(context.statusTracker().getJobIdsForGroup(tag))
+        Forest(trees=20, depth=1).fit(rows, "y", encoder)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    shallow = len(context.statusTracker().getJobIdsForGroup(tag)) - deep
+    assert 0 < deep < shallow + 4
