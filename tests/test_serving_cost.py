@@ -6,7 +6,8 @@ from rampside import columns as c
 from rampside.ml import presets
 from rampside.plans import modelling_tables as prepared
 from rampside.plans import serving
-from tests.support import airport, arrival, write_sources
+from rampside.streaming import traffic
+from tests.support import airport, arrival, by_key, write_sources
 
 
 @pytest.fixture
@@ -25,3 +26,21 @@ def test_parking_times_and_both_trainings_share_one_preparation(spark, tmp_path,
     rows = serving.predict_parking_time(spark, source, store_dir=tmp_path / "store").collect()
     assert {(row.predicted_parking_time - row[c.LANDING]).total_seconds() for row in rows} == {300}
     assert len(reconciliations) == 1
+
+
+def test_a_live_batch_sweeps_the_stands_once(spark, tmp_path, monkeypatch, capsys, reconciliations):
+    flights = [arrival(f"f{n}", row_id=n, landing=200 * n) for n in range(9)]
+    source = write_sources(tmp_path / "source", airports=[airport()], flights=flights)
+    materialize, sweeps = traffic.materialize, []
+
+    def count_sweeps(rows):
+        if c.SURFACE_TOTAL in rows.columns:
+            rows.explain()
+            lines = capsys.readouterr().out.splitlines()
+            sweeps.append(sum("Window [sum(holders" in line for line in lines))
+        return materialize(rows)
+
+    monkeypatch.setattr(traffic, "materialize", count_sweeps)
+    live = traffic.stream_score_impeded_live(spark, source, store_dir=tmp_path / "store")
+    assert by_key(live, c.FLIGHT, c.SURFACE_TOTAL) == {f"f{n}": min(n, 1) for n in range(9)}
+    assert set(sweeps) == {1} and len(reconciliations) == 1
