@@ -149,8 +149,11 @@ def labelled_flights(extracts: Extracts, options: Preparation) -> DataFrame:
 
 def flights_with_speeds(extracts: Extracts, options: Preparation) -> DataFrame:
     """`labelled_flights` with the share of fast reports, which is null for untracked flights."""
-    flights = labelled_flights(extracts, options)
-    flights = flights.join(extracts["speed_fraction"], c.VISIT_KEY, "left")
+    return _with_speeds(labelled_flights(extracts, options), extracts["speed_fraction"], options)
+
+
+def _with_speeds(flights: DataFrame, speeds: DataFrame, options: Preparation) -> DataFrame:
+    flights = flights.join(speeds, c.VISIT_KEY, "left")
     return flights.withColumn(c.UNIMPEDED, F.col(c.SPEED_FRACTION) >= options.unimpeded_fraction)
 
 
@@ -165,11 +168,20 @@ def flights_in_traffic(extracts: Extracts, options: Preparation) -> DataFrame:
     return arrivals.unionByName(movements.where("NOT isarrival"), allowMissingColumns=True)
 
 
+@_shareable
 def _common_rows(extracts: Extracts, options: Preparation) -> DataFrame:
     return with_undelayed_times(labelled_flights(extracts, options), extracts["undelayed_times"])
 
 
 def _unimpeded_ama_rows(extracts: Extracts, options: Preparation) -> DataFrame:
+    if isinstance(extracts, SharedExtracts):
+        flights, speeds = concurrently(
+            extracts.spark,
+            lambda: _common_rows(extracts, options),
+            lambda: materialize(extracts["speed_fraction"]),
+        )
+        return _with_speeds(flights, speeds, options)
+    # On its own, the table saves a shuffle by joining the speeds first.
     return with_undelayed_times(flights_with_speeds(extracts, options), extracts["undelayed_times"])
 
 

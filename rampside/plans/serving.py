@@ -212,11 +212,16 @@ def unimpeded_time_matrix(
     tables = SourceTables(spark, source_dir)
     axes = {"terminal": terminal_of(c.STAND), "carrier_category": missing_as_category("carrier")}
     cell = [c.AIRPORT, c.RUNWAY, *axes]
-    training = training_rows(prepared.UNIMPEDED_RAMP.build(LiveExtracts(tables)))
+    extracts = _extracts_for_both_legs(tables, impeded=False)
+
+    def count_flown() -> DataFrame:
+        training = training_rows(prepared.UNIMPEDED_RAMP.build(extracts))
+        return materialize(training.withColumns(axes).groupBy(cell).count())
+
     models, flown = concurrently(
         spark,
-        lambda: BothLegs.load(tables, impeded=False, store_dir=store_dir),
-        lambda: materialize(training.withColumns(axes).groupBy(cell).count()),
+        lambda: BothLegs.load(tables, impeded=False, extracts=extracts, store_dir=store_dir),
+        count_flown,
     )
     runways, terminals, carriers = (flown.select(c.AIRPORT, axis).distinct() for axis in cell[1:])
     excluded = F.array_contains(tables.airports.setting("excluded_runways"), F.col(c.RUNWAY))

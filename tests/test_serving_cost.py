@@ -6,8 +6,9 @@ from rampside import columns as c
 from rampside.ml import presets
 from rampside.plans import modelling_tables as prepared
 from rampside.plans import serving
+from rampside.plans.prepare import open_extracts
 from rampside.streaming import traffic
-from tests.support import airport, arrival, by_key, write_sources
+from tests.support import airport, arrival, assert_same_rows, by_key, write_sources
 
 
 @pytest.fixture
@@ -44,3 +45,16 @@ def test_a_live_batch_sweeps_the_stands_once(spark, tmp_path, monkeypatch, capsy
     live = traffic.stream_score_impeded_live(spark, source, store_dir=tmp_path / "store")
     assert by_key(live, c.FLIGHT, c.SURFACE_TOTAL) == {f"f{n}": min(n, 1) for n in range(9)}
     assert set(sweeps) == {1} and len(reconciliations) == 1
+
+
+def test_the_time_matrix_reconciles_flights_once(spark, dirty_dir, tmp_path, reconciliations):
+    assert not serving.unimpeded_time_matrix(spark, dirty_dir, store_dir=tmp_path).isEmpty()
+    assert len(reconciliations) == 1
+
+
+def test_free_flow_tables_built_together_equal_those_built_alone(spark, dirty_dir):
+    tables, options = (prepared.UNIMPEDED_RAMP, prepared.UNIMPEDED_AMA), prepared.Preparation()
+    alone = open_extracts(spark, dirty_dir)
+    together = prepared.SharedExtracts(alone, tables)
+    for table in tables:
+        assert_same_rows(*(table.needed(table.candidates(e, options)) for e in (together, alone)))
