@@ -95,7 +95,7 @@ class PreparedTable:
         """The candidates with only the columns that the table, its funnel and its figures use."""
         mentioned = re.findall(r"\w+", " ".join([self.funnel.condition, *self.figures.values()]))
         used = {*self.columns, *mentioned}
-        return candidates.select([name for name in candidates.columns if name in used])
+        return candidates.select(sorted(used.intersection(candidates.columns)))
 
     def keep(self, candidates: DataFrame) -> DataFrame:
         """The table's own rows and columns among its candidates."""
